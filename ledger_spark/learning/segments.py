@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ledger_spark.functions.amounts import money_ratio, money_sum
 from ledger_spark.operators import ledger
-from ledger_spark.scratch import checkpoint_and_sum
+from ledger_spark.scratch import checkpoint
 
 # The accounts for the eight kinds of care.
 CARE_ACCOUNTS = tuple(str(code) for code in range(411, 419))
@@ -49,8 +49,10 @@ def _best_clustering(points: DataFrame, segments: int) -> KMeansModel:
 
 def segment(mixes: DataFrame, segments: int = 5) -> DataFrame:
     """Each operator's ``segment`` and the ``distance`` of its mix from that segment's mean."""
-    points, count = checkpoint_and_sum(mixes.withColumn("features", array_to_vector("mix")), F.lit(1))
-    if count:
+    points = checkpoint(mixes.withColumn("features", array_to_vector("mix")))
+    # There cannot be more segments than different mixes.
+    segments = points.select("mix").distinct().limit(segments).count()
+    if segments > 1:
         assigned = _best_clustering(points, segments).transform(points)
     else:
         assigned = points.withColumn("segment", F.lit(0))

@@ -48,7 +48,7 @@ def not_landed(files: DataFrame, landed: DataFrame, folder: str = PLANNED_FOLDER
     return (
         files.where(F.col("file_name") != "")
         .join(landed.select(*ARCHIVE_KEY), ARCHIVE_KEY, "left_anti")
-        .withColumn("target_path", target_path(folder, F.col("file_name")))
+        .select(*files.columns, target_path(folder, F.col("file_name")).alias("target_path"))
     )
 
 

@@ -80,8 +80,9 @@ def frequent_wordings(lines: DataFrame, least_share: float = 0.0015) -> DataFram
         .select("descricao", (F.spark_partition_id() % _MERGE_GROUPS).alias("group"))
         .groupBy("group")
         .agg(sketch.alias("sketch"), F.count("*").alias("lines"))
+        # One group for all, or none without claims; merging no sketches at all is an error.
+        .groupBy(F.col("lines") > 0)
         .agg(merged.alias("sketch"), F.sum("lines").alias("total_lines"))
-        .where(F.col("total_lines") > 0)
         .select(F.inline(F.call_function("approx_top_k_estimate", F.col("sketch"), most)), "total_lines")
         .toDF("descricao", "estimated_lines", "total_lines")
         .where(F.col("estimated_lines") >= F.col("total_lines") * least_share)

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledger_spark.functions import amounts, headers
+from ledger_spark.functions import amounts
 from ledger_spark.functions.cells import is_claim, null_if_missing
 from ledger_spark.functions.periods import is_dated, name_tags
 from ledger_spark.functions.urls import target_path
@@ -165,8 +165,9 @@ def filter_directory_links(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def walk_links(spark: SparkSession, data_dir: str, search: Search = LOGGED_SEARCH) -> DataFrame:
-    """Every visit of each portal's walk, with the archive links found on the page."""
-    return logged_visits(spark, data_dir, search)
+    """Every visit of each portal's walk, with the number of archive links on the page."""
+    visits = logged_visits(spark, data_dir, search)
+    return visits.withColumn("archive_links", F.size("archives")).drop("archives")
 
 
 def distinct_links(spark: SparkSession, data_dir: str, search: Search = LOGGED_SEARCH) -> DataFrame:

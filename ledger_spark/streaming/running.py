@@ -40,3 +40,8 @@ def into_store(
 def catch_up(writer: DataStreamWriter) -> None:
     """Process all that has arrived so far, then stop."""
     writer.trigger(availableNow=True).start().awaitTermination()
+
+
+def follow(writer: DataStreamWriter) -> None:
+    """Process input as it arrives, until the application is stopped."""
+    writer.start().awaitTermination()
