@@ -97,7 +97,7 @@ def _acquire(spark: SparkSession, options: Namespace) -> DataFrame:
 def _consolidate(spark: SparkSession, options: Namespace) -> DataFrame:
     """turn the landed archives into CSV files of claims"""
     done = consolidation.consolidate(_folders(spark, options), options.output, _rules(options))
-    _log.info("The claims are in %s", *Store(spark, options.output).folders("claims"))
+    _log.info("The claims are in %s", done.csv_dir)
     return done.failures
 
 

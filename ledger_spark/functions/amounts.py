@@ -3,6 +3,9 @@
 Outer white space is ignored. Digits with at most one dot and no sign are *plain* and stand as
 written. Text with a *comma* loses its dots and has the comma as its decimal point. Anything else
 is *invalid*, which includes ``-100`` and ``R$ 1,00``.
+
+Every test is made on the raw text. Spark repeats an expression wherever a branch uses it, and
+tests on cleaned text would swell the generated code beyond what the JVM compiles.
 """
 
 from __future__ import annotations
@@ -11,78 +14,80 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from ledger_spark.functions.cells import is_missing
-from ledger_spark.functions.text import strip_white_space
+from ledger_spark.functions.text import WHITE_SPACE
 
 MONEY = "decimal(18,2)"
 MONEY_TOTAL = "decimal(38,2)"
 
 _BELOW_A_QUADRILLION = "decimal(17,2)"
+
+
+def _whole_cell(pattern: str) -> str:
+    return rf"\A{WHITE_SPACE}*+(?:{pattern}){WHITE_SPACE}*+\z"
+
+
 _DIGITS_AND_DOT = r"(?:[0-9]++\.?[0-9]*+|\.[0-9]++)"
-_PLAIN = rf"\A{_DIGITS_AND_DOT}\z"
-_SIGNED = rf"\A[+-]{_DIGITS_AND_DOT}\z"
-_PLAIN_OR_SIGNED = rf"\A[+-]?{_DIGITS_AND_DOT}\z"
-_DECIMAL = rf"\A[+-]?{_DIGITS_AND_DOT}(?:[eE][+-]?[0-9]++)?\z"
-_DOTTED_THOUSANDS = r"\A-?[0-9]{1,3}(?:\.[0-9]{3})++\z"
+# Digits with dots anywhere and single underscores between them.
+_GROUPED = r"\.*+[0-9][0-9.]*+(?:_\.*+[0-9][0-9.]*+)*+"
+_DIGITS_AND_COMMA = rf"(?:{_GROUPED},(?:{_GROUPED}|\.*+)|\.*+,{_GROUPED})"
+
+_PLAIN = _whole_cell(_DIGITS_AND_DOT)
+_SIGNED = _whole_cell(f"[+-]{_DIGITS_AND_DOT}")
+_PLAIN_OR_SIGNED = _whole_cell(f"[+-]?{_DIGITS_AND_DOT}")
+_COMMA = _whole_cell(rf"\.*+[+-]?{_DIGITS_AND_COMMA}(?:[eE]\.*+[+-]?{_GROUPED})?")
+# An exponent of six digits is out of money's range either way, and would take the cast minutes.
+_COMMA_IN_RANGE = rf"\A(?![^eE]*+[eE][^1-9]*+(?:[0-9][._]*+){{6}}){_COMMA}"
+_DOTTED_THOUSANDS = _whole_cell(r"-?[0-9]{1,3}(?:\.[0-9]{3})++")
+_DOT_AFTER_COMMA = r"\A[^,]*+,[^.]*+\."
 # Nine amounts in ten look like this, and need no other test.
 _USUAL = r"\A-?[0-9][0-9.]*+,[0-9]*+\z"
 
 
-def _comma_to_point(text: Column) -> Column:
-    return F.replace(F.replace(text, F.lit("."), F.lit("")), F.lit(","), F.lit("."))
-
-
-def _decimal_text(text: Column, signed: bool = False) -> Column:
+def _decimal_text(text: Column, plain: str = _PLAIN, comma: str = _COMMA) -> Column:
     """The amount as text that a cast reads, or null if it is missing or invalid."""
-    stripped = strip_white_space(text)
-    converted = F.regexp_replace(_comma_to_point(stripped), "(?<=[0-9])_(?=[0-9])", "")
-    return F.when(text.contains(","), F.when(converted.rlike(_DECIMAL), converted)).when(
-        stripped.rlike(_PLAIN_OR_SIGNED if signed else _PLAIN), stripped
+    pointed = F.replace(F.replace(text, F.lit(".")), F.lit(","), F.lit("."))
+    return (
+        F.when(text.rlike(_USUAL), pointed)
+        .when(text.rlike(plain), F.regexp_replace(text, WHITE_SPACE, ""))
+        .when(text.rlike(comma), F.regexp_replace(pointed, f"[_{WHITE_SPACE}]", ""))
     )
 
 
 def parse_amount(text: Column, on_invalid: float | None = 0.0, signed: bool = False) -> Column:
     """The amount as a double, or ``on_invalid``; ``signed`` lets plain text carry a sign."""
-    readable = F.when(text.rlike(_USUAL), _comma_to_point(text)).otherwise(
-        _decimal_text(text, signed)
-    )
-    return F.coalesce(readable.try_cast("double"), F.lit(on_invalid).cast("double"))
+    number = _decimal_text(text, _PLAIN_OR_SIGNED if signed else _PLAIN).try_cast("double")
+    return F.coalesce(number, F.lit(on_invalid).cast("double"))
 
 
 def money(text: Column) -> Column:
     """The exact amount in cents, halves going away from zero; 0 if unreadable or from 10^15 up."""
-    unusual = _decimal_text(text)
-    # Scaling a number like 1,0e-999999999 to cents would take the cast minutes.
-    visible = F.abs(unusual.try_cast("double")) > 0.001
-    readable = F.when(text.rlike(_USUAL), _comma_to_point(text)).when(visible, unusual)
-    cents = readable.try_cast(_BELOW_A_QUADRILLION).cast(MONEY)
-    return F.coalesce(cents, F.lit(0).cast(MONEY))
+    cents = _decimal_text(text, comma=_COMMA_IN_RANGE).try_cast(_BELOW_A_QUADRILLION)
+    return F.coalesce(cents, F.lit(0).cast(_BELOW_A_QUADRILLION)).cast(MONEY)
 
 
 def is_readable_amount(text: Column) -> Column:
     """Whether the text is a plain or comma amount; never null."""
-    return text.isNotNull() & (text.rlike(_USUAL) | _decimal_text(text).isNotNull())
+    return text.isNotNull() & (text.rlike(_USUAL) | text.rlike(_PLAIN) | text.rlike(_COMMA))
 
 
 def amount_form(text: Column) -> Column:
     """The rule that reads the text: ``missing``, ``plain``, ``comma`` or ``invalid``."""
     return (
-        F.when(is_missing(text), "missing")
-        .when(~is_readable_amount(text), "invalid")
-        .when(text.contains(","), "comma")
-        .otherwise("plain")
+        F.when(is_readable_amount(text), F.when(text.contains(","), "comma").otherwise("plain"))
+        .when(is_missing(text), "missing")
+        .otherwise("invalid")
     )
 
 
 def amount_notation(text: Column) -> Column:
     """How the filer wrote the amount; every notation but ``ok`` is misread or read as zero."""
-    stripped = strip_white_space(text)
     return (
         F.when(text.rlike(_USUAL), "ok")
         .when(is_missing(text), "missing")
-        .when(stripped.rlike(_DOTTED_THOUSANDS), "dotted")
-        .when(text.rlike(r"\A[^,]*+,[^.]*+\."), "english")
-        .when(stripped.rlike(_SIGNED), "signed")
-        .when(_decimal_text(text).isNotNull(), "ok")
+        .when(text.rlike(_DOTTED_THOUSANDS), "dotted")
+        .when(text.rlike(_DOT_AFTER_COMMA), "english")
+        .when(text.rlike(_SIGNED), "signed")
+        .when(text.rlike(_PLAIN) | text.rlike(_COMMA), "ok")
         .when(text.rlike("[0-9]"), "decorated")
         .otherwise("junk")
     )

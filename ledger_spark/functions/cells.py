@@ -19,6 +19,9 @@ NULL_MARKERS = (
 # The words by which an account title refers to insurance claims.
 CLAIM_TERMS = ("EVENTO", "SINISTRO")
 
+# The letters beyond ASCII whose upper case holds an ASCII letter.
+_PLAIN_IN_UPPER_CASE = "ßıŉſǰẖẗẘẙẚﬀﬁﬂﬃﬄﬅﬆ"
+
 
 def is_missing(cell: Column) -> Column:
     """True for null, empty text and the null markers; case and spaces matter."""
@@ -33,8 +36,13 @@ def null_if_missing(cell: Column) -> Column:
 def is_claim(description: Column, terms: Sequence[str] = CLAIM_TERMS) -> Column:
     """Whether the upper-cased description contains one of the terms; false for null.
 
-    A term may be a regular expression. Plain words take the faster substring search.
+    A term may be a regular expression.
     """
-    text = F.upper(description)
-    tests = [text.contains(term) if re.escape(term) == term else text.rlike(term) for term in terms]
-    return description.isNotNull() & reduce(operator.or_, tests)
+    pattern = "|".join(terms)
+    found = F.upper(description).rlike(pattern)
+    if re.fullmatch("[A-Z |]+", pattern):
+        # Upper-casing accented text is slow. For plain words, only rare letters call for it.
+        rare = [letter for letter in _PLAIN_IN_UPPER_CASE if set(letter.upper()) & set(pattern)]
+        has_rare = reduce(operator.or_, map(description.contains, rare), F.lit(False))
+        found = description.rlike(f"(?i){pattern}") | (has_rare & found)
+    return description.isNotNull() & found

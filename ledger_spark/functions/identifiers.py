@@ -9,14 +9,24 @@ from ledger_spark.functions.cells import is_missing
 from ledger_spark.functions.text import let
 
 
+def is_operator_number(registration: Column) -> Column:
+    """Whether the registration is 1 to 18 digits, perhaps with outer spaces."""
+    return registration.rlike(r"\A *+[0-9]{1,18}+ *+\z")
+
+
 def operator_number(registration: Column) -> Column:
     """The registration as a number, so that lost zeros and outer spaces don't matter; or null."""
-    return F.when(registration.rlike(r"\A *+[0-9]{1,18} *+\z"), registration.try_cast("bigint"))
+    return F.when(is_operator_number(registration), registration.try_cast("bigint"))
+
+
+def is_account(code: Column) -> Column:
+    """Whether the code is digits and nothing else."""
+    return code.rlike(r"\A[0-9]++\z")
 
 
 def account(code: Column) -> Column:
-    """The account code if it is digits and nothing else; otherwise null."""
-    return F.when(code.rlike(r"\A[0-9]++\z"), code)
+    """The code if it is an account; otherwise null."""
+    return F.when(is_account(code), code)
 
 
 def tax_id(cnpj: Column) -> Column:

@@ -13,6 +13,7 @@ ONE_YEAR = 10
 
 # A quarter in a file name: one digit, the letter T and the year.
 _QUARTER_IN_NAME = "([0-9])[Tt]([0-9]{4})"
+_UP_TO_PERIOD = r"(?s)\A(?>.*?(?=[0-9][Tt][0-9]{4}))([1-4])[Tt]([0-9]{4})"
 _ISO_DATE = r"\A(?:19|20)[0-9]{2}-[0-9]{2}-[0-9]{2}(?: 00:00:00)?\z"
 _DAY_FIRST_DATE = r"\A([0-9]{2})/([0-9]{2})/((?:19|20)[0-9]{2})\z"
 
@@ -30,11 +31,16 @@ def name_tags(name: Column) -> dict[str, Column]:
     }
 
 
+def has_period(name: Column) -> Column:
+    """Whether the name has a match, and the quarter of its first one is 1 to 4."""
+    return name.rlike(_UP_TO_PERIOD)
+
+
 def period_of_name(name: Column) -> Column:
     """The period of the name's first match; null without one or if its quarter is not 1 to 4."""
-    whole_name = r"(?s)\A(?:(?>.*?(?=[0-9][Tt][0-9]{4}))([1-4])[Tt]([0-9]{4}))?.*"
-    digits = F.regexp_replace(name, whole_name, "$2$1")
-    return digits.try_cast("int")
+    at_start = F.substring(name, 3, 4).try_cast("int") * ONE_YEAR + F.ascii(name) - ord("0")
+    anywhere = F.regexp_replace(name, rf"{_UP_TO_PERIOD}.*|(?s).+", "$2$1").try_cast("int")
+    return F.when(name.rlike(r"\A[1-4][Tt][0-9]{4}"), at_start).otherwise(anywhere)
 
 
 def period_of_date(date: Column) -> Column:

@@ -10,7 +10,8 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_WHITE = r"\p{IsWhite_Space}"
+WHITE_SPACE = r"\p{IsWhite_Space}"
+
 # From the first accented Latin letter to the last of the letter-like symbols.
 _ACCENTED_CODE_POINTS = range(0xC0, 0x2150)
 
@@ -20,14 +21,9 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def strip_white_space(text: Column) -> Column:
-    """The text without outer Unicode white space, tabs and no-break spaces included."""
-    return F.regexp_replace(text, rf"\A{_WHITE}++|(?<!{_WHITE}){_WHITE}++\z", "")
-
-
 def collapse_white_space(text: Column) -> Column:
     """The text with one space for each run of white space, and none at its ends."""
-    return F.trim(F.regexp_replace(text, f"{_WHITE}+", " "))
+    return F.trim(F.regexp_replace(text, f"{WHITE_SPACE}+", " "))
 
 
 @cache

@@ -6,11 +6,12 @@ code that it starts with.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledger_spark.functions.amounts import MONEY_TOTAL, money_sum
 from ledger_spark.functions.cells import is_claim, is_missing
+from ledger_spark.functions.identifiers import is_account
 from ledger_spark.functions.periods import year_and_quarter
 from ledger_spark.functions.text import normalize
 from ledger_spark.operators import ledger
@@ -22,33 +23,43 @@ from ledger_spark.scratch import checkpoint
 MATCH_THRESHOLD = 0.6
 
 
-def posted(accounts: DataFrame, chart: DataFrame) -> DataFrame:
-    """Add the ``account_code`` that each distinct ``conta`` posts to; the others drop."""
-    attempts = accounts.withColumn("account_code", F.explode(ledger.prefixes(F.col("conta"))))
+def _stem(code: Column, chart: DataFrame) -> Column:
+    """As much of a code as decides where it posts; sub-accounts are many, but stems are few."""
+    (longest,) = chart.agg(F.max(F.length("account_code"))).first()
+    return F.substring(code, 1, longest or 1)
+
+
+def _posted(stems: DataFrame, chart: DataFrame) -> DataFrame:
+    """Add the ``account_code`` that each distinct row's ``stem`` posts to; the others drop."""
+    lengths = F.explode(F.sequence(F.lit(1), F.length("stem")))
+    attempts = stems.withColumn("length", lengths).select(
+        *stems.columns, F.left(F.col("stem"), F.col("length")).alias("account_code")
+    )
     known = Lookup(chart.select("account_code"), "account_code").join(attempts, "left_semi")
-    return known.groupBy(*accounts.columns).agg(F.max("account_code").alias("account_code"))
+    return known.groupBy(*stems.columns).agg(F.max("account_code").alias("account_code"))
 
 
 def lineage(chart: DataFrame) -> DataFrame:
     """``account_code, ancestor`` for each chart row, itself and every row above it."""
-    parents = Lookup(chart.select(F.col("account_code").alias("ancestor"), "parent_code"), "ancestor")
+    itself = F.col("account_code").alias("ancestor")
+    parents = Lookup(chart.select(itself, "parent_code"), "ancestor")
 
     def one_up(pairs: DataFrame) -> DataFrame:
         above = parents.join(pairs).where(F.col("parent_code").isNotNull())
         return above.select("account_code", F.col("parent_code").alias("ancestor"))
 
-    selves = chart.select("account_code", F.col("account_code").alias("ancestor"))
-    return parents.join(reachable(selves, one_up), "left_semi").select("account_code", "ancestor")
+    reached = reachable(chart.select("account_code", itself), one_up)
+    return parents.join(reached, "left_semi").select("account_code", "ancestor")
 
 
 def rollup(lines: DataFrame, chart: DataFrame) -> DataFrame:
     """The market's total of leaf balances per period at every level of the chart."""
-    accounts = ledger.typed(lines).where(F.col("conta").isNotNull()).select("conta").distinct()
-    codes = Lookup(posted(accounts, chart), "conta")
-    leaves = ledger.balance_tree(lines, "closing").where("is_leaf")
+    stem = _stem(F.col("conta"), chart)
+    stems = ledger.typed(lines).select(stem.alias("stem")).distinct().dropna()
+    leaves = ledger.balance_tree(lines, "closing").where("is_leaf").withColumn("stem", stem)
     totals = (
         Lookup(lineage(chart), "account_code")
-        .join(codes.join(leaves))
+        .join(Lookup(_posted(stems, chart), "stem").join(leaves))
         .groupBy("period", F.col("ancestor").alias("account_code"))
         .agg(
             F.count("*").alias("leaves"),
@@ -63,19 +74,19 @@ def rollup(lines: DataFrame, chart: DataFrame) -> DataFrame:
 
 def keyword_coverage(lines: DataFrame, chart: DataFrame) -> DataFrame:
     """Per chart row, the lines on which the claim test disagrees with the official title."""
-    per_account = (
-        ledger.typed(lines)
-        .where(F.col("conta").isNotNull())
-        .groupBy("conta", "is_claim")
+    code = F.col("cd_conta_contabil")
+    per_stem = (
+        ledger.typed(lines.where(is_account(code)))
+        .groupBy(_stem(code, chart).alias("stem"), "is_claim")
         .agg(F.count("*").alias("lines"), F.sum("closing").alias("amount"))
     )
     disagrees = F.col("is_claim") != F.col("title_matches")
 
-    def lines_where(condition):
+    def lines_where(condition: Column) -> Column:
         return F.coalesce(F.sum(F.when(condition, F.col("lines"))), F.lit(0))
 
     per_code = (
-        posted(per_account, chart)
+        _posted(per_stem, chart)
         .groupBy("account_code", "is_claim")
         .agg(F.sum("lines").alias("lines"), F.sum("amount").cast(MONEY_TOTAL).alias("amount"))
     )
@@ -98,13 +109,10 @@ def nearest_titles(
     """Each distinct description with the chart row whose title is most like it, if one is near."""
     descriptions = lines.where(~is_missing(F.col("descricao"))).select("descricao").distinct()
     wordings = checkpoint(descriptions.withColumn("text", normalize(F.col("descricao"))))
-    titles = Lookup(
-        chart.groupBy(normalize(F.col("title")).alias("title")).agg(
-            F.min("account_code").alias("account_code")
-        ),
-        "title",
-    )
-    pairs = similar_pairs(wordings.select("text").distinct(), titles.table.select("title"), threshold)
+    by_title = chart.groupBy(normalize(F.col("title")).alias("title"))
+    titles = Lookup(by_title.agg(F.min("account_code").alias("account_code")), "title")
+    texts = wordings.select("text").distinct()
+    pairs = similar_pairs(texts, titles.table.select("title"), threshold)
     nearest_first = F.struct(-F.col("similarity"), "account_code", "similarity")
     best = titles.join(pairs).groupBy("text").agg(F.min(nearest_first).alias("best"))
     matched = Lookup(best, "text").join(wordings, "left")

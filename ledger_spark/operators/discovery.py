@@ -16,7 +16,7 @@ from ledger_spark.functions.links import YEAR_PATTERN, hrefs, is_archive_link, i
 from ledger_spark.functions.periods import period_of_name, year_and_quarter
 from ledger_spark.functions.urls import file_name_of, resolve_url
 from ledger_spark.operators.graphs import reachable
-from ledger_spark.operators.ordering import latest_per_key, top_per_key, with_previous
+from ledger_spark.operators.ordering import Slices, latest_per_key, top_per_key
 from ledger_spark.operators.skew import Lookup
 from ledger_spark.scratch import checkpoint
 from ledger_spark.sources.archives import is_zip_name
@@ -237,7 +237,8 @@ def changes_between_fetches(fetches: DataFrame) -> DataFrame:
         F.lit("added"), F.array_except(now, before), F.lit("removed"), F.array_except(before, now)
     )
     return (
-        with_previous(seen, ["url"], _FETCH_ORDER, "previous")
+        Slices(seen, ["url"], _FETCH_ORDER)
+        .with_previous("previous")
         .select("*", F.explode(differences).alias("change_kind", "targets"))
         .select(
             "fetch_id",

@@ -19,8 +19,8 @@ from ledger_spark.sources.landing import is_storable_name
 
 # The landing folder as download plans name it, relative to a portal's own working folder.
 PLANNED_FOLDER = "data/raw"
-WRITING_OUTCOMES = ("downloaded", "partial")
 
+_WRITING_OUTCOMES = ("downloaded", "partial")
 # Each request for a URL gets a copy of the whole file, so a much-wanted file is split early.
 _COPIES_PER_SLICE = 50
 
@@ -78,9 +78,8 @@ def download_outcomes(wanted: DataFrame, landed: DataFrame, responses: DataFrame
     ``outcome`` is ``present``, ``failed``, ``partial`` or ``downloaded``. A name that an earlier
     pick wrote is present too. Only the required file decides ``run_ok``.
     """
-    answers = responses.where(F.col("http_status") == HTTP_OK).select(
-        "url", "broke_off", F.coalesce(F.length("file_bytes"), F.lit(0)).cast("bigint").alias("size")
-    )
+    size = F.coalesce(F.length("file_bytes"), F.lit(0)).cast("bigint").alias("size")
+    answers = responses.where(F.col("http_status") == HTTP_OK).select("url", "broke_off", size)
     in_folder = landed.select(*ARCHIVE_KEY, F.lit(True).alias("landed"))
     name, outcome = F.col("file_name"), F.col("outcome")
     deliverable = F.col("size").isNotNull() & is_storable_name(name)
@@ -94,6 +93,7 @@ def download_outcomes(wanted: DataFrame, landed: DataFrame, responses: DataFrame
         .when(F.col("broke_off"), "partial")
         .otherwise("downloaded")
     )
+    bytes_written = F.when(outcome.isin(*_WRITING_OUTCOMES), F.col("size")).otherwise(0)
     registry_there = F.col("required") & outcome.isin("present", "downloaded")
     return (
         Lookup(answers, "url")
@@ -102,21 +102,27 @@ def download_outcomes(wanted: DataFrame, landed: DataFrame, responses: DataFrame
         .withColumn("outcome", decision)
         .select(
             *("portal_id", "pick_no", "url", "file_name", "outcome"),
-            F.when(outcome.isin(*WRITING_OUTCOMES), F.col("size")).otherwise(0).alias("bytes_written"),
+            bytes_written.alias("bytes_written"),
             F.bool_or(registry_there).over(portal).alias("run_ok"),
         )
     )
 
 
-def _bodies(responses: DataFrame, requests: DataFrame) -> Lookup:
-    requested = responses.join(requests.select("url").distinct(), "url", "left_semi")
-    return Lookup(requested.select("url", "file_bytes"), "url", rows_per_slice=_COPIES_PER_SLICE)
+def _with_bytes(requests: DataFrame, responses: DataFrame) -> DataFrame:
+    """Add the ``file_bytes`` of each request's ``url``; those without a response drop."""
+    wanted = Lookup(requests.select("url").distinct(), "url")
+    bodies = wanted.join(responses.select("url", "file_bytes"), "left_semi")
+    return Lookup(bodies, "url", rows_per_slice=_COPIES_PER_SLICE).join(requests)
+
 
+def fetched(files: DataFrame, responses: DataFrame) -> DataFrame:
+    """The files with the ``file_bytes`` that arrive from their ``url``."""
+    return _with_bytes(files.select(*ARCHIVE_KEY, "url"), responses).drop("url")
 
-def received_files(outcomes: DataFrame, responses: DataFrame) -> DataFrame:
-    """The files to be written, with the ``file_bytes`` that arrived."""
-    requests = outcomes.where(F.col("outcome").isin(*WRITING_OUTCOMES)).select(*ARCHIVE_KEY, "url")
-    return _bodies(responses, requests).join(requests).select(*ARCHIVE_KEY, "file_bytes")
+
+def written(outcomes: DataFrame) -> DataFrame:
+    """The downloads that leave a file behind, whole or not."""
+    return outcomes.where(F.col("outcome").isin(*_WRITING_OUTCOMES))
 
 
 def run_report(portals: DataFrame, visits: DataFrame, outcomes: DataFrame) -> DataFrame:
@@ -151,32 +157,31 @@ def run_report(portals: DataFrame, visits: DataFrame, outcomes: DataFrame) -> Da
 
 
 def compare_with_remote(visits: DataFrame, responses: DataFrame, files: DataFrame) -> DataFrame:
-    """Each landed file beside the ``remote_copy`` that its portal offers under the same name.
+    """Each landed file against the copy that its portal offers under the same name.
 
-    ``verdict`` is ``same``, ``truncated``, ``changed``, or ``unknown`` without a whole copy.
+    ``verdict`` is ``same``, ``truncated``, ``changed``, or ``unknown`` without a whole copy. A
+    landed file travels only as its length and SHA-256, and meets the digest of as many leading
+    bytes of the copy. That is worked out once, however many portals hold the file.
     """
-    offered = checkpoint(
-        named_sources(visits).drop("sources").join(files, ARCHIVE_KEY, "left_semi")
-    )
+    content, landed_bytes = F.col("file_bytes"), F.col("landed_bytes")
+    size, question = F.length(content).cast("bigint"), ["url", "landed_bytes"]
+    digest = F.sha2(content, 256).alias("digest")
+    landed = files.select(*ARCHIVE_KEY, size.alias("landed_bytes"), digest)
+    offered = checkpoint(named_sources(visits).join(landed, ARCHIVE_KEY))
     whole = responses.where((F.col("http_status") == HTTP_OK) & ~F.col("broke_off"))
-    local, remote = F.col("file_bytes"), F.col("remote_copy")
+    answers = _with_bytes(offered.select(*question).distinct(), whole).select(
+        *question,
+        size.alias("remote_bytes"),
+        F.sha2(F.substring(content, 1, landed_bytes), 256).alias("remote_start"),
+    )
     verdict = (
-        F.when(remote.isNull(), "unknown")
-        .when(remote == local, "same")
-        .when(F.substring(remote, 1, F.length(local)) == local, "truncated")
-        .otherwise("changed")
+        F.when(F.col("remote_bytes").isNull(), "unknown")
+        .when(F.col("remote_start") != F.col("digest"), "changed")
+        .when(F.col("remote_bytes") == landed_bytes, "same")
+        .otherwise("truncated")
     )
     return (
-        _bodies(whole, offered)
+        Lookup(answers, *question)
         .join(offered, "left")
-        .withColumnRenamed("file_bytes", "remote_copy")
-        .join(files.hint("merge"), ARCHIVE_KEY)
-        .select(
-            *ARCHIVE_KEY,
-            "url",
-            verdict.alias("verdict"),
-            F.length(local).cast("bigint").alias("landed_bytes"),
-            F.length(remote).cast("bigint").alias("remote_bytes"),
-            "remote_copy",
-        )
+        .select(*ARCHIVE_KEY, "url", verdict.alias("verdict"), "landed_bytes", "remote_bytes")
     )

@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 from ledger_spark.functions.cells import is_claim
 from ledger_spark.functions.periods import quarter_of, year_and_quarter
 from ledger_spark.operators.ledger import RECEIPT_ORDER
-from ledger_spark.operators.ordering import running_total
-from ledger_spark.scratch import checkpoint
+from ledger_spark.operators.ordering import Slices
 
 # 2^14 registers give distinct counts a standard error of 0.8%.
 _REGISTER_BITS = 14
@@ -95,17 +94,18 @@ def monetary_unit_sample(claims: DataFrame, points: int = 100) -> DataFrame:
     The claims are laid end to end in order of receipt and probed at evenly spaced points; ``hits``
     says how many fall on a claim. All arithmetic is exact.
     """
-    distinct = checkpoint(claims.select(*RECEIPT_ORDER, "period", "operator_no", "amount").distinct())
+    distinct = claims.select(*RECEIPT_ORDER, "period", "operator_no", "amount").distinct()
+    in_order = Slices(distinct, ["period"], RECEIPT_ORDER)
     weight, whole = F.abs("amount"), F.col("whole")
     # One row for each of at most 40,000 periods.
-    wholes = distinct.groupBy("period").agg(F.sum(weight).alias("whole")).where(whole > 0)
+    wholes = in_order.rows.groupBy("period").agg(F.sum(weight).alias("whole")).where(whole > 0)
 
     def points_up_to(position: Column) -> Column:
         return F.call_function("div", position * (2 * points) + whole, whole * 2)
 
     hits = points_up_to(F.col("end")) - points_up_to(F.col("end") - weight)
     return (
-        running_total(distinct, ["period"], RECEIPT_ORDER, weight, "end")
+        in_order.running_total(weight, "end")
         .join(F.broadcast(wholes), "period")
         .withColumn("hits", hits.cast("int"))
         .where(F.col("hits") > 0)

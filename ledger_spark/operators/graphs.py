@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledger_spark.operators.skew import Lookup
-from ledger_spark.scratch import checkpoint, checkpoint_and_sum
+from ledger_spark.scratch import checkpoint, checkpoint_and_measure
 
 
 def reachable(start: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -18,14 +18,14 @@ def reachable(start: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataF
     loops end by themselves and no depth limit is needed.
     """
     columns = start.columns
-    frontier, found = checkpoint_and_sum(start.distinct(), F.lit(1))
+    frontier, (found,) = checkpoint_and_measure(start.distinct(), F.count("*"))
     reached, depth = frontier.withColumn("depth", F.lit(0)), 0
     while found:
         depth += 1
-        candidates = step(frontier).withColumn("depth", F.lit(depth))
-        nearest = reached.unionByName(candidates).groupBy(*columns).agg(F.min("depth").alias("depth"))
+        met = reached.unionByName(step(frontier).withColumn("depth", F.lit(depth)))
+        nearest = met.groupBy(*columns).agg(F.min("depth").alias("depth"))
         new = nearest.where(F.col("depth") == depth).select(*columns)
-        frontier, found = checkpoint_and_sum(new, F.lit(1))
+        frontier, (found,) = checkpoint_and_measure(new, F.count("*"))
         reached = reached.unionByName(frontier.withColumn("depth", F.lit(depth)))
     return reached
 

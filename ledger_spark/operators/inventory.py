@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledger_spark.functions.periods import is_dated, name_tags
-from ledger_spark.operators.ordering import number_rows
+from ledger_spark.operators.ordering import Slices
 from ledger_spark.operators.skew import Lookup
 from ledger_spark.operators.statements import ARCHIVE_KEY
 from ledger_spark.scratch import checkpoint
@@ -18,7 +18,8 @@ def listing(archives: DataFrame) -> DataFrame:
     size = F.length("file_bytes").cast("bigint").alias("size_bytes")
     sized = checkpoint(archives.select(*ARCHIVE_KEY, size))
     return (
-        number_rows(sized, ["portal_id"], ["file_name"], "load_order")
+        Slices(sized, ["portal_id"], ["file_name"])
+        .numbered("load_order")
         .withColumns(name_tags(file_name) | {"dated": is_dated(file_name)})
         .select(*ARCHIVE_KEY, "size_bytes", "trimestre", "ano", "dated", "load_order")
     )

@@ -11,8 +11,13 @@ from pyspark.sql import functions as F
 
 from ledger_spark.functions.amounts import money, money_sum
 from ledger_spark.functions.cells import is_claim
-from ledger_spark.functions.identifiers import account, operator_number
-from ledger_spark.functions.periods import period_of_name
+from ledger_spark.functions.identifiers import (
+    account,
+    is_account,
+    is_operator_number,
+    operator_number,
+)
+from ledger_spark.functions.periods import has_period, period_of_name
 from ledger_spark.operators.ordering import latest_per_key
 
 # The operator comes first, as sorting is fastest when the first column tells most rows apart.
@@ -42,12 +47,17 @@ def typed(lines: DataFrame) -> DataFrame:
 
 def filed_lines(lines: DataFrame) -> DataFrame:
     """The typed lines that belong to a filing."""
-    return typed(lines).where(F.col("operator_no").isNotNull() & F.col("period").isNotNull())
+    registration = F.col("reg_ans")
+    filed = lines.where(is_operator_number(registration) & has_period(F.col("archive_name")))
+    # Unless Spark knows that the keys are never null, each join makes it parse them once more.
+    keys = {"operator_no": registration.try_cast("bigint"), "period": F.col("period")}
+    return typed(filed).withColumns({name: F.coalesce(key, F.lit(0)) for name, key in keys.items()})
 
 
 def account_lines(lines: DataFrame) -> DataFrame:
     """The typed lines that belong to an account of a filing."""
-    return filed_lines(lines).where(F.col("conta").isNotNull())
+    code = F.col("cd_conta_contabil")
+    return filed_lines(lines.where(is_account(code))).withColumn("conta", code)
 
 
 def claims(lines: DataFrame) -> DataFrame:
@@ -73,12 +83,6 @@ def period_totals(lines: DataFrame) -> DataFrame:
     )
 
 
-def prefixes(code: Column, proper: bool = False) -> Column:
-    """The leading parts of an account code; ``proper`` leaves out the whole code."""
-    lengths = F.sequence(F.lit(0), F.length(code) - int(proper))
-    return F.transform(F.array_remove(lengths, 0), lambda length: F.left(code, length))
-
-
 def balance_tree(lines: DataFrame, *values: str) -> DataFrame:
     """The balances with ``is_leaf``: no other account of the filing starts with theirs.
 

@@ -13,7 +13,7 @@ _SLICE = "_slice"
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The last row of each key by the ``order`` columns; tasks reduce their rows before shuffling."""
+    """The last row of each key by the ``order`` columns; tasks reduce before they shuffle."""
     others = [name for name in rows.columns if name not in (*keys, *order)]
     latest = rows.groupBy(*keys).agg(F.max(F.struct(*order, *others)).alias("latest"))
     return latest.select(*[name if name in keys else f"latest.{name}" for name in rows.columns])
@@ -30,65 +30,50 @@ def top_per_key(
     return rows.withColumn(rank, number).where(F.col(rank) <= count)
 
 
-def _sliced(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """The rows cut into numbered slices of the overall order, of about equal size.
+class Slices:
+    """Rows cut into partitions of about equal size that follow each other by key and ``order``.
 
-    The checkpoint fixes the cuts, which come from sampling and would differ between evaluations.
+    A window then runs over each slice by itself, and a small table carries its result on to the
+    next, so one key may hold any share of the rows. Keys must not be null.
     """
-    ranges = rows.repartitionByRange(*keys, *order)
-    return checkpoint(ranges.withColumn(_SLICE, F.spark_partition_id()))
 
-
-def running_total(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], weight: Column, name: str
-) -> DataFrame:
-    """Add the sum of ``weight`` over each key's rows up to and including this one.
-
-    Slices are summed in parallel and then offset by what came before them. Keys must not be null.
-    """
-    sliced = _sliced(rows, keys, order)
-    earlier = Window.partitionBy(*keys).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    # Only one key can continue into a slice, so there is at most one offset for each slice.
-    offsets = (
-        sliced.groupBy(*keys, _SLICE)
-        .agg(F.sum(weight).alias("_weight"))
-        .select(*keys, _SLICE, F.sum("_weight").over(earlier).alias("_offset"))
-        .where(F.col("_offset").isNotNull())
-    )
-    so_far = (
-        Window.partitionBy(*keys, _SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    )
-    total = F.sum(weight).over(so_far) + F.coalesce("_offset", F.lit(0))
-    offset_rows = sliced.join(F.broadcast(offsets), [*keys, _SLICE], "left")
-    return offset_rows.select(*rows.columns, total.alias(name))
-
-
-def number_rows(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], name: str
-) -> DataFrame:
-    """Number each key's rows from 1, without bringing them together in one task."""
-    return running_total(rows, keys, order, F.lit(1), name)
-
-
-def with_previous(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str
-) -> DataFrame:
-    """Add the preceding row of the same key as a struct, null for the first.
-
-    This is ``lag`` over slices in parallel; the last row of each is handed on to the next.
-    """
-    sliced = _sliced(rows, keys, order)
-    row = F.struct(*order, *[column for column in rows.columns if column not in (*keys, *order)])
-    from_earlier_slice = F.lag("_last").over(Window.partitionBy(*keys).orderBy(_SLICE))
-    handovers = (
-        sliced.groupBy(*keys, _SLICE)
-        .agg(F.max(row).alias("_last"))
-        .select(*keys, _SLICE, from_earlier_slice.alias("_handed"))
-        .where(F.col("_handed").isNotNull())
-    )
-    within_slice = F.lag(row).over(Window.partitionBy(*keys, _SLICE).orderBy(*order))
-    return (
-        sliced.withColumn(name, within_slice)
-        .join(handovers, [*keys, _SLICE], "left")
-        .select(*rows.columns, F.coalesce(name, "_handed").alias(name))
-    )
+    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]):
+        # The checkpoint fixes the cuts, which come from sampling and differ between evaluations.
+        ranges = rows.repartitionByRange(*keys, *order)
+        self._sliced = checkpoint(ranges.withColumn(_SLICE, F.spark_partition_id()))
+        self.rows = self._sliced.drop(_SLICE)
+        self._order = order
+        self._piece = [*keys, _SLICE]
+        self._within = Window.partitionBy(*self._piece).orderBy(*order)
+        self._across = Window.partitionBy(*keys).orderBy(_SLICE)
+
+    def running_total(self, weight: Column, name: str) -> DataFrame:
+        """Add the sum of ``weight`` over each key's rows up to and including this one."""
+        earlier = F.sum(F.sum(weight)).over(self._across.rowsBetween(Window.unboundedPreceding, -1))
+        so_far = F.sum(weight).over(self._within.rowsBetween(Window.unboundedPreceding, 0))
+        # Only one key can continue into a slice, so there is at most one number for each slice.
+        offset = self._sliced.join(F.broadcast(self._carried(earlier)), self._piece, "left")
+        total = so_far + F.coalesce("_carried", F.lit(0))
+        return offset.select(*self.rows.columns, total.alias(name))
+
+    def numbered(self, name: str) -> DataFrame:
+        """Number each key's rows from 1."""
+        return self.running_total(F.lit(1), name)
+
+    def with_previous(self, name: str) -> DataFrame:
+        """Add the preceding row of the same key as a struct, null for the first.
+
+        ``order`` must be column names.
+        """
+        others = [column for column in self.rows.columns if column not in self._order]
+        row = F.struct(*self._order, *others)
+        return (
+            self._sliced.withColumn(name, F.lag(row).over(self._within))
+            .join(self._carried(F.lag(F.max(row)).over(self._across)), self._piece, "left")
+            .select(*self.rows.columns, F.coalesce(name, "_carried").alias(name))
+        )
+
+    def _carried(self, value: Column) -> DataFrame:
+        """What each slice takes over from the earlier slices of its first key."""
+        pieces = self._sliced.groupBy(*self._piece).agg(value.alias("_carried"))
+        return pieces.where(F.col("_carried").isNotNull())

@@ -166,11 +166,14 @@ def reconciled_subtotals(lines: DataFrame) -> DataFrame:
     Leaves post to every leading part of their code, and meet the subtotals in one aggregation.
     """
     conta, closing, is_leaf = F.col("conta"), F.col("closing"), F.col("is_leaf")
-    posted_to = F.when(is_leaf, ledger.prefixes(conta, proper=True)).otherwise(F.array(conta))
+    own_length = F.length(conta)
+    lengths = F.sequence(F.when(is_leaf, 1).otherwise(own_length), own_length)
     difference = (F.col("reported") - F.col("leaf_total")).cast(MONEY_TOTAL)
     return (
         ledger.balance_tree(lines, "closing")
-        .withColumn("conta", F.explode(posted_to))
+        .withColumn("length", F.explode(lengths))
+        .where(~is_leaf | (F.col("length") < own_length))
+        .withColumn("conta", F.left(conta, F.col("length")))
         .groupBy(*BALANCE_KEY)
         .agg(
             F.max(F.when(~is_leaf, closing)).alias("reported"),

@@ -1,13 +1,14 @@
 """An exact similarity join on character trigrams that never compares all pairs.
 
 Trigrams are ordered from rare to common. Two texts that are similar enough must share one of the
-first few of each, and early enough to leave room for the required overlap; only such pairs are
-measured (Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection", 2008).
+first few of each, and early enough to leave room for the required overlap (Xiao et al., "Efficient
+Similarity Joins for Near Duplicate Detection", 2008). Their bitmaps must not differ too much either
+(Sandes et al., "Bitmap Filter", 2017). Only the pairs that remain are measured.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledger_spark.functions.text import trigrams
@@ -15,44 +16,74 @@ from ledger_spark.operators.skew import Lookup
 
 # Keeps the filters from losing a pair that lies exactly on the threshold.
 _SLACK = 1e-9
+_BITMAP_WORDS = 4
+
+
+def _bitmap(grams: Column) -> Column:
+    """Words in which each trigram flips one bit; bitmaps differ in no more bits than their sets."""
+
+    def word(number: int) -> Column:
+        def flip(bits: Column, gram: Column) -> Column:
+            bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.hash(gram))
+            is_own = F.pmod(F.xxhash64(gram), F.lit(_BITMAP_WORDS)) == number
+            return F.when(is_own, bits.bitwiseXOR(bit)).otherwise(bits)
+
+        return F.aggregate(grams, F.lit(0).cast("bigint"), flip)
+
+    return F.array(*map(word, range(_BITMAP_WORDS)))
 
 
 def _rarest_trigrams(texts: DataFrame, counts: Lookup, threshold: float) -> DataFrame:
     """The leading trigrams of each ``text``, with its ``size`` and how many are ``left``."""
-    grams = texts.withColumn("grams", trigrams(F.col("text"))).select(
-        "text", F.size("grams").alias("size"), F.explode_outer("grams").alias("gram")
+    grams = (
+        texts.withColumn("grams", trigrams(F.col("text")))
+        .withColumns({"size": F.size("grams"), "bitmap": _bitmap(F.col("grams"))})
+        .select("text", "size", "bitmap", F.explode_outer("grams").alias("gram"))
     )
     # Trigrams that no title has are the rarest of all, so they need not be counted as left.
     from_commonest = Window.partitionBy("text").orderBy(F.desc("count"), F.desc("gram"))
     return (
         counts.join(grams)
-        .select("text", "size", "gram", F.row_number().over(from_commonest).alias("left"))
+        .select(*grams.columns, F.row_number().over(from_commonest).alias("left"))
         .where(F.col("left") >= F.col("size") * threshold - _SLACK)
     )
 
 
-def similar_pairs(texts: DataFrame, titles: DataFrame, threshold: float) -> DataFrame:
-    """``text, title, similarity`` for all pairs whose Jaccard similarity reaches the threshold.
-
-    Each input has one column of distinct texts; ``titles`` is the smaller one.
-    """
-    texts, titles = texts.toDF("text"), titles.toDF("text")
+def _candidates(texts: DataFrame, titles: DataFrame, threshold: float) -> DataFrame:
+    """``text, title`` for the pairs that pass all filters, with the sum of their ``sizes``."""
     title_grams = titles.select(F.explode(trigrams(F.col("text"))).alias("gram"))
     counts = Lookup(title_grams.groupBy("gram").count(), "gram")
     leading = _rarest_trigrams(titles, counts, threshold)
-    index = Lookup(leading.toDF("title", "title_size", "gram", "title_left"), "gram")
+    index = leading.toDF("title", "title_size", "title_bitmap", "gram", "title_left")
+
     sizes = F.col("size") + F.col("title_size")
-    room_to_match = F.least("left", "title_left") >= sizes * threshold / (1 + threshold) - _SLACK
-    candidates = (
-        index.join(_rarest_trigrams(texts, counts, threshold), condition=room_to_match)
+    differing = sum(
+        F.bit_count(F.col("bitmap")[word].bitwiseXOR(F.col("title_bitmap")[word]))
+        for word in range(_BITMAP_WORDS)
+    )
+    most_shared = F.least("left", "title_left", (sizes - differing) / 2)
+    may_match = most_shared >= sizes * threshold / (1 + threshold) - _SLACK
+    return (
+        Lookup(index, "gram")
+        .join(_rarest_trigrams(texts, counts, threshold), condition=may_match)
         .select("text", "title", sizes.alias("sizes"))
         .distinct()
     )
-    spelled_out = titles.select(F.col("text").alias("title"), trigrams(F.col("text")).alias("grams"))
+
+
+def similar_pairs(texts: DataFrame, titles: DataFrame, threshold: float) -> DataFrame:
+    """``text, title, similarity`` for all pairs whose Jaccard similarity reaches the threshold.
+
+    Each input has one column of distinct texts; ``titles`` is the smaller one.
+    """
+    # A text makes far more work than its bytes suggest, so Spark must not merge partitions.
+    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = texts.toDF("text").repartitionByRange(tasks, "text")
+    spelled_out = titles.toDF("title").withColumn("grams", trigrams(F.col("title")))
     shared = F.col("shared")
     return (
         Lookup(spelled_out, "title")
-        .join(candidates)
+        .join(_candidates(spread, titles.toDF("text"), threshold))
         .withColumn("shared", F.size(F.filter("grams", lambda gram: F.col("text").contains(gram))))
         .select("text", "title", (shared / (F.col("sizes") - shared)).alias("similarity"))
         .where(F.col("similarity") >= threshold)

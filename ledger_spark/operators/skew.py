@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, StringType, StructType
 
-from ledger_spark.scratch import checkpoint_and_sum
+from ledger_spark.scratch import checkpoint_and_measure
 
 BROADCAST_LIMIT_SETTING = "spark.ledger.broadcastLimitBytes"
 
@@ -52,7 +52,8 @@ class Lookup:
 
     def __init__(self, table: DataFrame, *keys: str, rows_per_slice: int = _ROWS_PER_SLICE):
         limit = table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_BROADCAST_LIMIT))
-        self.table, size = checkpoint_and_sum(table, _row_bytes(table))
+        self.table, (size,) = checkpoint_and_measure(table, F.sum(_row_bytes(table)))
+        self.is_empty = size == 0
         self._small = size <= int(limit)
         self._keys = keys
         self._rows_per_slice = rows_per_slice
@@ -70,7 +71,8 @@ class Lookup:
             marked = rows.withColumn("_key", F.xxhash64(*self._keys)).join(hot_keys, "_key", "left")
             return marked.select(*rows.columns, salt.alias("_salt"))
 
-        dealt = salted(facts, F.pmod(F.hash(*facts.columns), slices))
+        own_slice = F.when(slices > 1, F.pmod(F.hash(*facts.columns), slices)).otherwise(0)
+        dealt = salted(facts, own_slice)
         repeated = salted(self.table, F.explode(F.sequence(F.lit(0), slices - 1))).hint("merge")
         return _join(dealt, repeated, [*self._keys, "_salt"], how, condition).drop("_salt")
 

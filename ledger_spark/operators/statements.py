@@ -14,7 +14,8 @@ from ledger_spark.functions import headers
 from ledger_spark.functions.amounts import parse_amount
 from ledger_spark.functions.cells import CLAIM_TERMS, is_claim
 from ledger_spark.functions.periods import is_dated, name_tags
-from ledger_spark.sources.archives import Formats, block_rows, read_blocks
+from ledger_spark.operators.skew import Lookup
+from ledger_spark.sources.archives import Formats, block_rows, passed_through, read_blocks
 from ledger_spark.sources.delimited import DetectedDialect
 
 ARCHIVE_KEY = ["portal_id", "file_name"]
@@ -62,15 +63,16 @@ CORRECTED_RULES = ClaimRules(
 )
 
 
-def _passed_through(archives: DataFrame) -> list[str]:
-    return [name for name in archives.columns if name not in ("file_bytes", "path")]
+def is_head() -> Column:
+    """Whether a row stands for its archive as a whole, and not for a row of its table."""
+    return F.col("row_no") == 0
 
 
 def bound_rows(archives: DataFrame, rules: ClaimRules = STANDARD_RULES) -> DataFrame:
     """Every data row as the text of a claim's columns, with the header names as ``sources``.
 
-    Archives without a quarter in their name stay unopened. An archive without rows gives one row
-    of nulls. ``verdict`` is the archive's outcome provided that it has claims.
+    Every archive also gives a head row. ``verdict`` is its outcome provided that it has claims.
+    Archives without a quarter in their name stay unopened.
     """
     file_name, status, header = F.col("file_name"), F.col("status"), F.col("header")
     positions, tags = rules.positions(header), name_tags(file_name)
@@ -88,31 +90,44 @@ def bound_rows(archives: DataFrame, rules: ClaimRules = STANDARD_RULES) -> DataF
         .withColumns({"verdict": verdict, "sources": sources})
     )
     cells = [headers.cell_at(F.col("cells"), F.col(name)).alias(name) for name in positions]
-    return block_rows(blocks, keep_empty=True).select(
-        *_passed_through(archives), "verdict", "sources", "rows_read", "row_no", *tags, *cells
+    return block_rows(blocks, with_heads=True).select(
+        *passed_through(archives), "verdict", "sources", "rows_read", "row_no", *tags, *cells
     )
 
 
 def inspect(archives: DataFrame, rules: ClaimRules = STANDARD_RULES) -> DataFrame:
     """The *findings* of one pass over the archives, without a shuffle.
 
-    They are all claim rows plus the first row of every archive, so that both ``claim_rows`` and
+    They are all claim rows plus the head row of every archive, so that both ``claim_rows`` and
     ``outcomes`` follow from them.
     """
-    is_first, matches = F.col("row_no") == 1, is_claim(F.col("descricao"), rules.terms)
+    # Exploded, the cell is fetched once. Spark would otherwise do so in each part of the test.
+    description = F.explode(F.array("descricao"))
     return (
         bound_rows(archives, rules)
-        .where(is_first | matches)
-        .withColumn("is_claim", ~is_first | matches)
+        .withColumn("descricao", description)
+        .where(is_head() | is_claim(F.col("descricao"), rules.terms))
         .withColumn("valor", parse_amount(F.col("valor"), rules.on_invalid, rules.signed))
         .drop("sources")
     )
 
 
+def is_loadable() -> Column:
+    """Whether a finding is a claim of an archive whose outcome is ``ok``."""
+    return ~is_head() & (F.col("verdict") == "ok")
+
+
 def claim_rows(findings: DataFrame) -> DataFrame:
-    """The claims of all archives whose outcome is ``ok``, each with its ``row_no``."""
-    loadable = F.col("is_claim") & (F.col("verdict") == "ok")
-    return findings.where(loadable).drop("verdict", "rows_read", "is_claim")
+    """The loadable claims, each with its ``row_no``."""
+    return findings.where(is_loadable()).drop("verdict", "rows_read")
+
+
+def claims_of_sound_runs(findings: DataFrame) -> DataFrame:
+    """The ``claim_rows`` of the portals that have no fatal archive."""
+    verdict = F.col("verdict")
+    fatal = findings.where((verdict == "bad_archive") | ((verdict == "no_amount") & ~is_head()))
+    failed = Lookup(fatal.select("portal_id").distinct(), "portal_id")
+    return failed.join(claim_rows(findings), "left_anti")
 
 
 def outcomes(findings: DataFrame) -> DataFrame:
@@ -121,7 +136,7 @@ def outcomes(findings: DataFrame) -> DataFrame:
     outcome = F.when(verdict.isin("ok", "no_amount") & (claims == 0), "no_match").otherwise(verdict)
     return (
         findings.groupBy(*ARCHIVE_KEY, "verdict", "rows_read")
-        .agg(F.count_if("is_claim").alias("claims"))
+        .agg(F.count_if(~is_head()).alias("claims"))
         .select(
             *ARCHIVE_KEY,
             outcome.alias("outcome"),
@@ -169,7 +184,7 @@ def table_cells(archives: DataFrame, formats: Formats = Formats()) -> DataFrame:
     rows = block_rows(read_blocks(archives, formats))
     col_no = F.col("offset") + 1
     return rows.select("*", F.posexplode("header").alias("offset", "column_name")).select(
-        *_passed_through(archives),
+        *passed_through(archives),
         "row_no",
         col_no.alias("col_no"),
         "reader",
@@ -181,21 +196,23 @@ def table_cells(archives: DataFrame, formats: Formats = Formats()) -> DataFrame:
 def official_lines(archives: DataFrame) -> DataFrame:
     """Every data row in the columns of the official header, matched by exact name.
 
-    An archive without rows gives one line of nulls, whose ``status`` is not ``read``.
+    An archive without rows gives its head row, whose ``status`` says why.
     """
     positions = {
         column: headers.named(F.col("header"), name)
         for name, column in headers.OFFICIAL_COLUMNS.items()
     }
-    rows = block_rows(read_blocks(archives).withColumns(positions), keep_empty=True)
     cells = [headers.cell_at(F.col("cells"), F.col(column)).alias(column) for column in positions]
-    return rows.select(*ARCHIVE_KEY, "status", "row_no", *cells)
+    return (
+        block_rows(read_blocks(archives).withColumns(positions), with_heads=True)
+        .where(~is_head() | (F.col("status") != "read"))
+        .select(*ARCHIVE_KEY, "status", "row_no", *cells)
+    )
 
 
 def table_heads(archives: DataFrame, formats: Formats = Formats()) -> DataFrame:
     """One row per archive: ``status, member_name, reader, header, rows_read``."""
-    first_blocks = read_blocks(archives, formats, with_rows=False)
-    return first_blocks.drop("first_row_no", "rows")
+    return read_blocks(archives, formats, with_rows=False).drop("first_row_no", "rows")
 
 
 def header_bindings(archives: DataFrame) -> DataFrame:
@@ -206,7 +223,8 @@ def header_bindings(archives: DataFrame) -> DataFrame:
         for column, position in headers.claim_positions(header).items()
     }
     has_closing = headers.named(header, headers.CLOSING_BALANCE).isNotNull()
-    return table_heads(archives).where(F.col("status") == "read").select(
+    with_rows = table_heads(archives).where(F.col("status") == "read")
+    return with_rows.select(
         *ARCHIVE_KEY,
         "reader",
         F.size(header).alias("column_count"),

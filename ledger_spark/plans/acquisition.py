@@ -75,7 +75,7 @@ def acquire(
     store = Store(spark, output_dir)
     # Stored before anything lands, since listing the folders again would give other outcomes.
     outcomes = store.replace("downloads", downloads.download_outcomes(wanted, landed, responses))
-    received = downloads.received_files(outcomes, responses)
+    received = downloads.fetched(downloads.written(outcomes), responses)
     every_folder = portals.select("portal_id")
     landing.land_files(received.unionByName(every_folder, allowMissingColumns=True), landing_dir)
     runs = store.replace("runs", downloads.run_report(portals, visits, outcomes))
@@ -103,16 +103,14 @@ def refresh(
     store = Store(spark, output_dir)
     failures = store.replace("failures", acquired.failures.unionByName(consolidated.failures))
     store.commit()
-    written = supplied.where(F.col("outcome").isin(*downloads.WRITING_OUTCOMES))
-    claims = Lookup(written.select(*ARCHIVE_KEY, "outcome"), *ARCHIVE_KEY).join(
-        consolidated.claims, "left"
-    )
+    written = Lookup(downloads.written(supplied).select(*ARCHIVE_KEY, "outcome"), *ARCHIVE_KEY)
+    claims = written.join(consolidated.claims, "left")
     newly_landed = F.col("outcome").isNotNull().alias("newly_landed")
     return Refresh(claims.select(*ARCHIVE_KEY, newly_landed, *CLAIM_COLUMNS), failures)
 
 
 def remote_comparison(spark: SparkSession, data_dir: str, search: Search) -> DataFrame:
-    """Each landed file that its portal still offers, with a verdict and the ``remote_copy``."""
+    """Each landed file that its portal still offers, with a verdict on how the two compare."""
     return downloads.compare_with_remote(
         logged_visits(spark, data_dir, search),
         tables.file_responses(spark, data_dir),

@@ -3,16 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ledger_spark.operators import inventory, statements
-from ledger_spark.operators.skew import Lookup
-from ledger_spark.operators.statements import ARCHIVE_KEY, ClaimRules
+from ledger_spark.operators.statements import ClaimRules
 from ledger_spark.sources import tables
 from ledger_spark.sources.archives import Formats, list_members, only_archives
-from ledger_spark.sources.salvage import LENIENT_FORMATS, rebuild_archives
+from ledger_spark.sources.salvage import LENIENT_FORMATS, rebuild_damaged
 
-_DAMAGE = ("bad_archive", "unreadable")
 _SALVAGE_RULES = ClaimRules(formats=LENIENT_FORMATS, loose_names=True)
 
 
@@ -22,12 +19,7 @@ def salvage(archives: DataFrame) -> DataFrame:
     Amounts follow the standard rules, so the rows compare with consolidated ones. Checksums are
     ignored: the rows are leads for whoever asks for a new file, and are never loaded by themselves.
     """
-    outcomes = statements.outcomes(statements.inspect(archives))
-    damaged = outcomes.select(*ARCHIVE_KEY, F.col("outcome").alias("damage")).where(
-        F.col("damage").isin(*_DAMAGE)
-    )
-    rebuilt = rebuild_archives(Lookup(damaged, *ARCHIVE_KEY).join(archives))
-    return statements.claim_rows(statements.inspect(rebuilt, _SALVAGE_RULES))
+    return statements.claim_rows(statements.inspect(rebuild_damaged(archives), _SALVAGE_RULES))
 
 
 def scan_archives(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,14 +12,15 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledger_spark.operators import statements
+from ledger_spark.operators import downloads, statements
 from ledger_spark.operators.discovery import Search
 from ledger_spark.operators.ordering import latest_per_key
 from ledger_spark.operators.skew import Lookup
 from ledger_spark.operators.statements import ARCHIVE_KEY, CLAIM_COLUMNS, STANDARD_RULES, ClaimRules
 from ledger_spark.plans.acquisition import remote_comparison
+from ledger_spark.plans.consolidation import add_claims
 from ledger_spark.plans.listings import LOGGED_SEARCH
-from ledger_spark.scratch import materialize, scratch_folder
+from ledger_spark.scratch import checkpoint, materialize, scratch_folder
 from ledger_spark.sinks.store import Store
 from ledger_spark.sources import landing, tables
 from ledger_spark.sources.archives import only_archives
@@ -27,15 +28,12 @@ from ledger_spark.sources.archives import only_archives
 FIRST_LOAD_UNTIL = datetime(2025, 7, 1, tzinfo=timezone.utc)
 
 
-def _add_load(store: Store, archives: DataFrame, rules: ClaimRules, reloaded: bool) -> DataFrame | None:
-    """Add the archives to the store's tables and return their outcomes; ``None`` without any."""
-    findings = materialize(statements.inspect(archives, rules))
-    if "archives" in store and findings.isEmpty():
-        return None
+def _add_load(store: Store, archives: DataFrame, rules: ClaimRules, reloaded: bool) -> DataFrame:
+    """Add the archives to the store's tables, and return their outcomes."""
     load = {"load_no": F.lit(store.version + 1), "reloaded": F.lit(reloaded)}
-    claims = statements.claim_rows(findings).withColumns(load)
-    store.append("claims", claims.select(*ARCHIVE_KEY, "row_no", *load, *CLAIM_COLUMNS))
-    outcomes = store.append("archives", statements.outcomes(findings).withColumns(load))
+    findings = statements.inspect(archives, rules).drop("conta").withColumns(load)
+    outcomes = add_claims(store, findings, [*ARCHIVE_KEY, "row_no", *load, *CLAIM_COLUMNS])
+    outcomes = store.append("archives", outcomes.withColumns(load))
     reason = F.col("outcome").alias("reason")
     store.append("quarantine", outcomes.where("fatal").select(*ARCHIVE_KEY, *load, reason))
     return outcomes
@@ -47,15 +45,19 @@ def load_new(files: DataFrame, store_dir: str, rules: ClaimRules = STANDARD_RULE
     ``files`` is a listing of landing folders or has ``file_bytes``. Each archive is judged alone,
     and a fatal one is quarantined instead of stopping its portal.
     """
-    store = Store(files.sparkSession, store_dir)
-    archives = only_archives(files).drop("modified_at")
+    store, is_listing = Store(files.sparkSession, store_dir), "path" in files.columns
+    archives = only_archives(checkpoint(files) if is_listing else files).drop("modified_at")
     if "archives" in store:
-        handled = Lookup(store.read("archives").select(*ARCHIVE_KEY), *ARCHIVE_KEY)
-        archives = handled.join(archives, "left_anti")
-    if "path" in archives.columns:
+        # Only names meet the record of earlier loads, which outgrows any one load.
+        names = archives.select(*ARCHIVE_KEY).join(store.read("archives"), ARCHIVE_KEY, "left_anti")
+        unhandled = Lookup(names, *ARCHIVE_KEY)
+        if unhandled.is_empty:
+            return
+        archives = unhandled.join(archives, "left_semi")
+    if is_listing:
         archives = landing.spread_by_size(archives)
-    if _add_load(store, archives, rules, reloaded=False) is not None:
-        store.commit()
+    _add_load(store, archives, rules, reloaded=False)
+    store.commit()
 
 
 def reload(copies: DataFrame, store_dir: str, rules: ClaimRules = STANDARD_RULES) -> None:
@@ -70,18 +72,19 @@ def reload(copies: DataFrame, store_dir: str, rules: ClaimRules = STANDARD_RULES
         judged = latest_per_key(store.read("reloads"), ARCHIVE_KEY, ["load_no"])
         copies = copies.join(judged, [*ARCHIVE_KEY, "digest"], "left_anti")
     copies = materialize(copies)
+    if "archives" in store and copies.isEmpty():
+        return
     outcomes = _add_load(store, tables.spread_files(copies.drop("digest")), rules, reloaded=True)
-    if outcomes is not None:
-        reloads = outcomes.join(copies.select(*ARCHIVE_KEY, "digest"), ARCHIVE_KEY)
-        store.append("reloads", reloads.select(*ARCHIVE_KEY, "load_no", "digest", "fatal"))
-        store.commit()
+    reloads = outcomes.join(copies.select(*ARCHIVE_KEY, "digest"), ARCHIVE_KEY)
+    store.append("reloads", reloads.select(*ARCHIVE_KEY, "load_no", "digest", "fatal"))
+    store.commit()
 
 
 def reissued_copies(spark: SparkSession, data_dir: str, search: Search) -> DataFrame:
     """The remote copies of the landed files that are cut off or have changed."""
     outdated = F.col("verdict").isin("truncated", "changed")
     stale = remote_comparison(spark, data_dir, search).where(outdated)
-    return stale.select(*ARCHIVE_KEY, F.col("remote_copy").alias("file_bytes"))
+    return downloads.fetched(stale, tables.file_responses(spark, data_dir))
 
 
 def read_claims(spark: SparkSession, store_dir: str) -> DataFrame:

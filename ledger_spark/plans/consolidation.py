@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledger_spark import storage
 from ledger_spark.operators import statements
-from ledger_spark.operators.ordering import number_rows
+from ledger_spark.operators.ordering import Slices
 from ledger_spark.operators.skew import Lookup
 from ledger_spark.operators.statements import (
     ARCHIVE_KEY,
@@ -28,14 +29,17 @@ CSV_HEADER = ",".join(CLAIM_COLUMNS)
 EXPORT_FILE = "claims.csv"
 FAILED_RUNS = ("no_archives", "failed")
 
+_SOURCE_ORDER = ["file_name", "row_no"]
+
 
 @dataclass(frozen=True)
 class Consolidation:
-    """What a consolidation did: the claims it wrote, each archive's outcome and each portal's run."""
+    """What a consolidation did: the claims written, each archive's outcome, each portal's run."""
 
     claims: DataFrame
     archives: DataFrame
     runs: DataFrame
+    csv_dir: str
 
     @property
     def failures(self) -> DataFrame:
@@ -53,22 +57,12 @@ def landed_archives(folders: DataFrame) -> DataFrame:
     return landing.spread_by_size(only_archives(landing.list_files(folders)))
 
 
-def _claims_of_sound_runs(findings: DataFrame, runs: DataFrame) -> DataFrame:
-    sound = runs.where(F.col("run_status") == "ok").select("portal_id", "rows_written")
-    return Lookup(sound, "portal_id").join(statements.claim_rows(findings))
-
-
-def _write_csv_parts(claims: DataFrame, folder: str) -> None:
-    """Write ``portal_id=<id>/part-<n>.csv``; a portal gets as many parts as its rows call for."""
-    per_file = csv_files.RECORDS_PER_FILE
-    stretch = F.xxhash64("file_name", F.floor(F.col("row_no") / per_file))
-    part = F.pmod(stretch, F.ceil(F.col("rows_written") / per_file))
-    file = F.concat(
-        F.lit("portal_id="), F.col("portal_id").cast("string"), F.lit("/part-"), part.cast("string"),
-        F.lit(".csv"),
-    )
-    record = csv_files.csv_record(claims, CLAIM_COLUMNS)
-    csv_files.write_records(claims, record, folder, file, ["file_name", "row_no"], CSV_HEADER)
+def _record_runs(store: Store, runs: DataFrame, csv_folder: str) -> DataFrame:
+    """Let these be their portals' latest ``runs``, and return them as stored."""
+    latest = runs.withColumn("csv_folder", F.lit(csv_folder))
+    if "runs" in store:
+        latest = latest.unionByName(store.read("runs").join(runs, "portal_id", "left_anti"))
+    return store.replace("runs", latest).where(F.col("csv_folder") == csv_folder)
 
 
 def consolidate(
@@ -77,18 +71,22 @@ def consolidate(
     """Consolidate the landing folders given as ``portal_id, folder``, one run per portal.
 
     Every archive is opened once. A run fails, and writes nothing, if its folder holds no archive
-    or a fatal one; the other portals go on. The CSV files and the ``archives`` and ``runs``
-    reports replace those of the earlier run in one commit of the store in ``output_dir``.
+    or a fatal one; the other portals go on. The table ``archives`` gives every archive's outcome.
+
+    The CSV files go to a new subfolder of ``output_dir``, and the table ``runs`` names that
+    ``csv_folder`` for each portal. Its commit so replaces the earlier output of all these portals
+    at once, and leaves that of other portals in force.
     """
     store = Store(folders.sparkSession, output_dir)
-    folders = checkpoint(folders)
-    findings = materialize(statements.inspect(landed_archives(folders), rules))
+    folders, csv_folder = checkpoint(folders), store.new_subfolder("claims")
+    findings = materialize(statements.inspect(landed_archives(folders), rules).drop("conta"))
+    claims = statements.claims_of_sound_runs(findings)
+    csv_dir, record = f"{store.folder}/{csv_folder}", csv_files.csv_record(claims, CLAIM_COLUMNS)
+    csv_files.write_parts(claims, record, _SOURCE_ORDER, csv_dir, CSV_HEADER)
     archives = store.replace("archives", statements.outcomes(findings))
-    runs = store.replace("runs", statements.run_report(folders, archives))
-    claims = _claims_of_sound_runs(findings, runs)
-    _write_csv_parts(claims, store.replace_files("claims"))
+    runs = _record_runs(store, statements.run_report(folders, archives), csv_folder)
     store.commit()
-    return Consolidation(claims.select(*ARCHIVE_KEY, "row_no", *CLAIM_COLUMNS), archives, runs)
+    return Consolidation(claims, archives, runs, csv_dir)
 
 
 def consolidate_landing(
@@ -98,59 +96,69 @@ def consolidate_landing(
     return consolidate(landing.portal_folders(spark, landing_dir), output_dir, rules)
 
 
+def _read_csv(spark: SparkSession, folders: list[str]) -> DataFrame:
+    types = dict.fromkeys(CLAIM_COLUMNS, "string") | {"valor": "double", "portal_id": "bigint"}
+    reader = spark.read.schema(", ".join(map(" ".join, types.items())))
+    return reader.csv(folders, header=True, multiLine=True, escape='"', lineSep="\n")
+
+
 def read_consolidated(spark: SparkSession, output_dir: str) -> DataFrame:
-    """The claims in the CSV files of the last finished consolidation, with their ``portal_id``."""
-    types = {name: "string" for name in CLAIM_COLUMNS} | {"valor": "double", "portal_id": "bigint"}
-    schema = ", ".join(f"{name} {kind}" for name, kind in types.items())
-    (folder,) = Store(spark, output_dir).folders("claims")
-    options = {"header": True, "multiLine": True, "escape": '"', "lineSep": "\n"}
-    written = [folder] if storage.exists(spark, folder) else []
-    return spark.read.schema(schema).csv(written, **options).select("portal_id", *CLAIM_COLUMNS)
+    """The claims in the CSV files of each portal's latest run, with their ``portal_id``."""
+    store = Store(spark, output_dir)
+    runs = store.read("runs").where(F.col("run_status") == "ok")
+    in_force = [_read_csv(spark, [])]
+    # There is at most one folder for each time that the job was run.
+    for (folder,) in runs.select("csv_folder").distinct().collect():
+        portals = Lookup(runs.where(F.col("csv_folder") == folder).select("portal_id"), "portal_id")
+        in_force.append(portals.join(_read_csv(spark, [f"{store.folder}/{folder}"]), "left_semi"))
+    return reduce(DataFrame.unionByName, in_force).select("portal_id", *CLAIM_COLUMNS)
 
 
-def claims_in_source_order(archives: DataFrame, rules: ClaimRules = STANDARD_RULES) -> DataFrame:
-    """The claims of the sound runs, with ``record_no`` from 1 by archive name and position."""
-    findings = materialize(statements.inspect(archives, rules))
-    outcomes = statements.outcomes(findings)
-    runs = statements.run_report(outcomes.limit(0), outcomes)
-    claims = _claims_of_sound_runs(findings, runs).select(*ARCHIVE_KEY, "row_no", *CLAIM_COLUMNS)
-    return number_rows(claims, ["portal_id"], ["file_name", "row_no"], "record_no")
+def in_source_order(archives: DataFrame, rules: ClaimRules = STANDARD_RULES) -> Slices:
+    """The claims of the sound runs, ordered per portal by archive name and position."""
+    findings = materialize(statements.inspect(archives, rules).drop("conta"))
+    return Slices(statements.claims_of_sound_runs(findings), ["portal_id"], _SOURCE_ORDER)
 
 
 def export(archives: DataFrame, output_dir: str, rules: ClaimRules = STANDARD_RULES) -> DataFrame:
     """Write ``<output_dir>/<portal_id>/claims.csv`` in source order and return its records.
 
-    Record 0 is the header. A portal that has a file from an earlier run but no claims now is left
-    with the header alone, so that no outdated claim is delivered.
+    Record 0 is the header. Slices of a portal's claims are sorted and formatted in parallel. A
+    portal that has a file from an earlier run but no claims now is left with the header alone, so
+    that no outdated claim is delivered.
     """
     spark = archives.sparkSession
-    claims = claims_in_source_order(archives, rules)
+    claims, parts_dir = in_source_order(archives, rules), scratch_folder(spark, "parts")
+    record = csv_files.csv_record(claims.rows, CLAIM_COLUMNS)
+    csv_files.write_parts(claims.rows, record, _SOURCE_ORDER, parts_dir)
+    portals = claims.rows.select("portal_id")
+    if storage.exists(spark, output_dir):
+        earlier = landing.list_files(landing.portal_folders(spark, output_dir))
+        delivered = earlier.where(F.col("file_name") == EXPORT_FILE).select("portal_id")
+        portals = portals.union(checkpoint(delivered))
+    csv_files.join_parts(portals, parts_dir, output_dir, EXPORT_FILE, CSV_HEADER)
+
     number = F.col("record_no")
     with_header = F.when(number == 1, F.array(F.lit(0), number)).otherwise(F.array(number))
-    text = F.when(number == 0, CSV_HEADER).otherwise(csv_files.csv_record(claims, CLAIM_COLUMNS))
-    records = materialize(
-        claims.withColumn("record_no", F.explode(with_header)).select(
-            "portal_id", "record_no", text.alias("record_text")
-        )
-    )
-    emptied = (
-        landing.list_files(landing.portal_folders(spark, output_dir))
-        .where(F.col("file_name") == EXPORT_FILE)
-        .join(records.where(number == 0), "portal_id", "left_anti")
-        .select("portal_id", F.lit(0).alias("record_no"), F.lit(CSV_HEADER).alias("record_text"))
-    )
-    csv_files.write_portal_files(records.unionByName(checkpoint(emptied)), output_dir, EXPORT_FILE)
-    return records
+    text = F.when(number == 0, CSV_HEADER).otherwise(record)
+    numbered = claims.numbered("record_no").withColumn("record_no", F.explode(with_header))
+    return numbered.select("portal_id", "record_no", text.alias("record_text"))
+
+
+def add_claims(store: Store, findings: DataFrame, columns: list[str]) -> DataFrame:
+    """Write the loadable findings straight to the table ``claims``; return all outcomes."""
+    table = F.when(statements.is_loadable(), "claims").otherwise("others")
+    return statements.outcomes(store.distribute(findings, table, {"claims": columns}))
 
 
 def consolidate_to_table(
     archives: DataFrame, output_dir: str, rules: ClaimRules = CORRECTED_RULES
 ) -> Store:
-    """Replace the tables ``claims`` and ``skipped``; each archive counts alone and none is fatal."""
-    store = Store(archives.sparkSession, output_dir)
-    findings = materialize(statements.inspect(archives, rules))
-    store.replace("claims", statements.claim_rows(findings))
-    skipped = statements.outcomes(findings).where(F.col("outcome") != "ok")
+    """Replace the tables ``claims`` and ``skipped``; each archive counts alone, none is fatal."""
+    store, findings = Store(archives.sparkSession, output_dir), statements.inspect(archives, rules)
+    store.clear("claims")
+    outcomes = add_claims(store, findings, statements.claim_rows(findings).columns)
+    skipped = outcomes.where(F.col("outcome") != "ok")
     store.replace("skipped", skipped.select(*ARCHIVE_KEY, F.col("outcome").alias("reason")))
     store.commit()
     return store
@@ -158,12 +166,11 @@ def consolidate_to_table(
 
 def unpack(archives: DataFrame, output_dir: str) -> Store:
     """Replace the tables ``lines``, with every statement row, and ``skipped`` archives."""
+    rows = statements.official_lines(archives).withColumnRenamed("status", "reason")
+    columns = {"lines": rows.drop("reason").columns, "skipped": [*ARCHIVE_KEY, "reason"]}
     store = Store(archives.sparkSession, output_dir)
-    unpacked, was_read = materialize(statements.official_lines(archives)), F.col("status") == "read"
-    store.replace("lines", unpacked.where(was_read).drop("status"))
-    store.replace(
-        "skipped", unpacked.where(~was_read).select(*ARCHIVE_KEY, F.col("status").alias("reason"))
-    )
+    store.clear(*columns)
+    store.distribute(rows, F.when(statements.is_head(), "skipped").otherwise("lines"), columns)
     store.commit()
     return store
 

@@ -13,7 +13,7 @@ from ledger_spark.functions.periods import is_dated, name_tags, year_and_quarter
 from ledger_spark.operators import ledger, quality
 from ledger_spark.operators.ledger import BALANCE_KEY, RECEIPT_ORDER
 from ledger_spark.operators.ordering import latest_per_key
-from ledger_spark.scratch import materialize, scratch_folder
+from ledger_spark.scratch import scratch_folder
 from ledger_spark.sinks.store import Store
 from ledger_spark.sources import tables
 
@@ -26,17 +26,17 @@ def validate(lines: DataFrame, output_dir: str) -> Store:
     A quarantined line keeps its cells in the struct ``raw`` and lists all its ``problems``.
     """
     rejected = F.col("problems") != ""
-    checked = materialize(
-        quality.validated(lines.distinct()).select(
-            *("line_id", *year_and_quarter(), "operator_no", "conta"),
-            F.col("date").alias("data_contabil"),
-            *("valor", "problems"),
-            F.when(rejected, F.struct("received_at", "archive_name", *quality.RAW_CELLS)).alias("raw"),
-        )
+    raw = F.when(rejected, F.struct("received_at", "archive_name", *quality.RAW_CELLS))
+    # Repeats are dropped from the typed lines, which are far narrower to shuffle than raw ones.
+    checked = quality.validated(lines).select(
+        *("line_id", *year_and_quarter(), "operator_no", "conta"),
+        *(F.col("date").alias("data_contabil"), "valor", "problems", raw.alias("raw")),
     )
+    columns = {"accepted": checked.drop("problems", "raw").columns, "quarantine": checked.columns}
+    table = F.when(rejected, "quarantine").otherwise("accepted")
     store = Store(lines.sparkSession, output_dir)
-    store.replace("accepted", checked.where(~rejected).drop("problems", "raw"))
-    store.replace("quarantine", checked.where(rejected))
+    store.clear(*columns)
+    store.distribute(checked.distinct(), table, columns)
     store.commit()
     return store
 

@@ -33,7 +33,7 @@ def _raw_rows(spark: SparkSession, data_dir: str, formats: Formats) -> DataFrame
 
 def _bound_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = statements.bound_rows(tables.archives(spark, data_dir))
-    return rows.where(F.col("rows_read") > 0)
+    return rows.where(~statements.is_head())
 
 
 def _source_of(column: str) -> Column:
@@ -134,7 +134,7 @@ def union_all(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """The consolidated claims, numbered per portal by archive name and position."""
-    return consolidation.claims_in_source_order(tables.archives(spark, data_dir))
+    return consolidation.in_source_order(tables.archives(spark, data_dir)).numbered("record_no")
 
 
 def write_csv(spark: SparkSession, data_dir: str) -> DataFrame:

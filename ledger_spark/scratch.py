@@ -44,8 +44,10 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def checkpoint_and_sum(rows: DataFrame, measure: Column) -> tuple[DataFrame, int]:
-    """``checkpoint`` the rows and add up a whole number over them in the same pass."""
+def checkpoint_and_measure(rows: DataFrame, *measures: Column) -> tuple[DataFrame, list[int]]:
+    """``checkpoint`` the rows and aggregate whole numbers over them in the same pass."""
     observation = Observation()
-    kept = checkpoint(rows.observe(observation, F.sum(measure).alias("total")))
-    return kept, observation.get.get("total") or 0
+    named = {f"measure_{number}": measure for number, measure in enumerate(measures)}
+    aliased = [measure.alias(name) for name, measure in named.items()]
+    kept = checkpoint(rows.observe(observation, *aliased))
+    return kept, [observation.get.get(name) or 0 for name in named]

@@ -5,20 +5,30 @@ from __future__ import annotations
 import io
 import weakref
 import zipfile
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 
 from ledger_spark import storage
 from ledger_spark.scratch import scratch_folder
 
+_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    # Spark removes a checkpoint once nothing refers to it, so a long stream does not pile them up.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Noting the source line of every column expression makes building plans several times slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 _supplied_contexts = weakref.WeakSet()
 
 
 def build_session(master: str | None = None, conf: dict[str, str] | None = None) -> SparkSession:
     """A session in UTC without the web page; ``master=None`` leaves the choice to spark-submit."""
-    settings = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false", **(conf or {})}
-    builder = SparkSession.builder.appName("ledger-spark").config(map=settings)
+    builder = SparkSession.builder.appName("ledger-spark").config(map=_SETTINGS | (conf or {}))
     return (builder.master(master) if master else builder).getOrCreate()
 
 
@@ -38,3 +48,14 @@ def ship_package(spark: SparkSession) -> None:
     storage.create_file(spark, location, packed.getvalue())
     spark.sparkContext.addPyFile(location)
     _supplied_contexts.add(spark.sparkContext)
+
+
+def for_each_partition(rows: DataFrame, action: Callable[[Iterator[pa.RecordBatch]], None]) -> None:
+    """``foreachPartition`` with Arrow batches; the action must bear being run again."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        action(batches)
+        yield from ()
+
+    ship_package(rows.sparkSession)
+    rows.mapInArrow(run, "done boolean").write.format("noop").mode("append").save()

@@ -13,16 +13,14 @@ from operator import itemgetter
 
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from ledger_spark import storage
 from ledger_spark.functions.text import let
-from ledger_spark.scratch import scratch_folder
-from ledger_spark.session import ship_package
-
-RECORDS_PER_FILE = 250_000
+from ledger_spark.session import for_each_partition
 
 
 def _without_exponent(scientific: Column) -> Column:
@@ -66,61 +64,57 @@ def csv_record(rows: DataFrame, columns: Sequence[str]) -> Column:
     return F.concat_ws(",", *[F.coalesce(field, F.lit("")) for field in fields])
 
 
-def _runs_of_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
-    """The lines of sorted batches, joined for as long as they belong to one file."""
+def _runs_of_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, bytes]]:
+    """The lines of sorted batches, joined for as long as they belong to one portal."""
     for batch in batches:
-        runs, start = pc.run_end_encode(batch["location"]), 0
-        for location, end in zip(runs.values.to_pylist(), runs.run_ends.to_pylist()):
-            yield location, b"".join(batch["line"][start:end].to_numpy(zero_copy_only=False))
+        runs, start = pc.run_end_encode(batch["portal_id"]), 0
+        for portal_id, end in zip(runs.values.to_pylist(), runs.run_ends.to_pylist()):
+            yield portal_id, b"".join(batch["line"][start:end].to_numpy(zero_copy_only=False))
             start = end
 
 
-def _run_tasks(rows: DataFrame, task) -> None:
-    ship_package(rows.sparkSession)
-    rows.mapInArrow(task, "done boolean").write.format("noop").mode("append").save()
+def _first_line(header: str | None) -> bytes:
+    return b"" if header is None else f"{header}\n".encode()
 
 
-def write_records(
-    rows: DataFrame, record: Column, folder: str, file: Column, order: Sequence[str], header: str = ""
+def write_parts(
+    rows: DataFrame, record: Column, order: Sequence[str], folder: str, header: str | None = None
 ) -> None:
-    """Write each row's record to the ``file`` it names below the folder, in the given order."""
-    opening = f"{header}\n".encode() if header else b""
-    folder = storage.qualified(rows.sparkSession, folder)
+    """Write the rows' records to ``<folder>/portal_id=<id>/part-<n>.csv``, without a shuffle.
+
+    Partition n writes one part, in the given order, for each portal of which it holds rows.
+    """
+    folder, opening = storage.qualified(rows.sparkSession, folder), _first_line(header)
 
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for location, runs in groupby(_runs_of_lines(batches), itemgetter(0)):
-            with storage.whole_file(f"{folder}/{location}") as stream:
+    def write(batches: Iterator[pa.RecordBatch]) -> None:
+        name = f"part-{TaskContext.get().partitionId():08d}.csv"
+        for portal_id, runs in groupby(_runs_of_lines(batches), itemgetter(0)):
+            with storage.whole_file(f"{folder}/portal_id={portal_id}/{name}") as stream:
                 stream.write(opening)
-                for _, lines in runs:
-                    stream.write(lines)
-        yield from ()
+                stream.writelines(lines for _, lines in runs)
 
-    placed = rows.withColumn("location", file).repartition("location")
     line = F.concat(record, F.lit("\n")).cast("binary").alias("line")
-    _run_tasks(placed.sortWithinPartitions("location", *order).select("location", line), write)
+    lines = rows.sortWithinPartitions("portal_id", *order).select("portal_id", line)
+    for_each_partition(lines, write)
 
 
-def write_portal_files(records: DataFrame, folder: str, file_name: str) -> None:
-    """Write ``<folder>/<portal_id>/<file_name>`` from ``portal_id, record_no, record_text``.
+def join_parts(portals: DataFrame, parts_dir: str, folder: str, name: str, header: str) -> None:
+    """Copy each portal's parts, in order and below one header, to ``<folder>/<id>/<name>``.
 
-    Records are numbered from 0 without gaps. They are sorted and written in pieces of bounded
-    size, in parallel; only the copying of a portal's pieces into one file is sequential, as a
-    single file demands. The finished file takes the place of an earlier one in one step.
+    This copying is all that a single file demands of one task. The finished file takes the place
+    of an earlier one in one step.
     """
-    spark = records.sparkSession
-    folder, pieces = storage.qualified(spark, folder), scratch_folder(spark, "pieces")
-    piece = F.floor(F.col("record_no") / RECORDS_PER_FILE)
-    piece_name = F.concat_ws("_", F.col("portal_id").cast("string"), piece.cast("string"))
-    write_records(records, F.col("record_text"), pieces, piece_name, ["record_no"])
-
-    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for portal in (row for batch in batches for row in batch.to_pylist()):
-            with storage.whole_file(f"{folder}/{portal['portal_id']}/{file_name}") as stream:
-                for number in range(portal["last_piece"] + 1):
-                    system, path = storage.locate(f"{pieces}/{portal['portal_id']}_{number}")
-                    with system.open_input_stream(path) as source:
+    spark, opening = portals.sparkSession, _first_line(header)
+    parts_dir, folder = storage.qualified(spark, parts_dir), storage.qualified(spark, folder)
+
+    def join(batches: Iterator[pa.RecordBatch]) -> None:
+        for portal_id in (value for batch in batches for value in batch["portal_id"].to_pylist()):
+            own = f"{parts_dir}/portal_id={portal_id}"
+            with storage.whole_file(f"{folder}/{portal_id}/{name}") as stream:
+                stream.write(opening)
+                for part in sorted(entry.base_name for entry in storage.entries(own)):
+                    with storage.open_file(f"{own}/{part}") as source:
                         shutil.copyfileobj(source, stream)
-        yield from ()
 
-    portals = records.groupBy("portal_id").agg(F.max(piece).alias("last_piece"))
-    _run_tasks(portals.repartition(spark.sparkContext.defaultParallelism, "portal_id"), join)
+    ids = portals.select("portal_id").distinct()
+    for_each_partition(ids.repartition(spark.sparkContext.defaultParallelism, "portal_id"), join)

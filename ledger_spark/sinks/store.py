@@ -1,4 +1,4 @@
-"""A folder of Parquet tables that change together, wholly or not at all.
+"""A job's output folder: Parquet tables that change together, wholly or not at all.
 
 Every write goes to a new subfolder, and ``commit`` adds one small file that names the subfolders
 of which each table now consists. A job that stops before that leaves the earlier tables in force,
@@ -9,14 +9,13 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledger_spark import storage
-from ledger_spark.scratch import materialize
 
 BUCKETS_SETTING = "spark.ledger.store.buckets"
 
@@ -28,12 +27,9 @@ class Store:
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
-        self._folder = storage.qualified(spark, folder)
-        names = storage.child_names(spark, f"{self._folder}/_versions")
-        versions = [name for name in names if name.endswith(".json")]
-        if versions:
-            newest = storage.read_file(spark, f"{self._folder}/_versions/{versions[-1]}")
-            self._state = json.loads(newest)
+        self.folder = storage.qualified(spark, folder)
+        if version := self._newest_version():
+            self._state = json.loads(storage.read_file(spark, self._version_file(version)))
         else:
             buckets = int(spark.conf.get(BUCKETS_SETTING, str(_default_buckets(spark))))
             self._state = {"version": 0, "batch_id": -1, "buckets": buckets, "tables": {}}
@@ -43,13 +39,18 @@ class Store:
         """The number of commits so far."""
         return self._state["version"]
 
-    def has_batch(self, batch_id: int) -> bool:
-        """Whether that batch of the stream which feeds the store is already committed."""
-        return batch_id <= self._state["batch_id"]
+    @property
+    def tables(self) -> list[str]:
+        """The names of the tables."""
+        return list(self._state["tables"])
 
     def __contains__(self, table: str) -> bool:
         return table in self._state["tables"]
 
+    def has_batch(self, batch_id: int) -> bool:
+        """Whether that batch of the stream which feeds the store is already committed."""
+        return batch_id <= self._state["batch_id"]
+
     def bucket(self, key: str) -> Column:
         """A partition number for the key; the number of buckets is fixed by the first commit."""
         return F.pmod(F.hash(key), F.lit(self._state["buckets"]))
@@ -58,47 +59,59 @@ class Store:
         """The folders that hold the table, or the given partitions of it."""
         stored = self._state["tables"][table]["parts"]
         wanted = stored if parts is None else [part for part in parts if part in stored]
-        return [f"{self._folder}/{stored[part]}" for part in wanted]
+        return [f"{self.folder}/{stored[part]}" for part in wanted]
 
     def read(self, table: str, parts: Iterable[str] | None = None) -> DataFrame:
         """The rows of a table, or of the given partitions of it."""
         schema = StructType.fromJson(self._state["tables"][table]["schema"])
-        folders = self.folders(table, parts)
-        if not folders:
-            return self._spark.createDataFrame([], schema).limit(0)
-        reader = self._spark.read.schema(schema).option("recursiveFileLookup", True)
-        return reader.parquet(*folders)
+        return self._scan(schema, self.folders(table, parts))
+
+    def new_subfolder(self, name: str) -> str:
+        """An unused place below ``folder``, relative to it."""
+        return f"{name}/v{self.version + 1}-{uuid.uuid4().hex[:12]}"
+
+    def clear(self, *tables: str) -> None:
+        """Start the tables afresh."""
+        for table in tables:
+            self._state["tables"].pop(table, None)
 
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
         """Let the rows be the whole table, and return them as stored."""
-        self._state["tables"].pop(table, None)
+        self.clear(table)
         return self.append(table, rows)
 
-    def replace_files(self, name: str) -> str:
-        """A new folder for files of any format, which takes the place of the last of that name."""
-        folder = self._new_folder(name)
-        self._state["tables"][name] = {"parts": {folder: folder}}
-        return f"{self._folder}/{folder}"
-
     def append(self, table: str, rows: DataFrame) -> DataFrame:
         """Add the rows to the table, and return them as stored."""
-        folder = self._new_folder(table)
-        rows.write.parquet(f"{self._folder}/{folder}")
-        return self._record(table, rows.schema, {folder: folder})
+        subfolder = self.new_subfolder(table)
+        rows.write.parquet(f"{self.folder}/{subfolder}")
+        self._record(table, rows.schema, {subfolder: subfolder})
+        return self.read(table, [subfolder])
+
+    def distribute(
+        self, rows: DataFrame, table: Column, columns: Mapping[str, Sequence[str]]
+    ) -> DataFrame:
+        """Add each row to the table that it names, all in one write, and return them as stored.
+
+        ``columns`` says which columns each table has. A row that names none of these is in no
+        table, and is only returned.
+        """
+        subfolder = self.new_subfolder("-".join(columns))
+        written = self._write_parts(rows.withColumn(_PART, table), subfolder)
+        for name, own in columns.items():
+            parts = {subfolder: written[name]} if name in written else {}
+            self._record(name, StructType([rows.schema[column] for column in own]), parts)
+        return self._scan(rows.schema, [f"{self.folder}/{subfolder}"])
 
     def replace_partitions(self, table: str, rows: DataFrame, partition: list[Column]) -> DataFrame:
         """Let the rows be all of the partitions they fall in, and return them as stored.
 
         ``partition`` holds integer expressions with a modest number of values, such as a period
-        or a ``bucket``.
+        or a ``bucket``. A large partition is written by several tasks.
         """
-        folder = self._new_folder(table)
-        location = f"{self._folder}/{folder}"
-        named = rows.withColumn(_PART, _partition_name(partition))
-        named.hint("rebalance", _PART).write.partitionBy(_PART).parquet(location)
-        written = [name.partition("=") for name in storage.child_names(self._spark, location)]
-        parts = {part: f"{folder}/{_PART}={part}" for column, _, part in written if column == _PART}
-        return self._record(table, rows.schema, parts)
+        named = rows.withColumn(_PART, _partition_name(partition)).hint("rebalance", _PART)
+        parts = self._write_parts(named, self.new_subfolder(table))
+        self._record(table, rows.schema, parts)
+        return self.read(table, parts)
 
     def upsert(
         self,
@@ -110,10 +123,10 @@ class Store:
         """Merge changes into the table, and return the partitions that were rewritten.
 
         ``merge`` reduces stored and new rows, which have the same columns, to one row per key.
-        Only the partitions that the changes fall in are read and written.
+        Only the partitions that the changes fall in are read and written. Finding them takes a
+        first pass over the changes, so persist those that are costly to compute.
         """
         if table in self:
-            changes = materialize(changes)
             touched = changes.select(_partition_name(partition)).distinct().collect()
             changes = changes.unionByName(self.read(table, [part for (part,) in touched]))
         return self.replace_partitions(table, merge(changes), partition)
@@ -123,16 +136,39 @@ class Store:
         self._state["version"] += 1
         if batch_id is not None:
             self._state["batch_id"] = batch_id
-        location = f"{self._folder}/_versions/{self.version:010d}.json"
-        storage.create_file(self._spark, location, json.dumps(self._state, indent=1).encode())
-
-    def _new_folder(self, table: str) -> str:
-        return f"{table}/v{self.version + 1}-{uuid.uuid4().hex[:12]}"
-
-    def _record(self, table: str, schema: StructType, parts: dict[str, str]) -> DataFrame:
+        content = json.dumps(self._state, indent=1).encode()
+        storage.create_file(self._spark, self._version_file(self.version), content)
+
+    def _version_file(self, version: int) -> str:
+        return f"{self.folder}/_versions/{version:010d}.json"
+
+    def _newest_version(self) -> int:
+        """Versions have no gaps, so a few probes find the last, however long a stream has run."""
+        version, step = 0, 1
+        while step:
+            if storage.exists(self._spark, self._version_file(version + step)):
+                version, step = version + step, step * 2
+            else:
+                step //= 2
+        return version
+
+    def _scan(self, schema: StructType, folders: list[str]) -> DataFrame:
+        if not folders:
+            return self._spark.createDataFrame([], schema).limit(0)
+        return self._spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True)
+
+    def _write_parts(self, rows: DataFrame, subfolder: str) -> dict[str, str]:
+        location = f"{self.folder}/{subfolder}"
+        rows.write.partitionBy(_PART).parquet(location)
+        return {
+            name.removeprefix(f"{_PART}="): f"{subfolder}/{name}"
+            for name in storage.child_names(self._spark, location)
+            if name.startswith(f"{_PART}=")
+        }
+
+    def _record(self, table: str, schema: StructType, parts: dict[str, str]) -> None:
         entry = self._state["tables"].setdefault(table, {"schema": schema.jsonValue(), "parts": {}})
         entry["parts"].update(parts)
-        return self.read(table, parts)
 
 
 def _default_buckets(spark: SparkSession) -> int:

@@ -8,11 +8,12 @@ left to Spark expressions. Other input columns are passed through.
 from __future__ import annotations
 
 import io
+import sys
 import zipfile
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import chain, islice
-from typing import NamedTuple, Protocol
+from itertools import accumulate, islice
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -22,30 +23,26 @@ from pyspark.sql.types import StructType
 
 from ledger_spark import storage
 from ledger_spark.session import ship_package
-from ledger_spark.sources.delimited import COMMA, SEMICOLON, Opener, Rows
+from ledger_spark.sources.delimited import COMMA, SEMICOLON
+from ledger_spark.sources.members import Opener, Row, TableReader, attempt, block_of, widest
 from ledger_spark.sources.workbook import FirstSheet
 
 # The endings of members that hold a table.
 TABLE_SUFFIXES = (".csv", ".txt", ".xlsx")
 
-ROWS_PER_BLOCK = 2_000
-_ROWS_PER_BATCH = 10_000
-_ROWS_HELD = 200_000
+# An optional input column: whether the archive is more than one core's share of all the work.
+OVERSIZED = "oversized"
 
+# A longer table is checked to its end first and then read again, so that memory stays bounded.
+BYTES_HELD = 128 << 20
+
+_BYTES_PER_BATCH = 1 << 20
 _BLOCK_SCHEMA = (
     "status string, member_name string, reader string, header array<string>, rows_read bigint, "
     "first_row_no bigint, rows array<array<string>>"
 )
 
 
-class TableReader(Protocol):
-    """One way to read a member: it gives the header and then the rows, or raises."""
-
-    name: str
-
-    def rows(self, open_member: Opener) -> Rows: ...
-
-
 @dataclass(frozen=True)
 class Formats:
     """The readers for each kind of member; the first that gets through the whole of it wins."""
@@ -54,14 +51,16 @@ class Formats:
     workbook: tuple[TableReader, ...] = (FirstSheet(),)
 
 
-class _Block(NamedTuple):
+class Block(NamedTuple):
+    """Consecutive rows of an archive's table. The *head* block has none, and the row number 0."""
+
     status: str
     member_name: str | None = None
     reader: str | None = None
-    header: list[str | None] | None = None
+    header: Row | None = None
     rows_read: int = 0
-    first_row_no: int = 1
-    rows: list[list[str | None]] | None = None
+    first_row_no: int = 0
+    rows: pa.ListArray = block_of([])
 
 
 def is_zip_name(file_name: Column) -> Column:
@@ -74,17 +73,27 @@ def only_archives(files: DataFrame) -> DataFrame:
     return files.where(is_zip_name(F.col("file_name")))
 
 
+def passed_through(archives: DataFrame) -> list[str]:
+    """The input columns that appear again beside what is read from the archives."""
+    return [name for name in archives.columns if name not in ("file_bytes", "path", OVERSIZED)]
+
+
+def _column_of(values: Sequence, kind: pa.DataType) -> pa.Array:
+    if isinstance(values[0], pa.Array):
+        ends = list(accumulate(map(len, values), initial=0))
+        return pa.ListArray.from_arrays(ends, pa.concat_arrays(values))
+    return pa.array(values, kind)
+
+
 def map_archives(
     files: DataFrame,
     unpack: Callable[[bytes | None], Iterable[tuple]],
     schema: str,
     opened: Column | None = None,
-    weight: Callable[[tuple], int] = lambda _: 1,
 ) -> DataFrame:
     """The records that ``unpack`` makes of each file's content, beside the file's other columns.
 
-    Files for which ``opened`` is false are not read, and ``unpack`` gets ``None``. ``weight`` says
-    how many rows a record counts for; it keeps the Arrow batches small.
+    Files for which ``opened`` is false are not read, and ``unpack`` gets ``None``.
     """
     ship_package(files.sparkSession)
     source = "file_bytes" if "file_bytes" in files.columns else "path"
@@ -96,12 +105,12 @@ def map_archives(
     def batch_of(kept: pa.RecordBatch, owners: list[int], records: list[tuple]) -> pa.RecordBatch:
         batch = kept.take(owners)
         for field, values in zip(fields, zip(*records)):
-            batch = batch.append_column(field, pa.array(values, field.type))
+            batch = batch.append_column(field.name, _column_of(values, field.type))
         return batch
 
     def unpack_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            kept, owners, records, load = batch.drop_columns([source]), [], [], 0
+            kept, owners, records, size = batch.drop_columns([source]), [], [], 0
             for index, cell in enumerate(batch[source]):
                 content = cell.as_py()
                 if isinstance(content, str):
@@ -109,64 +118,50 @@ def map_archives(
                 for record in unpack(content):
                     owners.append(index)
                     records.append(record)
-                    load += weight(record)
-                    if load >= _ROWS_PER_BATCH:
+                    size += sum(map(sys.getsizeof, record))
+                    if size >= _BYTES_PER_BATCH:
                         yield batch_of(kept, owners, records)
-                        owners, records, load = [], [], 0
+                        owners, records, size = [], [], 0
             if records:
                 yield batch_of(kept, owners, records)
 
     return files.mapInArrow(unpack_all, StructType([*files.drop(source).schema, *added]))
 
 
-def attempt(action: Callable, *arguments):
-    """The result of decoding bytes that are already in memory, or ``None`` if they are damaged.
-
-    Damage surfaces as almost any exception. Lack of memory is no verdict on the file, so that
-    fails the task.
-    """
-    try:
-        return action(*arguments)
-    except MemoryError:
-        raise
-    except Exception:
-        return None
+def _read_through(reader: TableReader, open_member: Opener) -> tuple[Row, int, Iterable]:
+    """The header, row count and blocks of a member that the reader accepts up to its last byte."""
+    header, blocks = reader.read(open_member)
+    held, size, count, width = [], 0, 0, len(header)
+    for rows in blocks:
+        size, count, width = size + rows.nbytes, count + len(rows), max(width, widest(rows))
+        if size <= BYTES_HELD:
+            held.append(rows)
+    blocks = held if size <= BYTES_HELD else reader.read(open_member)[1]
+    return header + [None] * (width - len(header)), count, blocks
 
 
-def _read_through(reader: TableReader, open_member: Opener) -> tuple[list, int, Rows]:
-    """The header, row count and rows of a member that the reader accepts up to its last byte.
-
-    A table too long to hold is checked first and then read again, so memory stays bounded.
-    """
-    rows = reader.rows(open_member)
-    header = next(rows, [])
-    held = list(islice(rows, _ROWS_HELD))
-    count, width = len(held), max(map(len, chain([header], held)))
-    for row in rows:
-        count, width = count + 1, max(width, len(row))
-    again = iter(held) if count == len(held) else islice(reader.rows(open_member), 1, None)
-    return header + [None] * (width - len(header)), count, again
-
-
-def _blocks(content: bytes | None, formats: Formats) -> Iterable[_Block]:
-    if content is None:
-        return [_Block("unopened")]
-    archive = attempt(zipfile.ZipFile, io.BytesIO(content))
+def blocks_of_archive(content: bytes | None, formats: Formats = Formats()) -> Iterator[Block]:
+    """The head block of one archive, and then the rows of its first table."""
+    archive = None if content is None else attempt(zipfile.ZipFile, io.BytesIO(content))
     if archive is None:
-        return [_Block("bad_archive")]
+        yield Block("unopened" if content is None else "bad_archive")
+        return
     tables = (item for item in archive.infolist() if item.filename.lower().endswith(TABLE_SUFFIXES))
     member = next(tables, None)
-    if member is None:
-        return [_Block("no_member")]
-    if attempt(archive.open, member) is None:
-        return [_Block("bad_archive", member.filename)]
+    if member is None or attempt(archive.open, member) is None:
+        yield Block("bad_archive", member.filename) if member else Block("no_member")
+        return
     for reader in formats.workbook if member.filename.lower().endswith(".xlsx") else formats.text:
         if table := attempt(_read_through, reader, lambda: archive.open(member)):
-            header, count, rows = table
-            common = ("read" if count else "empty", member.filename, reader.name, header, count)
-            starts = range(1, max(count, 1) + 1, ROWS_PER_BLOCK)
-            return (_Block(*common, start, list(islice(rows, ROWS_PER_BLOCK))) for start in starts)
-    return [_Block("unreadable", member.filename)]
+            header, count, blocks = table
+            head = Block("read" if count else "empty", member.filename, reader.name, header, count)
+            yield head
+            row_no = 1
+            for rows in blocks:
+                yield head._replace(first_row_no=row_no, rows=rows)
+                row_no += len(rows)
+            return
+    yield Block("unreadable", member.filename)
 
 
 def read_blocks(
@@ -177,27 +172,33 @@ def read_blocks(
 ) -> DataFrame:
     """The first table of each archive, as blocks of rows that each carry the table's header.
 
-    Columns can so be looked up once per block instead of once per row. Every archive gives at
-    least one block, whose ``status`` is ``read`` or says why there are no rows: ``unopened``,
-    ``bad_archive``, ``no_member``, ``unreadable`` or ``empty``. Unless ``with_rows``, only the
-    first block is given, and its rows stay in the task.
+    Columns can so be looked up once per block instead of once per row. Every archive gives a head
+    block, whose ``status`` is ``read`` or says why no rows follow: ``unopened``, ``bad_archive``,
+    ``no_member``, ``unreadable`` or ``empty``. Unless ``with_rows``, only head blocks are given.
+
+    One task has to unpack an archive, but the blocks of an ``oversized`` one go on to all cores.
     """
 
-    def unpack(content: bytes | None) -> Iterable[_Block]:
-        blocks = _blocks(content, formats)
-        return blocks if with_rows else [next(iter(blocks))._replace(rows=None)]
+    def unpack(content: bytes | None) -> Iterable[Block]:
+        return islice(blocks_of_archive(content, formats), None if with_rows else 1)
 
-    return map_archives(
-        archives, unpack, _BLOCK_SCHEMA, opened, weight=lambda block: 1 + len(block.rows or ())
-    )
+    def read(files: DataFrame) -> DataFrame:
+        return map_archives(files.drop(OVERSIZED), unpack, _BLOCK_SCHEMA, opened)
+
+    if OVERSIZED not in archives.columns:
+        return read(archives)
+    cores, key = archives.sparkSession.sparkContext.defaultParallelism, passed_through(archives)
+    one_per_task = archives.where(OVERSIZED).repartitionByRange(cores, *key)
+    dealt_out = read(one_per_task).repartition(cores, *key, "first_row_no")
+    return dealt_out.union(read(archives.where(~F.col(OVERSIZED))))
 
 
-def block_rows(blocks: DataFrame, keep_empty: bool = False) -> DataFrame:
+def block_rows(blocks: DataFrame, with_heads: bool = False) -> DataFrame:
     """One row per data row, with ``row_no`` from 1 and ``cells``.
 
-    With ``keep_empty``, an archive without rows gives a row number 1 whose cells are null.
+    ``with_heads`` adds for every archive a row number 0, whose cells are null.
     """
-    explode = F.posexplode_outer if keep_empty else F.posexplode
+    explode = F.posexplode_outer if with_heads else F.posexplode
     return (
         blocks.select("*", explode("rows").alias("offset", "cells"))
         .withColumn("row_no", F.col("first_row_no") + F.coalesce("offset", F.lit(0)))

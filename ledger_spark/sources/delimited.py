@@ -1,35 +1,93 @@
-"""The rows of one CSV or TXT member, header first; Spark's CSV source cannot look inside a ZIP."""
+"""The table in one CSV or TXT member; Spark's CSV source cannot look inside a ZIP.
+
+Text is taken a stretch at a time. Arrow's parser cuts a stretch whose rows are all alike, and the
+``csv`` module any other, so a few odd rows do not slow a long statement down.
+"""
 
 from __future__ import annotations
 
 import csv
 import io
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import chain
-from typing import BinaryIO
+from typing import TextIO
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyarrow.csv import ConvertOptions, ParseOptions, ReadOptions, read_csv
+
+from ledger_spark.sources.members import Opener, Table, block_of, widest
 
-Opener = Callable[[], BinaryIO]
-Rows = Iterator[list[str | None]]
+# In characters. Most statements end within the first stretch.
+FIRST_STRETCH, STRETCH = 1 << 15, 1 << 19
 
 _LONGEST_FIELD = 2**31 - 1
+_BLANK = " \t\r\n"
 
 
-def open_text(open_member: Opener, encoding: str) -> io.TextIOWrapper:
-    """The member as lines that keep their line breaks."""
+def _open_text(open_member: Opener, encoding: str) -> TextIO:
     return io.TextIOWrapper(open_member(), encoding=encoding, newline="")
 
 
-def records(lines: Iterator[str], separator: str) -> Rows:
-    """The fields of each record that is not blank; raises at the end if a quote stays open."""
+def _regular_records(stretch: str, separator: str, width: int) -> pa.ListArray | None:
+    """The records of the stretch, provided that all are whole and have that many fields."""
+    if width < 2:
+        return None
+    # The first fence shields a byte-order mark. An open quote shows by swallowing the second.
+    fence = separator.join("-" * width)
+    content = f"{fence}\n{stretch}\n{fence}\n".encode()
+    columns = {str(number): pa.string() for number in range(width)}
+    try:
+        table = read_csv(
+            pa.BufferReader(content),
+            ReadOptions(column_names=list(columns), block_size=len(content), use_threads=False),
+            ParseOptions(delimiter=separator, newlines_in_values=True),
+            ConvertOptions(column_types=columns, check_utf8=False),
+        )
+    except pa.ArrowInvalid:
+        return None
+    if table.columns[-1][-1].as_py() != "-":
+        return None
+    by_column = pa.concat_arrays([column.combine_chunks() for column in table.columns])
+    by_row = np.arange(len(by_column)).reshape(width, -1).T[1:-1].ravel()
+    return pa.ListArray.from_arrays(np.arange(0, len(by_row) + 1, width), by_column.take(by_row))
+
+
+def _inside_quotes(rest: TextIO) -> Iterator[str]:
+    yield from iter(rest.readline, "")
+    raise ValueError("a quoted field is not closed")
+
+
+def _any_records(stretch: str, separator: str, rest: TextIO) -> pa.ListArray:
+    """The records that begin in the stretch; a quoted field may go on in the rest of the text."""
     csv.field_size_limit(_LONGEST_FIELD)
-    record = []
-    # The added blank line comes out as an empty record unless an open quote swallows it.
-    for record in csv.reader(chain(lines, ["\n"]), delimiter=separator):
-        if len(record) > 1 or record == [""] or (record and record[0].strip(" \t")):
-            yield record
-    if record:
-        raise ValueError("a quoted field is not closed")
+    lines, records = io.StringIO(stretch, newline="").readlines(), []
+    reader = csv.reader(chain(lines, _inside_quotes(rest)), delimiter=separator)
+    while (start := reader.line_num) < len(lines):
+        record = next(reader)
+        if len(record) > 1 or lines[start].strip(_BLANK):
+            records.append(record)
+    return block_of(records)
+
+
+def _records(text: TextIO, separator: str) -> Iterator[pa.ListArray]:
+    """All records that are not blank, in blocks."""
+    size, width = FIRST_STRETCH, 0
+    while stretch := text.read(size) + text.readline():
+        regular = _regular_records(stretch, separator, width)
+        if block := regular or _any_records(stretch, separator, text):
+            size, width = STRETCH, len(block[-1])
+            yield block
+
+
+def _table(text: TextIO, separator: str) -> Table:
+    blocks = _records(text, separator)
+    first = next(blocks, None)
+    if first is None:
+        raise ValueError("there is no header")
+    return first[0].as_py(), filter(len, chain([first[1:]], blocks))
 
 
 @dataclass(frozen=True)
@@ -43,19 +101,19 @@ class Dialect:
     separator: str
     encoding: str
 
-    def rows(self, open_member: Opener) -> Rows:
-        found = records(open_text(open_member, self.encoding), self.separator)
-        header = next(found, None)
-        if header is None:
-            raise ValueError("there is no header")
-        yield header
+    def read(self, open_member: Opener) -> Table:
+        header, blocks = _table(_open_text(open_member, self.encoding), self.separator)
+        return header, self._without_labels(blocks, len(header))
+
+    @staticmethod
+    def _without_labels(blocks: Iterator[pa.ListArray], width: int) -> Iterator[pa.ListArray]:
         labels = None
-        for row in found:
+        for block in blocks:
             if labels is None:
-                labels = max(len(row) - len(header), 0)
-            if len(row) > len(header) + labels:
+                labels = max(len(block[0]) - width, 0)
+            if widest(block) > width + labels:
                 raise ValueError("a row has more fields than the header")
-            yield row[labels:] if labels else row
+            yield pc.list_slice(block, labels) if labels else block
 
 
 class DetectedDialect:
@@ -63,22 +121,21 @@ class DetectedDialect:
 
     name = "detected"
 
-    def rows(self, open_member: Opener) -> Rows:
-        lines = open_text(open_member, self._encoding(open_member))
-        header_line = next((line for line in lines if line.strip(" \t\r\n")), None)
-        if header_line is None:
-            raise ValueError("there is no header")
-        found = records(chain([header_line], lines), ";" if ";" in header_line else ",")
-        header = next(found)
-        yield header
-        for row in found:
-            yield row[: len(header)]
+    def read(self, open_member: Opener) -> Table:
+        encoding = self._encoding(open_member)
+        filled = (line for line in _open_text(open_member, encoding) if line.strip(_BLANK))
+        separator = ";" if ";" in next(filled, "") else ","
+        header, blocks = _table(_open_text(open_member, encoding), separator)
+        return header, (
+            pc.list_slice(block, 0, len(header)) if widest(block) > len(header) else block
+            for block in blocks
+        )
 
     @staticmethod
     def _encoding(open_member: Opener) -> str:
-        text = open_text(open_member, "utf-8")
+        text = _open_text(open_member, "utf-8")
         try:
-            while text.read(1 << 20):
+            while text.read(STRETCH):
                 pass
         except UnicodeDecodeError:
             return "iso-8859-1"

@@ -6,7 +6,6 @@ Spark's own file source is not used: it hides empty files and names that start w
 
 from __future__ import annotations
 
-import posixpath
 from collections.abc import Iterator
 from itertools import batched
 
@@ -16,31 +15,46 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledger_spark import storage
-from ledger_spark.scratch import checkpoint_and_sum
-from ledger_spark.session import ship_package
+from ledger_spark.scratch import checkpoint_and_measure
+from ledger_spark.session import for_each_partition, ship_package
+from ledger_spark.sources.archives import OVERSIZED
 
-_PACKED_BYTES_PER_TASK = 16 << 20
+# In packed bytes. A smaller folder is never split, and a smaller archive never oversized.
+SMALLEST_SHARE, SMALLEST_OVERSIZED = 32 << 10, 2 << 20
+
+_PACKED_BYTES_PER_TASK = 32 << 20
+# Opening a file takes about as long as unpacking so many bytes.
+_BYTES_PER_OPENING = 2 << 10
+_SHARES_PER_TASK = 16
 _LONGEST_NAME = 255
 _ENTRIES_PER_BATCH = 10_000
+_ENTRY_COLUMNS = {
+    "portal_id": "bigint",
+    "folder": "string",
+    "folder_bytes": "bigint",
+    "file_name": "string",
+    "is_file": "boolean",
+    "size_bytes": "bigint",
+}
 
 
 def _list_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def entries() -> Iterator[tuple]:
         for row in (row for batch in batches for row in batch.to_pylist()):
-            system, path = storage.locate(row["folder"])
-            for entry in system.get_file_info(fs.FileSelector(path, allow_not_found=True)):
-                yield row["portal_id"], row["folder"], entry.base_name, entry.is_file, entry.size or 0
+            found = storage.entries(row["folder"])
+            folder = row["portal_id"], row["folder"], sum(entry.size or 0 for entry in found)
+            for entry in found:
+                yield *folder, entry.base_name, entry.is_file, entry.size or 0
 
     for chunk in batched(entries(), _ENTRIES_PER_BATCH):
-        names = ["portal_id", "folder", "name", "is_file", "size_bytes"]
-        yield pa.record_batch([pa.array(values) for values in zip(*chunk)], names)
+        yield pa.record_batch([pa.array(values) for values in zip(*chunk)], list(_ENTRY_COLUMNS))
 
 
 def _entries(folders: DataFrame) -> DataFrame:
     ship_package(folders.sparkSession)
-    schema = "portal_id bigint, folder string, name string, is_file boolean, size_bytes bigint"
+    schema = ", ".join(map(" ".join, _ENTRY_COLUMNS.items()))
     entries = folders.select("portal_id", "folder").mapInArrow(_list_entries, schema)
-    return entries.withColumn("path", F.concat_ws("/", "folder", "name"))
+    return entries.withColumn("path", F.concat_ws("/", "folder", "file_name"))
 
 
 def single_folder(spark: SparkSession, folder: str, portal_id: int = 0) -> DataFrame:
@@ -52,10 +66,10 @@ def single_folder(spark: SparkSession, folder: str, portal_id: int = 0) -> DataF
 
 def portal_folders(spark: SparkSession, landing_dir: str) -> DataFrame:
     """The folders in ``landing_dir`` that are named by a portal id: ``portal_id, folder``."""
-    portal_id = F.col("name").try_cast("bigint")
+    portal_id = F.col("file_name").try_cast("bigint")
     return (
         _entries(single_folder(spark, landing_dir))
-        .where(~F.col("is_file") & (portal_id.cast("string") == F.col("name")))
+        .where(~F.col("is_file") & (portal_id.cast("string") == F.col("file_name")))
         .select(portal_id.alias("portal_id"), F.col("path").alias("folder"))
     )
 
@@ -67,25 +81,28 @@ def with_folder(rows: DataFrame, landing_dir: str) -> DataFrame:
 
 
 def list_files(folders: DataFrame) -> DataFrame:
-    """The files directly in the folders: ``portal_id, file_name, size_bytes, path``."""
+    """The files directly in the folders, each with its ``path``, its size and its folder's."""
     cores = folders.sparkSession.sparkContext.defaultParallelism
-    draft = F.col("name").startswith(".") & F.col("name").endswith(storage.UNFINISHED_SUFFIX)
-    return (
-        _entries(folders.repartition(cores, "portal_id"))
-        .where(F.col("is_file") & ~draft)
-        .select("portal_id", F.col("name").alias("file_name"), "size_bytes", "path")
-    )
+    files = _entries(folders.repartition(cores, "portal_id")).where("is_file")
+    return files.select("portal_id", "file_name", "path", "size_bytes", "folder_bytes")
 
 
 def spread_by_size(files: DataFrame) -> DataFrame:
     """Deal listed files out to as many tasks as their bytes call for; only names are shuffled.
 
-    Files go by a hash of portal and name, so a portal that holds most of them is no bottleneck.
+    A small folder stays together, so that its claims end up in one file. A large one is cut into
+    shares, so that a portal which holds most of the bytes is no bottleneck.
     """
-    listed, packed_bytes = checkpoint_and_sum(files, F.col("size_bytes"))
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    tasks = max(cores, packed_bytes // _PACKED_BYTES_PER_TASK)
-    return listed.drop("size_bytes").repartition(tasks, "portal_id", "file_name")
+    size, cores = F.col("size_bytes"), files.sparkSession.sparkContext.defaultParallelism
+    listed, (work, largest) = checkpoint_and_measure(
+        files, F.sum(size + _BYTES_PER_OPENING), F.max(size)
+    )
+    tasks = max(cores, work // _PACKED_BYTES_PER_TASK)
+    share_bytes = max(work // (tasks * _SHARES_PER_TASK), SMALLEST_SHARE)
+    share = F.pmod(F.xxhash64("file_name"), F.floor(F.col("folder_bytes") / share_bytes) + 1)
+    if largest > (limit := max(work // cores, SMALLEST_OVERSIZED)):
+        listed = listed.withColumn(OVERSIZED, size > limit)
+    return listed.repartition(tasks, "portal_id", share).drop("size_bytes", "folder_bytes")
 
 
 def is_storable_name(file_name: Column) -> Column:
@@ -97,18 +114,15 @@ def is_storable_name(file_name: Column) -> Column:
     )
 
 
-def _land(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    landed = 0
+def _land(batches: Iterator[pa.RecordBatch]) -> None:
     for row in (row for batch in batches for row in batch.to_pylist()):
         system, folder = storage.locate(row["folder"])
         name = row["file_name"]
         if name is None:
             system.create_dir(folder)
-        elif system.get_file_info(posixpath.join(folder, name)).type == fs.FileType.NotFound:
+        elif system.get_file_info(f"{folder}/{name}").type == fs.FileType.NotFound:
             with storage.whole_file(f"{row['folder']}/{name}") as stream:
                 stream.write(row["file_bytes"] or b"")
-            landed += 1
-    yield pa.record_batch({"landed": [landed]})
 
 
 def land_files(files: DataFrame, landing_dir: str) -> None:
@@ -117,9 +131,8 @@ def land_files(files: DataFrame, landing_dir: str) -> None:
     A name that is already there is left as it is, so a repeated task or run changes nothing. A
     row without a name only makes sure that the folder exists.
     """
-    ship_package(files.sparkSession)
     name = F.col("file_name")
     refusal = F.raise_error(F.concat(F.lit("No folder can hold a file named "), name))
     checked = F.when(name.isNull() | is_storable_name(name), name).otherwise(refusal)
-    rows = with_folder(files, landing_dir).select("folder", checked.alias("file_name"), "file_bytes")
-    rows.mapInArrow(_land, "landed bigint").write.format("noop").mode("append").save()
+    rows = with_folder(files, landing_dir).withColumn("file_name", checked)
+    for_each_partition(rows.select("folder", "file_name", "file_bytes"), _land)

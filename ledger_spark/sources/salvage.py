@@ -12,15 +12,17 @@ from xml.etree.ElementTree import ParseError
 
 from pyspark.sql import DataFrame
 
-from ledger_spark.sources.archives import Formats, attempt, map_archives
-from ledger_spark.sources.delimited import Opener, Rows
+from ledger_spark.sources.archives import Formats, blocks_of_archive, map_archives
+from ledger_spark.sources.members import Opener, Row, Table, attempt, table_of
 from ledger_spark.sources.workbook import FirstSheet
 
 # The header in front of each ZIP member: flags, method, packed size, name and extra lengths.
 _MEMBER_SIGNATURE = b"PK\x03\x04"
 _MEMBER_HEADER = struct.Struct("<6xHH8xI4xHH")
 _ENCRYPTED = 0x1
+_METHODS = (zipfile.ZIP_STORED, zipfile.ZIP_DEFLATED)
 _CHUNK = 1024
+_DAMAGE = ("bad_archive", "unreadable")
 # A quote that is still open after so many lines is taken to be stray.
 _LINES_PER_RECORD = 50
 
@@ -64,7 +66,7 @@ def _rebuilt(content: bytes, nested: bool = False) -> bytes:
             start += _MEMBER_HEADER.size
             name = content[start : start + name_size].decode("cp437")
             start += name_size + extra_size
-            usable = method in (zipfile.ZIP_STORED, zipfile.ZIP_DEFLATED) and not flags & _ENCRYPTED
+            usable = method in _METHODS and not flags & _ENCRYPTED
             if usable and name and name not in archive.NameToInfo:
                 chunks = _surviving(name, _unpacked(memoryview(content)[start:], method, size))
                 if name.lower().endswith(".xlsx") and not nested:
@@ -75,9 +77,15 @@ def _rebuilt(content: bytes, nested: bool = False) -> bytes:
     return result.getvalue()
 
 
-def rebuild_archives(archives: DataFrame) -> DataFrame:
-    """The archives with ``file_bytes`` replaced by a sound ZIP of all that can be unpacked."""
-    return map_archives(archives, lambda content: [(_rebuilt(content),)], "file_bytes binary")
+def _rebuilt_if_damaged(content: bytes) -> Iterator[tuple[str, bytes]]:
+    status = next(blocks_of_archive(content)).status
+    if status in _DAMAGE:
+        yield status, _rebuilt(content)
+
+
+def rebuild_damaged(archives: DataFrame) -> DataFrame:
+    """The damaged archives, each with its ``damage`` and a sound ZIP of all that is left of it."""
+    return map_archives(archives, _rebuilt_if_damaged, "damage string, file_bytes binary")
 
 
 def _decoded(line: bytes) -> str:
@@ -97,7 +105,10 @@ class _LineByLine:
 
     name = "line_by_line"
 
-    def rows(self, open_member: Opener) -> Rows:
+    def read(self, open_member: Opener) -> Table:
+        return table_of(self.rows(open_member))
+
+    def rows(self, open_member: Opener) -> Iterator[Row]:
         lines, ahead, separator = map(_decoded, open_member()), [], None
         while True:
             while len(ahead) < _LINES_PER_RECORD and (line := next(lines, None)):
@@ -116,7 +127,7 @@ class _LineByLine:
 class _SheetUpToDamage(FirstSheet):
     """Keeps the rows that precede the point at which a sheet breaks off."""
 
-    def rows(self, open_member: Opener) -> Rows:
+    def rows(self, open_member: Opener) -> Iterator[Row]:
         try:
             yield from super().rows(open_member)
         except ParseError:

@@ -1,4 +1,4 @@
-"""The rows of the first sheet of one XLSX member as text, header first (format: ECMA-376)."""
+"""The first sheet of one XLSX member as a table of text (format: ECMA-376)."""
 
 from __future__ import annotations
 
@@ -11,7 +11,7 @@ from datetime import datetime, timedelta
 from functools import cache
 from xml.etree.ElementTree import Element, fromstring, iterparse
 
-from ledger_spark.sources.delimited import Opener, Rows
+from ledger_spark.sources.members import Opener, Row, Table, table_of
 
 # The built-in number formats that show a date or a time.
 _DATE_FORMAT_IDS = {*range(14, 23), 45, 46, 47}
@@ -116,7 +116,10 @@ class FirstSheet:
 
     name = "xlsx"
 
-    def rows(self, open_member: Opener) -> Rows:
+    def read(self, open_member: Opener) -> Table:
+        return table_of(self.rows(open_member))
+
+    def rows(self, open_member: Opener) -> Iterator[Row]:
         package = zipfile.ZipFile(io.BytesIO(open_member().read()))
         book = _Book(package)
         row_no = rows_given = 0

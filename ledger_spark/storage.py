@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import SparkSession
 
-UNFINISHED_SUFFIX = ".unfinished"
+_UNFINISHED = ".unfinished"
 
 # Hadoop's URI schemes that Arrow knows under another name.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
@@ -28,7 +28,7 @@ def _hadoop(spark: SparkSession, location: str):
 
 
 def qualified(spark: SparkSession, location: str) -> str:
-    """The location with its scheme and absolute path, so that it means the same on every machine."""
+    """The location with scheme and absolute path, which mean the same on every machine."""
     system, path = _hadoop(spark, location)
     return system.makeQualified(path).toString()
 
@@ -60,7 +60,7 @@ def read_file(spark: SparkSession, location: str) -> bytes:
 def create_file(spark: SparkSession, location: str, content: bytes) -> None:
     """Create a small file that appears whole or not at all; it must not exist yet."""
     system, path = _hadoop(spark, location)
-    draft = path.suffix(f".{uuid.uuid4().hex}{UNFINISHED_SUFFIX}")
+    draft = path.suffix(f".{uuid.uuid4().hex}{_UNFINISHED}")
     stream = system.create(draft)
     try:
         stream.write(content)
@@ -76,7 +76,7 @@ def _remote_system(scheme: str, authority: str) -> tuple[fs.FileSystem, str]:
 
 
 def locate(location: str) -> tuple[fs.FileSystem, str]:
-    """The file system and path of a qualified location, whose ``?``, ``#`` and ``%`` are literal."""
+    """The file system and path of a qualified location; ``?``, ``#`` and ``%`` are literal."""
     scheme, _, rest = location.partition(":")
     if scheme == "file":
         return fs.LocalFileSystem(), "/" + rest.lstrip("/")
@@ -85,10 +85,25 @@ def locate(location: str) -> tuple[fs.FileSystem, str]:
     return system, f"{prefix.rstrip('/')}/{path}"
 
 
-def read_bytes(location: str) -> bytes:
-    """The content of a file, exactly as stored."""
+def entries(folder: str) -> list[fs.FileInfo]:
+    """What lies directly in a folder, less the drafts of lost tasks; nothing if it is absent."""
+    system, path = locate(folder)
+    return [
+        entry
+        for entry in system.get_file_info(fs.FileSelector(path, allow_not_found=True))
+        if not (entry.base_name.startswith(".") and entry.base_name.endswith(_UNFINISHED))
+    ]
+
+
+def open_file(location: str) -> pa.NativeFile:
+    """A file opened for reading, exactly as stored."""
     system, path = locate(location)
-    with system.open_input_file(path) as stream:
+    return system.open_input_file(path)
+
+
+def read_bytes(location: str) -> bytes:
+    """The content of a file."""
+    with open_file(location) as stream:
         return stream.read()
 
 
@@ -97,7 +112,7 @@ def whole_file(location: str) -> Iterator[pa.NativeFile]:
     """A stream to a file that gets its name only once complete, so a lost task leaves no half."""
     system, path = locate(location)
     folder = posixpath.dirname(path)
-    draft = f"{folder}/.{uuid.uuid4().hex}{UNFINISHED_SUFFIX}"
+    draft = f"{folder}/.{uuid.uuid4().hex}{_UNFINISHED}"
     system.create_dir(folder)
     with system.open_output_stream(draft, compression=None) as stream:
         yield stream

@@ -11,7 +11,7 @@ from ledger_spark.operators.discovery import HTTP_OK, archives_per_fetch
 from ledger_spark.scratch import scratch_folder
 from ledger_spark.sinks.store import Store
 from ledger_spark.sources.tables import stream_table
-from ledger_spark.streaming.running import catch_up, into_store
+from ledger_spark.streaming.running import catch_up, into_store, upsert_batch
 
 _HOUR = 3_600
 _HOURS_PER_PARTITION = 24 * 30
@@ -30,7 +30,7 @@ def archive_sightings(fetches: DataFrame, store_dir: str) -> DataStreamWriter:
     """Keep the table ``sightings``: when each archive link was first and last seen, and where."""
 
     def apply(store: Store, batch: DataFrame) -> None:
-        store.upsert("sightings", batch, _merge_sightings, [store.bucket("target")])
+        upsert_batch(store, "sightings", batch, _merge_sightings, [store.bucket("target")])
 
     sightings = archives_per_fetch(fetches).select(
         F.explode_outer("archives").alias("target"),
@@ -54,7 +54,7 @@ def fetch_health(fetches: DataFrame, store_dir: str) -> DataStreamWriter:
 
     def apply(store: Store, batch: DataFrame) -> None:
         stretch = F.floor(F.unix_seconds("hour_start") / (_HOUR * _HOURS_PER_PARTITION))
-        store.upsert("hours", _add_up_hours(batch), _add_up_hours, [stretch])
+        upsert_batch(store, "hours", _add_up_hours(batch), _add_up_hours, [stretch])
 
     status, second = F.col("http_status"), F.unix_seconds("fetched_at")
     counts = fetches.select(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from ledger_spark.plans.lines import filing_partition, upsert_balances
 from ledger_spark.scratch import scratch_folder
 from ledger_spark.sinks.store import Store
 from ledger_spark.sources.tables import operator_registry, stream_table
-from ledger_spark.streaming.running import catch_up, into_store
+from ledger_spark.streaming.running import catch_up, into_store, upsert_batch
 
 DELIVERY_GAP = timedelta(minutes=30)
 
@@ -56,7 +57,7 @@ def claim_totals(lines: DataFrame, store_dir: str, snapshots: DataFrame) -> Data
             F.max("received_at").alias("last_received_at"),
         )
         placed = registry.with_profile(per_filing, profiles).select("*", *year_and_quarter())
-        store.upsert("totals", _add_up_states(placed), _add_up_states, [F.col("ano")])
+        upsert_batch(store, "totals", _add_up_states(placed), _add_up_states, [F.col("ano")])
 
     profiles = registry.current_profiles(snapshots)
     claims = ledger.claims(lines).select(*FILING_KEY, "amount", "received_at")
@@ -118,8 +119,8 @@ def delivery_sessions(
             F.count("*").alias("line_count"),
             F.count_if("is_claim").alias("claim_lines"),
         )
-        partition = [store.bucket("operator_no")]
-        store.upsert("deliveries", stretches.drop("slot"), lambda rows: _united(rows, gap), partition)
+        unite, partition = partial(_united, gap=gap), [store.bucket("operator_no")]
+        upsert_batch(store, "deliveries", stretches.drop("slot"), unite, partition)
 
     numbered = ledger.typed(lines).where(F.col("operator_no").isNotNull())
     return into_store(numbered.select("operator_no", "received_at", "is_claim"), store_dir, apply)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from ledger_spark.sinks.store import Store
@@ -14,7 +14,8 @@ def each_batch(
     stream: DataFrame, folder: str, handle: Callable[[DataFrame, int], None]
 ) -> DataStreamWriter:
     """A writer that hands each batch to ``handle`` and keeps its progress in the folder."""
-    return stream.writeStream.option("checkpointLocation", f"{folder}/_progress").foreachBatch(handle)
+    writer = stream.writeStream.option("checkpointLocation", f"{folder}/_progress")
+    return writer.foreachBatch(handle)
 
 
 def into_store(
@@ -37,6 +38,24 @@ def into_store(
     return each_batch(stream, store_dir, handle)
 
 
+def upsert_batch(
+    store: Store,
+    table: str,
+    changes: DataFrame,
+    merge: Callable[[DataFrame], DataFrame],
+    partition: list[Column],
+) -> None:
+    """``Store.upsert`` of a batch that is reduced first, and so read only once."""
+    if table not in store:
+        store.upsert(table, changes, merge, partition)
+        return
+    reduced = merge(changes).persist()
+    try:
+        store.upsert(table, reduced, merge, partition)
+    finally:
+        reduced.unpersist()
+
+
 def catch_up(writer: DataStreamWriter) -> None:
     """Process all that has arrived so far, then stop."""
     writer.trigger(availableNow=True).start().awaitTermination()

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ledger_spark.operators import ledger
 from ledger_spark.operators.graphs import connected_components, reachable
-from ledger_spark.operators.ordering import number_rows, running_total, with_previous
+from ledger_spark.operators.ordering import Slices
 from ledger_spark.operators.similarity import similar_pairs
 from ledger_spark.operators.skew import BROADCAST_LIMIT_SETTING, Lookup
 from tests.builders import frame, line
@@ -59,16 +59,18 @@ def test_only_a_table_below_the_limit_is_broadcast(spark):
 def test_ordered_operations_cross_slices(spark, many_partitions):
     chance = random.Random(1)
     rows = sorted((chance.choice([0, 5, 5, 5, chance.randrange(40)]), n, chance.randrange(9)) for n in range(2000))
-    given = table(spark, chance.sample(rows, len(rows)), "key", "place", "weight")
+    shuffled = table(spark, chance.sample(rows, len(rows)), "key", "place", "weight")
+    given = Slices(shuffled, ["key"], ["place"])
     groups = [list(group) for _, group in groupby(rows, lambda row: row[0])]
     totals = [(*row, total) for group in groups for row, total in zip(group, accumulate(r[2] for r in group))]
-    assert_same_rows(running_total(given, ["key"], ["place"], F.col("weight"), "total"), totals)
+    assert_same_rows(given.running_total(F.col("weight"), "total"), totals)
     previous = [(row[1], before and before[1]) for group in groups for row, before in zip(group, [None, *group])]
-    assert_same_rows(with_previous(given, ["key"], ["place"], "before").selectExpr("place", "before.place AS p"), previous)
+    assert_same_rows(given.with_previous("before").selectExpr("place", "before.place AS p"), previous)
 
 
 def test_one_large_group_is_numbered_by_many_tasks(spark, many_partitions):
-    numbered = number_rows(spark.range(20_000).withColumn("key", F.lit(1)), ["key"], ["id"], "number")
+    one_group = spark.range(20_000).withColumn("key", F.lit(1))
+    numbered = Slices(one_group, ["key"], ["id"]).numbered("number")
     assert largest_share(numbered.where("number = id + 1")) < 0.35
     assert numbered.where("number <> id + 1").isEmpty()
 

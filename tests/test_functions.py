@@ -101,6 +101,15 @@ def test_claim_test(spark):
     check(spark, lambda cell: cells.is_claim(cell, ["^GLOSAS?$"]), {"glosa": True, "as glosas": False})
 
 
+def test_claim_test_equals_upper_casing_for_every_letter(spark):
+    letters = [chr(point) for point in range(0x10000) if chr(point).isalpha()]
+    frames = ["{}inistro", "s{}nistro", "sini{}ro", "eve{}to", "x{}"]
+    texts = [frame.format(letter) for letter in letters for frame in frames]
+    terms = (*cells.CLAIM_TERMS, "XA", "XF", "XH", "XJ", "XT", "XW", "XY")
+    expected = [any(term in text.upper() for term in terms) for text in texts]
+    assert evaluate(spark, lambda cell: cells.is_claim(cell, terms), texts) == expected
+
+
 def test_quarter_in_a_name(spark):
     tags = {
         "1T20251.zip": ["1", "2025"], "x_3t2024_v2.ZIP": ["3", "2024"], "0T2025.zip": ["0", "2025"],

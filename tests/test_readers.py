@@ -10,8 +10,10 @@ import pytest
 from ledger_spark.operators import statements
 from ledger_spark.operators.statements import ClaimRules
 from ledger_spark.plans.archives import archive_outcomes, salvage, salvage_damaged_archives
+from ledger_spark.sources import archives, delimited
 from ledger_spark.sources.archives import Formats
-from ledger_spark.sources.delimited import COMMA, SEMICOLON
+from ledger_spark.sources.delimited import COMMA, SEMICOLON, DetectedDialect
+from ledger_spark.sources.members import attempt
 from ledger_spark.sources.workbook import FirstSheet
 from tests.builders import HEADER, archives_frame, claims_archive, statement, text_row, workbook, zipped
 from tests.odd_tables import odd_archives
@@ -19,7 +21,8 @@ from tests.support import rows_of
 
 
 def read(reader, content: bytes) -> list:
-    return list(reader.rows(lambda: io.BytesIO(content)))
+    header, blocks = reader.read(lambda: io.BytesIO(content))
+    return [header, *(row for block in blocks for row in block.to_pylist())]
 
 
 def outcomes(spark, files):
@@ -43,6 +46,34 @@ def test_dialect_agrees_with_pandas_on_generated_text():
     assert 500 < accepted < 1400
 
 
+@pytest.mark.parametrize("reader", [SEMICOLON, COMMA, DetectedDialect()], ids=lambda r: r.name)
+def test_rows_do_not_depend_on_where_the_text_is_cut(monkeypatch, reader):
+    chance, separator = random.Random(11), "," if reader is COMMA else ";"
+    fields = ["x", "é", "", "-", " ", '"a;b,c"', '"\n"', '"\r\n"""', 'a"b', '"a"b"', "\0", "\ufeff"]
+    oddities = ["", " \t", '" "', "x", '"', f'x{separator}"', separator * 3]
+
+    def record():
+        width = chance.choice([2] * 30 + [3])
+        usual = separator.join(chance.choices(fields, k=width))
+        return chance.choice([usual] * 60 + oddities) + chance.choice(["\n", "\r\n", "\r"])
+
+    texts = [f"a{separator}b\n" + "".join(record() for _ in range(9)) for _ in range(1500)]
+    members = [text[: chance.choice([None, -1])].encode() for text in texts]
+    at_once = [attempt(read, reader, member) for member in members]
+    assert sum(map(bool, at_once)) > 700
+    monkeypatch.setattr(delimited, "FIRST_STRETCH", 1)
+    for stretch in (1, 20, 1000):
+        monkeypatch.setattr(delimited, "STRETCH", stretch)
+        assert [attempt(read, reader, member) for member in members] == at_once
+
+
+def test_a_table_too_long_to_hold_is_read_again(monkeypatch):
+    content = claims_archive(*range(50_000))
+    held = list(archives.blocks_of_archive(content))
+    monkeypatch.setattr(archives, "BYTES_HELD", 100_000)
+    assert len(held) > 3 and list(archives.blocks_of_archive(content)) == held
+
+
 def test_a_very_long_field_is_kept_whole():
     assert read(COMMA, b"a\n" + b"x" * 500_000) == [["a"], ["x" * 500_000]]
 
