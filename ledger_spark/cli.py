@@ -2,28 +2,17 @@
 
 from __future__ import annotations
 
-import inspect
 import logging
 from argparse import ArgumentParser, Namespace
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledger_spark.catalog import named_queries
 from ledger_spark.operators.discovery import Search
 from ledger_spark.operators.statements import CORRECTED_RULES, STANDARD_RULES, ClaimRules
-from ledger_spark.plans import (
-    acquisition,
-    archives,
-    claims_table,
-    consolidation,
-    lines,
-    listings,
-    models,
-    registry,
-    reports,
-    steps,
-)
+from ledger_spark.plans import acquisition, claims_table, consolidation, fetching, lines, registry
 from ledger_spark.session import build_session
 from ledger_spark.sinks.store import Store
 from ledger_spark.sources import landing, tables
@@ -32,10 +21,6 @@ from ledger_spark.streaming import fetches as fetch_streams
 from ledger_spark.streaming import lines as line_streams
 from ledger_spark.streaming.running import catch_up, follow
 
-_QUERY_MODULES = (
-    consolidation, acquisition, claims_table, archives, listings, lines, registry, reports, models,
-    steps, archive_streams, line_streams, fetch_streams,
-)
 # Each stream's job, the table that it follows, and the static tables that it needs.
 _STREAMS = {
     "archives": (archive_streams.consolidate_arrivals, "landing_files"),
@@ -47,23 +32,11 @@ _STREAMS = {
     "fetch-health": (fetch_streams.fetch_health, "listing_pages"),
 }
 _FAILURES_SHOWN = 20
+_CHARACTERS_SHOWN = 60
 
 _log = logging.getLogger(__name__)
 
 
-def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """The public functions that make a DataFrame from just ``spark`` and ``data_dir``."""
-    found = {}
-    for module in _QUERY_MODULES:
-        for name, function in inspect.getmembers(module, inspect.isfunction):
-            signature = inspect.signature(function)
-            needed = [key for key, value in signature.parameters.items() if value.default is value.empty]
-            own = function.__module__ == module.__name__ and not name.startswith("_")
-            if own and needed == ["spark", "data_dir"] and signature.return_annotation == "DataFrame":
-                found[name] = function
-    return found
-
-
 def _search(options: Namespace) -> Search:
     return Search(options.year, options.years, options.depth, options.keep, options.year_pattern)
 
@@ -78,145 +51,203 @@ def _folders(spark: SparkSession, options: Namespace) -> DataFrame:
     return find(spark, options.landing)
 
 
+def _landed(spark: SparkSession, options: Namespace) -> DataFrame:
+    return landing.list_files(_folders(spark, options))
+
+
 def _archives(spark: SparkSession, options: Namespace) -> DataFrame:
     return consolidation.landed_archives(_folders(spark, options))
 
 
+def _fetch(spark: SparkSession, options: Namespace) -> None:
+    """Request the portals' directory pages and missing files, and add them to the tables."""
+    fetching.fetch(spark, options.data, _landed(spark, options), _search(options))
+
+
 def _plan(spark: SparkSession, options: Namespace) -> DataFrame:
-    """list the files that each portal still has to download"""
-    landed = landing.list_files(landing.portal_folders(spark, options.landing))
+    """List the files that each portal still has to download."""
+    landed = _landed(spark, options)
     return acquisition.plan(spark, options.data, landed, options.output, _search(options)).failures
 
 
 def _acquire(spark: SparkSession, options: Namespace) -> DataFrame:
-    """land each portal's latest archives and its registry file"""
+    """Land each portal's latest archives and its registry file."""
     folders = options.data, options.landing, options.output
     return acquisition.acquire(spark, *folders, _search(options)).failures
 
 
+def _restore(spark: SparkSession, options: Namespace) -> None:
+    """Put the files of the landing_files table back into the landing folders."""
+    consolidation.restore_landing(spark, options.data, options.landing)
+
+
 def _consolidate(spark: SparkSession, options: Namespace) -> DataFrame:
-    """turn the landed archives into CSV files of claims"""
+    """Turn the landed archives into CSV files of claims."""
     done = consolidation.consolidate(_folders(spark, options), options.output, _rules(options))
+    for outcome, count in sorted(done.archives.groupBy("outcome").count().collect()):
+        _log.info("%d archive(s): %s", count, outcome)
     _log.info("The claims are in %s", done.csv_dir)
     return done.failures
 
 
 def _refresh(spark: SparkSession, options: Namespace) -> DataFrame:
-    """acquire, then consolidate"""
+    """Acquire, then consolidate."""
     folders = options.data, options.landing, options.output
     return acquisition.refresh(spark, *folders, _search(options), _rules(options)).failures
 
 
 def _export(spark: SparkSession, options: Namespace) -> None:
-    """write each portal's claims as one CSV file in source order"""
+    """Write each portal's claims as one CSV file in source order."""
     consolidation.export(_archives(spark, options), options.output, _rules(options))
 
 
 def _tabulate(spark: SparkSession, options: Namespace) -> None:
-    """write the claims of all loadable archives as a table"""
+    """Write the claims of all loadable archives as a table."""
     consolidation.consolidate_to_table(_archives(spark, options), options.output, _rules(options))
 
 
 def _unpack(spark: SparkSession, options: Namespace) -> None:
-    """write every row of the landed archives as a raw table"""
+    """Write every row of the landed archives as a raw table."""
     consolidation.unpack(_archives(spark, options), options.output)
 
 
 def _load(spark: SparkSession, options: Namespace) -> None:
-    """add newly landed archives to a lasting claims table"""
-    claims_table.load_new(landing.list_files(_folders(spark, options)), options.output, _rules(options))
+    """Add newly landed archives to a lasting claims table."""
+    claims_table.load_new(_landed(spark, options), options.output, _rules(options))
 
 
 def _reload(spark: SparkSession, options: Namespace) -> None:
-    """replace the stored claims of cut-off and reissued archives"""
+    """Replace the stored claims of cut-off and reissued archives."""
     copies = claims_table.reissued_copies(spark, options.data, _search(options))
     claims_table.reload(copies, options.output, _rules(options))
 
 
 def _validate(spark: SparkSession, options: Namespace) -> None:
-    """sort statement lines into accepted and quarantined ones"""
+    """Sort statement lines into accepted and quarantined ones."""
     lines.validate(tables.statement_lines(spark, options.data), options.output)
 
 
 def _balances(spark: SparkSession, options: Namespace) -> None:
-    """upsert statement lines into a lasting balance table"""
+    """Upsert statement lines into a lasting balance table."""
     lines.load_balances(tables.statement_lines(spark, options.data), options.output)
 
 
 def _operators(spark: SparkSession, options: Namespace) -> None:
-    """upsert registry snapshots into a lasting operator table"""
+    """Upsert registry snapshots into a lasting operator table."""
     registry.load_operators(tables.operator_registry(spark, options.data), options.output)
 
 
 def _enrich(spark: SparkSession, options: Namespace) -> None:
-    """write the claims with their operators' registered details"""
+    """Write the claims with their operators' registered details."""
     snapshots = tables.operator_registry(spark, options.data)
     registry.enrich(tables.statement_lines(spark, options.data), snapshots, options.output)
 
 
 def _stream(spark: SparkSession, options: Namespace) -> None:
-    """keep a lasting table current from arriving files"""
-    job, followed, *static = _STREAMS[options.name]
+    """Keep a lasting table current from arriving files."""
+    job, followed, *others = _STREAMS[options.name]
     stream = tables.stream_table(spark, options.data, followed, options.files_per_batch)
-    writer = job(stream, options.output, *[tables.read_table(spark, options.data, name) for name in static])
-    (follow if options.follow else catch_up)(writer)
+    static = [tables.read_table(spark, options.data, name) for name in others]
+    run = follow if options.follow else catch_up
+    run(job(stream, options.output, *static))
 
 
 def _query(spark: SparkSession, options: Namespace) -> None:
-    """show the result of a query, or store it as a table"""
+    """Show the result of a query, or store it as a table."""
     result = named_queries()[options.name](spark, options.data)
     if options.output is None:
-        result.show(truncate=60)
+        result.show(truncate=_CHARACTERS_SHOWN)
         return
     store = Store(spark, options.output)
     store.replace(options.name, result)
     store.commit()
 
 
+def _show(spark: SparkSession, options: Namespace) -> None:
+    """Show the first rows of the tables in a job's output folder, and where they lie."""
+    store = Store(spark, options.output)
+    for table in store.tables:
+        print(table, *store.folders(table), sep="\n  ")
+        store.read(table).show(truncate=_CHARACTERS_SHOWN)
+    if not store.tables:
+        _log.warning("No job has finished in %s", options.output)
+
+
+def _folder_option(name: str, meaning: str) -> ArgumentParser:
+    options = ArgumentParser(add_help=False)
+    options.add_argument(name, required=True, metavar="FOLDER", help=meaning)
+    return options
+
+
+def _flat_option() -> ArgumentParser:
+    options = ArgumentParser(add_help=False)
+    options.add_argument("--flat", action="store_true", help="--landing itself holds the archives")
+    return options
+
+
+def _search_options() -> ArgumentParser:
+    options, usual = ArgumentParser(add_help=False), Search()
+    options.add_argument("--year", type=int, default=usual.year, help="the current year")
+    options.add_argument("--years", type=int, default=usual.years, help="year folders to search")
+    options.add_argument("--depth", type=int, default=usual.depth, help="levels of pages to read")
+    options.add_argument("--keep", type=int, default=usual.keep, help="archives to select")
+    options.add_argument("--year-pattern", default=usual.year_pattern, help="years to accept")
+    return options
+
+
+def _rule_options() -> ArgumentParser:
+    options, usual = ArgumentParser(add_help=False), STANDARD_RULES
+    options.add_argument("--terms", nargs="+", default=usual.terms, help="upper-case claim words")
+    options.add_argument("--corrected", action="store_true", help="use the corrected rules")
+    return options
+
+
+def _stream_options() -> ArgumentParser:
+    options = ArgumentParser(add_help=False)
+    options.add_argument("name", choices=_STREAMS)
+    options.add_argument("--follow", action="store_true", help="keep running once caught up")
+    options.add_argument("--files-per-batch", type=int, help="the most input files in one batch")
+    return options
+
+
+def _query_options() -> ArgumentParser:
+    options, names = ArgumentParser(add_help=False), sorted(named_queries())
+    options.add_argument("name", choices=names, metavar="name", help="%(choices)s")
+    options.add_argument("--output", metavar="FOLDER", help="where to store the result")
+    return options
+
+
 def _parser() -> ArgumentParser:
-    data, folders, flat, output, search, rules, stream, query = (
-        ArgumentParser(add_help=False) for _ in range(8)
-    )
-    data.add_argument("--data", required=True, help="the folder of the input tables")
-    folders.add_argument("--landing", required=True, help="the folder of the portals' landing folders")
-    flat.add_argument("--flat", action="store_true", help="--landing itself holds the archives")
-    output.add_argument("--output", required=True, help="the folder that the job keeps its output in")
-    usual = Search()
-    search.add_argument("--year", type=int, default=usual.year, help="the current year")
-    search.add_argument("--years", type=int, default=usual.years, help="year folders to search")
-    search.add_argument("--depth", type=int, default=usual.depth, help="levels of pages to read")
-    search.add_argument("--keep", type=int, default=usual.keep, help="archives to select")
-    search.add_argument("--year-pattern", default=usual.year_pattern, help="what an archive link holds")
-    rules.add_argument("--terms", nargs="+", default=STANDARD_RULES.terms, help="upper-case claim words")
-    rules.add_argument("--corrected", action="store_true", help="closing balance, detected encoding")
-    stream.add_argument("name", choices=_STREAMS)
-    stream.add_argument("--follow", action="store_true", help="keep running instead of catching up")
-    stream.add_argument("--files-per-batch", type=int, help="the most input files in one batch")
-    query.add_argument("name", choices=sorted(named_queries()), metavar="name", help="%(choices)s")
-    query.add_argument("--output", help="the folder to store the result in")
+    data = _folder_option("--data", "holds the input tables")
+    folders = _folder_option("--landing", "holds the portals' landing folders")
+    output = _folder_option("--output", "where the job keeps its output")
+    flat, search, rules = _flat_option(), _search_options(), _rule_options()
     commands = {
-        _plan: [data, folders, output, search],
-        _acquire: [data, folders, output, search],
-        _consolidate: [folders, flat, output, rules],
-        _refresh: [data, folders, output, search, rules],
-        _export: [folders, flat, output, rules],
-        _tabulate: [folders, flat, output, rules],
-        _unpack: [folders, flat, output],
-        _load: [folders, flat, output, rules],
-        _reload: [data, output, search, rules],
-        _validate: [data, output],
-        _balances: [data, output],
-        _operators: [data, output],
-        _enrich: [data, output],
-        _stream: [stream, data, output],
-        _query: [query, data],
+        "fetch": (_fetch, data, folders, search),
+        "plan": (_plan, data, folders, output, search),
+        "acquire": (_acquire, data, folders, output, search),
+        "restore": (_restore, data, folders),
+        "consolidate": (_consolidate, folders, flat, output, rules),
+        "refresh": (_refresh, data, folders, output, search, rules),
+        "export": (_export, folders, flat, output, rules),
+        "tabulate": (_tabulate, folders, flat, output, rules),
+        "unpack": (_unpack, folders, flat, output),
+        "load": (_load, folders, flat, output, rules),
+        "reload": (_reload, data, output, search, rules),
+        "validate": (_validate, data, output),
+        "balances": (_balances, data, output),
+        "operators": (_operators, data, output),
+        "enrich": (_enrich, data, output),
+        "stream": (_stream, _stream_options(), data, output),
+        "query": (_query, _query_options(), data),
+        "show": (_show, output),
     }
     parser = ArgumentParser(prog="ledger-spark", description=__doc__)
     parser.add_argument("--master", help="Spark's master URL, unless spark-submit sets it")
     choices = parser.add_subparsers(required=True, metavar="command")
-    for run, parents in commands.items():
-        name = run.__name__.lstrip("_")
-        choices.add_parser(name, help=run.__doc__, parents=parents).set_defaults(run=run)
+    for name, (run, *parents) in commands.items():
+        command = choices.add_parser(name, help=run.__doc__, parents=parents)
+        command.set_defaults(run=run, flat=False)
     return parser
 
 

@@ -58,6 +58,11 @@ def quarter_of(period: Column) -> Column:
     return period % ONE_YEAR
 
 
+def last_day_of(period: Column) -> Column:
+    """The day on which a period ends."""
+    return F.last_day(F.make_date(year_of(period), quarter_of(period) * 3, F.lit(1)))
+
+
 def year_and_quarter(period: Column | str = "period", prefix: str = "") -> list[Column]:
     """A period as the two report columns ``ano`` and ``trimestre``."""
     period = F.col(period) if isinstance(period, str) else period

@@ -23,41 +23,47 @@ ROLES = {
     "VL_SALDO_FINAL": "amount",
 }
 
-# A cell has the first of these shapes that fits its start, or one more for none.
-_SHAPES = (
-    r"[^\p{L}]*+\p{L}{3}",
-    r"[0-9]{1,4}[-/][0-9]{1,2}[-/][0-9]",
-    r"[^,]*+,[0-9]",
-    r"-?[0-9]*+\.[0-9]++\z",
-    r" *0[0-9]++ *\z",
-    r"0\z",
-    r"[0-9]{1,3}\z",
-    r"[0-9]{4}\z",
-    r"[0-9]{5}\z",
-    r"[0-9]{6}\z",
-    r"[0-9]{7,8}\z",
-    r"[0-9]++\z",
-)
+# A cell has the first of these shapes that fits its start. Digits alone go by their number.
+_SHAPES = {
+    "zero": r"0\z",
+    "padded": r" *0[0-9]++ *\z",
+    "words": r"[^\p{L}]*+\p{L}{3}",
+    "date": r"[0-9]{1,4}[-/][0-9]{1,2}[-/][0-9]",
+    "comma": r"[^,]*+,[0-9]",
+    "point": r"-?[0-9]*+\.[0-9]++\z",
+    "other": "",
+}
+_DIGIT_COUNTS = range(3, 10)
+_DISTINCT_COUNT_ERROR = 0.1
 
 
 def _shape(cell: Column) -> Column:
-    fits = [F.when(cell.rlike(rf"\A{shape}"), number) for number, shape in enumerate(_SHAPES)]
-    return F.coalesce(*fits, F.lit(len(_SHAPES)))
+    """The number of the cell's shape, from 0."""
+    fewest, most = _DIGIT_COUNTS[0], _DIGIT_COUNTS[-1]
+    digits = F.least(F.greatest(F.length(cell), F.lit(fewest)), F.lit(most)) - fewest
+    fits = [F.when(cell.rlike(rf"\A{start}"), at) for at, start in enumerate(_SHAPES.values())]
+    return F.coalesce(F.when(cell.rlike(r"\A[1-9][0-9]*+\z"), len(_SHAPES) + digits), *fits)
 
 
 def _profiles(cells: DataFrame, column_key: list[str]) -> DataFrame:
     """Per column, the share of its cells that has each shape, new values and repeats apart.
 
     Repeats tell an operator's number, which stays the same for many lines, from account codes.
-    The shares are quotients of counts, so equal columns get exactly equal features.
+    They are counted by a sketch, so no cell is shuffled. The sketch does not depend on order, and
+    equal columns get exactly equal features.
     """
-    values = cells.groupBy(*column_key, "cell").count().withColumn("shape", _shape(F.col("cell")))
+    cell = F.coalesce("cell", F.lit(""))
+    values = F.least(F.approx_count_distinct(cell, _DISTINCT_COUNT_ERROR), F.count("*"))
+    shapes = cells.groupBy(*column_key, _shape(cell).alias("shape")).agg(
+        values.alias("values"), (F.count("*") - values).alias("repeats")
+    )
+    all_cells = F.sum("values") + F.sum("repeats")
     shares = [
-        F.sum(F.when(F.col("shape") == shape, cells_of_value).otherwise(0)) / F.sum("count")
-        for shape in range(len(_SHAPES) + 1)
-        for cells_of_value in (F.lit(1), F.col("count") - 1)
+        F.sum(F.when(F.col("shape") == shape, F.col(count)).otherwise(0)) / all_cells
+        for shape in range(len(_SHAPES) + len(_DIGIT_COUNTS))
+        for count in ("values", "repeats")
     ]
-    return values.groupBy(*column_key).agg(F.array(*shares).alias("features"))
+    return shapes.groupBy(*column_key).agg(F.array(*shares).alias("features"))
 
 
 def infer(archives: DataFrame, train_until: datetime) -> DataFrame:

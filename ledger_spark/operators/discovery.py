@@ -24,6 +24,7 @@ from ledger_spark.sources.archives import is_zip_name
 HTTP_OK = 200
 
 _FETCH_ORDER = ["fetched_at", "fetch_id"]
+_VISIT = ["portal_id", "ano", "depth", "page_url"]
 # Each visit gives as many rows as its page has links, so a much-visited page is split early.
 _VISITS_PER_SLICE = 200
 
@@ -72,7 +73,7 @@ def folder_targets(links: Column, year_pattern: str = YEAR_PATTERN) -> Column:
 
 
 def page_links(fetches: DataFrame, year_pattern: str = YEAR_PATTERN) -> DataFrame:
-    """Every link of the pages whose current fetch succeeded: ``archive``, ``folder`` or ``other``."""
+    """Every link of the currently readable pages: ``archive``, ``folder`` or ``other``."""
     href, target = F.col("link.href"), F.col("link.target")
     resolved = F.transform(
         hrefs(F.col("html")),
@@ -91,13 +92,23 @@ def page_links(fetches: DataFrame, year_pattern: str = YEAR_PATTERN) -> DataFram
     )
 
 
-def link_index(fetches: DataFrame, year_pattern: str = YEAR_PATTERN) -> Lookup:
-    """The ``folders`` and ``archives`` that each readable ``page_url`` links to, parsed once."""
+def link_index(fetches: DataFrame, search: Search) -> Lookup:
+    """The ``folders`` and ``archives`` that each readable ``page_url`` links to, parsed once.
+
+    ``greatest`` holds the only archives of the page that a portal can select. Selecting so takes
+    no longer for a long page, however many portals link to it.
+    """
     links = F.col("links")
-    pages = _readable_pages(fetches).withColumn("links", hrefs(F.col("html"))).select(
-        F.col("url").alias("page_url"),
-        folder_targets(links, year_pattern).alias("folders"),
-        archive_targets(links, year_pattern).alias("archives"),
+    greatest = F.slice(F.sort_array(F.array_distinct("archives"), asc=False), 1, search.keep)
+    pages = (
+        _readable_pages(fetches)
+        .withColumn("links", hrefs(F.col("html")))
+        .select(
+            F.col("url").alias("page_url"),
+            folder_targets(links, search.year_pattern).alias("folders"),
+            archive_targets(links, search.year_pattern).alias("archives"),
+        )
+        .withColumn("greatest", greatest)
     )
     return Lookup(pages, "page_url", rows_per_slice=_VISITS_PER_SLICE)
 
@@ -119,7 +130,7 @@ def _page_state() -> Column:
 
 
 def year_folder_states(portals: DataFrame, fetches: DataFrame, search: Search) -> DataFrame:
-    """Each year folder with its current fetch: ``ok``, ``error``, ``no_answer`` or ``unfetched``."""
+    """Each year folder's current fetch: ``ok``, ``error``, ``no_answer`` or ``unfetched``."""
     folders = Lookup(current_fetches(fetches), "url").join(year_folders(portals, search), "left")
     state = _page_state().alias("page_state")
     return folders.select("portal_id", "ano", "url", "fetched_at", "http_status", state)
@@ -134,14 +145,14 @@ def walk(portals: DataFrame, index: Lookup, search: Search) -> DataFrame:
     levels = []
     for depth in range(search.depth):
         visited = index.join(pages).withColumn("depth", F.lit(depth))
-        levels.append(visited.select("portal_id", "ano", "depth", "page_url", "archives"))
+        levels.append(visited.select(*_VISIT, "archives", "greatest"))
         pages = visited.select("portal_id", "ano", F.explode("folders").alias("page_url"))
     return reduce(DataFrame.unionByName, levels)
 
 
 def candidates(visits: DataFrame) -> DataFrame:
     """One row per archive link met on the walk, with its target as ``url``."""
-    return visits.withColumn("url", F.explode("archives")).drop("archives")
+    return visits.withColumn("url", F.explode("archives")).drop("archives", "greatest")
 
 
 def distinct_candidates(visits: DataFrame) -> DataFrame:
@@ -151,12 +162,8 @@ def distinct_candidates(visits: DataFrame) -> DataFrame:
 
 
 def greatest_urls(visits: DataFrame, keep: int) -> DataFrame:
-    """Each portal's greatest archive URLs in text order, which stands for "latest" on most sites.
-
-    Only a page's own greatest URLs can be among them, so long pages are cut down first.
-    """
-    best_of_page = F.slice(F.sort_array(F.array_distinct("archives"), asc=False), 1, keep)
-    urls = distinct_candidates(visits.withColumn("archives", best_of_page))
+    """Each portal's greatest archive URLs in text order, which on most sites are the latest."""
+    urls = distinct_candidates(visits.withColumn("archives", F.col("greatest")))
     picks = top_per_key(urls, ["portal_id"], [F.desc("url")], keep, "pick_no")
     return picks.select("portal_id", "pick_no", "url", "file_name")
 
@@ -183,14 +190,15 @@ def latest_periods(visits: DataFrame, keep: int) -> DataFrame:
 
 
 def closure(portals: DataFrame, index: Lookup, search: Search) -> DataFrame:
-    """Every archive reachable from each portal's root, at any depth, with the nearest page to it."""
+    """Every archive reachable from each portal's root, at any depth, and its nearest page."""
 
     def subfolders(pages: DataFrame) -> DataFrame:
         return index.join(pages).select("portal_id", F.explode("folders").alias("page_url"))
 
     roots = portals.select("portal_id", F.col("root_url").alias("page_url"))
     pages = index.join(reachable(roots, subfolders))
-    crawled = candidates(pages).select("portal_id", "url", F.struct("depth", "page_url").alias("via"))
+    via = F.struct("depth", "page_url").alias("via")
+    crawled = candidates(pages).select("portal_id", "url", via)
     walked = candidates(walk(portals, index, search)).select("portal_id", "url")
     return (
         crawled.unionByName(walked, allowMissingColumns=True)

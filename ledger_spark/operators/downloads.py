@@ -108,6 +108,11 @@ def download_outcomes(wanted: DataFrame, landed: DataFrame, responses: DataFrame
     )
 
 
+def whole(responses: DataFrame) -> DataFrame:
+    """The responses that brought a file to its end."""
+    return responses.where((F.col("http_status") == HTTP_OK) & ~F.col("broke_off"))
+
+
 def _with_bytes(requests: DataFrame, responses: DataFrame) -> DataFrame:
     """Add the ``file_bytes`` of each request's ``url``; those without a response drop."""
     wanted = Lookup(requests.select("url").distinct(), "url")
@@ -147,7 +152,7 @@ def run_report(portals: DataFrame, visits: DataFrame, outcomes: DataFrame) -> Da
         .when(F.col("run_ok"), "ok")
         .otherwise("registry_failed")
     )
-    counts = ["candidates", "distinct_candidates", "selected", "downloaded", "already_present", "lost"]
+    counts = found.drop("portal_id").columns + handled.drop("portal_id", "run_ok").columns
     return (
         portals.join(found, "portal_id", "left")
         .join(handled, "portal_id", "left")
@@ -168,8 +173,7 @@ def compare_with_remote(visits: DataFrame, responses: DataFrame, files: DataFram
     digest = F.sha2(content, 256).alias("digest")
     landed = files.select(*ARCHIVE_KEY, size.alias("landed_bytes"), digest)
     offered = checkpoint(named_sources(visits).join(landed, ARCHIVE_KEY))
-    whole = responses.where((F.col("http_status") == HTTP_OK) & ~F.col("broke_off"))
-    answers = _with_bytes(offered.select(*question).distinct(), whole).select(
+    answers = _with_bytes(offered.select(*question).distinct(), whole(responses)).select(
         *question,
         size.alias("remote_bytes"),
         F.sha2(F.substring(content, 1, landed_bytes), 256).alias("remote_start"),

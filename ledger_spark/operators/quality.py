@@ -19,6 +19,7 @@ from ledger_spark.functions.headers import OFFICIAL_COLUMNS
 from ledger_spark.functions.periods import year_and_quarter
 from ledger_spark.operators import ledger
 from ledger_spark.operators.ledger import BALANCE_KEY, FILING_KEY, RECEIPT_ORDER
+from ledger_spark.operators.skew import Lookup
 
 RAW_CELLS = list(OFFICIAL_COLUMNS.values())
 
@@ -38,11 +39,12 @@ def validated(lines: DataFrame) -> DataFrame:
         "date_outside_period": periods.period_of_date(date) != period,
         "bad_amount": F.col("valor").isNull(),
     }
+    problems = F.concat_ws(",", *[F.when(fails, name) for name, fails in tests.items()])
     return (
         ledger.typed(lines)
         .withColumn("date", periods.parse_date(F.col("data_contabil")))
         .withColumn("valor", F.when(is_readable_amount(F.col("vl_saldo_final")), F.col("closing")))
-        .withColumn("problems", F.concat_ws(",", *[F.when(bad, name) for name, bad in tests.items()]))
+        .withColumn("problems", problems)
     )
 
 
@@ -68,10 +70,18 @@ def missing_cells(lines: DataFrame) -> DataFrame:
 
 
 def repeated_lines(lines: DataFrame) -> DataFrame:
-    """The lines that stand more than once under one archive name, and what they add to totals."""
+    """The lines that stand more than once under one archive name, and what they add to totals.
+
+    Hashes are counted first, so that only the few lines whose hash recurs are grouped as text.
+    """
     content, copies = ["archive_name", *RAW_CELLS], F.col("copies")
+    hashed = lines.select("line_id", *content, F.xxhash64(*content).alias("hash"))
+    recurring = hashed.groupBy("hash").count().where(F.col("count") > 1).select("hash")
+    excess = money(F.col("vl_saldo_final")) * (copies - 1)
     return (
-        lines.groupBy(*content)
+        Lookup(recurring, "hash")
+        .join(hashed, "left_semi")
+        .groupBy(*content)
         .agg(
             F.min("line_id").alias("first_line_id"),
             F.count("*").alias("copies"),
@@ -81,7 +91,7 @@ def repeated_lines(lines: DataFrame) -> DataFrame:
         .select(
             *("first_line_id", "archive_name", "copies", "distinct_lines"),
             (copies - F.col("distinct_lines")).alias("redeliveries"),
-            (money(F.col("vl_saldo_final")) * (copies - 1)).cast(MONEY_TOTAL).alias("excess_amount"),
+            excess.cast(MONEY_TOTAL).alias("excess_amount"),
             is_claim(F.col("descricao")).alias("is_claim"),
         )
     )

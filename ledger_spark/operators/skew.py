@@ -71,8 +71,9 @@ class Lookup:
             marked = rows.withColumn("_key", F.xxhash64(*self._keys)).join(hot_keys, "_key", "left")
             return marked.select(*rows.columns, salt.alias("_salt"))
 
-        own_slice = F.when(slices > 1, F.pmod(F.hash(*facts.columns), slices)).otherwise(0)
-        dealt = salted(facts, own_slice)
+        # The partition number spreads even rows that are exact copies, and is the same on a retry.
+        scatter = F.hash(F.spark_partition_id(), *facts.columns)
+        dealt = salted(facts, F.when(slices > 1, F.pmod(scatter, slices)).otherwise(0))
         repeated = salted(self.table, F.explode(F.sequence(F.lit(0), slices - 1))).hint("merge")
         return _join(dealt, repeated, [*self._keys, "_salt"], how, condition).drop("_salt")
 

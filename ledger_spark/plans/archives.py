@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledger_spark.operators import inventory, statements
+from ledger_spark.operators import consistency, inventory, statements
 from ledger_spark.operators.statements import ClaimRules
 from ledger_spark.sources import tables
 from ledger_spark.sources.archives import Formats, list_members, only_archives
@@ -58,6 +58,22 @@ def duplicate_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     return inventory.duplicates(only_archives(tables.landing_files(spark, data_dir)))
 
 
+def date_archives_by_content(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each archive's quarter by its own dates, to catch wrong names and place undated files."""
+    return consistency.content_periods(tables.archives(spark, data_dir))
+
+
+def double_counted_claims(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quarters in which a portal's archives overlap, and how much that inflates its claims."""
+    findings = statements.inspect(tables.archives(spark, data_dir))
+    return consistency.double_counts(statements.claim_rows(findings))
+
+
+def layout_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where a portal's statements change their format or columns from one archive to the next."""
+    return consistency.layout_changes(tables.archives(spark, data_dir))
+
+
 def salvage_damaged_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """The claims recovered from cut-off downloads and from members that no reader accepts."""
     return salvage(tables.archives(spark, data_dir))

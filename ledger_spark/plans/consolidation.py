@@ -175,9 +175,12 @@ def unpack(archives: DataFrame, output_dir: str) -> Store:
     return store
 
 
-def restore_landing(spark: SparkSession, data_dir: str) -> str:
-    """Lay the ``landing_files`` table out as landing folders, and say where they are."""
-    landing_dir = scratch_folder(spark, "landing")
+def restore_landing(spark: SparkSession, data_dir: str, landing_dir: str | None = None) -> str:
+    """Lay the ``landing_files`` table out as landing folders, and say where they are.
+
+    Without ``landing_dir`` they go to a scratch folder, on which a job can be tried without harm.
+    """
+    landing_dir = landing_dir or scratch_folder(spark, "landing")
     landing.land_files(tables.spread_files(tables.landing_files(spark, data_dir)), landing_dir)
     return landing_dir
 

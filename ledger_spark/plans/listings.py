@@ -14,7 +14,7 @@ LOGGED_SEARCH = Search(year=2025)
 
 def logged_visits(spark: SparkSession, data_dir: str, search: Search) -> DataFrame:
     """The walk of every portal over the fetch log."""
-    index = discovery.link_index(tables.listing_pages(spark, data_dir), search.year_pattern)
+    index = discovery.link_index(tables.listing_pages(spark, data_dir), search)
     return discovery.walk(tables.portals(spark, data_dir), index, search)
 
 
@@ -50,7 +50,7 @@ def latest_archives_by_period(
 
 def crawl_closure(spark: SparkSession, data_dir: str, search: Search = LOGGED_SEARCH) -> DataFrame:
     """Every archive reachable from each portal's root, including those that the walk misses."""
-    index = discovery.link_index(tables.listing_pages(spark, data_dir), search.year_pattern)
+    index = discovery.link_index(tables.listing_pages(spark, data_dir), search)
     return discovery.closure(tables.portals(spark, data_dir), index, search)
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledger_spark.operators import chart, estimates, ledger, market
+from ledger_spark.operators import chart, estimates, ledger, market, supervision
 from ledger_spark.sources.tables import account_chart, operator_registry, statement_lines
 
 
@@ -22,7 +22,7 @@ def account_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keyword_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per chart account, where the claim keywords catch or miss lines against its official title."""
+    """Per chart account, where the claim keywords disagree with its official title."""
     return chart.keyword_coverage(statement_lines(spark, data_dir), account_chart(spark, data_dir))
 
 
@@ -67,10 +67,25 @@ def loss_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def claim_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarters whose total is far from the operator's history, such as filings in the wrong unit."""
+    """Quarters whose total is far from the operator's history, as when filed in a wrong unit."""
     return market.outliers(_totals(spark, data_dir))
 
 
+def market_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each state's claims lie with few owners, counting related operators as one."""
+    return supervision.concentration(_totals(spark, data_dir), operator_registry(spark, data_dir))
+
+
+def filing_timeliness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long after its quarter each filing came in, and whether that was late."""
+    return supervision.timeliness(statement_lines(spark, data_dir))
+
+
+def first_digit_screen(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How natural the first digits of each operator's balances are, to pick some for an audit."""
+    return supervision.first_digits(statement_lines(spark, data_dir))
+
+
 def approx_claim_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated numbers of operators, accounts and wordings in the claims, by quarter and year."""
     return estimates.distinct_counts(_claims(spark, data_dir))

@@ -1,5 +1,6 @@
 """What the exact reports return, in DuckDB's SQL."""
 
+from ledger_spark.plans.registry_sql import OPERATOR_GROUPS
 from ledger_spark.plans.terms_sql import BALANCES, LINES, REGISTRY, claim_test, filled
 
 _POSTINGS = """
@@ -168,3 +169,44 @@ SELECT line_id, ano, trimestre, operator_no, amount,
             AND (2 * k - 1) * whole <= 200 * reach])::INT AS hits
 FROM laid_out WHERE hits > 0
 """
+
+CONCENTRATION = f"""
+WITH {BALANCES}, {REGISTRY},
+owned AS (
+    SELECT ano, trimestre, coalesce(upper(trim(uf, ' ')), 'UNKNOWN') AS state,
+        coalesce(group_no, operator_no) AS holder, sum(total) AS held
+    FROM totals LEFT JOIN newest_records USING (operator_no)
+    LEFT JOIN ({OPERATOR_GROUPS}) USING (operator_no)
+    WHERE total > 0 GROUP BY ALL
+),
+shares AS (SELECT *, held / sum(held) OVER (PARTITION BY ano, trimestre, state) AS part FROM owned)
+SELECT ano, trimestre, state AS uf, count(*) AS "groups", sum(held) AS total,
+    sum(part * part) AS herfindahl, first(holder ORDER BY held DESC, holder) AS leading_group,
+    max(part) AS leading_share
+FROM shares GROUP BY ALL
+"""
+
+FILING_DELAYS = f"""
+WITH {LINES},
+delays AS (
+    SELECT *, timezone('UTC', received_at)::DATE - last_day(make_date(ano, trimestre * 3, 1)) AS n
+    FROM filed
+)
+SELECT ano, trimestre, operator_no, min(n)::INT AS days_to_first_line,
+    max(n)::INT AS days_to_last_line, min(n) > 60 AS late
+FROM delays GROUP BY ALL
+"""
+
+FIRST_DIGITS = f"""
+WITH {BALANCES},
+tallies AS (
+    SELECT operator_no, digit, count(*) AS amounts, count(*) * log10(1 + 1 / digit) AS expected,
+        count(*) FILTER (starts_with(abs(closing * 100)::VARCHAR, digit::VARCHAR)) AS seen
+    FROM (SELECT *, unnest(range(1, 10))::INT AS digit FROM balances WHERE closing <> 0)
+    GROUP BY operator_no, digit
+)
+SELECT operator_no, amounts, sum((seen - expected) ** 2 / expected) AS chi_square,
+    arg_max(digit, (seen - expected) / sqrt(expected)) AS overused_digit,
+    amounts >= 110 AND chi_square > 26.124 AS suspect
+FROM tallies GROUP BY operator_no, amounts
+"""

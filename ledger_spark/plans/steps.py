@@ -167,7 +167,7 @@ def filter_directory_links(spark: SparkSession, data_dir: str) -> DataFrame:
 def walk_links(spark: SparkSession, data_dir: str, search: Search = LOGGED_SEARCH) -> DataFrame:
     """Every visit of each portal's walk, with the number of archive links on the page."""
     visits = logged_visits(spark, data_dir, search)
-    return visits.withColumn("archive_links", F.size("archives")).drop("archives")
+    return visits.withColumn("archive_links", F.size("archives")).drop("archives", "greatest")
 
 
 def distinct_links(spark: SparkSession, data_dir: str, search: Search = LOGGED_SEARCH) -> DataFrame:

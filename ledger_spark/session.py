@@ -19,6 +19,11 @@ _SETTINGS = {
     "spark.ui.enabled": "false",
     # Spark removes a checkpoint once nothing refers to it, so a long stream does not pile them up.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Streams remember every id that they have seen, which is more than memory holds.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Noting the source line of every column expression makes building plans several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

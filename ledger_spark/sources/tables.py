@@ -32,9 +32,14 @@ SCHEMAS = {
 _SPLITS_PER_CORE = 4
 
 
+def location(data_dir: str, name: str) -> str:
+    """Where an input table lies."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One input table, under its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(SCHEMAS[name]).parquet(location(data_dir, name))
 
 
 def statement_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,9 @@ import io
 import re
 import unicodedata
 import zipfile
+from contextlib import suppress
 from dataclasses import dataclass, field
+from datetime import datetime
 from decimal import ROUND_HALF_UP, Decimal, InvalidOperation
 from xml.dom import minidom
 
@@ -38,6 +40,22 @@ def money(text):
     return number.quantize(Decimal("0.01"), ROUND_HALF_UP)
 
 
+def quarter_of_name(file_name):
+    """The year and quarter in a name, or None."""
+    tag = re.search("([0-9])T([0-9]{4})", file_name.upper())
+    return (int(tag[2]), int(tag[1])) if tag and tag[1] in "1234" else None
+
+
+def quarter_of_date(text):
+    """The year and quarter of a date cell, or None."""
+    for layout in ("%Y-%m-%d", "%d/%m/%Y", "%Y-%m-%d 00:00:00"):
+        with suppress(ValueError):
+            day = datetime.strptime(text or "", layout)
+            if day.strftime(layout) == text and 1900 <= day.year <= 2099:
+                return day.year, (day.month + 2) // 3
+    return None
+
+
 def _grid(data, separator, encoding):
     """All records that are not blank, as lists of fields; raises on an open quote."""
     a_field = re.compile(rf'(?:"((?:[^"]|"")*+)"|(?!"))([^{separator}\r\n]*)(.)', re.DOTALL)

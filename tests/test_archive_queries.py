@@ -3,7 +3,9 @@
 import csv
 import io
 import zipfile
-from collections import Counter
+from collections import Counter, defaultdict
+from decimal import ROUND_HALF_UP, Decimal
+from itertools import pairwise
 from types import SimpleNamespace
 
 import numpy as np
@@ -246,3 +248,56 @@ def test_steps_that_bind_columns(spark, given):
     check(steps.resolve_description(spark, given.dir), described)
     claims = [row | {"source_column": row["valor_from"]} for row in rows if row["is_claim"]]
     check(steps.resolve_amount(spark, given.dir), claims)
+
+
+def test_quarters_by_content(spark, given):
+    expected = []
+    for key, table in given.tables.items():
+        at = brute_force.sources(table.header)["data_contabil"]
+        quarters = [brute_force.quarter_of_date(row[at]) for row in table.rows if at is not None]
+        tally = Counter(filter(None, quarters))
+        rows, dated = max(zip(tally.values(), tally), default=(0, None))
+        named = brute_force.quarter_of_name(key[1])
+        verdicts = {"no_dates": not dated, "inferred": not named, "agrees": named == dated}
+        verdict = next(filter(verdicts.get, verdicts), "conflicts")
+        if table.rows:
+            both = (named or (None, None)) + (dated or (None, None))
+            expected.append((*key, *both, len(table.rows), rows, verdict))
+    assert_same_rows(archives.date_archives_by_content(spark, given.dir), expected)
+
+
+def test_double_counted_claims(spark, given):
+    holders, quarters = defaultdict(Counter), defaultdict(Counter)
+    for claim in all_claims(given.verdicts):
+        row = tuple(claim[name] for name in ("portal_id", *CLAIM_COLUMNS, "conta"))
+        holders[row][claim["file_name"]] += 1
+    for row, files in holders.items():
+        surplus = files.total() - max(files.values())
+        amount = Decimal(repr(row[-2])).quantize(Decimal("0.01"), ROUND_HALF_UP)
+        quarters[row[:3]].update(rows=files.total(), surplus=surplus, amount=surplus * amount)
+    expected = [(*key, *sums.values()) for key, sums in quarters.items() if sums["surplus"]]
+    assert expected
+    assert_same_rows(archives.double_counted_claims(spark, given.dir), expected)
+
+
+def test_layout_changes(spark, given):
+    def amount_column(table):
+        at = brute_force.sources(table.header)["valor"]
+        return None if at is None else table.header[at]
+
+    def only_in(one, other):
+        return ";".join(name for name in one.header if name and name not in other.header)
+
+    dated = sorted(
+        (portal_id, brute_force.quarter_of_name(name), name, table)
+        for (portal_id, name), table in given.tables.items()
+        if table.rows and brute_force.quarter_of_name(name)
+    )
+    expected = [
+        (portal_id, name, old_name, new.reader, old.reader, only_in(new, old), only_in(old, new))
+        + (amount_column(new) != amount_column(old),)
+        for (old_portal, _, old_name, old), (portal_id, _, name, new) in pairwise(dated)
+        if old_portal == portal_id and (old.reader, old.header) != (new.reader, new.header)
+    ]
+    assert expected
+    assert_same_rows(archives.layout_changes(spark, given.dir), expected)

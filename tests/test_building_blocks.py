@@ -47,6 +47,12 @@ def test_a_hot_key_is_spread_over_tasks(spark, many_partitions, hot_key):
     assert largest_share(Lookup(other, "key", rows_per_slice=100).join(facts, "left")) < 0.15
 
 
+def test_exact_copies_are_spread_over_tasks(spark, many_partitions):
+    facts = spark.range(20_000, numPartitions=50).selectExpr("IF(id % 2 = 0, 7, id) AS key")
+    other = spark.range(100).selectExpr("id AS key", "id AS value")
+    assert largest_share(Lookup(other, "key", rows_per_slice=100).join(facts, "left")) < 0.15
+
+
 def test_only_a_table_below_the_limit_is_broadcast(spark):
     facts = spark.range(10)
     with settings(spark, {BROADCAST_LIMIT_SETTING: "5000"}):

@@ -2,7 +2,7 @@
 
 import pytest
 
-from ledger_spark.cli import named_queries
+from ledger_spark.catalog import named_queries
 from ledger_spark.operators import statements
 from ledger_spark.plans import lines, listings, reports, steps
 from ledger_spark.sources import tables

@@ -68,6 +68,9 @@ STATED_QUERIES = [
     (reports.latest_quarters_comparison, reports_sql.LATEST_QUARTERS),
     (reports.loss_ratio, reports_sql.LOSS_RATIOS),
     (reports.claim_outliers, reports_sql.CLAIM_OUTLIERS),
+    (reports.market_concentration, reports_sql.CONCENTRATION),
+    (reports.filing_timeliness, reports_sql.FILING_DELAYS),
+    (reports.first_digit_screen, reports_sql.FIRST_DIGITS),
     (reports.audit_sample, reports_sql.MONETARY_UNIT_SAMPLE),
     (line_streams.stream_distinct_claims, final_sql.DISTINCT_CLAIMS),
     (line_streams.stream_claim_totals, final_sql.TOTALS_BY_STATE),
