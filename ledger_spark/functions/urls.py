@@ -11,7 +11,7 @@ _SCHEME = r"(?:[A-Za-z][A-Za-z0-9+.-]*+:)"
 _AUTHORITY = r"(?://[^/?#]*+)"
 _ORIGIN = f"{_SCHEME}?+{_AUTHORITY}?+"
 _PARTS = rf"(?s)\A({_SCHEME}?+)({_AUTHORITY}?+)([^?#]*+)(.*)"
-_UNMATCHED_BRACKET = rf"\A{_SCHEME}?+//(?:[^/?#\[\]]*+\[[^/?#\]]*+|[^/?#\[\]]*+\][^/?#\[]*+)(?![^/?#])"
+_UNMATCHED_BRACKET = rf"\A{_SCHEME}?+//[^/?#\[\]]*+(?:\[[^/?#\]]*+|\][^/?#\[]*+)(?![^/?#])"
 
 
 def _folder_of(url: Column) -> Column:

@@ -15,7 +15,8 @@ def naive_bayes_labels(training: DataFrame, rows: DataFrame, name: str) -> DataF
     """
     labels = sorted(label for (label,) in training.select("label").distinct().collect())
     if len(labels) < 2:
-        return rows.withColumn(name, F.lit(next(iter(labels), None)).cast("string")).drop("features")
+        only_label = F.lit(labels[0] if labels else None).cast("string")
+        return rows.withColumn(name, only_label).drop("features")
     numbered = training.withColumn("label", F.array_position(F.lit(labels), F.col("label")) - 1)
     model = NaiveBayes(weightCol="weight", smoothing=0.01, probabilityCol="").fit(numbered)
     predicted = F.lit(labels)[F.col("prediction").cast("int")]

@@ -10,7 +10,7 @@ from ledger_spark.operators.market import quarters_ago
 from ledger_spark.scratch import checkpoint
 
 _LAGS = (1, 2, 3)
-# The last quarter is overruled if its projection is off from the middle one by more than this factor.
+# The last quarter is overruled if its projection is off from the middle one by this factor.
 _TOLERANCE = 3.0
 
 
@@ -25,7 +25,8 @@ def _growth_factors(history: DataFrame, quarter: int) -> dict[int, float]:
     logs = [F.round(F.log(F.try_divide(total, F.col(name))), 3) for name in earlier]
     same_quarter = history.withColumns(earlier).where(quarter_of(F.col("period")) == quarter)
     learned = same_quarter.agg(*[F.exp(F.median(log)) for log in logs]).first()
-    return {lag: factor or quarter / ((quarter - lag - 1) % 4 + 1) for lag, factor in zip(_LAGS, learned)}
+    even = {lag: quarter / ((quarter - lag - 1) % 4 + 1) for lag in _LAGS}
+    return {lag: factor or even[lag] for lag, factor in zip(_LAGS, learned)}
 
 
 def predict(totals: DataFrame, period: int) -> DataFrame:
@@ -38,10 +39,11 @@ def predict(totals: DataFrame, period: int) -> DataFrame:
     totals = checkpoint(totals.where(F.col("period") <= period))
     factors = _growth_factors(totals.where(F.col("period") < period), period % ONE_YEAR)
     age = quarter_count(F.lit(period)) - quarter_count(F.col("period"))
+    by_age = [F.max(F.when(age == lag, F.col("total"))).alias(f"lag_{lag}") for lag in (0, *_LAGS)]
     recent = (
         totals.where(F.col("period") >= add_quarters(F.lit(period), -max(_LAGS)))
         .groupBy("operator_no")
-        .agg(*[F.max(F.when(age == lag, F.col("total"))).alias(f"lag_{lag}") for lag in (0, *_LAGS)])
+        .agg(*by_age)
         .where(F.col("lag_1").isNotNull())
     )
     projections = [F.col(f"lag_{lag}").cast("double") * factor for lag, factor in factors.items()]

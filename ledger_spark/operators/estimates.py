@@ -31,13 +31,11 @@ def distinct_counts(claims: DataFrame) -> DataFrame:
     A year's sketch is the union of its quarters', so the claims are read once.
     """
     counted = {"operators": "operator_no", "accounts": "conta", "descriptions": "descricao"}
+    sketches = [F.hll_sketch_agg(counted[name], _REGISTER_BITS).alias(name) for name in counted]
     period = F.col("period")
     return (
         claims.groupBy("period")
-        .agg(
-            F.count("*").alias("claim_lines"),
-            *[F.hll_sketch_agg(value, _REGISTER_BITS).alias(name) for name, value in counted.items()],
-        )
+        .agg(F.count("*").alias("claim_lines"), *sketches)
         .withColumn("period", F.explode(F.array(period, period - quarter_of(period))))
         .groupBy("period")
         .agg(
@@ -74,6 +72,7 @@ def frequent_wordings(lines: DataFrame, least_share: float = 0.0015) -> DataFram
     sketch = F.call_function("approx_top_k_accumulate", F.col("descricao"), tracked)
     merged = F.call_function("approx_top_k_combine", F.col("sketch"), tracked)
     most = F.lit(min(math.ceil(2 / least_share), _TRACKED_WORDINGS))
+    commonest = F.call_function("approx_top_k_estimate", F.col("sketch"), most)
     return (
         lines.where(is_claim(F.col("descricao")))
         .select("descricao", (F.spark_partition_id() % _MERGE_GROUPS).alias("group"))
@@ -82,7 +81,7 @@ def frequent_wordings(lines: DataFrame, least_share: float = 0.0015) -> DataFram
         # One group for all, or none without claims; merging no sketches at all is an error.
         .groupBy(F.col("lines") > 0)
         .agg(merged.alias("sketch"), F.sum("lines").alias("total_lines"))
-        .select(F.inline(F.call_function("approx_top_k_estimate", F.col("sketch"), most)), "total_lines")
+        .select(F.inline(commonest), "total_lines")
         .toDF("descricao", "estimated_lines", "total_lines")
         .where(F.col("estimated_lines") >= F.col("total_lines") * least_share)
     )

@@ -36,10 +36,13 @@ def duplicates(archives: DataFrame) -> DataFrame:
         )
     )
     arrival = F.struct("modified_at", *ARCHIVE_KEY)
-    groups = files.groupBy("digest").agg(F.count("*").alias("copies"), F.min(arrival).alias("first"))
+    groups = files.groupBy("digest").agg(
+        F.count("*").alias("copies"), F.min(arrival).alias("first")
+    )
     copied = Lookup(groups.where(F.col("copies") > 1), "digest").join(files)
     per_portal = files.groupBy("digest", "portal_id").count().where(F.col("count") > 1)
-    return Lookup(per_portal, "digest", "portal_id").join(copied, "left").select(
+    counted = Lookup(per_portal, "digest", "portal_id").join(copied, "left")
+    return counted.select(
         *ARCHIVE_KEY,
         "copies",
         F.coalesce("count", F.lit(1)).alias("copies_in_portal"),

@@ -28,15 +28,14 @@ def quarters_ago(value: str, quarters: int) -> Column:
 def claims_per_filing(claims: DataFrame) -> DataFrame:
     """The claim lines of each filing as they stand: counts, total and largest amount."""
     amount = F.col("amount")
-    figures = {
-        "claim_lines": F.count("*"),
-        "zero_lines": F.count_if(amount == 0),
-        "negative_lines": F.count_if(amount < 0),
-        "total": money_sum(amount),
-        "largest": F.max(amount),
-    }
-    grouped = claims.groupBy(*FILING_KEY).agg(*[value.alias(name) for name, value in figures.items()])
-    return grouped.select(*year_and_quarter(), "operator_no", *figures)
+    filings = claims.groupBy(*FILING_KEY).agg(
+        F.count("*").alias("claim_lines"),
+        F.count_if(amount == 0).alias("zero_lines"),
+        F.count_if(amount < 0).alias("negative_lines"),
+        money_sum(amount).alias("total"),
+        F.max(amount).alias("largest"),
+    )
+    return filings.select(*year_and_quarter(), "*").drop("period")
 
 
 def net_claims(lines: DataFrame) -> DataFrame:
@@ -59,7 +58,7 @@ def net_claims(lines: DataFrame) -> DataFrame:
 
 def by_state_and_kind(totals: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Each period's totals by state and kind, by either alone, and for the whole market."""
-    levels = [["period", "uf", "modalidade"], ["period", "uf"], ["period", "modalidade"], ["period"]]
+    levels = [["period", *split] for split in (["uf", "modalidade"], ["uf"], ["modalidade"], [])]
     breakdown = F.lit(["both", "state", "kind", "all"])[F.grouping_id().cast("int")]
     return (
         registry.with_profile(totals, registry.current_profiles(snapshots))
@@ -109,7 +108,9 @@ def growth_leaders(totals: DataFrame, count: int = 10) -> DataFrame:
 def latest_quarters(totals: DataFrame) -> DataFrame:
     """Each operator's totals in the market's three latest periods, side by side."""
     names, total = ["latest_total", "second_total", "third_total"], F.col("total")
-    market = totals.groupBy("period").agg(F.sum(total).alias("market"), F.count("*").alias("filers"))
+    market = totals.groupBy("period").agg(
+        F.sum(total).alias("market"), F.count("*").alias("filers")
+    )
     newest_first = F.sort_array(F.collect_list(F.struct("period", "market", "filers")), asc=False)
     latest = (
         market.orderBy(F.desc("period"))
@@ -122,7 +123,7 @@ def latest_quarters(totals: DataFrame) -> DataFrame:
         totals.join(F.broadcast(latest), "period")
         .groupBy("operator_no")
         .agg(
-            *[F.max(F.when(F.col("age") == age, total)).alias(name) for age, name in enumerate(names)],
+            *[F.max(F.when(F.col("age") == n, total)).alias(name) for n, name in enumerate(names)],
             money_ratio(F.sum(total), F.count("*")).alias("mean_total"),
             F.stddev_samp(total).alias("stddev_total"),
             F.count_if(above_mean).cast("int").alias("quarters_above_mean"),

@@ -49,7 +49,7 @@ def merge_sightings(rows: DataFrame) -> DataFrame:
 
 
 def with_active(operators: DataFrame) -> DataFrame:
-    """Mark the operators of the newest snapshot; derived on reading, so no load rewrites all rows."""
+    """Mark the operators of the newest snapshot; done on reading, so no load rewrites all rows."""
     newest = operators.agg(F.max("last_seen")).scalar()
     return operators.withColumn("active", F.col("last_seen") == newest)
 
@@ -71,9 +71,9 @@ def history(snapshots: DataFrame) -> DataFrame:
     """Dated versions of each operator's name, kind and state; ``valid_to`` is exclusive."""
     by_date = Window.partitionBy("operator_no").orderBy("snapshot_date")
     by_version = Window.partitionBy("operator_no").orderBy("version_no")
-    values = F.struct(*_TRACKED)
+    records, values = _records(snapshots, _TRACKED), F.struct(*_TRACKED)
     return (
-        latest_per_key(_records(snapshots, _TRACKED), ["operator_no", "snapshot_date"], ["record_id"])
+        latest_per_key(records, ["operator_no", "snapshot_date"], ["record_id"])
         .withColumn("changed", ~values.eqNullSafe(F.lag(values).over(by_date)))
         .withColumn("version_no", F.count_if("changed").over(by_date).cast("int"))
         .groupBy("operator_no", "version_no", *_TRACKED)
@@ -93,7 +93,8 @@ def validated(snapshots: DataFrame) -> DataFrame:
         .agg((F.min(identity) != F.max(identity)).alias("conflict"))
         .where("conflict")
     )
-    return Lookup(conflicts, "operator_no", "snapshot_date").join(rows, "left").select(
+    marked = Lookup(conflicts, "operator_no", "snapshot_date").join(rows, "left")
+    return marked.select(
         "record_id",
         "operator_no",
         identifiers.tax_id_state(F.col("cnpj")).alias("cnpj_state"),
@@ -104,7 +105,8 @@ def validated(snapshots: DataFrame) -> DataFrame:
 
 def _spans(snapshots: DataFrame) -> DataFrame:
     """Each operator's details as of the quarter ends from ``since`` up to, not at, ``until``."""
-    records = _records(snapshots, DETAILS).withColumn("since", period_of_date(F.col("snapshot_date")))
+    quarter = period_of_date(F.col("snapshot_date"))
+    records = _records(snapshots, DETAILS).withColumn("since", quarter)
     in_time = Window.partitionBy("operator_no").orderBy("since")
     details = F.struct(*DETAILS)
     return (
@@ -125,7 +127,9 @@ def enriched(claims: DataFrame, snapshots: DataFrame) -> DataFrame:
     period, since, until = F.col("period"), F.col("since"), F.col("until")
     in_span = ((period >= since) | F.col("is_first")) & (until.isNull() | (period < until))
     match = (
-        F.when(since.isNull(), "unregistered").when(period < since, "later_only").otherwise("matched")
+        F.when(since.isNull(), "unregistered")
+        .when(period < since, "later_only")
+        .otherwise("matched")
     )
     facts = claims.select("line_id", "period", "operator_no", "amount")
     return Lookup(_spans(snapshots), "operator_no").join(facts, "left", in_span).select(

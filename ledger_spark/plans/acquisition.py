@@ -17,7 +17,10 @@ from ledger_spark.scratch import checkpoint, scratch_folder
 from ledger_spark.sinks.store import Store
 from ledger_spark.sources import landing, tables
 
-_REASONS = {"no_archives": "no archive was found", "registry_failed": "the registry download failed"}
+_REASONS = {
+    "no_archives": "no archive was found",
+    "registry_failed": "the registry download failed",
+}
 
 
 def _failures(runs: DataFrame) -> DataFrame:
@@ -118,7 +121,9 @@ def remote_comparison(spark: SparkSession, data_dir: str, search: Search) -> Dat
     )
 
 
-def plan_acquisition(spark: SparkSession, data_dir: str, search: Search = LOGGED_SEARCH) -> DataFrame:
+def plan_acquisition(
+    spark: SparkSession, data_dir: str, search: Search = LOGGED_SEARCH
+) -> DataFrame:
     """Which of each portal's three latest archives and registry file are still to be downloaded."""
     landed = tables.landing_files(spark, data_dir)
     return plan(spark, data_dir, landed, scratch_folder(spark, "plan"), search).downloads

@@ -93,8 +93,8 @@ def read_claims(spark: SparkSession, store_dir: str) -> DataFrame:
     claims = store.read("claims")
     if "reloads" not in store:
         return claims
-    accepted = store.read("reloads").where(~F.col("fatal"))
-    replaced = Lookup(accepted.select(*ARCHIVE_KEY, F.col("load_no").alias("by_load")), *ARCHIVE_KEY)
+    accepted = store.read("reloads").where(~F.col("fatal")).withColumnRenamed("load_no", "by_load")
+    replaced = Lookup(accepted.select(*ARCHIVE_KEY, "by_load"), *ARCHIVE_KEY)
     return replaced.join(claims, "left_anti", F.col("load_no") < F.col("by_load"))
 
 

@@ -62,7 +62,8 @@ def load_balances(lines: DataFrame, store_dir: str) -> DataFrame:
     restatement leaves out keeps its earlier balance.
     """
     values = ["line_id", "received_at", "descricao", "opening", "closing"]
-    versions = ledger.account_lines(lines).withColumn("descricao", null_if_missing(F.col("descricao")))
+    description = null_if_missing(F.col("descricao"))
+    versions = ledger.account_lines(lines).withColumn("descricao", description)
     store = Store(lines.sparkSession, store_dir)
     upsert_balances(store, versions.select(*BALANCE_KEY, *values))
     store.commit()
@@ -82,14 +83,14 @@ def parse_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def claims_from_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The consolidated claims of unpacked statements, with account code and closing balance."""
-    archive_name = F.col("archive_name")
+    archive_name, optional = F.col("archive_name"), ["data_contabil", "reg_ans", "conta"]
     return (
         tables.statement_lines(spark, data_dir)
         .where(is_claim(F.col("descricao")) & is_dated(archive_name))
         .withColumns(name_tags(archive_name) | {"conta": F.col("cd_conta_contabil")})
         .select(
             *("line_id", "trimestre", "ano"),
-            *[null_if_missing(F.col(name)).alias(name) for name in ("data_contabil", "reg_ans", "conta")],
+            *[null_if_missing(F.col(name)).alias(name) for name in optional],
             "descricao",
             parse_amount(F.col("vl_saldo_final")).alias("valor"),
         )

@@ -35,7 +35,8 @@ VALIDATED_LINES = f"""
 WITH {LINES},
 typed AS (
     SELECT DISTINCT line_id, ano, trimestre, operator_no, conta, descricao,
-        CASE WHEN regexp_full_match(data_contabil, '(19|20)[0-9]{{2}}(-[0-9]{{2}}){{2}}( 00:00:00)?')
+        CASE WHEN regexp_full_match(
+            data_contabil, '(19|20)[0-9]{{2}}(-[0-9]{{2}}){{2}}( 00:00:00)?')
                 THEN try_strptime(data_contabil[:10], '%Y-%m-%d')
             WHEN regexp_full_match(data_contabil, '([0-9]{{2}}/){{2}}(19|20)[0-9]{{2}}')
                 THEN try_strptime(data_contabil, '%d/%m/%Y') END::DATE AS booked,
@@ -49,7 +50,8 @@ SELECT line_id, ano, trimestre, operator_no, conta, booked AS data_contabil, val
         CASE WHEN conta IS NULL THEN 'bad_account' END,
         CASE WHEN {filled("descricao")} IS NULL THEN 'no_description' END,
         CASE WHEN booked IS NULL THEN 'bad_date' END,
-        CASE WHEN year(booked) <> ano OR quarter(booked) <> trimestre THEN 'date_outside_period' END,
+        CASE WHEN year(booked) <> ano OR quarter(booked) <> trimestre
+            THEN 'date_outside_period' END,
         CASE WHEN valor IS NULL THEN 'bad_amount' END) AS problems,
     problems = '' AS accepted
 FROM typed
@@ -64,7 +66,8 @@ FROM balances
 
 MISSING_CELLS = f"""
 SELECT archive_name, column_name, count(*) FILTER (cell IS NULL) AS null_cells,
-    count(*) FILTER (cell = '') AS empty_cells, count(*) FILTER (cell IN ({MARKERS})) AS marker_cells,
+    count(*) FILTER (cell = '') AS empty_cells,
+    count(*) FILTER (cell IN ({MARKERS})) AS marker_cells,
     count({filled("cell")}) AS filled_cells
 FROM statement_lines UNPIVOT INCLUDE NULLS (cell FOR column_name IN (
     data_contabil, reg_ans, cd_conta_contabil, descricao, vl_saldo_inicial, vl_saldo_final))
@@ -106,7 +109,8 @@ WITH wordings AS (
     FROM statement_lines WHERE {filled("descricao")} IS NOT NULL GROUP BY descricao
 )
 SELECT descricao,
-    trim(regexp_replace(nfc_normalize(coalesce(reread, descricao)), '{WHITE_SPACE}+', ' ', 'g'), ' ')
+    trim(regexp_replace(
+        nfc_normalize(coalesce(reread, descricao)), '{WHITE_SPACE}+', ' ', 'g'), ' ')
         AS repaired,
     reread IS NOT NULL AS was_garbled, line_count
 FROM wordings

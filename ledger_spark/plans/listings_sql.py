@@ -2,7 +2,8 @@
 
 from ledger_spark.plans.terms_sql import LINKS, WALK
 
-_PAGE_STATE = """CASE WHEN c.url IS NULL THEN 'unfetched' WHEN c.http_status IS NULL THEN 'no_answer'
+_PAGE_STATE = """CASE WHEN c.url IS NULL THEN 'unfetched'
+    WHEN c.http_status IS NULL THEN 'no_answer'
     WHEN c.http_status = 200 THEN 'ok' ELSE 'error' END"""
 
 PAGE_LINKS = f"WITH {LINKS} SELECT url, link_no, href, target, kind FROM links"
@@ -53,10 +54,12 @@ QUALIFY row_number() OVER (PARTITION BY r.portal_id, l.target ORDER BY r.depth,
 DEAD_FOLDERS = f"""
 WITH {LINKS},
 linked AS (
-    SELECT target, count(DISTINCT url) AS linking_pages FROM links WHERE kind = 'folder' GROUP BY ALL
+    SELECT target, count(DISTINCT url) AS linking_pages
+    FROM links WHERE kind = 'folder' GROUP BY ALL
 )
 SELECT target, {_PAGE_STATE} AS reason, c.http_status, linking_pages,
-    (SELECT max(fetched_at) FROM fetches f WHERE f.url = target AND f.http_status = 200) AS last_ok_at
+    (SELECT max(fetched_at) FROM fetches f WHERE f.url = target AND f.http_status = 200)
+        AS last_ok_at
 FROM linked LEFT JOIN current_fetches c ON c.url = target
 WHERE c.http_status IS DISTINCT FROM 200
 """

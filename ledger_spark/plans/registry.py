@@ -54,7 +54,8 @@ def validate_registry(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enrich_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every claim with its operator's details as registered at the end of its quarter."""
-    lines, snapshots = tables.statement_lines(spark, data_dir), tables.operator_registry(spark, data_dir)
+    lines = tables.statement_lines(spark, data_dir)
+    snapshots = tables.operator_registry(spark, data_dir)
     return enrich(lines, snapshots, scratch_folder(spark, "enriched"))
 
 

@@ -33,9 +33,12 @@ FROM starts WINDOW by_date AS (PARTITION BY operator_no ORDER BY snapshot_date)
 """
 
 VALIDATED_RECORDS = f"""
-WITH numbered AS (SELECT *, {OPERATOR_NO} AS operator_no, {_TAX_ID} AS tax_id FROM operator_registry),
+WITH numbered AS (
+    SELECT *, {OPERATOR_NO} AS operator_no, {_TAX_ID} AS tax_id FROM operator_registry
+),
 summed AS (
-    SELECT *, [list_sum([tax_id[n - i]::INT * (2 + i % 8) FOR i IN range(n)]) % 11 FOR n IN [12, 13]]
+    SELECT *,
+        [list_sum([tax_id[n - i]::INT * (2 + i % 8) FOR i IN range(n)]) % 11 FOR n IN [12, 13]]
         AS remainders
     FROM numbered
 )
@@ -56,7 +59,8 @@ ENRICHED_CLAIMS = f"""
 WITH {LINES}, {REGISTRY},
 registered AS (
     SELECT ano, trimestre, r.*
-    FROM (SELECT DISTINCT ano, trimestre, operator_no FROM claims) JOIN records r USING (operator_no)
+    FROM (SELECT DISTINCT ano, trimestre, operator_no FROM claims)
+    JOIN records r USING (operator_no)
     WHERE snapshot_date <= last_day(make_date(ano, trimestre * 3, 1))
     QUALIFY row_number() OVER (
         PARTITION BY ano, trimestre, operator_no ORDER BY snapshot_date DESC, record_id DESC) = 1

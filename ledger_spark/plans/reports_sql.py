@@ -21,7 +21,8 @@ WITH RECURSIVE {BALANCES}, {_POSTINGS},
 lineage(account_code, ancestor) AS (
     SELECT account_code, account_code FROM account_chart
     UNION
-    SELECT l.account_code, c.parent_code FROM lineage l JOIN account_chart c ON c.account_code = ancestor
+    SELECT l.account_code, c.parent_code
+    FROM lineage l JOIN account_chart c ON c.account_code = ancestor
 )
 SELECT ano, trimestre, c.account_code, title, count(*) AS leaves,
     count(DISTINCT operator_no) AS operators, sum(closing) AS total
@@ -58,7 +59,8 @@ SELECT descricao, account_code, similarity FROM wordings LEFT JOIN best USING (d
 
 CLAIMS_PER_FILING = f"""
 WITH {LINES}
-SELECT ano, trimestre, operator_no, count(*) AS claim_lines, count(*) FILTER (amount = 0) AS zero_lines,
+SELECT ano, trimestre, operator_no, count(*) AS claim_lines,
+    count(*) FILTER (amount = 0) AS zero_lines,
     count(*) FILTER (amount < 0) AS negative_lines, sum(amount) AS total, max(amount) AS largest
 FROM claims GROUP BY ALL
 """
@@ -112,7 +114,8 @@ compared AS (
     WHERE b.total > 0
 )
 SELECT ano, trimestre,
-    row_number() OVER (PARTITION BY ano, trimestre ORDER BY growth DESC, operator_no)::INT AS rank_no,
+    row_number() OVER (PARTITION BY ano, trimestre ORDER BY growth DESC, operator_no)::INT
+        AS rank_no,
     operator_no, previous_total, total, growth
 FROM compared QUALIFY rank_no <= 10
 """
@@ -150,7 +153,9 @@ centred AS (
     SELECT *, (total * 100)::DOUBLE AS cents, median(cents) OVER own AS middle
     FROM totals WINDOW own AS (PARTITION BY operator_no) QUALIFY count(*) OVER own >= 5
 ),
-measured AS (SELECT *, median(abs(cents - middle)) OVER (PARTITION BY operator_no) AS usual FROM centred)
+measured AS (
+    SELECT *, median(abs(cents - middle)) OVER (PARTITION BY operator_no) AS usual FROM centred
+)
 SELECT operator_no, ano, trimestre, total, middle / 100 AS median_total, usual / 100 AS spread,
     (cents - middle) / usual AS score
 FROM measured WHERE usual > 0 AND abs(cents - middle) > 5 * usual

@@ -20,7 +20,13 @@ from ledger_spark.plans import consolidation, lines
 from ledger_spark.plans.listings import LOGGED_SEARCH, extract_links, logged_visits
 from ledger_spark.scratch import scratch_folder
 from ledger_spark.sources import tables
-from ledger_spark.sources.archives import Formats, block_rows, list_members, only_archives, read_blocks
+from ledger_spark.sources.archives import (
+    Formats,
+    block_rows,
+    list_members,
+    only_archives,
+    read_blocks,
+)
 from ledger_spark.sources.delimited import COMMA, SEMICOLON
 
 _ROW_KEY = [*ARCHIVE_KEY, "row_no"]
@@ -139,8 +145,9 @@ def source_order(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The consolidated claims as a reader of the written CSV files gets them."""
+    landing_dir = consolidation.restore_landing(spark, data_dir)
     output_dir = scratch_folder(spark, "consolidated")
-    consolidation.consolidate_landing(spark, consolidation.restore_landing(spark, data_dir), output_dir)
+    consolidation.consolidate_landing(spark, landing_dir, output_dir)
     return consolidation.read_consolidated(spark, output_dir)
 
 
@@ -188,8 +195,9 @@ def pending_files(spark: SparkSession, data_dir: str, search: Search = LOGGED_SE
 
 
 def run_counts(spark: SparkSession, data_dir: str, search: Search = LOGGED_SEARCH) -> DataFrame:
-    """Per portal: candidates met on the walk, archives landed, and rows read from and kept of them."""
-    met = logged_visits(spark, data_dir, search).select("portal_id", F.size("archives").alias("candidates"))
+    """Per portal: candidates met on the walk, archives landed, and their rows and claims."""
+    visits = logged_visits(spark, data_dir, search)
+    met = visits.select("portal_id", F.size("archives").alias("candidates"))
     outcomes = statements.outcomes(statements.inspect(tables.archives(spark, data_dir)))
     counts = ["candidates", "archives", "rows_read", "claim_rows"]
     return (

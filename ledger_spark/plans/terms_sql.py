@@ -60,7 +60,8 @@ lines AS (
         CASE WHEN trimestre BETWEEN '1' AND '4' THEN ano::INT END AS ano,
         CASE WHEN trimestre BETWEEN '1' AND '4' THEN trimestre::INT END AS trimestre,
         {OPERATOR_NO} AS operator_no,
-        CASE WHEN regexp_full_match(cd_conta_contabil, '[0-9]+') THEN cd_conta_contabil END AS conta,
+        CASE WHEN regexp_full_match(cd_conta_contabil, '[0-9]+') THEN cd_conta_contabil END
+            AS conta,
         {money("vl_saldo_inicial")} AS opening,
         {money("vl_saldo_final")} AS closing,
         {claim_test("descricao")} AS is_claim
@@ -82,7 +83,8 @@ leaves AS (
             AND o.conta <> b.conta AND starts_with(o.conta, b.conta))
 ),
 totals AS (
-    SELECT ano, trimestre, operator_no, sum(closing) AS total FROM balances WHERE is_claim GROUP BY ALL
+    SELECT ano, trimestre, operator_no, sum(closing) AS total
+    FROM balances WHERE is_claim GROUP BY ALL
 )"""
 
 REGISTRY = f"""
@@ -94,7 +96,8 @@ records AS (
 ),
 newest_records AS (
     SELECT * FROM records
-    QUALIFY row_number() OVER (PARTITION BY operator_no ORDER BY snapshot_date DESC, record_id DESC) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY operator_no ORDER BY snapshot_date DESC, record_id DESC) = 1
 )"""
 
 LINKS = r"""

@@ -21,8 +21,12 @@ def consolidate_arrivals(
     The table knows which archives it has handled, so neither a replayed batch nor a file that
     arrives again adds a row.
     """
+
+    def load(batch: DataFrame, _batch_id: int) -> None:
+        load_new(spread_files(batch), store_dir, rules)
+
     ship_package(files.sparkSession)
-    return each_batch(files, store_dir, lambda batch, _: load_new(spread_files(batch), store_dir, rules))
+    return each_batch(files, store_dir, load)
 
 
 def stream_consolidate_archives(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,8 @@ FROM claims LEFT JOIN newest_records USING (operator_no) GROUP BY ALL
 
 RESTATED_TOTALS = f"""
 WITH {BALANCES}
-SELECT ano, trimestre, operator_no, count(*) AS accounts, count(*) FILTER (is_claim) AS claim_accounts,
+SELECT ano, trimestre, operator_no, count(*) AS accounts,
+    count(*) FILTER (is_claim) AS claim_accounts,
     sum(if(is_claim, closing, 0)) AS total
 FROM balances GROUP BY ALL
 """

@@ -47,7 +47,7 @@ def _add_up_states(totals: DataFrame) -> DataFrame:
 def claim_totals(lines: DataFrame, store_dir: str, snapshots: DataFrame) -> DataStreamWriter:
     """Keep running ``totals`` of the claims per quarter and state.
 
-    A batch is totalled per operator before it meets the registry, so a large operator skews no join.
+    A batch is totalled per operator before it meets the registry, so a large one skews no join.
     """
 
     def apply(store: Store, batch: DataFrame) -> None:
@@ -79,8 +79,8 @@ def restated_totals(lines: DataFrame, store_dir: str) -> DataStreamWriter:
         )
         store.replace_partitions("totals", totals, filing_partition(store))
 
-    versions = ledger.account_lines(lines).select(*BALANCE_KEY, *RECEIPT_ORDER, "is_claim", "closing")
-    return into_store(versions, store_dir, apply)
+    columns = [*BALANCE_KEY, *RECEIPT_ORDER, "is_claim", "closing"]
+    return into_store(ledger.account_lines(lines).select(*columns), store_dir, apply)
 
 
 def _united(stretches: DataFrame, gap: timedelta) -> DataFrame:
@@ -135,7 +135,8 @@ def stream_distinct_claims(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_claim_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running claim totals per quarter and state once all lines have arrived."""
-    lines, store_dir = stream_table(spark, data_dir, "statement_lines"), scratch_folder(spark, "totals")
+    store_dir = scratch_folder(spark, "totals")
+    lines = stream_table(spark, data_dir, "statement_lines")
     catch_up(claim_totals(lines, store_dir, operator_registry(spark, data_dir)))
     return Store(spark, store_dir).read("totals")
 

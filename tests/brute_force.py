@@ -98,11 +98,15 @@ def _sheet(data):
         return minidom.parseString(book.read(f"xl/{part}")).getElementsByTagName(tag)
 
     def text(node, tag):
-        return "".join(part.data for item in node.getElementsByTagName(tag) for part in item.childNodes)
+        return "".join(
+            part.data for item in node.getElementsByTagName(tag) for part in item.childNodes
+        )
 
     first = find("workbook.xml", "sheet")[0].getAttribute("r:id")
     relations = find("_rels/workbook.xml.rels", "Relationship")
-    (target,) = [item.getAttribute("Target") for item in relations if item.getAttribute("Id") == first]
+    (target,) = [
+        item.getAttribute("Target") for item in relations if item.getAttribute("Id") == first
+    ]
     shared = [text(item, "t") for item in find("sharedStrings.xml", "si")]
     values = {}
     for row in find(target.removeprefix("/xl/"), "row"):
@@ -137,7 +141,8 @@ def table(content, corrected=False) -> Table:
     member = next(filter(re.compile(r"(?i)\.(csv|txt|xlsx)$").search, archive.namelist()), None)
     if member is None:
         return Table("no_member")
-    read = _sheet if member[-4:].lower() == "xlsx" else _corrected_text if corrected else _standard_text
+    read_text = _corrected_text if corrected else _standard_text
+    read = _sheet if member[-4:].lower() == "xlsx" else read_text
     try:
         reader, header, rows = read(archive.read(member))
     except (ValueError, zipfile.BadZipFile):
@@ -158,10 +163,18 @@ def sources(header, corrected=False) -> dict:
         "valor": ["(?i).*(valor|vl_).*"],
     }
     if corrected:
-        names = [re.sub("[\u0300-\u036f]", "", unicodedata.normalize("NFD", name)).upper() for name in names]
-        wishes |= {"data_contabil": ["DATA(_CONTABIL)?"], "valor": ["VL_SALDO_FINAL", *wishes["valor"]]}
+        names = [
+            re.sub("[\u0300-\u036f]", "", unicodedata.normalize("NFD", name)).upper()
+            for name in names
+        ]
+        wishes |= {
+            "data_contabil": ["DATA(_CONTABIL)?"], "valor": ["VL_SALDO_FINAL", *wishes["valor"]]
+        }
     return {
-        column: next((at for wish in patterns for at, name in enumerate(names) if re.fullmatch(wish, name)), None)
+        column: next(
+            (at for wish in patterns for at, name in enumerate(names) if re.fullmatch(wish, name)),
+            None,
+        )
         for column, patterns in wishes.items()
     }
 
@@ -196,7 +209,10 @@ def judge(portal_id, file_name, content, corrected=False) -> Verdict:
             | {"trimestre": tag[1], "ano": tag[2], "amount_text": row["valor"]}
             | {"valor": float(number) if number is not None else None if corrected else 0.0}
             | {"is_claim": bool(re.search("(?i)evento|sinistro", row["descricao"] or ""))}
-            | {f"{column}_from": None if at is None else read.header[at] for column, at in found.items()}
+            | {
+                f"{column}_from": None if at is None else read.header[at]
+                for column, at in found.items()
+            }
         )
     problems = {
         "no_description": found["descricao"] is None,

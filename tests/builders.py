@@ -116,7 +116,8 @@ def workbook(rows: str, shared: str = "", properties: str = "") -> bytes:
         ),
         "xl/sharedStrings.xml": f'<sst xmlns="{_SHEETS}">{shared}</sst>',
         "xl/styles.xml": (
-            f'<styleSheet xmlns="{_SHEETS}"><numFmts><numFmt numFmtId="164" formatCode="dd/mm/yyyy"/>'
+            f'<styleSheet xmlns="{_SHEETS}"><numFmts>'
+            '<numFmt numFmtId="164" formatCode="dd/mm/yyyy"/>'
             '<numFmt numFmtId="165" formatCode="[Red]0.00&quot; dias&quot;"/></numFmts><cellXfs>'
             '<xf numFmtId="0"/><xf numFmtId="14"/><xf numFmtId="164"/><xf numFmtId="165"/>'
             "</cellXfs></styleSheet>"

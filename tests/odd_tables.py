@@ -22,16 +22,19 @@ _DESCRIPTIONS = [
     "ProvisÃ£o de sinistros", "Provisa\u0303o  de\u00a0sinistros ", "Preventorio", "Sinistralidade",
     'Eventos; "rede",\nprópria', "Mensalidades", "Ã", " ", "ab", "NULL", "", None,
 ]
-_OPERATORS = ["00000777"] * 6 + ["777", " 777 ", "1", "2", "3", "5", "10", "12", "s/n", "1" * 19, None]
+_OPERATORS = [
+    *["00000777"] * 6, "777", " 777 ", "1", "2", "3", "5", "10", "12", "s/n", "1" * 19, None,
+]
 _TAX_IDS = [
-    "11222333000181", "11.222.333/0001-81", "11222333000182", "99888777000100", "1" * 14, "123", "NA",
-    *[None] * 12,
+    "11222333000181", "11.222.333/0001-81", "11222333000182", "99888777000100", "1" * 14, "123",
+    "NA", *[None] * 12,
 ]
 _HREFS = [
     "1T2025.zip", "2T2025.ZIP", "./3T2025.zip", "4T2024.zip", "4T2024_v2.zip", "1T2025.zip.md5",
-    "0T2025.zip", "1T2025.zip?v=1&amp;b=2", "2025.zip/", "/x/1T2025.zip", "//h1.example/r/2T2023.zip",
-    "layout.zip", "extra/", "extra/", "dead/", "../2024/", "../", "./", "/", "?C=N/", "", "#top",
-    "HTTPS://h1.example/r/2025/", "http://[mirror/", "../../../../", "mailto:help@h.example",
+    "0T2025.zip", "1T2025.zip?v=1&amp;b=2", "2025.zip/", "/x/1T2025.zip",
+    "//h1.example/r/2T2023.zip", "layout.zip", "extra/", "extra/", "dead/", "../2024/", "../", "./",
+    "/", "?C=N/", "", "#top", "HTTPS://h1.example/r/2025/", "http://[mirror/", "../../../../",
+    "mailto:help@h.example",
 ]
 
 
@@ -48,7 +51,9 @@ def _lines(chance: random.Random) -> list[tuple]:
             line_id,
             at(chance.randrange(-40, 40) * 15 + chance.choice([0, 0, 1e-6])),
             chance.choice(names) + chance.choice([".zip", ".zip", "_v2.ZIP"]),
-            chance.choice(["2025-01-01", "01/04/2024", "2024-07-01 00:00:00", "2025-02-30", "1/1/25", None]),
+            chance.choice(
+                ["2025-01-01", "01/04/2024", "2024-07-01 00:00:00", "2025-02-30", "1/1/25", None]
+            ),
             chance.choice(_OPERATORS),
             chance.choice(_ACCOUNTS),
             chance.choice(_DESCRIPTIONS),
@@ -62,7 +67,9 @@ def _lines(chance: random.Random) -> list[tuple]:
 
 
 def _registry(chance: random.Random) -> list[tuple]:
-    days = [date(2024, 3, 31), date(2024, 4, 1), date(2024, 6, 15), date(2025, 1, 1), date(2025, 6, 30)]
+    days = [
+        date(2024, 3, 31), date(2024, 4, 1), date(2024, 6, 15), date(2025, 1, 1), date(2025, 6, 30)
+    ]
     numbers = ["777", "00000777 ", "x", None, *map(str, [1, 2, 3, 5, *range(20, 40)])]
     return [
         (
@@ -87,7 +94,9 @@ def _fetches(chance: random.Random, roots: list[str]) -> list[tuple]:
     for url in (root + folder for root in roots for folder in folders):
         for _ in range(chance.choice([0, 1, 2, 3, 3])):
             html = chance.choice([page(*chance.choices(_HREFS, k=12))] * 9 + [None])
-            fetches.append((url, at(chance.randrange(3) * 45), chance.choice([200] * 7 + [404, None]), html))
+            fetches.append(
+                (url, at(chance.randrange(3) * 45), chance.choice([200] * 7 + [404, None]), html)
+            )
     numbered = [(fetch_id, *fetch) for fetch_id, fetch in enumerate(fetches)]
     return numbered + chance.choices(numbered, k=20) + [(-1, "no scheme", at(-1), 500, None)]
 
@@ -100,19 +109,26 @@ def odd_archives() -> dict[str, bytes]:
     return {
         "1T2025.zip": statement(
             '2025-01-01;000123;411;" Eventos; ""rede"", própria\r\nfim ";12.345.678,9',
-            "NA;;412;Sinistro retido;-0,0", "", "2025-01-01;1", ";;;Mensalidades;1", ";;;evento;0,00001",
+            "NA;;412;Sinistro retido;-0,0", "", "2025-01-01;1", ";;;Mensalidades;1",
+            ";;;evento;0,00001",
         ),
         "_2t2024 (cópia).ZIP": statement("Sinistro;NA;1.234", header="ds_descricao;REG_ANS;VALOR"),
         ".3T2024%20final.zip": statement("1;2;Eventos;3", header="data;reg_ans;descricao;valor"),
-        "0T2025.zip": statement("1,5;2,5;Eventos", header="VL_SALDO_INICIAL;VL_SALDO_FINAL;DESCRICAO"),
+        "0T2025.zip": statement(
+            "1,5;2,5;Eventos", header="VL_SALDO_INICIAL;VL_SALDO_FINAL;DESCRICAO"
+        ),
         "1T2024_labels.zip": statement("x;2025-01-01;1;4;Eventos;1", "y;2025-01-01;1;4;Sinistros"),
         "1T2024_long.zip": statement("2025-01-01;1;4;Eventos;1,0", "2025-01-01;1;4;Eventos;2,0;é"),
         "1T2024_quote.zip": statement("2025-01-01;1;4;Eventos;1", '"open'),
         "1T2024_accent.zip": statement("Eventos;-1", header="DESCRIÇÃO;VALOR"),
         "1T2024_comma.zip": zipped(("a.txt", comma.encode())),
         "1T2024_fallback.zip": zipped(("a.CSV", f"\ufeff{comma},2,Sinistros; rede,3\n".encode())),
-        "1T2024_mark.zip": zipped(("a.csv", f"\ufeff{HEADER}\n2025-01-01;1;4;Eventos é;1\n".encode())),
-        "1T2024_book.zip": zipped(("a.pdf", ""), ("b/", ""), ("b/c.XLSX", workbook(sheet)), ("d.csv", "")),
+        "1T2024_mark.zip": zipped(
+            ("a.csv", f"\ufeff{HEADER}\n2025-01-01;1;4;Eventos é;1\n".encode())
+        ),
+        "1T2024_book.zip": zipped(
+            ("a.pdf", ""), ("b/", ""), ("b/c.XLSX", workbook(sheet)), ("d.csv", "")
+        ),
         "1T2024_nobook.zip": zipped(("a.xlsx", "not a workbook")),
         "1T2024_checksum.zip": stored.replace(b"Eventos;1", b"Eventos;7"),
         "1T2024_nothing.zip": zipped(("a.csv", "")),
@@ -137,9 +153,19 @@ def build() -> dict[str, list[tuple]]:
     names = ["1T2025.zip", "2T2025.ZIP", "3T2025.zip", "4T2024.zip", "4T2024_v2.zip"]
     whole, no_amount = claims_archive(1, 2), statement("Eventos", header="DESCRICAO")
     contents = [whole] * 6 + [claims_archive(3)] * 3 + [statement(), whole[:60], b"", no_amount]
-    urls = [root + folder + name for root in roots for folder in ("2025/", "2025/extra/") for name in names]
+    urls = [
+        root + folder + name
+        for root in roots
+        for folder in ("2025/", "2025/extra/")
+        for name in names
+    ]
     responses = [
-        (url, chance.choice([200] * 8 + [404, None]), chance.random() < 0.1, chance.choice([*contents, None]))
+        (
+            url,
+            chance.choice([200] * 8 + [404, None]),
+            chance.random() < 0.1,
+            chance.choice([*contents, None]),
+        )
         for url in urls + [f"{root}registry.csv" for root in roots]
     ]
     landed = [(1, name, content) for name, content in odd_archives().items()]
@@ -161,6 +187,7 @@ def build() -> dict[str, list[tuple]]:
         "account_chart": [
             ("3", "31", "Receitas"), ("31", "3", "Mensalidades"), ("4", None, "Despesas"),
             ("41", "4", "Eventos conhecidos"), ("411", "41", "EVENTOS  CONHECIDOS!"),
-            ("411101", "411", "Provisão de sinistros"), ("412", "unknown", "--"), ("12", "12", "NA"),
+            ("411101", "411", "Provisão de sinistros"), ("412", "unknown", "--"),
+            ("12", "12", "NA"),
         ],
     }

@@ -81,7 +81,9 @@ def test_source_order_and_exported_records(spark, given):
         fields = claim | {"valor": np.format_float_positional(claim["valor"], trim="0")}
         text = io.StringIO()
         csv.writer(text).writerow(fields[name] for name in CLAIM_COLUMNS)
-        numbered.append(claim | {"record_no": counts[claim["portal_id"]], "record_text": text.getvalue()[:-2]})
+        numbered.append(
+            claim | {"record_no": counts[claim["portal_id"]], "record_text": text.getvalue()[:-2]}
+        )
     header = {"record_no": 0, "record_text": "trimestre,ano,data_contabil,reg_ans,descricao,valor"}
     headers = [header | {"portal_id": portal_id} for portal_id in counts]
     check(steps.source_order(spark, given.dir), numbered)
@@ -99,12 +101,16 @@ def test_outcomes(spark, given):
 def test_run_report(spark, given):
     expected = []
     for portal_id in given.portals | {portal_id for portal_id, _ in given.files}:
-        own = {name: verdict for (owner, name), verdict in given.verdicts.items() if owner == portal_id}
+        own = {
+            name: verdict for (owner, name), verdict in given.verdicts.items() if owner == portal_id
+        }
         fatal = [name for name, verdict in own.items() if verdict.fatal]
         loaded = [len(verdict.claims) for verdict in own.values() if verdict.claims]
         status = "no_archives" if not own else "failed" if fatal else "ok" if loaded else "no_rows"
         counts = len(own), len(loaded), len(own) - len(loaded) - len(fatal), len(fatal)
-        expected.append((portal_id, status, *counts, min(fatal, default=None), 0 if fatal else sum(loaded)))
+        expected.append(
+            (portal_id, status, *counts, min(fatal, default=None), 0 if fatal else sum(loaded))
+        )
     assert_same_rows(consolidation.consolidation_run_report(spark, given.dir), expected)
 
 
@@ -115,7 +121,10 @@ def test_run_counts(spark, given):
     for (portal_id, _), verdict in given.verdicts.items():
         tally = counts.setdefault(portal_id, Counter())
         tally.update(archives=1, rows_read=len(verdict.rows), claim_rows=len(verdict.claims))
-    check(steps.run_counts(spark, given.dir), [Counter(tally, portal_id=key) for key, tally in counts.items()])
+    check(
+        steps.run_counts(spark, given.dir),
+        [Counter(tally, portal_id=key) for key, tally in counts.items()],
+    )
 
 
 def test_corrected_claims(spark, given):
@@ -179,7 +188,11 @@ def test_members(spark, given):
     for key, content in given.zips.items():
         if zipfile.is_zipfile(io.BytesIO(content)):
             members = zipfile.ZipFile(io.BytesIO(content)).infolist()
-            tabular = [item for item in members if item.filename.lower().endswith((".csv", ".txt", ".xlsx"))]
+            tabular = [
+                item
+                for item in members
+                if item.filename.lower().endswith((".csv", ".txt", ".xlsx"))
+            ]
             expected += [
                 (*key, number, item.filename, item.file_size, item in tabular, item in tabular[:1])
                 for number, item in enumerate(members, start=1)
@@ -196,8 +209,14 @@ def test_cells(spark, given):
         for row_no, row in enumerate(table.rows, start=1)
         for col_no, (column, cell) in enumerate(zip(table.header, row), start=1)
     ]
-    check(archives.read_delimited_members(spark, given.dir), [c for c in cells if c["dialect"] != "xlsx"])
-    check(archives.read_workbook_members(spark, given.dir), [c for c in cells if c["dialect"] == "xlsx"])
+    check(
+        archives.read_delimited_members(spark, given.dir),
+        [c for c in cells if c["dialect"] != "xlsx"],
+    )
+    check(
+        archives.read_workbook_members(spark, given.dir),
+        [c for c in cells if c["dialect"] == "xlsx"],
+    )
 
 
 @pytest.mark.parametrize(
@@ -221,7 +240,14 @@ def test_each_reader_gives_its_own_archives(spark, given, query, readers):
 
 def test_unpacked_lines(spark, given):
     expected = [
-        (*key, row_no, *[row[table.header.index(name)] if name in table.header else None for name in OFFICIAL_COLUMNS])
+        (
+            *key,
+            row_no,
+            *[
+                row[table.header.index(name)] if name in table.header else None
+                for name in OFFICIAL_COLUMNS
+            ],
+        )
         for key, table in given.tables.items()
         for row_no, row in enumerate(table.rows, start=1)
     ]
@@ -233,7 +259,9 @@ def test_header_bindings(spark, given):
     for key, table in given.tables.items():
         if table.rows:
             found = brute_force.sources(table.header)
-            places = [found[column] for column in ("descricao", "valor", "data_contabil", "reg_ans")]
+            places = [
+                found[column] for column in ("descricao", "valor", "data_contabil", "reg_ans")
+            ]
             names = [None if at is None else table.header[at] for at in places]
             ignored = "VL_SALDO_FINAL" in table.header and names[1] != "VL_SALDO_FINAL"
             expected.append((*key, table.reader, len(table.header), *names, ignored))
@@ -241,10 +269,16 @@ def test_header_bindings(spark, given):
 
 
 def test_steps_that_bind_columns(spark, given):
-    rows = [row | {"fatal": verdict.fatal} for verdict in given.verdicts.values() for row in verdict.rows]
+    rows = [
+        row | {"fatal": verdict.fatal}
+        for verdict in given.verdicts.values()
+        for row in verdict.rows
+    ]
     check(steps.tag_period(spark, given.dir), rows)
     check(steps.rename_columns(spark, given.dir), rows)
-    described = [row | {"source_column": row["descricao_from"]} for row in rows if row["descricao_from"]]
+    described = [
+        row | {"source_column": row["descricao_from"]} for row in rows if row["descricao_from"]
+    ]
     check(steps.resolve_description(spark, given.dir), described)
     claims = [row | {"source_column": row["valor_from"]} for row in rows if row["is_claim"]]
     check(steps.resolve_amount(spark, given.dir), claims)

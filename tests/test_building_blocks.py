@@ -33,7 +33,9 @@ def largest_share(rows) -> float:
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_join_equals_plain_join(spark, many_partitions, how):
-    facts = spark.range(3000).selectExpr("CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id END AS key", "id")
+    facts = spark.range(3000).selectExpr(
+        "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id END AS key", "id"
+    )
     other = table(spark, [(7, "a"), (7, "b"), (4, "c"), (None, "d"), (-1, "e")], "key", "value")
     joined = Lookup(other, "key", rows_per_slice=50).join(facts, how)
     assert rows_of(joined) == rows_of(facts.join(other, "key", how))
@@ -64,14 +66,27 @@ def test_only_a_table_below_the_limit_is_broadcast(spark):
 
 def test_ordered_operations_cross_slices(spark, many_partitions):
     chance = random.Random(1)
-    rows = sorted((chance.choice([0, 5, 5, 5, chance.randrange(40)]), n, chance.randrange(9)) for n in range(2000))
+    rows = sorted(
+        (chance.choice([0, 5, 5, 5, chance.randrange(40)]), n, chance.randrange(9))
+        for n in range(2000)
+    )
     shuffled = table(spark, chance.sample(rows, len(rows)), "key", "place", "weight")
     given = Slices(shuffled, ["key"], ["place"])
     groups = [list(group) for _, group in groupby(rows, lambda row: row[0])]
-    totals = [(*row, total) for group in groups for row, total in zip(group, accumulate(r[2] for r in group))]
+    totals = [
+        (*row, total)
+        for group in groups
+        for row, total in zip(group, accumulate(r[2] for r in group))
+    ]
     assert_same_rows(given.running_total(F.col("weight"), "total"), totals)
-    previous = [(row[1], before and before[1]) for group in groups for row, before in zip(group, [None, *group])]
-    assert_same_rows(given.with_previous("before").selectExpr("place", "before.place AS p"), previous)
+    previous = [
+        (row[1], before and before[1])
+        for group in groups
+        for row, before in zip(group, [None, *group])
+    ]
+    assert_same_rows(
+        given.with_previous("before").selectExpr("place", "before.place AS p"), previous
+    )
 
 
 def test_one_large_group_is_numbered_by_many_tasks(spark, many_partitions):
@@ -95,7 +110,9 @@ def test_components_of_a_chain_a_hub_and_random_links(spark):
 
 def test_reachable_finds_the_fewest_steps_despite_loops(spark):
     def step(rows):
-        return rows.select(F.explode(F.array((F.col("id") + 1) % 20, (F.col("id") + 3) % 20)).alias("id"))
+        return rows.select(
+            F.explode(F.array((F.col("id") + 1) % 20, (F.col("id") + 3) % 20)).alias("id")
+        )
 
     assert_same_rows(reachable(spark.range(1), step), [(n, n // 3 + n % 3) for n in range(20)])
 
@@ -105,7 +122,9 @@ def test_leaves_are_found_across_branches(spark):
     long_codes = ["".join(chance.choices("01", k=20)) for _ in range(40)]
     codes = {code[: chance.randint(1, 20)] for code in long_codes for _ in range(3)}
     lines = frame(spark, "statement_lines", [line(n, account=code) for n, code in enumerate(codes)])
-    expected = [(code, not any(other.startswith(code) for other in codes - {code})) for code in codes]
+    expected = [
+        (code, not any(other.startswith(code) for other in codes - {code})) for code in codes
+    ]
     assert_same_rows(ledger.balance_tree(lines).select("conta", "is_leaf"), expected)
 
 
@@ -115,6 +134,12 @@ def test_similarity_join_misses_no_pair(spark, threshold):
     texts = sorted({"".join(chance.choices("abc", k=chance.randrange(12))) for _ in range(400)})
     titles = chance.sample(texts, 60)
     grams = {text: {text[at : at + 3] for at in range(len(text) - 2)} for text in texts}
-    pairs = [(a, b, len(grams[a] & grams[b]) / (len(grams[a] | grams[b]) or 1)) for a in texts for b in titles]
-    found = similar_pairs(table(spark, zip(texts), "text"), table(spark, zip(titles), "title"), threshold)
+    pairs = [
+        (a, b, len(grams[a] & grams[b]) / (len(grams[a] | grams[b]) or 1))
+        for a in texts
+        for b in titles
+    ]
+    found = similar_pairs(
+        table(spark, zip(texts), "text"), table(spark, zip(titles), "title"), threshold
+    )
     assert_same_rows(found, [pair for pair in pairs if pair[2] >= threshold])

@@ -22,7 +22,9 @@ from tests.support import assert_matches_sql, rows_of, run_sql, tuples
 
 @pytest.fixture(params=["sf0.001", "sf0.01", "odd"])
 def data_dir(request, odd_dir):
-    return odd_dir if request.param == "odd" else os.path.join(os.environ["TEST_DATA_DIR"], request.param)
+    if request.param == "odd":
+        return odd_dir
+    return os.path.join(os.environ["TEST_DATA_DIR"], request.param)
 
 
 def exact(select: str, data_dir: str) -> list[tuple]:
@@ -36,14 +38,20 @@ def test_distinct_counts(spark, data_dir):
         FROM claims GROUP BY ano, ROLLUP (trimestre) ORDER BY 1, 2""",
         data_dir,
     )
-    for got, wanted in zip(rows_of(reports.approx_claim_coverage(spark, data_dir)), truth, strict=True):
+    reported = rows_of(reports.approx_claim_coverage(spark, data_dir))
+    for got, wanted in zip(reported, truth, strict=True):
         assert got[:3] == wanted[:3]
         assert got[3:] == pytest.approx(wanted[3:], rel=0.03, abs=1)
 
 
 def test_quantiles(spark, data_dir):
-    truth = exact("SELECT list(amount ORDER BY amount) FROM claims GROUP BY ano, trimestre ORDER BY ano, trimestre", data_dir)
-    for row, (amounts,) in zip(rows_of(reports.approx_claim_quantiles(spark, data_dir)), truth, strict=True):
+    truth = exact(
+        """SELECT list(amount ORDER BY amount) FROM claims
+        GROUP BY ano, trimestre ORDER BY ano, trimestre""",
+        data_dir,
+    )
+    reported = rows_of(reports.approx_claim_quantiles(spark, data_dir))
+    for row, (amounts,) in zip(reported, truth, strict=True):
         count, smallest, *estimates, largest = row[2:]
         assert (count, smallest, largest) == (len(amounts), amounts[0], amounts[-1])
         for level, estimate in zip((0.5, 0.9, 0.99), estimates):
@@ -53,10 +61,13 @@ def test_quantiles(spark, data_dir):
 
 
 def test_frequent_wordings(spark, data_dir):
-    truth = Counter(dict(exact("SELECT descricao, count(*) FROM lines WHERE is_claim GROUP BY 1", data_dir)))
+    truth = Counter(
+        dict(exact("SELECT descricao, count(*) FROM lines WHERE is_claim GROUP BY 1", data_dir))
+    )
     reported = rows_of(reports.frequent_descriptions(spark, data_dir))
     total = truth.total()
-    assert {text for text, count in truth.items() if count >= 0.002 * total} <= {row[0] for row in reported}
+    frequent = {text for text, count in truth.items() if count >= 0.002 * total}
+    assert frequent <= {row[0] for row in reported}
     for text, estimate, total_lines in reported:
         assert total_lines == total and truth[text] >= 0.001 * total
         assert abs(estimate - truth[text]) <= 0.001 * total
@@ -74,13 +85,19 @@ def test_account_groups_match_or_beat_memorizing(spark, data_dir, caplog):
     for _, text, label, trains in rows:
         for key in (text, None) if trains else ():
             votes[key][label] += 1
-    memorized = {key: min(tally, key=lambda label: (-tally[label], label)) for key, tally in votes.items()}
+    memorized = {
+        key: min(tally, key=lambda label: (-tally[label], label)) for key, tally in votes.items()
+    }
     held_out = [row for row in rows if not row[3]]
-    baseline = np.mean([memorized.get(text, memorized[None]) == label for _, text, label, _ in held_out if label])
+    baseline = np.mean(
+        [memorized.get(text, memorized[None]) == label for _, text, label, _ in held_out if label]
+    )
 
     caplog.set_level(logging.INFO, "ledger_spark")
     predictions = models.classify_account_groups(spark, data_dir)
-    assert rows_of(predictions, "line_id", "actual_group") == sorted((row[0], row[2]) for row in held_out)
+    assert rows_of(predictions, "line_id", "actual_group") == sorted(
+        (row[0], row[2]) for row in held_out
+    )
     assert {label for (label,) in rows_of(predictions, "predicted_group")} <= set(votes[None])
     assert accuracy(predictions, "actual_group", "predicted_group").first().accuracy >= baseline
     assert "accuracy" in caplog.text
@@ -107,7 +124,11 @@ def test_column_roles_on_later_archives(spark, sample_dir):
     columns = {column for read in readers for column in rows_of(read(spark, sample_dir), *key)}
     early = tables.landing_files(spark, sample_dir).where(F.col("modified_at") < START)
     early_files = set(rows_of(early, "portal_id", "file_name"))
-    training = {column for column in columns if column[:2] in early_files and column[3] in column_roles.ROLES}
+    training = {
+        column
+        for column in columns
+        if column[:2] in early_files and column[3] in column_roles.ROLES
+    }
     assert rows_of(predictions, *key) == sorted(columns - training)
 
 
@@ -116,14 +137,19 @@ def test_column_roles_ignore_names_and_positions(spark):
     known = statement(*map(";".join, rows))
     mirrored = statement(*[";".join(row[::-1]) for row in rows], header=HEADER + ";")
     files = [(1, "a.zip", START - timedelta(days=1), known), (1, "b.zip", START, mirrored)]
-    roles = rows_of(column_roles.infer(frame(spark, "landing_files", files), START), "col_no", "predicted_role")
-    assert [role for _, role in roles[:5]] == ["amount", "description", "account", "operator", "date"]
+    roles = rows_of(
+        column_roles.infer(frame(spark, "landing_files", files), START), "col_no", "predicted_role"
+    )
+    assert [role for _, role in roles[:5]] == [
+        "amount", "description", "account", "operator", "date"
+    ]
     assert roles[5][1] in column_roles.ROLES.values()
 
 
 def test_forecast_covers_last_quarters_operators(spark, data_dir):
     predictions = models.forecast_claims(spark, data_dir)
-    totals = f"""WITH {BALANCES} SELECT operator_no, max(total) FILTER (trimestre = 2) AS previous_total,
+    totals = f"""WITH {BALANCES}
+        SELECT operator_no, max(total) FILTER (trimestre = 2) AS previous_total,
         max(total) FILTER (trimestre = 3) AS actual_total
         FROM totals WHERE ano = 2025 GROUP BY 1 HAVING previous_total IS NOT NULL"""
     assert assert_matches_sql(predictions.drop("predicted_total"), totals, data_dir) > 0
@@ -154,9 +180,12 @@ def _tightest_clustering(points: np.ndarray) -> float:
 
 def test_segments_are_nearly_as_tight_as_possible(spark, data_dir):
     sums = ", ".join(f"sum(if(conta[:3] = '{code}', abs(closing), 0))" for code in range(411, 419))
-    costs = [row for row in exact(f"SELECT operator_no, {sums} FROM balances GROUP BY 1 ORDER BY 1", data_dir) if any(row[1:])]
+    summed = exact(f"SELECT operator_no, {sums} FROM balances GROUP BY 1 ORDER BY 1", data_dir)
+    costs = [row for row in summed if any(row[1:])]
     mixes = np.array([[float(cost / sum(row[1:])) for cost in row[1:]] for row in costs])
-    operators, care_totals, found, distances = zip(*rows_of(models.segment_operators(spark, data_dir)))
+    operators, care_totals, found, distances = zip(
+        *rows_of(models.segment_operators(spark, data_dir))
+    )
     assert list(zip(operators, care_totals)) == [(row[0], sum(row[1:])) for row in costs]
     assert set(found) == set(range(5))
     means = np.array([mixes[np.array(found) == segment].mean(axis=0) for segment in found])
@@ -177,9 +206,20 @@ def test_planted_anomalies_rank_first(spark):
             amount = {1: amount.replace(",", "00,"), 2: f"+{amount[:-3]}"}.get(operator, amount)
             code = f"4.1.{number}" if operator == 3 else code
         named = {"archive": f"{quarter}T2024.zip", "date": f"2024-{quarter * 3:02}-01"}
-        return line(operator * 1000 + quarter * 100 + number, amount, operator=str(operator), account=code, **named)
-
-    lines = [filed(operator, quarter, n) for operator in range(1, 41) for quarter in (1, 2, 3, 4) for n in range(12)]
+        return line(
+            operator * 1000 + quarter * 100 + number,
+            amount,
+            operator=str(operator),
+            account=code,
+            **named,
+        )
+
+    lines = [
+        filed(operator, quarter, n)
+        for operator in range(1, 41)
+        for quarter in (1, 2, 3, 4)
+        for n in range(12)
+    ]
     scored = anomalies.score_filings(frame(spark, "statement_lines", lines))
     unusual = scored.where("score > 3")
     assert rows_of(unusual, "trimestre", "operator_no", "main_reason") == [
@@ -190,8 +230,11 @@ def test_planted_anomalies_rank_first(spark):
 
 def test_every_filing_is_scored_and_ranked(spark, data_dir):
     scored = models.score_filing_anomalies(spark, data_dir)
-    filings = f"WITH {LINES} SELECT ano, trimestre, operator_no, count(*) AS line_count FROM filed GROUP BY ALL"
-    assert_matches_sql(scored.select("ano", "trimestre", "operator_no", "line_count"), filings, data_dir)
+    filings = f"""WITH {LINES}
+        SELECT ano, trimestre, operator_no, count(*) AS line_count FROM filed GROUP BY ALL"""
+    assert_matches_sql(
+        scored.select("ano", "trimestre", "operator_no", "line_count"), filings, data_dir
+    )
     ranks, scores = zip(*rows_of(scored.where("ano = 2024 AND trimestre = 2"), "rank_no", "score"))
     assert ranks == tuple(range(1, len(ranks) + 1))
     assert np.isfinite(scores).all() and list(scores) == sorted(scores, reverse=True)

@@ -37,7 +37,8 @@ def test_amounts(spark):
     }
     unreadable = [
         "-100", "-100.50", "+5", "1.234.567", "1e3", "inf", "abc", ".", "1,234,567", "R$ 1,00",
-        "(1,00)", "1 234,56", "1,5d", "1,5f", "0x1,8p1", ",", "1__0,5", "1_0", "²", "٣", "NA", "", None,
+        "(1,00)", "1 234,56", "1,5d", "1,5f", "0x1,8p1", ",", "1__0,5", "1_0", "²", "٣", "NA", "",
+        None,
     ]
     check(spark, amounts.parse_amount, readable | dict.fromkeys(unreadable, 0.0))
 
@@ -51,7 +52,8 @@ def test_money_is_exact_and_bounded(spark):
     cases = {
         "1,005": "1.01", "-1,005": "-1.01", "2.675": "2.68", "0,00" + "4" + "9" * 60: "0",
         "999.999.999.999.999,99": "999999999999999.99", "1" + "0" * 15: "0", "9" * 60: "0",
-        "0" * 60 + "1,5": "1.50", "1,0e999999999": "0", "1,0e-999999999": "0", "1,0e" + "9" * 30: "0",
+        "0" * 60 + "1,5": "1.50", "1,0e999999999": "0", "1,0e-999999999": "0",
+        "1,0e" + "9" * 30: "0",
     }
     check(spark, amounts.money, {cell: Decimal(cents) for cell, cents in cases.items()})
 
@@ -69,8 +71,12 @@ def test_forms_and_notations(spark):
 @few_batches
 @given(batches(st.text("0011559..,,,_-+e \xa0", max_size=8)))
 def test_amounts_agree_with_exact_arithmetic(spark, texts):
-    results = evaluate(spark, lambda cell: F.struct(amounts.parse_amount(cell), amounts.money(cell)), texts)
-    expected = [(float(brute_force.exact_number(cell) or 0), brute_force.money(cell)) for cell in texts]
+    results = evaluate(
+        spark, lambda cell: F.struct(amounts.parse_amount(cell), amounts.money(cell)), texts
+    )
+    expected = [
+        (float(brute_force.exact_number(cell) or 0), brute_force.money(cell)) for cell in texts
+    ]
     assert [tuple(result.values()) for result in results] == expected
 
 
@@ -84,21 +90,27 @@ def test_formatted_money_reads_back(spark, values):
 def test_numbers_are_written_in_their_fewest_digits(spark):
     chance = np.random.default_rng(1)
     numbers = [0.0, -0.0, 1e7, 12345678.9, 1e-5, 2e-3, 2e23, 1e23, 1e300, float("-inf")]
-    numbers += list(chance.integers(-(10**14), 10**14, 2000) // 10 ** chance.integers(0, 14, 2000) / 100)
+    numbers += list(
+        chance.integers(-(10**14), 10**14, 2000) // 10 ** chance.integers(0, 14, 2000) / 100
+    )
     numbers += list(chance.normal(size=2000) * 10.0 ** chance.integers(-12, 15, 2000))
     expected = [np.format_float_positional(number, trim="0") for number in numbers]
     assert evaluate(spark, plain_number, numbers, pa.float64()) == expected
 
 
 def test_missing_cells(spark):
-    check(spark, cells.is_missing, {None: True, "": True, "#N/A N/A": True, " NA": False, "na": False})
+    check(
+        spark, cells.is_missing, {None: True, "": True, "#N/A N/A": True, " NA": False, "na": False}
+    )
 
 
 def test_claim_test(spark):
     kept = ["EVENTOS CONHECIDOS", "Provisão de sinistros", "Preventorio", "x" * 9000 + "\nevento"]
     dropped = ["Sinistralidade", "Receita eventual", "Evénto", "", None]
     check(spark, cells.is_claim, dict.fromkeys(kept, True) | dict.fromkeys(dropped, False))
-    check(spark, lambda cell: cells.is_claim(cell, ["^GLOSAS?$"]), {"glosa": True, "as glosas": False})
+    check(
+        spark, lambda cell: cells.is_claim(cell, ["^GLOSAS?$"]), {"glosa": True, "as glosas": False}
+    )
 
 
 def test_claim_test_equals_upper_casing_for_every_letter(spark):
@@ -127,14 +139,20 @@ def test_quarter_arithmetic(spark, step, cases):
 
 def test_dates(spark):
     days = dict.fromkeys(["2024-02-29", "29/02/2024", "2024-02-29 00:00:00"], date(2024, 2, 29))
-    others = ["2025-02-29", "1899-12-31", "2100-01-01", "2024-2-9", "2024-02-29\n", "2024-02-29 00:00:01"]
+    others = [
+        "2025-02-29", "1899-12-31", "2100-01-01", "2024-2-9", "2024-02-29\n", "2024-02-29 00:00:01"
+    ]
     check(spark, periods.parse_date, days | dict.fromkeys(others))
 
 
 def test_identifiers(spark):
-    numbers = {" 007 ": 7, "9" * 18: int("9" * 18), "0" * 19: None, "7\n": None, "\t7": None, "+7": None}
+    numbers = {
+        " 007 ": 7, "9" * 18: int("9" * 18), "0" * 19: None, "7\n": None, "\t7": None, "+7": None
+    }
     check(spark, identifiers.operator_number, numbers)
-    check(spark, identifiers.account, {"041": "041", "4.1": None, "41 ": None, "41\n": None, "": None})
+    check(
+        spark, identifiers.account, {"041": "041", "4.1": None, "41 ": None, "41\n": None, "": None}
+    )
     # The tax ids are made up.
     states = {
         "11.222.333/0001-81": "ok", "99888777000100": "ok", "11222333000191": "bad_check",
@@ -147,7 +165,13 @@ def test_identifiers(spark):
 def test_garbled_text_is_reread(spark):
     # Garbled on purpose.
     garbled = "Provisão".encode().decode("iso-8859-1")
-    cases = {garbled: "Provisão", "Provisão": None, "plain": None, garbled + "€": None, "\xed\xa0\x80": None}
+    cases = {
+        garbled: "Provisão",
+        "Provisão": None,
+        "plain": None,
+        garbled + "€": None,
+        "\xed\xa0\x80": None,
+    }
     check(spark, text.reread_as_utf8, cases)
 
 
@@ -156,7 +180,9 @@ def test_normalizing_equals_full_decomposition(spark):
         bare = [c for c in unicodedata.normalize("NFD", value) if unicodedata.category(c)[0] != "M"]
         return re.sub("[^a-z0-9]+", " ", "".join(bare).lower()).strip()
 
-    known = (chr(point) for point in range(0xD800) if unicodedata.ucd_3_2_0.category(chr(point)) != "Cn")
+    known = (
+        chr(point) for point in range(0xD800) if unicodedata.ucd_3_2_0.category(chr(point)) != "Cn"
+    )
     values = [f"A{character}b" for character in known]
     assert evaluate(spark, text.normalize, values) == list(map(normalized, values))
 

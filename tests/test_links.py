@@ -19,9 +19,9 @@ RFC_EXAMPLES = {
     "/g": "http://a/g", "//g": "http://g", "?y": "http://a/b/c/d;p?y", "g?y": "http://a/b/c/g?y",
     "#s": "http://a/b/c/d;p?q#s", ";x": "http://a/b/c/;x", "": "http://a/b/c/d;p?q",
     ".": "http://a/b/c/", "..": "http://a/b/", "../g": "http://a/b/g", "../..": "http://a/",
-    "../../../g": "http://a/g", "/./g": "http://a/g", "/../g": "http://a/g", "g.": "http://a/b/c/g.",
-    "..g": "http://a/b/c/..g", "./../g": "http://a/b/g", "./g/.": "http://a/b/c/g/",
-    "g;x=1/../y": "http://a/b/c/y", "g?y/../x": "http://a/b/c/g?y/../x",
+    "../../../g": "http://a/g", "/./g": "http://a/g", "/../g": "http://a/g",
+    "g.": "http://a/b/c/g.", "..g": "http://a/b/c/..g", "./../g": "http://a/b/g",
+    "./g/.": "http://a/b/c/g/", "g;x=1/../y": "http://a/b/c/y", "g?y/../x": "http://a/b/c/g?y/../x",
     "g#s/./x": "http://a/b/c/g#s/./x", "http:g": "http:g",
 }
 
@@ -39,7 +39,9 @@ def parsed_hrefs(html):
 
 
 def resolved(spark, base, hrefs):
-    return dict(zip(hrefs, evaluate(spark, lambda href: urls.resolve_url(F.lit(base), href), list(hrefs))))
+    return dict(
+        zip(hrefs, evaluate(spark, lambda href: urls.resolve_url(F.lit(base), href), list(hrefs)))
+    )
 
 
 def test_resolution_follows_the_rfc(spark):
@@ -49,19 +51,22 @@ def test_resolution_follows_the_rfc(spark):
 def test_resolution_of_unusual_links(spark):
     cases = {
         "2025/": "https://H/2025/", "HTTP://X/A%2fb": "http://X/A%2fb", "a//../b": "https://H/a/b",
-        "http://[mirror/": None, "//mirror]": None, "//[::1]/a[": "https://[::1]/a[", "?": "https://H?",
+        "http://[mirror/": None, "//mirror]": None, "//[::1]/a[": "https://[::1]/a[",
+        "?": "https://H?",
     }
     assert resolved(spark, "HTTPS://H?x=/y#z", cases) == cases
 
 
 def test_links_are_found_as_an_html_parser_finds_them(spark):
     pieces = [
-        '<a href="a.zip">', "<A HREF=b/ >", "<a\nclass='x'\thref = 'c \"d\"'>", "<a href>", '<a href="">',
-        '<a title="x > y href=no" href="e">', '<a data-href="no">', '<a name="no">', '<abbr href="no">',
-        '<!-- <a href="no"> -->', "<SCRIPT>s = '<a href=\"no\"><!--';</script >", '<a href="f"/>',
-        '<style>/* <a href="no"> */</style>', "<img alt='<a href=\"no\">'>", '<a href="1" href="2">',
-        '<a href="g?x=1&amp;y=2">', '<a href=" h ">', "1 < 2 ", "it's", "</a>", '<a id="x"href="i">',
-        "<a href=j/>", "<scripts>", "<!DOCTYPE html>", '<a href="<!--">', "<a hreflang=no>",
+        '<a href="a.zip">', "<A HREF=b/ >", "<a\nclass='x'\thref = 'c \"d\"'>", "<a href>",
+        '<a href="">', '<a title="x > y href=no" href="e">', '<a data-href="no">', '<a name="no">',
+        '<abbr href="no">', '<!-- <a href="no"> -->',
+        "<SCRIPT>s = '<a href=\"no\"><!--';</script >", '<a href="f"/>',
+        '<style>/* <a href="no"> */</style>', "<img alt='<a href=\"no\">'>",
+        '<a href="1" href="2">', '<a href="g?x=1&amp;y=2">', '<a href=" h ">', "1 < 2 ", "it's",
+        "</a>", '<a id="x"href="i">', "<a href=j/>", "<scripts>", "<!DOCTYPE html>",
+        '<a href="<!--">', "<a hreflang=no>",
     ]
     endings = ["", '<!-- <a href="no">', '<script><a href="no">', '<a href="no"']
     chance = random.Random(3)
@@ -96,14 +101,18 @@ def test_kinds_of_link(spark):
 def test_sample_pages_agree_with_the_standard_library(spark, sample_dir):
     pages = pq.read_table(f"{sample_dir}/listing_pages.parquet")["html"].drop_null().to_pylist()
     assert evaluate(spark, links.hrefs, pages) == list(map(parsed_hrefs, pages))
-    for url, href, target in rows_of(listings.extract_links(spark, sample_dir), "url", "href", "target"):
+    for url, href, target in rows_of(
+        listings.extract_links(spark, sample_dir), "url", "href", "target"
+    ):
         assert target == (None if "[" in href else urljoin(url, href))
 
 
 def test_search_settings_and_deep_folders(spark, tmp_path):
     root = "https://h.example/"
     chain = [(root + "2031/" + "d/" * depth, page("1T2031.zip", "d/", root)) for depth in range(12)]
-    fetches = [(n, url, at(0), 200, html) for n, (url, html) in enumerate([(root, page("2031/")), *chain])]
+    fetches = [
+        (n, url, at(0), 200, html) for n, (url, html) in enumerate([(root, page("2031/")), *chain])
+    ]
     data_dir = write_tables(tmp_path, portals=[(1, root, root)], listing_pages=fetches)
     search = Search(year=2034, years=4, depth=3, keep=2, year_pattern="203[0-9]")
     picks = rows_of(listings.top_archives(spark, data_dir, search), "pick_no", "url")

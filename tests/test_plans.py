@@ -1,13 +1,15 @@
 """Properties of the physical plans that matter at scale, and behaviour on empty tables."""
 
+import re
+
 import pytest
 
 from ledger_spark.catalog import named_queries
-from ledger_spark.operators import statements
+from ledger_spark.operators import ledger, quality, statements
 from ledger_spark.plans import lines, listings, reports, steps
 from ledger_spark.sources import tables
 from tests.builders import write_tables
-from tests.support import final_plan
+from tests.support import final_plan, settings
 
 
 @pytest.fixture(scope="module")
@@ -16,12 +18,16 @@ def empty_dir(tmp_path_factory):
 
 
 def test_claims_come_from_one_python_stage_and_no_shuffle(spark, sample_dir):
-    plan = final_plan(statements.claim_rows(statements.inspect(tables.landing_files(spark, sample_dir))))
+    plan = final_plan(
+        statements.claim_rows(statements.inspect(tables.landing_files(spark, sample_dir)))
+    )
     assert plan.count("MapInArrow") == 1
     assert "Exchange" not in plan and "EvalPython" not in plan
 
 
-@pytest.mark.parametrize("query", [lines.parse_amounts, lines.claims_from_lines, listings.extract_links])
+@pytest.mark.parametrize(
+    "query", [lines.parse_amounts, lines.claims_from_lines, listings.extract_links]
+)
 def test_parsing_stays_in_the_jvm(spark, sample_dir, query):
     plan = final_plan(query(spark, sample_dir))
     assert "Python" not in plan and "MapInArrow" not in plan
@@ -31,19 +37,41 @@ def test_names_are_judged_without_reading_bytes(spark, sample_dir):
     assert "file_bytes" not in final_plan(steps.filter_dated_archives(spark, sample_dir))
 
 
-@pytest.mark.parametrize("query", [reports.top_operators, reports.claims_growth_leaders, listings.top_archives])
+@pytest.mark.parametrize(
+    "query", [reports.top_operators, reports.claims_growth_leaders, listings.top_archives]
+)
 def test_rankings_are_cut_before_the_shuffle(spark, sample_dir, query):
     plan = final_plan(query(spark, sample_dir))
     assert any("WindowGroupLimit" in step and "Partial" in step for step in plan.splitlines())
 
 
-@pytest.mark.parametrize("query", [reports.top_operators, reports.loss_ratio, reports.latest_quarters_comparison])
+@pytest.mark.parametrize(
+    "query", [reports.top_operators, reports.loss_ratio, reports.latest_quarters_comparison]
+)
 def test_market_comparisons_scan_the_lines_once(spark, sample_dir, query):
     plan = final_plan(query(spark, sample_dir))
     assert plan.count("FileScan") == 1
     assert "vl_saldo_inicial" not in plan
 
 
+@pytest.mark.parametrize(
+    "step, table",
+    [
+        (ledger.account_lines, "statement_lines"),
+        (ledger.claims, "statement_lines"),
+        (quality.validated, "statement_lines"),
+        (statements.inspect, "landing_files"),
+    ],
+)
+def test_generated_code_is_small_enough_for_the_jvm_to_compile(
+    spark, sample_dir, capsys, step, table
+):
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        step(tables.read_table(spark, sample_dir, table)).drop("is_claim").explain("codegen")
+    method_bytes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert max(map(int, method_bytes)) <= 8000
+
+
 @pytest.mark.parametrize("name", named_queries())
 def test_empty_tables_give_an_empty_result(spark, empty_dir, name):
     assert named_queries()[name](spark, empty_dir).collect() == []

@@ -15,7 +15,15 @@ from ledger_spark.sources.archives import Formats
 from ledger_spark.sources.delimited import COMMA, SEMICOLON, DetectedDialect
 from ledger_spark.sources.members import attempt
 from ledger_spark.sources.workbook import FirstSheet
-from tests.builders import HEADER, archives_frame, claims_archive, statement, text_row, workbook, zipped
+from tests.builders import (
+    HEADER,
+    archives_frame,
+    claims_archive,
+    statement,
+    text_row,
+    workbook,
+    zipped,
+)
 from tests.odd_tables import odd_archives
 from tests.support import rows_of
 
@@ -36,13 +44,16 @@ def test_dialect_agrees_with_pandas_on_generated_text():
         pieces = chance.choices(["x", "é", "y z", ";", ";", '"', '""', "\n", "\r\n", "\n \n"], k=9)
         content = ("a;b\n" + "".join(pieces)).encode("iso-8859-1")
         try:
-            expected = pd.read_csv(io.BytesIO(content), delimiter=";", encoding="latin-1", na_filter=False)
+            expected = pd.read_csv(
+                io.BytesIO(content), delimiter=";", encoding="latin-1", na_filter=False
+            )
         except ValueError:
             with pytest.raises(ValueError):
                 read(SEMICOLON, content)
         else:
             accepted += 1
-            assert [(row + ["", ""])[:2] for row in read(SEMICOLON, content)[1:]] == expected.values.tolist()
+            padded = [(row + ["", ""])[:2] for row in read(SEMICOLON, content)[1:]]
+            assert padded == expected.values.tolist()
     assert 500 < accepted < 1400
 
 
@@ -79,7 +90,8 @@ def test_a_very_long_field_is_kept_whole():
 
 
 def test_workbook_cells():
-    shared = '<si><r><t xml:space="preserve"> Even</t></r><r><t>tos</t></r><rPh><t>aid</t></rPh></si>'
+    pieces = '<r><t xml:space="preserve"> Even</t></r><r><t>tos</t></r>'
+    shared = f"<si>{pieces}<rPh><t>aid</t></rPh></si>"
     cells = {
         '<c t="s"><v>0</v></c>': " Eventos",
         "<c><v>777.0</v></c>": "777",
@@ -94,7 +106,8 @@ def test_workbook_cells():
         '<c t="str"><f>A1</f><v>result</v></c>': "result",
         '<c t="e"><v>#DIV/0!</v></c>': None,
     }
-    assert read(FirstSheet(), workbook(f"<row>{''.join(cells)}</row>", shared)) == [list(cells.values())]
+    book = workbook(f"<row>{''.join(cells)}</row>", shared)
+    assert read(FirstSheet(), book) == [list(cells.values())]
 
 
 def test_workbook_extent_and_calendar():
@@ -115,9 +128,9 @@ def test_every_outcome(spark):
         "broken.zip": "no_period", "3T2025.zip": "bad_archive", "4T2025.zip": "bad_archive",
         "4T2025_member.zip": "bad_archive", "1T2024_manual.zip": "no_member",
         "1T2024_checksum.zip": "unreadable", "1T2024_nothing.zip": "unreadable",
-        "1T2024_nobook.zip": "unreadable", "1T2024_quote.zip": "unreadable", "1T2024_header.zip": "empty",
-        "1T2024_accent.zip": "no_description", "1T2024_income.zip": "no_match",
-        "2T2025.zip": "no_amount", "0T2025.zip": "ok",
+        "1T2024_nobook.zip": "unreadable", "1T2024_quote.zip": "unreadable",
+        "1T2024_header.zip": "empty", "1T2024_accent.zip": "no_description",
+        "1T2024_income.zip": "no_match", "2T2025.zip": "no_amount", "0T2025.zip": "ok",
     }
     assert expected.items() <= outcomes(spark, files).items()
 
@@ -125,9 +138,13 @@ def test_every_outcome(spark):
 def test_the_last_line_of_a_long_table_decides_how_the_first_is_read(spark):
     count = 210_001
     files = {
-        "1T2025.zip": statement(*[f"Eventos;{n}" for n in range(1, count + 1)], header="DESCRICAO;VALOR"),
+        "1T2025.zip": statement(
+            *[f"Eventos;{n}" for n in range(1, count + 1)], header="DESCRICAO;VALOR"
+        ),
         "2T2025.zip": statement(
-            *[f"Eventos,{n}" for n in range(1, count)], f"Eventos; fim,{count}", header="DESCRICAO,VALOR"
+            *[
+                f"Eventos,{n}" for n in range(1, count)
+            ], f"Eventos; fim,{count}", header="DESCRICAO,VALOR"
         ),
     }
     claims = statements.claim_rows(statements.inspect(archives_frame(spark, files)))
@@ -137,13 +154,15 @@ def test_the_last_line_of_a_long_table_decides_how_the_first_is_read(spark):
 def test_rules_can_be_changed(spark):
     content = statement("1,Glosas,2", "3,Eventos,4", "5,Glosas,?", header="VL_A,DESCRICAO,VL_B")
     rules = ClaimRules(("GLOSA",), Formats(text=(COMMA, SEMICOLON)), "VL_B", on_invalid=None)
-    claims = statements.claim_rows(statements.inspect(archives_frame(spark, {"1T2025.zip": content}), rules))
+    claims = statements.claim_rows(
+        statements.inspect(archives_frame(spark, {"1T2025.zip": content}), rules)
+    )
     assert dict(rows_of(claims, "row_no", "valor")) == {1: 2.0, 3: None}
 
 
 def salvaged(spark, files) -> dict:
-    amounts = {}
-    for name, _, valor in rows_of(salvage(archives_frame(spark, files)), "file_name", "row_no", "valor"):
+    amounts, claims = {}, salvage(archives_frame(spark, files))
+    for name, _, valor in rows_of(claims, "file_name", "row_no", "valor"):
         amounts.setdefault(name, []).append(valor)
     return amounts
 
@@ -156,7 +175,9 @@ def test_a_cut_off_download_gives_its_whole_leading_rows(spark, method, kind):
     rows = [text_row(number, *row.split(";")) for number, row in enumerate(text.split(), start=1)]
     whole = zipped((f"a.{kind}", text if kind == "csv" else workbook("".join(rows))), method=method)
     # Cut off on purpose: in the member's header, in its data, and in the archive's directory.
-    cuts = {"1T2025.zip": 20, "2T2025.zip": len(whole) * 2 // 3, "3T2025.zip": -10, "4T2025.zip": None}
+    cuts = {
+        "1T2025.zip": 20, "2T2025.zip": len(whole) * 2 // 3, "3T2025.zip": -10, "4T2025.zip": None
+    }
     found = salvaged(spark, {name: whole[:cut] for name, cut in cuts.items()})
     assert found.keys() == {"2T2025.zip", "3T2025.zip"}
     assert found["3T2025.zip"] == amounts
@@ -168,7 +189,9 @@ def test_one_bad_line_spoils_no_other(spark):
     # A stray quote, a surplus field and a wrong checksum, each put there on purpose.
     stored = zipped(("a.csv", f"{HEADER}\n;1;4;Eventos;1\n"), method=zipfile.ZIP_STORED)
     files = {
-        "1T2025.zip": statement(';1;4;"Eventos é;1', ';1;4;"Eventos\ndois";2', ";1;4;Eventos;3;x", '"end'),
+        "1T2025.zip": statement(
+            ';1;4;"Eventos é;1', ';1;4;"Eventos\ndois";2', ";1;4;Eventos;3;x", '"end'
+        ),
         "2T2025.zip": stored.replace(b"Eventos;1", b"Eventos;7"),
         "3T2025.zip": b"<html>not found</html>",
     }
@@ -176,7 +199,9 @@ def test_one_bad_line_spoils_no_other(spark):
 
 
 def test_salvage_draws_only_on_damaged_sample_archives(spark, sample_dir):
-    recovered = rows_of(salvage_damaged_archives(spark, sample_dir), "portal_id", "file_name", "damage")
+    recovered = rows_of(
+        salvage_damaged_archives(spark, sample_dir), "portal_id", "file_name", "damage"
+    )
     judged = rows_of(archive_outcomes(spark, sample_dir), "portal_id", "file_name", "outcome")
     assert set(recovered) <= set(judged)
     assert {damage for *_, damage in recovered} == {"bad_archive", "unreadable"}

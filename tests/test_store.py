@@ -57,7 +57,9 @@ def test_the_number_of_buckets_outlives_the_setting(spark, tmp_path):
     for buckets in ("5", "2"):
         with settings(spark, {BUCKETS_SETTING: buckets}):
             store = Store(spark, tmp_path)
-            store.upsert("t", spark.range(30).withColumn("value", F.lit(1)), add_up, [store.bucket("id")])
+            store.upsert(
+                "t", spark.range(30).withColumn("value", F.lit(1)), add_up, [store.bucket("id")]
+            )
             store.commit()
     assert rows_of(store.read("t")) == [(n, 2) for n in range(30)]
 

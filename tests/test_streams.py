@@ -31,7 +31,9 @@ def deliver(feed_dir, name, rows):
     pq.write_table(arrow_table(name, rows), folder / f"{len(list(folder.iterdir()))}.parquet")
 
 
-@pytest.mark.parametrize("job, source, table, static", STREAMS, ids=[job.__name__ for job, *_ in STREAMS])
+@pytest.mark.parametrize(
+    "job, source, table, static", STREAMS, ids=[job.__name__ for job, *_ in STREAMS]
+)
 def test_batches_and_stops_change_nothing(spark, tmp_path, odd_dir, job, source, table, static):
     def run(data_dir, store_dir):
         others = [read_table(spark, odd_dir, name) for name in static]
@@ -61,8 +63,14 @@ def test_batches_and_stops_change_nothing(spark, tmp_path, odd_dir, job, source,
 def test_a_late_line_unites_two_deliveries(spark, tmp_path):
     def deliveries(*minutes):
         deliver(tmp_path, "statement_lines", [line(0, minute=minute) for minute in minutes])
-        catch_up(lines.delivery_sessions(stream_table(spark, tmp_path, "statement_lines"), tmp_path / "out"))
-        return rows_of(Store(spark, tmp_path / "out").read("deliveries"), "started_at", "line_count")
+        catch_up(
+            lines.delivery_sessions(
+                stream_table(spark, tmp_path, "statement_lines"), tmp_path / "out"
+            )
+        )
+        return rows_of(
+            Store(spark, tmp_path / "out").read("deliveries"), "started_at", "line_count"
+        )
 
     assert deliveries(0, 60, 90.001) == [(at(0), 1), (at(60), 1), (at(90.001), 1)]
     assert deliveries(30) == [(at(0), 3), (at(90.001), 1)]
