@@ -7,10 +7,12 @@ however many lines they read.
 from __future__ import annotations
 
 import math
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledger_spark.functions.amounts import MONEY
 from ledger_spark.functions.cells import is_claim
 from ledger_spark.functions.periods import quarter_of, year_and_quarter
 from ledger_spark.operators.ledger import RECEIPT_ORDER
@@ -18,8 +20,9 @@ from ledger_spark.operators.ordering import Slices
 
 # 2^14 registers give distinct counts a standard error of 0.8%.
 _REGISTER_BITS = 14
-# A quantile's position is off by at most the number of lines divided by this.
-_QUANTILE_ACCURACY = 5_000
+# A quantile's position is then off by under 0.02% of all lines, in 99 cases of 100.
+_QUANTILE_SKETCH_SIZE = 1 << 14
+_CENT = Decimal("0.01")
 # Counts of frequent wordings are off by under 0.03% of all lines.
 _TRACKED_WORDINGS = 10_000
 _MERGE_GROUPS = 256
@@ -47,16 +50,21 @@ def distinct_counts(claims: DataFrame) -> DataFrame:
 
 
 def amount_quantiles(claims: DataFrame) -> DataFrame:
-    """The exact extremes and estimated quantiles of each period's claim amounts."""
-    levels = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
-    estimates = F.percentile_approx("amount", list(levels.values()), _QUANTILE_ACCURACY)
-    quantiles = [F.col("estimates")[at].alias(name) for at, name in enumerate(levels)]
+    """The exact extremes and estimated quantiles of each period's claim amounts.
+
+    The sketch holds whole cents, so every estimate is exactly an amount that occurs.
+    """
+    cents = (F.col("amount") * 100).cast("bigint")
+    quantiles = [
+        (F.kll_sketch_get_quantile_bigint("sketch", F.lit(level)) * _CENT).cast(MONEY).alias(name)
+        for name, level in {"p50": 0.5, "p90": 0.9, "p99": 0.99}.items()
+    ]
     return (
         claims.groupBy("period")
         .agg(
             F.count("*").alias("claim_lines"),
             F.min("amount").alias("smallest"),
-            estimates.alias("estimates"),
+            F.kll_sketch_agg_bigint(cents, _QUANTILE_SKETCH_SIZE).alias("sketch"),
             F.max("amount").alias("largest"),
         )
         .select(*year_and_quarter(), "claim_lines", "smallest", *quantiles, "largest")

@@ -1,14 +1,15 @@
-"""Reachability and connected components, by repeated joins with a checkpoint after each step."""
+"""Reachability and connected components, by repeated joins whose result is stored at each step."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledger_spark.operators.skew import Lookup
-from ledger_spark.scratch import checkpoint, checkpoint_and_measure
+from ledger_spark.scratch import checkpoint_and_measure, materialize
 
 
 def reachable(start: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -17,16 +18,15 @@ def reachable(start: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataF
     ``step`` maps rows to their successors, in the same columns. Only new rows are followed, so
     loops end by themselves and no depth limit is needed.
     """
-    columns = start.columns
-    frontier, (found,) = checkpoint_and_measure(start.distinct(), F.count("*"))
-    reached, depth = frontier.withColumn("depth", F.lit(0)), 0
-    while found:
-        depth += 1
-        met = reached.unionByName(step(frontier).withColumn("depth", F.lit(depth)))
-        nearest = met.groupBy(*columns).agg(F.min("depth").alias("depth"))
-        new = nearest.where(F.col("depth") == depth).select(*columns)
-        frontier, (found,) = checkpoint_and_measure(new, F.count("*"))
-        reached = reached.unionByName(frontier.withColumn("depth", F.lit(depth)))
+    depth = F.col("depth")
+    reached = start.withColumn("depth", F.lit(0))
+    for steps in count(1):
+        frontier = reached.where(depth == steps - 1).drop("depth")
+        met = reached.unionByName(step(frontier).withColumn("depth", F.lit(steps)))
+        nearest = met.groupBy(*start.columns).agg(F.min(depth).alias("depth"))
+        reached, (new,) = checkpoint_and_measure(nearest, F.count_if(depth == steps))
+        if not new:
+            break
     return reached
 
 
@@ -45,16 +45,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     MapReduce and Beyond" (2014). Edges never multiply, and chains shrink geometrically.
     """
     node, other, least = F.col("node"), F.col("other"), F.col("least")
+    lower, higher = F.count_if(other < node), F.count_if(other > node)
+    in_star = (lower == 0) | ((lower == 1) & (higher == 0))
+    surroundings = [F.least(node, F.min(other)).alias("least"), in_star.alias("in_star")]
     ends = edges.columns
     edges = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("other"))
     while True:
-        edges = checkpoint(edges.where(node != other).distinct())
-        lower, higher = F.count_if(other < node), F.count_if(other > node)
-        surroundings = _both_ways(edges).groupBy("node").agg(
-            F.least(node, F.min(other)).alias("least"),
-            ((lower == 0) | ((lower == 1) & (higher == 0))).alias("in_star"),
-        )
-        nodes = Lookup(surroundings, "node")
+        # A checkpoint would keep Spark's size estimate. Each self-join squares that number, until
+        # planning takes longer than the work.
+        edges = materialize(edges.where(node != other).distinct())
+        nodes = Lookup(_both_ways(edges).groupBy("node").agg(*surroundings), "node")
         if nodes.table.where(~F.col("in_star")).isEmpty():
             return edges.withColumnRenamed("other", "root")
         large_star = nodes.join(edges.select(other.alias("node"), node.alias("other")))

@@ -33,10 +33,15 @@ def _bitmap(grams: Column) -> Column:
     return F.array(*map(word, range(_BITMAP_WORDS)))
 
 
-def _rarest_trigrams(texts: DataFrame, counts: Lookup, threshold: float) -> DataFrame:
-    """The leading trigrams of each ``text``, with its ``size`` and how many are ``left``."""
+def _rarest_trigrams(texts: DataFrame, counts: Lookup, threshold: float, largest: int) -> DataFrame:
+    """The leading trigrams of each ``text``, with its ``size`` and how many are ``left``.
+
+    A text gives none if it could not match even by holding all of the ``largest`` title.
+    """
+    within_reach = F.size("grams") * threshold <= largest + _SLACK
     grams = (
         texts.withColumn("grams", trigrams(F.col("text")))
+        .withColumn("grams", F.when(within_reach, F.col("grams")))
         .withColumns({"size": F.size("grams"), "bitmap": _bitmap(F.col("grams"))})
         .select("text", "size", "bitmap", F.explode_outer("grams").alias("gram"))
     )
@@ -53,7 +58,8 @@ def _candidates(texts: DataFrame, titles: DataFrame, threshold: float) -> DataFr
     """``text, title`` for the pairs that pass all filters, with the sum of their ``sizes``."""
     title_grams = titles.select(F.explode(trigrams(F.col("text"))).alias("gram"))
     counts = Lookup(title_grams.groupBy("gram").count(), "gram")
-    leading = _rarest_trigrams(titles, counts, threshold)
+    largest = titles.agg(F.max(F.size(trigrams(F.col("text"))))).first()[0] or 0
+    leading = _rarest_trigrams(titles, counts, threshold, largest)
     index = leading.toDF("title", "title_size", "title_bitmap", "gram", "title_left")
 
     sizes = F.col("size") + F.col("title_size")
@@ -65,7 +71,7 @@ def _candidates(texts: DataFrame, titles: DataFrame, threshold: float) -> DataFr
     may_match = most_shared >= sizes * threshold / (1 + threshold) - _SLACK
     return (
         Lookup(index, "gram")
-        .join(_rarest_trigrams(texts, counts, threshold), condition=may_match)
+        .join(_rarest_trigrams(texts, counts, threshold, largest), condition=may_match)
         .select("text", "title", sizes.alias("sizes"))
         .distinct()
     )
@@ -78,8 +84,8 @@ def similar_pairs(texts: DataFrame, titles: DataFrame, threshold: float) -> Data
     """
     # A text makes far more work than its bytes suggest, so Spark must not merge partitions.
     tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = texts.toDF("text").repartitionByRange(tasks, "text")
     spelled_out = titles.toDF("title").withColumn("grams", trigrams(F.col("title")))
+    spread = texts.toDF("text").repartitionByRange(tasks, "text")
     shared = F.col("shared")
     return (
         Lookup(spelled_out, "title")

@@ -18,7 +18,12 @@ _ROWS_PER_SLICE = 100_000
 _HOT_KEYS = 1_000
 
 
-def _row_bytes(table: DataFrame) -> Column:
+def may_broadcast(spark: SparkSession, size: int) -> bool:
+    """Whether rows whose ``row_bytes`` add up to that size may be sent to every task."""
+    return size <= int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(_BROADCAST_LIMIT)))
+
+
+def row_bytes(table: DataFrame) -> Column:
     """About how much memory a row takes in a hash table."""
     size = F.lit(32 + 16 * len(table.columns))
     for field in table.schema:
@@ -51,10 +56,9 @@ class Lookup:
     """
 
     def __init__(self, table: DataFrame, *keys: str, rows_per_slice: int = _ROWS_PER_SLICE):
-        limit = table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_BROADCAST_LIMIT))
-        self.table, (size,) = checkpoint_and_measure(table, F.sum(_row_bytes(table)))
+        self.table, (size,) = checkpoint_and_measure(table, F.sum(row_bytes(table)))
         self.is_empty = size == 0
-        self._small = size <= int(limit)
+        self._small = may_broadcast(table.sparkSession, size)
         self._keys = keys
         self._rows_per_slice = rows_per_slice
 

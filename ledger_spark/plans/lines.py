@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledger_spark.functions.amounts import amount_form, money, parse_amount
@@ -15,10 +15,19 @@ from ledger_spark.operators.ledger import BALANCE_KEY, RECEIPT_ORDER
 from ledger_spark.operators.ordering import latest_per_key
 from ledger_spark.scratch import scratch_folder
 from ledger_spark.sinks.store import Store
+from ledger_spark.sinks.upsert import KeyedTable
 from ledger_spark.sources import tables
 
 FIRST_LOAD_UNTIL = datetime(2025, 1, 1, tzinfo=timezone.utc)
 
+# The last line received wins its account. A filing never spans two partitions.
+BALANCE_TABLE = KeyedTable(
+    "balances",
+    BALANCE_KEY,
+    merge=lambda versions: latest_per_key(versions, BALANCE_KEY, RECEIPT_ORDER),
+    partition=lambda store: [F.col("period"), store.bucket("operator_no")],
+)
+
 
 def validate(lines: DataFrame, output_dir: str) -> Store:
     """Put each distinct line into the typed table ``accepted`` or into ``quarantine``.
@@ -41,20 +50,6 @@ def validate(lines: DataFrame, output_dir: str) -> Store:
     return store
 
 
-def filing_partition(store: Store) -> list[Column]:
-    """How tables of balances are partitioned; a filing never spans two partitions."""
-    return [F.col("period"), store.bucket("operator_no")]
-
-
-def upsert_balances(store: Store, versions: DataFrame) -> DataFrame:
-    """Merge typed lines into the table ``balances``; the last one received wins its account."""
-
-    def latest(rows: DataFrame) -> DataFrame:
-        return latest_per_key(rows, BALANCE_KEY, RECEIPT_ORDER)
-
-    return store.upsert("balances", versions, latest, filing_partition(store))
-
-
 def load_balances(lines: DataFrame, store_dir: str) -> DataFrame:
     """Upsert delivered lines into the lasting balance table, and return the table afterwards.
 
@@ -65,7 +60,7 @@ def load_balances(lines: DataFrame, store_dir: str) -> DataFrame:
     description = null_if_missing(F.col("descricao"))
     versions = ledger.account_lines(lines).withColumn("descricao", description)
     store = Store(lines.sparkSession, store_dir)
-    upsert_balances(store, versions.select(*BALANCE_KEY, *values))
+    BALANCE_TABLE.upsert(store, versions.select(*BALANCE_KEY, *values))
     store.commit()
     return store.read("balances").select(*year_and_quarter(), "operator_no", "conta", *values)
 

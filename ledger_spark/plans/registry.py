@@ -10,16 +10,23 @@ from pyspark.sql import functions as F
 from ledger_spark.operators import ledger, registry
 from ledger_spark.scratch import scratch_folder
 from ledger_spark.sinks.store import Store
+from ledger_spark.sinks.upsert import KeyedTable
 from ledger_spark.sources import tables
 
 FIRST_LOAD_UNTIL = date(2025, 1, 1)
 
+OPERATOR_TABLE = KeyedTable(
+    "operators",
+    ["operator_no"],
+    merge=registry.merge_sightings,
+    partition=lambda store: [store.bucket("operator_no")],
+)
+
 
 def load_operators(snapshots: DataFrame, store_dir: str) -> DataFrame:
     """Upsert snapshots, in any order, into the lasting operator table; return it afterwards."""
     store = Store(snapshots.sparkSession, store_dir)
-    partition = [store.bucket("operator_no")]
-    store.upsert("operators", registry.sightings(snapshots), registry.merge_sightings, partition)
+    OPERATOR_TABLE.upsert(store, registry.sightings(snapshots))
     store.commit()
     return registry.with_active(store.read("operators"))
 

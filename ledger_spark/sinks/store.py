@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,8 +18,7 @@ from pyspark.sql.types import StructType
 from ledger_spark import storage
 
 BUCKETS_SETTING = "spark.ledger.store.buckets"
-
-_PART = "part"
+PART = "part"
 
 
 class Store:
@@ -96,41 +95,18 @@ class Store:
         table, and is only returned.
         """
         subfolder = self.new_subfolder("-".join(columns))
-        written = self._write_parts(rows.withColumn(_PART, table), subfolder)
+        written = self._write_parts(rows.withColumn(PART, table), subfolder)
         for name, own in columns.items():
             parts = {subfolder: written[name]} if name in written else {}
             self._record(name, StructType([rows.schema[column] for column in own]), parts)
         return self._scan(rows.schema, [f"{self.folder}/{subfolder}"])
 
-    def replace_partitions(self, table: str, rows: DataFrame, partition: list[Column]) -> DataFrame:
-        """Let the rows be all of the partitions they fall in, and return them as stored.
-
-        ``partition`` holds integer expressions with a modest number of values, such as a period
-        or a ``bucket``. A large partition is written by several tasks.
-        """
-        named = rows.withColumn(_PART, _partition_name(partition)).hint("rebalance", _PART)
-        parts = self._write_parts(named, self.new_subfolder(table))
-        self._record(table, rows.schema, parts)
+    def replace_partitions(self, table: str, rows: DataFrame) -> DataFrame:
+        """Let the rows be all of the partitions in their column ``part``; return them as stored."""
+        parts = self._write_parts(rows, self.new_subfolder(table))
+        self._record(table, rows.drop(PART).schema, parts)
         return self.read(table, parts)
 
-    def upsert(
-        self,
-        table: str,
-        changes: DataFrame,
-        merge: Callable[[DataFrame], DataFrame],
-        partition: list[Column],
-    ) -> DataFrame:
-        """Merge changes into the table, and return the partitions that were rewritten.
-
-        ``merge`` reduces stored and new rows, which have the same columns, to one row per key.
-        Only the partitions that the changes fall in are read and written. Finding them takes a
-        first pass over the changes, so persist those that are costly to compute.
-        """
-        if table in self:
-            touched = changes.select(_partition_name(partition)).distinct().collect()
-            changes = changes.unionByName(self.read(table, [part for (part,) in touched]))
-        return self.replace_partitions(table, merge(changes), partition)
-
     def commit(self, batch_id: int | None = None) -> None:
         """Make all changes so far visible at once."""
         self._state["version"] += 1
@@ -159,11 +135,11 @@ class Store:
 
     def _write_parts(self, rows: DataFrame, subfolder: str) -> dict[str, str]:
         location = f"{self.folder}/{subfolder}"
-        rows.write.partitionBy(_PART).parquet(location)
+        rows.write.partitionBy(PART).parquet(location)
         return {
-            name.removeprefix(f"{_PART}="): f"{subfolder}/{name}"
+            name.removeprefix(f"{PART}="): f"{subfolder}/{name}"
             for name in storage.child_names(self._spark, location)
-            if name.startswith(f"{_PART}=")
+            if name.startswith(f"{PART}=")
         }
 
     def _record(self, table: str, schema: StructType, parts: dict[str, str]) -> None:
@@ -173,7 +149,3 @@ class Store:
 
 def _default_buckets(spark: SparkSession) -> int:
     return max(1, spark.sparkContext.defaultParallelism // 4)
-
-
-def _partition_name(partition: list[Column]) -> Column:
-    return F.concat_ws("_", *[value.cast("string") for value in partition])

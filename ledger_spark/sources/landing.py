@@ -22,7 +22,9 @@ from ledger_spark.sources.archives import OVERSIZED
 # In packed bytes. A smaller folder is never split, and a smaller archive never oversized.
 SMALLEST_SHARE, SMALLEST_OVERSIZED = 32 << 10, 2 << 20
 
-_PACKED_BYTES_PER_TASK = 32 << 20
+# Small tasks even out the load, but very many of them swamp the scheduler.
+_SMALL_TASK_BYTES, _LARGE_TASK_BYTES = 4 << 20, 256 << 20
+_TASKS_PER_CORE = 16
 # Opening a file takes about as long as unpacking so many bytes.
 _BYTES_PER_OPENING = 2 << 10
 _SHARES_PER_TASK = 16
@@ -97,7 +99,8 @@ def spread_by_size(files: DataFrame) -> DataFrame:
     listed, (work, largest) = checkpoint_and_measure(
         files, F.sum(size + _BYTES_PER_OPENING), F.max(size)
     )
-    tasks = max(cores, work // _PACKED_BYTES_PER_TASK)
+    small_tasks = min(work // _SMALL_TASK_BYTES, cores * _TASKS_PER_CORE)
+    tasks = max(cores, small_tasks, work // _LARGE_TASK_BYTES)
     share_bytes = max(work // (tasks * _SHARES_PER_TASK), SMALLEST_SHARE)
     share = F.pmod(F.xxhash64("file_name"), F.floor(F.col("folder_bytes") / share_bytes) + 1)
     if largest > (limit := max(work // cores, SMALLEST_OVERSIZED)):

@@ -10,8 +10,9 @@ from ledger_spark.functions.urls import host_of
 from ledger_spark.operators.discovery import HTTP_OK, archives_per_fetch
 from ledger_spark.scratch import scratch_folder
 from ledger_spark.sinks.store import Store
+from ledger_spark.sinks.upsert import KeyedTable
 from ledger_spark.sources.tables import stream_table
-from ledger_spark.streaming.running import catch_up, into_store, upsert_batch
+from ledger_spark.streaming.running import catch_up, into_store
 
 _HOUR = 3_600
 _HOURS_PER_PARTITION = 24 * 30
@@ -28,17 +29,16 @@ def _merge_sightings(sightings: DataFrame) -> DataFrame:
 
 def archive_sightings(fetches: DataFrame, store_dir: str) -> DataStreamWriter:
     """Keep the table ``sightings``: when each archive link was first and last seen, and where."""
-
-    def apply(store: Store, batch: DataFrame) -> None:
-        upsert_batch(store, "sightings", batch, _merge_sightings, [store.bucket("target")])
-
+    table = KeyedTable(
+        "sightings", ["target"], _merge_sightings, partition=lambda store: [store.bucket("target")]
+    )
     sightings = archives_per_fetch(fetches).select(
         F.explode_outer("archives").alias("target"),
         F.col("fetched_at").alias("first_seen"),
         F.col("fetched_at").alias("last_seen"),
         F.col("url").alias("first_page"),
     )
-    return into_store(sightings.where(F.col("target").isNotNull()), store_dir, apply)
+    return into_store(sightings.where(F.col("target").isNotNull()), store_dir, table.upsert_batch)
 
 
 def _add_up_hours(counts: DataFrame) -> DataFrame:
@@ -51,10 +51,11 @@ def _add_up_hours(counts: DataFrame) -> DataFrame:
 
 def fetch_health(fetches: DataFrame, store_dir: str) -> DataStreamWriter:
     """Keep the table ``hours``: each host's good, unanswered and failed fetches per UTC hour."""
+    stretch = F.floor(F.unix_seconds("hour_start") / (_HOUR * _HOURS_PER_PARTITION))
+    table = KeyedTable("hours", ["host", "hour_start"], _add_up_hours, lambda _: [stretch])
 
     def apply(store: Store, batch: DataFrame) -> None:
-        stretch = F.floor(F.unix_seconds("hour_start") / (_HOUR * _HOURS_PER_PARTITION))
-        upsert_batch(store, "hours", _add_up_hours(batch), _add_up_hours, [stretch])
+        table.upsert_batch(store, _add_up_hours(batch))
 
     status, second = F.col("http_status"), F.unix_seconds("fetched_at")
     counts = fetches.select(

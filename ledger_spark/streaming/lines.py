@@ -13,14 +13,17 @@ from ledger_spark.functions.amounts import money_sum
 from ledger_spark.functions.periods import year_and_quarter
 from ledger_spark.operators import ledger, registry
 from ledger_spark.operators.ledger import BALANCE_KEY, FILING_KEY, RECEIPT_ORDER
-from ledger_spark.plans.lines import filing_partition, upsert_balances
+from ledger_spark.plans.lines import BALANCE_TABLE
 from ledger_spark.scratch import scratch_folder
 from ledger_spark.sinks.store import Store
+from ledger_spark.sinks.upsert import KeyedTable
 from ledger_spark.sources.tables import operator_registry, stream_table
-from ledger_spark.streaming.running import catch_up, into_store, upsert_batch
+from ledger_spark.streaming.running import catch_up, into_store
 
 DELIVERY_GAP = timedelta(minutes=30)
 
+_STATE_KEY = ["ano", "trimestre", "uf"]
+
 
 def distinct_claims(lines: DataFrame, store_dir: str) -> DataStreamWriter:
     """Append each claim line to the table ``claims`` once; only line ids are kept as state."""
@@ -37,7 +40,7 @@ def distinct_claims(lines: DataFrame, store_dir: str) -> DataStreamWriter:
 
 
 def _add_up_states(totals: DataFrame) -> DataFrame:
-    return totals.groupBy("ano", "trimestre", "uf").agg(
+    return totals.groupBy(*_STATE_KEY).agg(
         F.sum("claim_lines").alias("claim_lines"),
         money_sum(F.col("total")).alias("total"),
         F.max("last_received_at").alias("last_received_at"),
@@ -49,6 +52,8 @@ def claim_totals(lines: DataFrame, store_dir: str, snapshots: DataFrame) -> Data
 
     A batch is totalled per operator before it meets the registry, so a large one skews no join.
     """
+    table = KeyedTable("totals", _STATE_KEY, _add_up_states, partition=lambda _: [F.col("ano")])
+    profiles = registry.current_profiles(snapshots)
 
     def apply(store: Store, batch: DataFrame) -> None:
         per_filing = batch.groupBy(*FILING_KEY).agg(
@@ -57,9 +62,8 @@ def claim_totals(lines: DataFrame, store_dir: str, snapshots: DataFrame) -> Data
             F.max("received_at").alias("last_received_at"),
         )
         placed = registry.with_profile(per_filing, profiles).select("*", *year_and_quarter())
-        upsert_batch(store, "totals", _add_up_states(placed), _add_up_states, [F.col("ano")])
+        table.upsert_batch(store, _add_up_states(placed))
 
-    profiles = registry.current_profiles(snapshots)
     claims = ledger.claims(lines).select(*FILING_KEY, "amount", "received_at")
     return into_store(claims, store_dir, apply)
 
@@ -72,12 +76,13 @@ def restated_totals(lines: DataFrame, store_dir: str) -> DataStreamWriter:
     """
 
     def apply(store: Store, batch: DataFrame) -> None:
-        totals = upsert_balances(store, batch).groupBy(*FILING_KEY).agg(
+        balances = BALANCE_TABLE.upsert(store, batch)
+        totals = balances.groupBy(*FILING_KEY).agg(
             F.count("*").alias("accounts"),
             F.count_if("is_claim").alias("claim_accounts"),
             money_sum(F.when(F.col("is_claim"), F.col("closing"))).alias("total"),
         )
-        store.replace_partitions("totals", totals, filing_partition(store))
+        store.replace_partitions("totals", BALANCE_TABLE.placed(store, totals))
 
     columns = [*BALANCE_KEY, *RECEIPT_ORDER, "is_claim", "closing"]
     return into_store(ledger.account_lines(lines).select(*columns), store_dir, apply)
@@ -110,6 +115,12 @@ def delivery_sessions(
     Lines within one slot of that length surely belong together and are totalled first, so the
     window sees an operator's slots and not its lines. A late line may unite two stored deliveries.
     """
+    table = KeyedTable(
+        "deliveries",
+        ["operator_no"],
+        merge=partial(_united, gap=gap),
+        partition=lambda store: [store.bucket("operator_no")],
+    )
 
     def apply(store: Store, batch: DataFrame) -> None:
         slot = F.floor(F.unix_seconds("received_at") / gap.total_seconds())
@@ -119,8 +130,7 @@ def delivery_sessions(
             F.count("*").alias("line_count"),
             F.count_if("is_claim").alias("claim_lines"),
         )
-        unite, partition = partial(_united, gap=gap), [store.bucket("operator_no")]
-        upsert_batch(store, "deliveries", stretches.drop("slot"), unite, partition)
+        table.upsert_batch(store, stretches.drop("slot"))
 
     numbered = ledger.typed(lines).where(F.col("operator_no").isNotNull())
     return into_store(numbered.select("operator_no", "received_at", "is_claim"), store_dir, apply)

@@ -108,6 +108,12 @@ def test_components_of_a_chain_a_hub_and_random_links(spark):
     assert_same_rows(connected_components(table(spark, edges, "a", "b")), expected)
 
 
+def test_a_very_long_chain_is_one_component(spark):
+    chain = spark.range(100_000).select(F.xxhash64("id"), F.xxhash64(F.col("id") + 1))
+    sizes = connected_components(chain.toDF("a", "b")).groupBy("root").count()
+    assert rows_of(sizes, "count") == [(100_000,)]
+
+
 def test_reachable_finds_the_fewest_steps_despite_loops(spark):
     def step(rows):
         return rows.select(

@@ -5,6 +5,7 @@ import os
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 from datetime import timedelta
+from decimal import Decimal
 
 import numpy as np
 import pytest
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ledger_spark.learning import account_groups, anomalies, column_roles, forecast, segments
 from ledger_spark.learning.classifier import accuracy
-from ledger_spark.operators import ledger
+from ledger_spark.operators import estimates, ledger
 from ledger_spark.plans import archives, models, reports
 from ledger_spark.plans.terms_sql import BALANCES, LINES, filled
 from ledger_spark.sources import tables
@@ -52,14 +53,24 @@ def test_quantiles(spark, data_dir):
     )
     reported = rows_of(reports.approx_claim_quantiles(spark, data_dir))
     for row, (amounts,) in zip(reported, truth, strict=True):
-        count, smallest, *estimates, largest = row[2:]
+        count, smallest, *quantiles, largest = row[2:]
         assert (count, smallest, largest) == (len(amounts), amounts[0], amounts[-1])
-        for level, estimate in zip((0.5, 0.9, 0.99), estimates):
+        for level, estimate in zip((0.5, 0.9, 0.99), quantiles):
             first, last = bisect_left(amounts, estimate) + 1, bisect_right(amounts, estimate)
             slack = 0.001 * count + 1
             assert first <= last and first - slack <= level * count <= last + slack
 
 
+def test_quantiles_of_many_and_very_large_amounts(spark):
+    start, count = Decimal("999999999000000.01"), 2_000_000
+    amount = f"CAST({start} + id * 0.02 AS decimal(18,2)) AS amount"
+    claims = spark.range(count).selectExpr("20251 AS period", amount).repartition(7)
+    row = estimates.amount_quantiles(claims).first()
+    for level, estimate in {0.5: row.p50, 0.9: row.p90, 0.99: row.p99}.items():
+        before, remainder = divmod(estimate - start, Decimal("0.02"))
+        assert remainder == 0 and abs(int(before) - level * count) < 0.001 * count
+
+
 def test_frequent_wordings(spark, data_dir):
     truth = Counter(
         dict(exact("SELECT descricao, count(*) FROM lines WHERE is_claim GROUP BY 1", data_dir))

@@ -7,8 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledger_spark import storage
+from ledger_spark.operators.skew import BROADCAST_LIMIT_SETTING
 from ledger_spark.scratch import SHARED_FOLDER_SETTING, materialize, scratch_folder
 from ledger_spark.sinks.store import BUCKETS_SETTING, Store
+from ledger_spark.sinks.upsert import KeyedTable
 from tests.support import rows_of, settings
 
 
@@ -16,6 +18,10 @@ def add_up(rows):
     return rows.groupBy("id").agg(F.sum("value").alias("value"))
 
 
+def thirds(_store):
+    return [F.col("id") % 3]
+
+
 def test_changes_appear_together_and_only_on_commit(spark, tmp_path):
     store = Store(spark, tmp_path)
     store.replace("a", spark.range(1))
@@ -44,26 +50,44 @@ def test_nothing_in_the_folder_is_removed(spark, tmp_path):
         assert before < set(tmp_path.rglob("*"))
 
 
-def test_upsert_rewrites_only_touched_partitions(spark, tmp_path):
-    store, partition = Store(spark, tmp_path), [F.col("id") % 3]
-    store.upsert("t", spark.range(6).withColumn("value", F.lit(1)), add_up, partition)
+@pytest.mark.parametrize("broadcast_limit", ["-1", "1000000"])
+def test_upsert_rewrites_only_touched_partitions(spark, tmp_path, broadcast_limit):
+    store, table = Store(spark, tmp_path), KeyedTable("t", ["id"], add_up, thirds)
+    table.upsert(store, spark.range(12).withColumn("value", F.lit(1)))
     before = set(store.folders("t"))
-    store.upsert("t", spark.range(4, 8, 3).withColumn("value", F.lit(10)), add_up, partition)
-    assert dict(rows_of(store.read("t"))) == {0: 1, 1: 1, 2: 1, 3: 1, 4: 11, 5: 1, 7: 10}
+    with settings(spark, {BROADCAST_LIMIT_SETTING: broadcast_limit}):
+        table.upsert(store, spark.range(10, 14, 3).withColumn("value", F.lit(10)))
+    assert rows_of(store.read("t")) == [*zip(range(10), [1] * 10), (10, 11), (11, 1), (13, 10)]
     assert len(before & set(store.folders("t"))) == 2
 
 
+def test_a_small_upsert_merges_only_its_own_keys(spark, tmp_path):
+    def count_merges(rows):
+        return rows.groupBy("id").agg((F.max("value") + 1).alias("value"))
+
+    store, table = Store(spark, tmp_path), KeyedTable("t", ["id"], count_merges, thirds)
+    table.upsert(store, spark.range(100).withColumn("value", F.lit(0)))
+    table.upsert(store, spark.range(3).withColumn("value", F.lit(0)))
+    assert rows_of(store.read("t").groupBy("value").count()) == [(1, 97), (2, 3)]
+
+
 def test_the_number_of_buckets_outlives_the_setting(spark, tmp_path):
+    table = KeyedTable("t", ["id"], add_up, lambda store: [store.bucket("id")])
     for buckets in ("5", "2"):
         with settings(spark, {BUCKETS_SETTING: buckets}):
             store = Store(spark, tmp_path)
-            store.upsert(
-                "t", spark.range(30).withColumn("value", F.lit(1)), add_up, [store.bucket("id")]
-            )
+            table.upsert(store, spark.range(30).withColumn("value", F.lit(1)))
             store.commit()
     assert rows_of(store.read("t")) == [(n, 2) for n in range(30)]
 
 
+def test_the_newest_of_many_versions_is_found(spark, tmp_path):
+    for version in range(40):
+        store = Store(spark, tmp_path)
+        assert store.version == version
+        store.commit()
+
+
 def test_a_second_writer_is_refused(spark, tmp_path):
     first, second = Store(spark, tmp_path), Store(spark, tmp_path)
     first.commit()
