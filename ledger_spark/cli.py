@@ -8,8 +8,10 @@ from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledger_spark.catalog import named_queries
+from ledger_spark.operators import statements
 from ledger_spark.operators.discovery import Search
 from ledger_spark.operators.statements import CORRECTED_RULES, STANDARD_RULES, ClaimRules
 from ledger_spark.plans import acquisition, claims_table, consolidation, fetching, lines, registry
@@ -59,6 +61,12 @@ def _archives(spark: SparkSession, options: Namespace) -> DataFrame:
     return consolidation.landed_archives(_folders(spark, options))
 
 
+def _log_outcomes(archives: DataFrame) -> None:
+    tallies = archives.groupBy("outcome").agg(F.count("*"), F.min("file_name"))
+    for outcome, count, example in sorted(tallies.collect()):
+        _log.info("%s: %d archive(s), such as %s", outcome, count, example)
+
+
 def _fetch(spark: SparkSession, options: Namespace) -> None:
     """Request the portals' directory pages and missing files, and add them to the tables."""
     fetching.fetch(spark, options.data, _landed(spark, options), _search(options))
@@ -84,8 +92,7 @@ def _restore(spark: SparkSession, options: Namespace) -> None:
 def _consolidate(spark: SparkSession, options: Namespace) -> DataFrame:
     """Turn the landed archives into CSV files of claims."""
     done = consolidation.consolidate(_folders(spark, options), options.output, _rules(options))
-    for outcome, count in sorted(done.archives.groupBy("outcome").count().collect()):
-        _log.info("%d archive(s): %s", count, outcome)
+    _log_outcomes(done.archives)
     _log.info("The claims are in %s", done.csv_dir)
     return done.failures
 
@@ -96,9 +103,11 @@ def _refresh(spark: SparkSession, options: Namespace) -> DataFrame:
     return acquisition.refresh(spark, *folders, _search(options), _rules(options)).failures
 
 
-def _export(spark: SparkSession, options: Namespace) -> None:
+def _export(spark: SparkSession, options: Namespace) -> DataFrame:
     """Write each portal's claims as one CSV file in source order."""
-    consolidation.export(_archives(spark, options), options.output, _rules(options))
+    done = consolidation.export(_archives(spark, options), options.output, _rules(options))
+    _log_outcomes(done.archives)
+    return consolidation.failed_runs(statements.run_report(_folders(spark, options), done.archives))
 
 
 def _tabulate(spark: SparkSession, options: Namespace) -> None:

@@ -27,7 +27,6 @@ from ledger_spark.sources.archives import only_archives
 
 CSV_HEADER = ",".join(CLAIM_COLUMNS)
 EXPORT_FILE = "claims.csv"
-FAILED_RUNS = ("no_archives", "failed")
 
 _SOURCE_ORDER = ["file_name", "row_no"]
 
@@ -43,13 +42,31 @@ class Consolidation:
 
     @property
     def failures(self) -> DataFrame:
-        """``portal_id, stage, reason`` of each failed run; a fatal archive is named."""
-        fatal = F.concat(F.lit("fatal archive "), "first_fatal")
-        return self.runs.where(F.col("run_status").isin(*FAILED_RUNS)).select(
-            "portal_id",
-            F.lit("consolidation").alias("stage"),
-            F.coalesce(fatal, F.lit("no archive in the landing folder")).alias("reason"),
-        )
+        """The ``failed_runs``."""
+        return failed_runs(self.runs)
+
+
+@dataclass(frozen=True)
+class Export:
+    """The records of the exported files, the header being number 0, and each archive's outcome."""
+
+    records: DataFrame
+    archives: DataFrame
+
+
+def failed_runs(runs: DataFrame) -> DataFrame:
+    """``portal_id, stage, reason`` of each run that failed; a fatal archive is named."""
+    fatal = F.concat(F.lit("fatal archive "), "first_fatal")
+    return runs.where(F.col("run_status").isin("no_archives", "failed")).select(
+        "portal_id",
+        F.lit("consolidation").alias("stage"),
+        F.coalesce(fatal, F.lit("no archive in the landing folder")).alias("reason"),
+    )
+
+
+def stored_findings(archives: DataFrame, rules: ClaimRules = STANDARD_RULES) -> DataFrame:
+    """``statements.inspect`` the archives once, for several uses."""
+    return materialize(statements.inspect(archives, rules).drop("conta"))
 
 
 def landed_archives(folders: DataFrame) -> DataFrame:
@@ -79,7 +96,7 @@ def consolidate(
     """
     store = Store(folders.sparkSession, output_dir)
     folders, csv_folder = checkpoint(folders), store.new_subfolder("claims")
-    findings = materialize(statements.inspect(landed_archives(folders), rules).drop("conta"))
+    findings = stored_findings(landed_archives(folders), rules)
     claims = statements.claims_of_sound_runs(findings)
     csv_dir, record = f"{store.folder}/{csv_folder}", csv_files.csv_record(claims, CLAIM_COLUMNS)
     csv_files.write_parts(claims, record, _SOURCE_ORDER, csv_dir, CSV_HEADER)
@@ -114,21 +131,20 @@ def read_consolidated(spark: SparkSession, output_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, in_force).select("portal_id", *CLAIM_COLUMNS)
 
 
-def in_source_order(archives: DataFrame, rules: ClaimRules = STANDARD_RULES) -> Slices:
+def in_source_order(findings: DataFrame) -> Slices:
     """The claims of the sound runs, ordered per portal by archive name and position."""
-    findings = materialize(statements.inspect(archives, rules).drop("conta"))
     return Slices(statements.claims_of_sound_runs(findings), ["portal_id"], _SOURCE_ORDER)
 
 
-def export(archives: DataFrame, output_dir: str, rules: ClaimRules = STANDARD_RULES) -> DataFrame:
-    """Write ``<output_dir>/<portal_id>/claims.csv`` in source order and return its records.
+def export(archives: DataFrame, output_dir: str, rules: ClaimRules = STANDARD_RULES) -> Export:
+    """Write ``<output_dir>/<portal_id>/claims.csv`` in source order.
 
-    Record 0 is the header. Slices of a portal's claims are sorted and formatted in parallel. A
-    portal that has a file from an earlier run but no claims now is left with the header alone, so
-    that no outdated claim is delivered.
+    Slices of a portal's claims are sorted and formatted in parallel. A portal that has a file
+    from an earlier run but no claims now is left with the header alone, so that no outdated claim
+    is delivered.
     """
-    spark = archives.sparkSession
-    claims, parts_dir = in_source_order(archives, rules), scratch_folder(spark, "parts")
+    spark, findings = archives.sparkSession, stored_findings(archives, rules)
+    claims, parts_dir = in_source_order(findings), scratch_folder(spark, "parts")
     record = csv_files.csv_record(claims.rows, CLAIM_COLUMNS)
     csv_files.write_parts(claims.rows, record, _SOURCE_ORDER, parts_dir)
     portals = claims.rows.select("portal_id")
@@ -142,7 +158,8 @@ def export(archives: DataFrame, output_dir: str, rules: ClaimRules = STANDARD_RU
     with_header = F.when(number == 1, F.array(F.lit(0), number)).otherwise(F.array(number))
     text = F.when(number == 0, CSV_HEADER).otherwise(record)
     numbered = claims.numbered("record_no").withColumn("record_no", F.explode(with_header))
-    return numbered.select("portal_id", "record_no", text.alias("record_text"))
+    records = numbered.select("portal_id", "record_no", text.alias("record_text"))
+    return Export(records, statements.outcomes(findings))
 
 
 def add_claims(store: Store, findings: DataFrame, columns: list[str]) -> DataFrame:
@@ -194,7 +211,7 @@ def consolidate_claims(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_claims_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of the single, ordered CSV file that is delivered for each portal."""
-    return export(tables.archives(spark, data_dir), scratch_folder(spark, "export"))
+    return export(tables.archives(spark, data_dir), scratch_folder(spark, "export")).records
 
 
 def consolidation_run_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -140,7 +140,8 @@ def union_all(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """The consolidated claims, numbered per portal by archive name and position."""
-    return consolidation.in_source_order(tables.archives(spark, data_dir)).numbered("record_no")
+    findings = consolidation.stored_findings(tables.archives(spark, data_dir))
+    return consolidation.in_source_order(findings).numbered("record_no")
 
 
 def write_csv(spark: SparkSession, data_dir: str) -> DataFrame:

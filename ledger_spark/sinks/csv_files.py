@@ -20,7 +20,7 @@ from pyspark.sql.types import DoubleType
 
 from ledger_spark import storage
 from ledger_spark.functions.text import let
-from ledger_spark.session import for_each_partition
+from ledger_spark.session import for_each_partition, ship_package
 
 
 def _without_exponent(scientific: Column) -> Column:
@@ -77,25 +77,39 @@ def _first_line(header: str | None) -> bytes:
     return b"" if header is None else f"{header}\n".encode()
 
 
+def _publish(batches: Iterator[pa.RecordBatch]) -> None:
+    for row in (row for batch in batches for row in batch.to_pylist()):
+        storage.publish(row["draft"], row["location"])
+
+
 def write_parts(
     rows: DataFrame, record: Column, order: Sequence[str], folder: str, header: str | None = None
 ) -> None:
-    """Write the rows' records to ``<folder>/portal_id=<id>/part-<n>.csv``, without a shuffle.
+    """Write the rows' records to ``<folder>/portal_id=<id>/part-<n>.csv``; no row is shuffled.
 
     Partition n writes one part, in the given order, for each portal of which it holds rows.
+
+    To its Python worker, a task that is killed looks like one whose input has ended. So workers
+    only write drafts, and a second stage names those of the attempts that Spark has accepted.
     """
-    folder, opening = storage.qualified(rows.sparkSession, folder), _first_line(header)
+    spark, opening = rows.sparkSession, _first_line(header)
+    folder = storage.qualified(spark, folder)
 
-    def write(batches: Iterator[pa.RecordBatch]) -> None:
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         name = f"part-{TaskContext.get().partitionId():08d}.csv"
         for portal_id, runs in groupby(_runs_of_lines(batches), itemgetter(0)):
-            with storage.whole_file(f"{folder}/portal_id={portal_id}/{name}") as stream:
+            location = f"{folder}/portal_id={portal_id}/{name}"
+            with storage.new_draft(location) as (stream, draft):
                 stream.write(opening)
                 stream.writelines(lines for _, lines in runs)
+            yield pa.record_batch({"draft": [draft], "location": [location]})
 
+    ship_package(spark)
     line = F.concat(record, F.lit("\n")).cast("binary").alias("line")
     lines = rows.sortWithinPartitions("portal_id", *order).select("portal_id", line)
-    for_each_partition(lines, write)
+    drafts = lines.mapInArrow(write, "draft string, location string")
+    cores = spark.sparkContext.defaultParallelism
+    for_each_partition(drafts.repartition(cores, "location"), _publish)
 
 
 def join_parts(portals: DataFrame, parts_dir: str, folder: str, name: str, header: str) -> None:

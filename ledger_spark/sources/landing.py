@@ -10,7 +10,6 @@ from collections.abc import Iterator
 from itertools import batched
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -119,12 +118,11 @@ def is_storable_name(file_name: Column) -> Column:
 
 def _land(batches: Iterator[pa.RecordBatch]) -> None:
     for row in (row for batch in batches for row in batch.to_pylist()):
-        system, folder = storage.locate(row["folder"])
-        name = row["file_name"]
-        if name is None:
+        if row["file_name"] is None:
+            system, folder = storage.locate(row["folder"])
             system.create_dir(folder)
-        elif system.get_file_info(f"{folder}/{name}").type == fs.FileType.NotFound:
-            with storage.whole_file(f"{row['folder']}/{name}") as stream:
+        elif not storage.is_present(location := f"{row['folder']}/{row['file_name']}"):
+            with storage.whole_file(location) as stream:
                 stream.write(row["file_bytes"] or b"")
 
 

@@ -95,6 +95,12 @@ def entries(folder: str) -> list[fs.FileInfo]:
     ]
 
 
+def is_present(location: str) -> bool:
+    """``exists``, for use inside tasks."""
+    system, path = locate(location)
+    return system.get_file_info(path).type != fs.FileType.NotFound
+
+
 def open_file(location: str) -> pa.NativeFile:
     """A file opened for reading, exactly as stored."""
     system, path = locate(location)
@@ -107,13 +113,29 @@ def read_bytes(location: str) -> bytes:
         return stream.read()
 
 
+@contextmanager
+def new_draft(location: str) -> Iterator[tuple[pa.NativeFile, str]]:
+    """A stream to a new, hidden file beside the location, and that file's own location."""
+    draft = f"{posixpath.dirname(location)}/.{uuid.uuid4().hex}{_UNFINISHED}"
+    system, path = locate(draft)
+    system.create_dir(posixpath.dirname(path))
+    with system.open_output_stream(path, compression=None) as stream:
+        yield stream, draft
+
+
+def publish(draft: str, location: str) -> None:
+    """Give a finished draft its name, in one step; doing so again changes nothing."""
+    system, path = locate(location)
+    try:
+        system.move(locate(draft)[1], path)
+    except OSError:
+        if is_present(draft) or not is_present(location):
+            raise
+
+
 @contextmanager
 def whole_file(location: str) -> Iterator[pa.NativeFile]:
     """A stream to a file that gets its name only once complete, so a lost task leaves no half."""
-    system, path = locate(location)
-    folder = posixpath.dirname(path)
-    draft = f"{folder}/.{uuid.uuid4().hex}{_UNFINISHED}"
-    system.create_dir(folder)
-    with system.open_output_stream(draft, compression=None) as stream:
+    with new_draft(location) as (stream, draft):
         yield stream
-    system.move(draft, path)
+    publish(draft, location)

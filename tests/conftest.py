@@ -12,7 +12,8 @@ from tests.builders import write_tables
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session(
-        "local[4]",
+        # A task gets two attempts, as it would get several on a cluster.
+        "local[4,2]",
         {
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.driver.memory": "4g",

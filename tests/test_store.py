@@ -104,6 +104,17 @@ def test_a_file_gets_its_name_only_when_whole(spark, tmp_path):
     assert (tmp_path / "new" / name).read_bytes() == storage.read_bytes(location) == b"content"
 
 
+def test_publishing_bears_repeating_but_not_a_lost_draft(spark, tmp_path):
+    location = f"{storage.qualified(spark, tmp_path)}/claims.csv"
+    with storage.new_draft(location) as (stream, draft):
+        stream.write(b"content")
+    for _ in range(2):
+        storage.publish(draft, location)
+    assert storage.read_bytes(location) == b"content"
+    with pytest.raises(OSError):
+        storage.publish(draft, f"{location}.other")
+
+
 def test_scratch_goes_to_the_shared_folder(spark):
     shared = Path(spark.conf.get(SHARED_FOLDER_SETTING)).as_uri()
     assert all(file.startswith(shared) for file in materialize(spark.range(3)).inputFiles())
