@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-import operator
 import re
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,8 +17,8 @@ NULL_MARKERS = (
 # The words by which an account title refers to insurance claims.
 CLAIM_TERMS = ("EVENTO", "SINISTRO")
 
-# The letters beyond ASCII whose upper case holds an ASCII letter.
-_PLAIN_IN_UPPER_CASE = "ßıŉſǰẖẗẘẙẚﬀﬁﬂﬃﬄﬅﬆ"
+# ISO-8859-1 without ß. In such text, no letter beyond ASCII upper-cases to a plain one.
+_WESTERN_TEXT = r"\A[\x00-\xDE\xE0-\xFF]*\z"
 
 
 def is_missing(cell: Column) -> Column:
@@ -41,8 +39,6 @@ def is_claim(description: Column, terms: Sequence[str] = CLAIM_TERMS) -> Column:
     pattern = "|".join(terms)
     found = F.upper(description).rlike(pattern)
     if re.fullmatch("[A-Z |]+", pattern):
-        # Upper-casing accented text is slow. For plain words, only rare letters call for it.
-        rare = [letter for letter in _PLAIN_IN_UPPER_CASE if set(letter.upper()) & set(pattern)]
-        has_rare = reduce(operator.or_, map(description.contains, rare), F.lit(False))
-        found = description.rlike(f"(?i){pattern}") | (has_rare & found)
+        # Upper-casing accented text is slow, and plain words seldom call for it.
+        found = description.rlike(f"(?i){pattern}") | (~description.rlike(_WESTERN_TEXT) & found)
     return description.isNotNull() & found

@@ -31,16 +31,19 @@ _BRANCH_DIGITS = 6
 def typed(lines: DataFrame) -> DataFrame:
     """The lines with ``period, operator_no, conta, opening, closing, is_claim`` added.
 
-    Spark computes only those of them that a query goes on to use.
+    ``claim_amount`` is the closing balance of a claim, and null for other lines. Spark computes
+    only the columns that a query goes on to use.
     """
+    closing, claimed = money(F.col("vl_saldo_final")), is_claim(F.col("descricao"))
     return lines.withColumns(
         {
             "period": period_of_name(F.col("archive_name")),
             "operator_no": operator_number(F.col("reg_ans")),
             "conta": account(F.col("cd_conta_contabil")),
             "opening": money(F.col("vl_saldo_inicial")),
-            "closing": money(F.col("vl_saldo_final")),
-            "is_claim": is_claim(F.col("descricao")),
+            "closing": closing,
+            "is_claim": claimed,
+            "claim_amount": F.when(claimed, closing),
         }
     )
 
@@ -62,9 +65,8 @@ def account_lines(lines: DataFrame) -> DataFrame:
 
 def claims(lines: DataFrame) -> DataFrame:
     """The filed lines that are claims, repeats and restatements included, with their ``amount``."""
-    return filed_lines(lines.where(is_claim(F.col("descricao")))).withColumnRenamed(
-        "closing", "amount"
-    )
+    claimed = lines.where(is_claim(F.col("descricao")))
+    return filed_lines(claimed).withColumnRenamed("closing", "amount")
 
 
 def balances(lines: DataFrame, *values: str) -> DataFrame:
@@ -76,10 +78,10 @@ def balances(lines: DataFrame, *values: str) -> DataFrame:
 def period_totals(lines: DataFrame) -> DataFrame:
     """The ``total`` of the claim balances of each filing that has any."""
     return (
-        balances(lines, "is_claim", "closing")
-        .where("is_claim")
+        balances(lines, "claim_amount")
+        .dropna(subset="claim_amount")
         .groupBy(*FILING_KEY)
-        .agg(money_sum(F.col("closing")).alias("total"))
+        .agg(money_sum(F.col("claim_amount")).alias("total"))
     )
 
 

@@ -44,10 +44,10 @@ def net_claims(lines: DataFrame) -> DataFrame:
     so_far, amount = F.col("year_to_date"), F.col("quarter_amount")
     before = F.when(quarter_of(F.col("period")) == 1, 0).otherwise(quarters_ago("year_to_date", 1))
     return (
-        ledger.balance_tree(expenses, "is_claim", "closing")
-        .where(F.col("is_leaf") & F.col("is_claim"))
+        ledger.balance_tree(expenses, "claim_amount")
+        .where(F.col("is_leaf") & F.col("claim_amount").isNotNull())
         .groupBy(*FILING_KEY)
-        .agg(money_sum(F.col("closing")).alias("year_to_date"))
+        .agg(money_sum(F.col("claim_amount")).alias("year_to_date"))
         .withColumn("quarter_amount", (so_far - before).cast(MONEY_TOTAL))
         .select(
             *(*year_and_quarter(), "operator_no", "year_to_date", "quarter_amount"),

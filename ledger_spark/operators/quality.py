@@ -176,14 +176,13 @@ def reconciled_subtotals(lines: DataFrame) -> DataFrame:
     Leaves post to every leading part of their code, and meet the subtotals in one aggregation.
     """
     conta, closing, is_leaf = F.col("conta"), F.col("closing"), F.col("is_leaf")
-    own_length = F.length(conta)
-    lengths = F.sequence(F.when(is_leaf, 1).otherwise(own_length), own_length)
+    length, own_length = F.col("length"), F.length(conta)
     difference = (F.col("reported") - F.col("leaf_total")).cast(MONEY_TOTAL)
     return (
         ledger.balance_tree(lines, "closing")
-        .withColumn("length", F.explode(lengths))
-        .where(~is_leaf | (F.col("length") < own_length))
-        .withColumn("conta", F.left(conta, F.col("length")))
+        .withColumn("length", F.explode(F.sequence(F.lit(1), own_length)))
+        .where(F.when(is_leaf, length < own_length).otherwise(length == own_length))
+        .withColumn("conta", F.left(conta, length))
         .groupBy(*BALANCE_KEY)
         .agg(
             F.max(F.when(~is_leaf, closing)).alias("reported"),

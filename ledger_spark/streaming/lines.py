@@ -79,12 +79,12 @@ def restated_totals(lines: DataFrame, store_dir: str) -> DataStreamWriter:
         balances = BALANCE_TABLE.upsert(store, batch)
         totals = balances.groupBy(*FILING_KEY).agg(
             F.count("*").alias("accounts"),
-            F.count_if("is_claim").alias("claim_accounts"),
-            money_sum(F.when(F.col("is_claim"), F.col("closing"))).alias("total"),
+            F.count("claim_amount").alias("claim_accounts"),
+            money_sum(F.col("claim_amount")).alias("total"),
         )
         store.replace_partitions("totals", BALANCE_TABLE.placed(store, totals))
 
-    columns = [*BALANCE_KEY, *RECEIPT_ORDER, "is_claim", "closing"]
+    columns = [*BALANCE_KEY, *RECEIPT_ORDER, "claim_amount"]
     return into_store(ledger.account_lines(lines).select(*columns), store_dir, apply)
 
 

@@ -67,7 +67,7 @@ def test_generated_code_is_small_enough_for_the_jvm_to_compile(
     spark, sample_dir, capsys, step, table
 ):
     with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
-        step(tables.read_table(spark, sample_dir, table)).drop("is_claim").explain("codegen")
+        step(tables.read_table(spark, sample_dir, table)).explain("codegen")
     method_bytes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
     assert max(map(int, method_bytes)) <= 8000
 
