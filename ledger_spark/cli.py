@@ -172,6 +172,17 @@ def _query(spark: SparkSession, options: Namespace) -> None:
     store.commit()
 
 
+def _compact(spark: SparkSession, options: Namespace) -> None:
+    """Merge the many small folders that loads and streams leave; no job may be writing."""
+    store = Store(spark, options.output)
+    if "reloads" in store:
+        store.replace("claims", claims_table.read_claims(spark, options.output))
+    for table in store.tables:
+        store.compact(table)
+    if store.tables:
+        store.commit()
+
+
 def _show(spark: SparkSession, options: Namespace) -> None:
     """Show the first rows of the tables in a job's output folder, and where they lie."""
     store = Store(spark, options.output)
@@ -249,6 +260,7 @@ def _parser() -> ArgumentParser:
         "enrich": (_enrich, data, output),
         "stream": (_stream, _stream_options(), data, output),
         "query": (_query, _query_options(), data),
+        "compact": (_compact, output),
         "show": (_show, output),
     }
     parser = ArgumentParser(prog="ledger-spark", description=__doc__)

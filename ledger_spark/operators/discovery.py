@@ -7,17 +7,18 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 from datetime import date
-from functools import reduce
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledger_spark.functions.links import YEAR_PATTERN, hrefs, is_archive_link, is_folder_link
-from ledger_spark.functions.periods import period_of_name, year_and_quarter
+from ledger_spark.functions.periods import has_period, period_of_name, year_and_quarter
 from ledger_spark.functions.urls import file_name_of, resolve_url
 from ledger_spark.operators.graphs import reachable
+from ledger_spark.operators.offers import Offers
 from ledger_spark.operators.ordering import Slices, latest_per_key, top_per_key
-from ledger_spark.operators.skew import Lookup
+from ledger_spark.operators.skew import Lookup, spread
 from ledger_spark.scratch import checkpoint
 from ledger_spark.sources.archives import is_zip_name
 
@@ -136,18 +137,31 @@ def year_folder_states(portals: DataFrame, fetches: DataFrame, search: Search) -
     return folders.select("portal_id", "ano", "url", "fetched_at", "http_status", state)
 
 
-def walk(portals: DataFrame, index: Lookup, search: Search) -> DataFrame:
-    """The *visits* to readable pages, from the year folders down, with each page's ``archives``.
+class Walk:
+    """Each portal's ``visits`` to readable pages, from the year folders down.
 
-    Nothing is remembered between visits: a folder that is linked twice is visited twice.
+    A visit has its page's ``archives`` and ``greatest`` from the ``index`` of all pages. Nothing
+    is remembered between visits: a folder that is linked twice is visited twice.
     """
-    pages = year_folders(portals, search).withColumnRenamed("url", "page_url")
-    levels = []
-    for depth in range(search.depth):
-        visited = index.join(pages).withColumn("depth", F.lit(depth))
-        levels.append(visited.select(*_VISIT, "archives", "greatest"))
-        pages = visited.select("portal_id", "ano", F.explode("folders").alias("page_url"))
-    return reduce(DataFrame.unionByName, levels)
+
+    def __init__(self, portals: DataFrame, fetches: DataFrame, search: Search):
+        self.index = link_index(fetches, search)
+        pages = year_folders(spread(portals), search).withColumnRenamed("url", "page_url")
+        levels = []
+        for depth in range(search.depth):
+            visited = self.index.join(pages).withColumn("depth", F.lit(depth))
+            levels.append(visited.select(*_VISIT, "archives", "greatest"))
+            pages = visited.select("portal_id", "ano", F.explode("folders").alias("page_url"))
+        self.visits = reduce(DataFrame.unionByName, levels)
+
+    @cached_property
+    def outline(self) -> DataFrame:
+        """The visits, computed once, with the number of ``links`` in place of the ``archives``."""
+        return checkpoint(self.visits.withColumn("links", F.size("archives")).drop("archives"))
+
+    def offers(self) -> Offers:
+        """The ``distinct_candidates``, in the form from which to summarize them per portal."""
+        return Offers(self.outline, self.index)
 
 
 def candidates(visits: DataFrame) -> DataFrame:
@@ -168,20 +182,23 @@ def greatest_urls(visits: DataFrame, keep: int) -> DataFrame:
     return picks.select("portal_id", "pick_no", "url", "file_name")
 
 
-def latest_periods(visits: DataFrame, keep: int) -> DataFrame:
+def latest_periods(walk: Walk, keep: int) -> DataFrame:
     """Each portal's truly latest quarters, and whether choosing by URL order misses them."""
-    name = F.col("file_name")
+    name, offers = F.col("file_name"), walk.offers()
+    per_source = (
+        offers.urls.where(is_zip_name(name) & has_period(name))
+        .groupBy("source", period_of_name(name).alias("period"))
+        .agg(F.max("url").alias("url"), F.count("*").alias("versions"))
+    )
     periods = (
-        distinct_candidates(visits)
-        .withColumn("period", period_of_name(name))
-        .where(is_zip_name(name) & F.col("period").isNotNull())
+        offers.for_portals(top_per_key(per_source, ["source"], [F.desc("period")], keep, "recency"))
         .groupBy("portal_id", "period")
-        .agg(F.max("url").alias("url"), F.count("*").alias("versions"))
+        .agg(F.max("url").alias("url"), F.sum("versions").alias("versions"))
     )
     # If any URL of a period is among the greatest, then so is the period's greatest.
     return (
         top_per_key(periods, ["portal_id"], [F.desc("period")], keep, "recency")
-        .join(greatest_urls(visits, keep), ["portal_id", "url"], "left")
+        .join(greatest_urls(walk.outline, keep), ["portal_id", "url"], "left")
         .select(
             *("portal_id", "recency", *year_and_quarter(), "url", "versions"),
             F.col("pick_no").isNull().alias("missed_by_url_order"),
@@ -189,17 +206,17 @@ def latest_periods(visits: DataFrame, keep: int) -> DataFrame:
     )
 
 
-def closure(portals: DataFrame, index: Lookup, search: Search) -> DataFrame:
+def closure(portals: DataFrame, walk: Walk) -> DataFrame:
     """Every archive reachable from each portal's root, at any depth, and its nearest page."""
 
     def subfolders(pages: DataFrame) -> DataFrame:
-        return index.join(pages).select("portal_id", F.explode("folders").alias("page_url"))
+        return walk.index.join(pages).select("portal_id", F.explode("folders").alias("page_url"))
 
     roots = portals.select("portal_id", F.col("root_url").alias("page_url"))
-    pages = index.join(reachable(roots, subfolders))
+    pages = walk.index.join(spread(reachable(roots, subfolders)))
     via = F.struct("depth", "page_url").alias("via")
     crawled = candidates(pages).select("portal_id", "url", via)
-    walked = candidates(walk(portals, index, search)).select("portal_id", "url")
+    walked = candidates(walk.visits).select("portal_id", "url")
     return (
         crawled.unionByName(walked, allowMissingColumns=True)
         .groupBy("portal_id", "url")

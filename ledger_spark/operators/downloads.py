@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from ledger_spark.functions.urls import file_name_of, target_path
 from ledger_spark.operators import discovery
-from ledger_spark.operators.discovery import HTTP_OK
-from ledger_spark.operators.skew import Lookup
+from ledger_spark.operators.discovery import HTTP_OK, Walk
+from ledger_spark.operators.offers import Offers
+from ledger_spark.operators.skew import Lookup, spread
 from ledger_spark.operators.statements import ARCHIVE_KEY
 from ledger_spark.scratch import checkpoint
 from ledger_spark.sources.landing import is_storable_name
@@ -122,7 +123,7 @@ def _with_bytes(requests: DataFrame, responses: DataFrame) -> DataFrame:
 
 def fetched(files: DataFrame, responses: DataFrame) -> DataFrame:
     """The files with the ``file_bytes`` that arrive from their ``url``."""
-    return _with_bytes(files.select(*ARCHIVE_KEY, "url"), responses).drop("url")
+    return _with_bytes(spread(files.select(*ARCHIVE_KEY, "url")), responses).drop("url")
 
 
 def written(outcomes: DataFrame) -> DataFrame:
@@ -130,14 +131,15 @@ def written(outcomes: DataFrame) -> DataFrame:
     return outcomes.where(F.col("outcome").isin(*_WRITING_OUTCOMES))
 
 
-def run_report(portals: DataFrame, visits: DataFrame, outcomes: DataFrame) -> DataFrame:
+def run_report(portals: DataFrame, walk: Walk, outcomes: DataFrame) -> DataFrame:
     """How acquisition goes for each portal: ``no_archives``, ``registry_failed`` or ``ok``."""
+    offers = walk.offers()
+    different = offers.for_portals(offers.urls.groupBy("source").count())
     found = (
-        discovery.candidates(visits)
-        .groupBy("portal_id", "url")
-        .count()
+        walk.outline.select("portal_id", "links")
+        .unionByName(different, allowMissingColumns=True)
         .groupBy("portal_id")
-        .agg(F.sum("count").alias("candidates"), F.count("*").alias("distinct_candidates"))
+        .agg(F.sum("links").alias("candidates"), F.sum("count").alias("distinct_candidates"))
     )
     outcome = F.col("outcome")
     handled = outcomes.groupBy("portal_id").agg(
@@ -148,7 +150,7 @@ def run_report(portals: DataFrame, visits: DataFrame, outcomes: DataFrame) -> Da
         F.bool_and("run_ok").alias("run_ok"),
     )
     run_status = (
-        F.when(F.col("candidates").isNull(), "no_archives")
+        F.when(F.col("distinct_candidates").isNull(), "no_archives")
         .when(F.col("run_ok"), "ok")
         .otherwise("registry_failed")
     )
@@ -161,7 +163,14 @@ def run_report(portals: DataFrame, visits: DataFrame, outcomes: DataFrame) -> Da
     )
 
 
-def compare_with_remote(visits: DataFrame, responses: DataFrame, files: DataFrame) -> DataFrame:
+def _with_offered_url(files: DataFrame, offers: Offers) -> DataFrame:
+    """The files whose portal offers one of their name, with the greatest such ``url``."""
+    names = offers.urls.groupBy("source", "file_name").agg(F.max("url").alias("url"))
+    found = Lookup(names, "source", "file_name").join(offers.for_sources(files))
+    return found.groupBy(*files.columns).agg(F.max("url").alias("url"))
+
+
+def compare_with_remote(walk: Walk, responses: DataFrame, files: DataFrame) -> DataFrame:
     """Each landed file against the copy that its portal offers under the same name.
 
     ``verdict`` is ``same``, ``truncated``, ``changed``, or ``unknown`` without a whole copy. A
@@ -171,8 +180,8 @@ def compare_with_remote(visits: DataFrame, responses: DataFrame, files: DataFram
     content, landed_bytes = F.col("file_bytes"), F.col("landed_bytes")
     size, question = F.length(content).cast("bigint"), ["url", "landed_bytes"]
     digest = F.sha2(content, 256).alias("digest")
-    landed = files.select(*ARCHIVE_KEY, size.alias("landed_bytes"), digest)
-    offered = checkpoint(named_sources(visits).join(landed, ARCHIVE_KEY))
+    landed = checkpoint(files.select(*ARCHIVE_KEY, size.alias("landed_bytes"), digest))
+    offered = checkpoint(_with_offered_url(landed, walk.offers()))
     answers = _with_bytes(offered.select(*question).distinct(), whole(responses)).select(
         *question,
         size.alias("remote_bytes"),

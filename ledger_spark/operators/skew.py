@@ -18,6 +18,14 @@ _ROWS_PER_SLICE = 100_000
 _HOT_KEYS = 1_000
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal rows out to all cores, for when they are few but each turns into much.
+
+    They are not spread by key, as Spark 4.1 can fail on reusing that through nested unions.
+    """
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
+
+
 def may_broadcast(spark: SparkSession, size: int) -> bool:
     """Whether rows whose ``row_bytes`` add up to that size may be sent to every task."""
     return size <= int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(_BROADCAST_LIMIT)))

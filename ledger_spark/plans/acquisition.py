@@ -12,7 +12,7 @@ from ledger_spark.operators.discovery import Search
 from ledger_spark.operators.skew import Lookup
 from ledger_spark.operators.statements import ARCHIVE_KEY, CLAIM_COLUMNS, STANDARD_RULES, ClaimRules
 from ledger_spark.plans.consolidation import consolidate, restore_landing
-from ledger_spark.plans.listings import LOGGED_SEARCH, logged_visits
+from ledger_spark.plans.listings import LOGGED_SEARCH, logged_visits, logged_walk
 from ledger_spark.scratch import checkpoint, scratch_folder
 from ledger_spark.sinks.store import Store
 from ledger_spark.sources import landing, tables
@@ -71,17 +71,17 @@ def acquire(
     fails if it finds no archive or loses the registry file. The tables ``downloads`` and ``runs``
     in ``output_dir`` report on it.
     """
-    portals, visits = tables.portals(spark, data_dir), logged_visits(spark, data_dir, search)
+    portals, walk = tables.portals(spark, data_dir), logged_walk(spark, data_dir, search)
     responses = tables.file_responses(spark, data_dir)
     landed = landing.list_files(landing.with_folder(portals, landing_dir))
-    wanted = downloads.wanted_files(portals, visits, search.keep)
+    wanted = downloads.wanted_files(portals, walk.outline, search.keep)
     store = Store(spark, output_dir)
     # Stored before anything lands, since listing the folders again would give other outcomes.
     outcomes = store.replace("downloads", downloads.download_outcomes(wanted, landed, responses))
     received = downloads.fetched(downloads.written(outcomes), responses)
     every_folder = portals.select("portal_id")
     landing.land_files(received.unionByName(every_folder, allowMissingColumns=True), landing_dir)
-    runs = store.replace("runs", downloads.run_report(portals, visits, outcomes))
+    runs = store.replace("runs", downloads.run_report(portals, walk, outcomes))
     store.commit()
     return Acquisition(outcomes, _failures(runs))
 
@@ -115,7 +115,7 @@ def refresh(
 def remote_comparison(spark: SparkSession, data_dir: str, search: Search) -> DataFrame:
     """Each landed file that its portal still offers, with a verdict on how the two compare."""
     return downloads.compare_with_remote(
-        logged_visits(spark, data_dir, search),
+        logged_walk(spark, data_dir, search),
         tables.file_responses(spark, data_dir),
         tables.landing_files(spark, data_dir),
     )
@@ -147,13 +147,13 @@ def acquisition_run_report(
     spark: SparkSession, data_dir: str, search: Search = LOGGED_SEARCH
 ) -> DataFrame:
     """Per portal: candidates found, files fetched, present and lost, and how the run ends."""
-    portals, visits = tables.portals(spark, data_dir), logged_visits(spark, data_dir, search)
+    portals, walk = tables.portals(spark, data_dir), logged_walk(spark, data_dir, search)
     outcomes = downloads.download_outcomes(
-        downloads.wanted_files(portals, visits, search.keep),
+        downloads.wanted_files(portals, walk.outline, search.keep),
         tables.landing_files(spark, data_dir),
         tables.file_responses(spark, data_dir),
     )
-    return downloads.run_report(portals, visits, outcomes)
+    return downloads.run_report(portals, walk, outcomes)
 
 
 def backfill_plan(spark: SparkSession, data_dir: str, search: Search = LOGGED_SEARCH) -> DataFrame:

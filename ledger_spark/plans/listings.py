@@ -5,17 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledger_spark.operators import discovery
-from ledger_spark.operators.discovery import Search
+from ledger_spark.operators.discovery import Search, Walk
 from ledger_spark.sources import tables
 
 # Queries look at a stored log, so their current year is the log's and not the clock's.
 LOGGED_SEARCH = Search(year=2025)
 
 
-def logged_visits(spark: SparkSession, data_dir: str, search: Search) -> DataFrame:
+def logged_walk(spark: SparkSession, data_dir: str, search: Search) -> Walk:
     """The walk of every portal over the fetch log."""
-    index = discovery.link_index(tables.listing_pages(spark, data_dir), search)
-    return discovery.walk(tables.portals(spark, data_dir), index, search)
+    return Walk(tables.portals(spark, data_dir), tables.listing_pages(spark, data_dir), search)
+
+
+def logged_visits(spark: SparkSession, data_dir: str, search: Search) -> DataFrame:
+    """The visits of the ``logged_walk``."""
+    return logged_walk(spark, data_dir, search).visits
 
 
 def extract_links(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,13 +49,12 @@ def latest_archives_by_period(
     spark: SparkSession, data_dir: str, search: Search = LOGGED_SEARCH
 ) -> DataFrame:
     """Each portal's three truly latest quarters, and where choosing by URL order misses one."""
-    return discovery.latest_periods(logged_visits(spark, data_dir, search), search.keep)
+    return discovery.latest_periods(logged_walk(spark, data_dir, search), search.keep)
 
 
 def crawl_closure(spark: SparkSession, data_dir: str, search: Search = LOGGED_SEARCH) -> DataFrame:
     """Every archive reachable from each portal's root, including those that the walk misses."""
-    index = discovery.link_index(tables.listing_pages(spark, data_dir), search)
-    return discovery.closure(tables.portals(spark, data_dir), index, search)
+    return discovery.closure(tables.portals(spark, data_dir), logged_walk(spark, data_dir, search))
 
 
 def dead_folder_links(spark: SparkSession, data_dir: str) -> DataFrame:

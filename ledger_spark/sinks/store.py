@@ -107,6 +107,13 @@ class Store:
         self._record(table, rows.drop(PART).schema, parts)
         return self.read(table, parts)
 
+    def compact(self, table: str) -> None:
+        """Rewrite a table that grew by several appends as one folder; others stay as they are."""
+        parts = self._state["tables"][table]["parts"]
+        # An appended part goes by the name of its subfolder, and a partition by its value.
+        if sum("/" in part for part in parts) > 1:
+            self.replace(table, self.read(table))
+
     def commit(self, batch_id: int | None = None) -> None:
         """Make all changes so far visible at once."""
         self._state["version"] += 1

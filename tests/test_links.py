@@ -119,3 +119,19 @@ def test_search_settings_and_deep_folders(spark, tmp_path):
     assert picks == [(1, f"{root}2031/d/d/1T2031.zip"), (2, f"{root}2031/d/1T2031.zip")]
     reached = rows_of(listings.crawl_closure(spark, data_dir, search), "depth", "found_by_walk")
     assert reached == [(depth, depth <= 3) for depth in range(1, 13)]
+
+
+def test_the_links_of_a_popular_page_are_kept_once_for_all_portals(spark, tmp_path):
+    central, roots = "https://central.example/", [f"https://h{n}.example/" for n in range(100)]
+    own = page(central, "1T2025.zip", f"{central}1T2025_0.zip")
+    pages = [(f"{root}2025/", own) for root in roots]
+    pages.append((central, page(*[f"1T2025_{n}.zip" for n in range(200)])))
+    data_dir = write_tables(
+        tmp_path,
+        portals=[(n, root, root) for n, root in enumerate(roots)],
+        listing_pages=[(n, url, at(0), 200, html) for n, (url, html) in enumerate(pages)],
+    )
+    offers = listings.logged_walk(spark, data_dir, Search(year=2025)).offers()
+    assert offers.urls.count() == 200 + 100
+    per_portal = offers.for_portals(offers.urls).groupBy("portal_id").count()
+    assert rows_of(per_portal) == [(n, 201) for n in range(100)]

@@ -2,6 +2,7 @@
 
 import pytest
 
+from ledger_spark.operators import offers
 from ledger_spark.plans import (
     acquisition,
     acquisition_sql,
@@ -107,3 +108,17 @@ def test_on_sample_tables(spark, sample_dir, query, sql):
 def test_on_odd_tables_without_broadcasts(spark, odd_dir, query, sql):
     with without_broadcasts(spark):
         assert assert_matches_sql(query(spark, odd_dir), sql, odd_dir) > 0
+
+
+@pytest.mark.parametrize("popular", [0, 1, 4])
+@pytest.mark.parametrize(
+    "query",
+    [
+        listings.latest_archives_by_period,
+        acquisition.acquisition_run_report,
+        acquisition.stale_landed_files,
+    ],
+)
+def test_sharing_popular_pages_changes_no_result(spark, odd_dir, monkeypatch, query, popular):
+    monkeypatch.setattr(offers, "POPULAR", popular)
+    assert_matches_sql(query(spark, odd_dir), dict(STATED_QUERIES)[query], odd_dir)

@@ -81,6 +81,17 @@ def test_the_number_of_buckets_outlives_the_setting(spark, tmp_path):
     assert rows_of(store.read("t")) == [(n, 2) for n in range(30)]
 
 
+def test_compacting_merges_appends_and_keeps_partitions(spark, tmp_path):
+    store, rows = Store(spark, tmp_path), spark.range(3).withColumn("value", F.lit(1))
+    for _ in range(2):
+        store.append("log", rows)
+        KeyedTable("sums", ["id"], add_up, thirds).upsert(store, rows)
+        for table in store.tables:
+            store.compact(table)
+    assert (store.read("log").count(), len(store.folders("log"))) == (6, 1)
+    assert rows_of(store.read("sums")) == [(0, 2), (1, 2), (2, 2)]
+
+
 def test_the_newest_of_many_versions_is_found(spark, tmp_path):
     for version in range(40):
         store = Store(spark, tmp_path)
