@@ -49,12 +49,16 @@ def _rules(options: Namespace) -> ClaimRules:
 
 
 def _folders(spark: SparkSession, options: Namespace) -> DataFrame:
-    find = landing.single_folder if options.flat else landing.portal_folders
-    return find(spark, options.landing)
+    if options.flat:
+        return landing.single_folder(spark, options.landing)
+    folders = landing.portal_folders(spark, options.landing)
+    if folders.isEmpty():
+        raise SystemExit(f"{options.landing} holds no portal's folder; is --flat missing?")
+    return folders
 
 
 def _landed(spark: SparkSession, options: Namespace) -> DataFrame:
-    return landing.list_files(_folders(spark, options))
+    return landing.list_files(landing.portal_folders(spark, options.landing))
 
 
 def _archives(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -122,7 +126,8 @@ def _unpack(spark: SparkSession, options: Namespace) -> None:
 
 def _load(spark: SparkSession, options: Namespace) -> None:
     """Add newly landed archives to a lasting claims table."""
-    claims_table.load_new(_landed(spark, options), options.output, _rules(options))
+    files = landing.list_files(_folders(spark, options))
+    claims_table.load_new(files, options.output, _rules(options))
 
 
 def _reload(spark: SparkSession, options: Namespace) -> None:
@@ -267,8 +272,7 @@ def _parser() -> ArgumentParser:
     parser.add_argument("--master", help="Spark's master URL, unless spark-submit sets it")
     choices = parser.add_subparsers(required=True, metavar="command")
     for name, (run, *parents) in commands.items():
-        command = choices.add_parser(name, help=run.__doc__, parents=parents)
-        command.set_defaults(run=run, flat=False)
+        choices.add_parser(name, help=run.__doc__, parents=parents).set_defaults(run=run)
     return parser
 
 
@@ -283,5 +287,5 @@ def main(arguments: Sequence[str] | None = None) -> int:
         return 0
     for portal_id, stage, reason in failures.orderBy("portal_id").take(_FAILURES_SHOWN):
         _log.error("Portal %d failed in %s: %s", portal_id, stage, reason)
-    _log.error("%d portal(s) failed; the reports are in %s", failures.count(), options.output)
+    _log.error("%d portal(s) failed in all", failures.count())
     return 1

@@ -44,11 +44,16 @@ def wanted_files(portals: DataFrame, visits: DataFrame, keep: int) -> DataFrame:
     )
 
 
+def _names(landed: DataFrame) -> DataFrame:
+    """Never broadcast: Spark takes a listing to be as small as the list of its folders."""
+    return landed.select(*ARCHIVE_KEY).hint("merge")
+
+
 def not_landed(files: DataFrame, landed: DataFrame, folder: str = PLANNED_FOLDER) -> DataFrame:
     """The files that have a name which their portal's folder lacks, with their ``target_path``."""
     return (
         files.where(F.col("file_name") != "")
-        .join(landed.select(*ARCHIVE_KEY), ARCHIVE_KEY, "left_anti")
+        .join(_names(landed), ARCHIVE_KEY, "left_anti")
         .select(*files.columns, target_path(folder, F.col("file_name")).alias("target_path"))
     )
 
@@ -81,7 +86,7 @@ def download_outcomes(wanted: DataFrame, landed: DataFrame, responses: DataFrame
     """
     size = F.coalesce(F.length("file_bytes"), F.lit(0)).cast("bigint").alias("size")
     answers = responses.where(F.col("http_status") == HTTP_OK).select("url", "broke_off", size)
-    in_folder = landed.select(*ARCHIVE_KEY, F.lit(True).alias("landed"))
+    in_folder = _names(landed).withColumn("landed", F.lit(True))
     name, outcome = F.col("file_name"), F.col("outcome")
     deliverable = F.col("size").isNotNull() & is_storable_name(name)
     # A portal has only a handful of picks, so these windows are small.

@@ -166,4 +166,4 @@ def stale_landed_files(
     spark: SparkSession, data_dir: str, search: Search = LOGGED_SEARCH
 ) -> DataFrame:
     """Which landed files are cut off or outdated; acquisition never fetches those again."""
-    return remote_comparison(spark, data_dir, search).drop("remote_copy")
+    return remote_comparison(spark, data_dir, search)

@@ -123,12 +123,13 @@ def read_consolidated(spark: SparkSession, output_dir: str) -> DataFrame:
     """The claims in the CSV files of each portal's latest run, with their ``portal_id``."""
     store = Store(spark, output_dir)
     runs = store.read("runs").where(F.col("run_status") == "ok")
-    in_force = [_read_csv(spark, [])]
+    in_force = []
     # There is at most one folder for each time that the job was run.
     for (folder,) in runs.select("csv_folder").distinct().collect():
         portals = Lookup(runs.where(F.col("csv_folder") == folder).select("portal_id"), "portal_id")
         in_force.append(portals.join(_read_csv(spark, [f"{store.folder}/{folder}"]), "left_semi"))
-    return reduce(DataFrame.unionByName, in_force).select("portal_id", *CLAIM_COLUMNS)
+    claims = reduce(DataFrame.unionByName, in_force or [_read_csv(spark, [])])
+    return claims.select("portal_id", *CLAIM_COLUMNS)
 
 
 def in_source_order(findings: DataFrame) -> Slices:
@@ -139,9 +140,9 @@ def in_source_order(findings: DataFrame) -> Slices:
 def export(archives: DataFrame, output_dir: str, rules: ClaimRules = STANDARD_RULES) -> Export:
     """Write ``<output_dir>/<portal_id>/claims.csv`` in source order.
 
-    Slices of a portal's claims are sorted and formatted in parallel. A portal that has a file
-    from an earlier run but no claims now is left with the header alone, so that no outdated claim
-    is delivered.
+    Slices of a portal's claims are sorted and formatted in parallel. If a portal's archives give
+    no claims now, its earlier file is left with the header alone, so that nothing outdated is
+    delivered. The files of portals that have no archive here are not touched.
     """
     spark, findings = archives.sparkSession, stored_findings(archives, rules)
     claims, parts_dir = in_source_order(findings), scratch_folder(spark, "parts")
@@ -151,7 +152,8 @@ def export(archives: DataFrame, output_dir: str, rules: ClaimRules = STANDARD_RU
     if storage.exists(spark, output_dir):
         earlier = landing.list_files(landing.portal_folders(spark, output_dir))
         delivered = earlier.where(F.col("file_name") == EXPORT_FILE).select("portal_id")
-        portals = portals.union(checkpoint(delivered))
+        in_this_run = findings.where(statements.is_head()).select("portal_id").distinct()
+        portals = portals.union(Lookup(delivered, "portal_id").join(in_this_run))
     csv_files.join_parts(portals, parts_dir, output_dir, EXPORT_FILE, CSV_HEADER)
 
     number = F.col("record_no")

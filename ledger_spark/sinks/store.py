@@ -20,6 +20,8 @@ from ledger_spark import storage
 BUCKETS_SETTING = "spark.ledger.store.buckets"
 PART = "part"
 
+_CORES_PER_BUCKET = 8
+
 
 class Store:
     """The tables in ``folder`` as last committed, plus the changes made through this object."""
@@ -155,4 +157,4 @@ class Store:
 
 
 def _default_buckets(spark: SparkSession) -> int:
-    return max(1, spark.sparkContext.defaultParallelism // 4)
+    return max(1, spark.sparkContext.defaultParallelism // _CORES_PER_BUCKET)

@@ -30,8 +30,9 @@ from ledger_spark.sources.workbook import FirstSheet
 # The endings of members that hold a table.
 TABLE_SUFFIXES = (".csv", ".txt", ".xlsx")
 
-# An optional input column: whether the archive is more than one core's share of all the work.
+# The column that ``mark_oversized`` may add, and the packed bytes below which it never does.
 OVERSIZED = "oversized"
+SMALLEST_OVERSIZED = 2 << 20
 
 # A longer table is checked to its end first and then read again, so that memory stays bounded.
 BYTES_HELD = 128 << 20
@@ -73,6 +74,12 @@ def only_archives(files: DataFrame) -> DataFrame:
     return files.where(is_zip_name(F.col("file_name")))
 
 
+def mark_oversized(files: DataFrame, size: Column, total: int, largest: int) -> DataFrame:
+    """Mark the files that are more than one core's share of the ``total``, if there are any."""
+    limit = max(total // files.sparkSession.sparkContext.defaultParallelism, SMALLEST_OVERSIZED)
+    return files.withColumn(OVERSIZED, size > limit) if largest > limit else files
+
+
 def passed_through(archives: DataFrame) -> list[str]:
     """The input columns that appear again beside what is read from the archives."""
     return [name for name in archives.columns if name not in ("file_bytes", "path", OVERSIZED)]
@@ -96,6 +103,7 @@ def map_archives(
     Files for which ``opened`` is false are not read, and ``unpack`` gets ``None``.
     """
     ship_package(files.sparkSession)
+    files = files.drop(OVERSIZED)
     source = "file_bytes" if "file_bytes" in files.columns else "path"
     if opened is not None:
         files = files.withColumn(source, F.when(opened, F.col(source)))
@@ -183,9 +191,9 @@ def read_blocks(
         return islice(blocks_of_archive(content, formats), None if with_rows else 1)
 
     def read(files: DataFrame) -> DataFrame:
-        return map_archives(files.drop(OVERSIZED), unpack, _BLOCK_SCHEMA, opened)
+        return map_archives(files, unpack, _BLOCK_SCHEMA, opened)
 
-    if OVERSIZED not in archives.columns:
+    if OVERSIZED not in archives.columns or not with_rows:
         return read(archives)
     cores, key = archives.sparkSession.sparkContext.defaultParallelism, passed_through(archives)
     one_per_task = archives.where(OVERSIZED).repartitionByRange(cores, *key)

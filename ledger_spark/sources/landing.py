@@ -16,11 +16,10 @@ from pyspark.sql import functions as F
 from ledger_spark import storage
 from ledger_spark.scratch import checkpoint_and_measure
 from ledger_spark.session import for_each_partition, ship_package
-from ledger_spark.sources.archives import OVERSIZED
-
-# In packed bytes. A smaller folder is never split, and a smaller archive never oversized.
-SMALLEST_SHARE, SMALLEST_OVERSIZED = 32 << 10, 2 << 20
+from ledger_spark.sources.archives import mark_oversized
 
+# A folder with fewer bytes is never split.
+_SMALLEST_SHARE = 32 << 10
 # Small tasks even out the load, but very many of them swamp the scheduler.
 _SMALL_TASK_BYTES, _LARGE_TASK_BYTES = 4 << 20, 256 << 20
 _TASKS_PER_CORE = 16
@@ -100,11 +99,10 @@ def spread_by_size(files: DataFrame) -> DataFrame:
     )
     small_tasks = min(work // _SMALL_TASK_BYTES, cores * _TASKS_PER_CORE)
     tasks = max(cores, small_tasks, work // _LARGE_TASK_BYTES)
-    share_bytes = max(work // (tasks * _SHARES_PER_TASK), SMALLEST_SHARE)
+    share_bytes = max(work // (tasks * _SHARES_PER_TASK), _SMALLEST_SHARE)
     share = F.pmod(F.xxhash64("file_name"), F.floor(F.col("folder_bytes") / share_bytes) + 1)
-    if largest > (limit := max(work // cores, SMALLEST_OVERSIZED)):
-        listed = listed.withColumn(OVERSIZED, size > limit)
-    return listed.repartition(tasks, "portal_id", share).drop("size_bytes", "folder_bytes")
+    marked = mark_oversized(listed, size, work, largest)
+    return marked.repartition(tasks, "portal_id", share).drop("size_bytes", "folder_bytes")
 
 
 def is_storable_name(file_name: Column) -> Column:

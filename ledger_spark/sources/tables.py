@@ -5,8 +5,9 @@ from __future__ import annotations
 import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ledger_spark.sources.archives import only_archives
+from ledger_spark.sources.archives import mark_oversized, only_archives
 
 SCHEMAS = {
     "statement_lines": (
@@ -86,7 +87,10 @@ def spread_files(files: DataFrame) -> DataFrame:
     splits = files.rdd.getNumPartitions()
     if splits >= _SPLITS_PER_CORE * cores:
         return files
-    return files.repartition(max(cores, splits), "portal_id", "file_name")
+    size = F.length("file_bytes")
+    total, largest = files.agg(F.sum(size), F.max(size)).first()
+    marked = mark_oversized(files, size, total or 0, largest or 0)
+    return marked.repartition(max(cores, splits), "portal_id", "file_name")
 
 
 def archives(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,9 +18,12 @@ from ledger_spark.plans import acquisition, archives, claims_table, consolidatio
 from ledger_spark.plans.acquisition_sql import DOWNLOAD_OUTCOMES, REMOTE_COMPARISON
 from ledger_spark.plans.lines_sql import CLAIM_LINES
 from ledger_spark.plans.steps_sql import PAGE_VISITS
+from ledger_spark.sources import tables
+from ledger_spark.sources.archives import OVERSIZED
 from ledger_spark.streaming.archives import stream_consolidate_archives
-from tests import brute_force
-from tests.support import assert_same_rows, run_sql, without_broadcasts
+from tests import brute_force, odd_tables
+from tests.builders import START, claims_archive, write_tables
+from tests.support import assert_same_rows, rows_of, run_sql, without_broadcasts
 
 
 @pytest.fixture(scope="module", params=["sample_dir", "odd_dir"])
@@ -335,3 +338,26 @@ def test_layout_changes(spark, given):
     ]
     assert expected
     assert_same_rows(archives.layout_changes(spark, given.dir), expected)
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        archives.archive_members,
+        archives.archive_outcomes,
+        archives.header_bindings,
+        archives.read_delimited_members,
+        archives.salvage_damaged_archives,
+        claims_table.load_new_archives,
+        consolidation.export_claims_csv,
+        consolidation.unpack_statements,
+    ],
+)
+def test_dealing_out_an_oversized_archive_changes_no_result(spark, tmp_path, monkeypatch, query):
+    files = odd_tables.odd_archives() | {"4T2025.zip": claims_archive(*range(30_000))}
+    landed = [(1, name, START, content) for name, content in files.items()]
+    data_dir = write_tables(tmp_path, landing_files=landed)
+    expected = rows_of(query(spark, data_dir))
+    monkeypatch.setattr("ledger_spark.sources.archives.SMALLEST_OVERSIZED", 0)
+    assert OVERSIZED in tables.archives(spark, data_dir).columns
+    assert rows_of(query(spark, data_dir)) == expected

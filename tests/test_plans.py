@@ -5,9 +5,9 @@ import re
 import pytest
 
 from ledger_spark.catalog import named_queries
-from ledger_spark.operators import ledger, quality, statements
+from ledger_spark.operators import downloads, ledger, quality, statements
 from ledger_spark.plans import lines, listings, reports, steps
-from ledger_spark.sources import tables
+from ledger_spark.sources import landing, tables
 from tests.builders import write_tables
 from tests.support import final_plan, settings
 
@@ -33,6 +33,13 @@ def test_parsing_stays_in_the_jvm(spark, sample_dir, query):
     assert "Python" not in plan and "MapInArrow" not in plan
 
 
+def test_a_listing_of_unknown_size_is_not_broadcast(spark, sample_dir, tmp_path):
+    (tmp_path / "1T2025.zip").touch()
+    landed = landing.list_files(landing.single_folder(spark, tmp_path))
+    files = tables.landing_files(spark, sample_dir).select("portal_id", "file_name")
+    assert "Broadcast" not in final_plan(downloads.not_landed(files, landed))
+
+
 def test_names_are_judged_without_reading_bytes(spark, sample_dir):
     assert "file_bytes" not in final_plan(steps.filter_dated_archives(spark, sample_dir))
 
