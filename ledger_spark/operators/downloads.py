@@ -69,12 +69,18 @@ def download_plan(wanted: DataFrame, landed: DataFrame, folder: str = PLANNED_FO
     )
 
 
-def named_sources(visits: DataFrame) -> DataFrame:
-    """Per portal and file name, the greatest ``url`` of that name and the number of ``sources``."""
+def _by_name(offers: Offers) -> DataFrame:
+    return offers.urls.groupBy("source", "file_name").agg(
+        F.max("url").alias("url"), F.count("*").alias("urls")
+    )
+
+
+def offered_files(offers: Offers) -> DataFrame:
+    """Per portal and file name, the greatest ``url``; ``sources`` counts all of that name."""
     return (
-        discovery.distinct_candidates(visits)
+        offers.for_portals(_by_name(offers))
         .groupBy(*ARCHIVE_KEY)
-        .agg(F.max("url").alias("url"), F.count("*").alias("sources"))
+        .agg(F.max("url").alias("url"), F.sum("urls").alias("sources"))
     )
 
 
@@ -170,8 +176,7 @@ def run_report(portals: DataFrame, walk: Walk, outcomes: DataFrame) -> DataFrame
 
 def _with_offered_url(files: DataFrame, offers: Offers) -> DataFrame:
     """The files whose portal offers one of their name, with the greatest such ``url``."""
-    names = offers.urls.groupBy("source", "file_name").agg(F.max("url").alias("url"))
-    found = Lookup(names, "source", "file_name").join(offers.for_sources(files))
+    found = Lookup(_by_name(offers), "source", "file_name").join(offers.for_sources(files))
     return found.groupBy(*files.columns).agg(F.max("url").alias("url"))
 
 

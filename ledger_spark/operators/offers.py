@@ -10,12 +10,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledger_spark.functions.urls import file_name_of
-from ledger_spark.operators.skew import Lookup
+from ledger_spark.operators.skew import Lookup, spread
 from ledger_spark.scratch import checkpoint
 
 # A page is popular if it has more than so many archive links, and more than so many visits.
 POPULAR = 64
 
+# A portal may get many rows from its source, so a much-shared source is split early.
+_PORTALS_PER_SLICE = 200
+
 
 def _own_source() -> Column:
     return F.col("portal_id").cast("string").alias("source")
@@ -68,7 +71,8 @@ class Offers:
         """The rows of each ``source``, once for every ``portal_id`` that draws on it."""
         if self._sources is None:
             return summaries.withColumn("portal_id", F.col("source").cast("bigint"))
-        return Lookup(summaries, "source").join(self._sources)
+        shared = Lookup(summaries, "source", rows_per_slice=_PORTALS_PER_SLICE)
+        return shared.join(spread(self._sources))
 
     def for_sources(self, rows: DataFrame) -> DataFrame:
         """The rows of each ``portal_id``, once for every ``source`` that it draws on."""

@@ -158,7 +158,7 @@ def acquisition_run_report(
 
 def backfill_plan(spark: SparkSession, data_dir: str, search: Search = LOGGED_SEARCH) -> DataFrame:
     """Every discovered archive that its portal's folder lacks, not only the latest three."""
-    offered = downloads.named_sources(logged_visits(spark, data_dir, search))
+    offered = downloads.offered_files(logged_walk(spark, data_dir, search).offers())
     return downloads.not_landed(offered, tables.landing_files(spark, data_dir))
 
 

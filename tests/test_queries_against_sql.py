@@ -116,6 +116,7 @@ def test_on_odd_tables_without_broadcasts(spark, odd_dir, query, sql):
     [
         listings.latest_archives_by_period,
         acquisition.acquisition_run_report,
+        acquisition.backfill_plan,
         acquisition.stale_landed_files,
     ],
 )
