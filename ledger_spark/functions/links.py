@@ -32,7 +32,7 @@ _ESCAPE = r"\A&(?:#[0-9]++;?|#[xX][0-9A-Fa-f]++;?|[A-Za-z0-9]++(?:;|(?!=)))"
 
 def _characters() -> Column:
     """HTML's named characters, and the numbers 128 to 159, which it reads as Windows-1252."""
-    table = html5 | {str(number): html.unescape(f"&#{number};") for number in range(128, 160)}
+    table = html5 | {f"#{number}": html.unescape(f"&#{number};") for number in range(128, 160)}
     return F.from_json(F.lit(json.dumps(table)), "map<string,string>")
 
 
@@ -46,7 +46,7 @@ def _decode_leading_escape(piece: Column) -> Column:
     escape = F.regexp_extract(piece, _ESCAPE, 0)
 
     def character(number: Column) -> Column:
-        name = F.coalesce(number.cast("string"), F.substr(escape, F.lit(2)))
+        name = F.coalesce(F.concat(F.lit("#"), number.cast("string")), F.substr(escape, F.lit(2)))
         assigned = number.between(1, 0x10FFFF) & ~number.between(0xD800, 0xDFFF)
         utf32 = F.unhex(F.lpad(F.hex(F.when(assigned, number).otherwise(0xFFFD)), 8, "0"))
         numbered = F.when(escape.startswith("&#"), F.decode(utf32, "UTF-32"))

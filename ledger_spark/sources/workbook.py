@@ -8,6 +8,7 @@ import re
 import zipfile
 from collections.abc import Iterator
 from datetime import datetime, timedelta
+from decimal import Decimal
 from functools import cache
 from xml.etree.ElementTree import Element, fromstring, iterparse
 
@@ -99,7 +100,7 @@ class _Book:
         if cell.get("s", "0") in self.date_styles:
             return self._date(float(value))
         number = int(value) if value.lstrip("-").isdigit() else float(value)
-        return str(int(number)) if number % 1 == 0 else repr(number)
+        return str(int(number)) if number % 1 == 0 else f"{Decimal(repr(number)):f}"
 
     def _date(self, days: float) -> str:
         # Counting from 1900, spreadsheets assume a 29 February 1900 as day 60.

@@ -79,6 +79,7 @@ def test_escapes_are_decoded_once(spark):
         "a&amp;amp;b": "a&amp;b", "&ccedil;&sol;&#47;&#x2F&#0000000065;": "ç///A", "&#128;": "€",
         "&#x1F600;": "\U0001f600", "&#0;&#xD800;&#99999999999;": "\ufffd" * 3, "&amp;&lt;": "&<",
         "?a&copy=1&reg2&unknown;&": "?a&copy=1&reg2&unknown;&", "&copy x": "© x",
+        "1T2025.zip?a=1&130": "1T2025.zip?a=1&130", "&128;&#x80;": "&128;€",
     }
     assert evaluate(spark, links.hrefs, [page(*cases)]) == [list(cases.values())]
 
