@@ -26,6 +26,10 @@ OFFICIAL_COLUMNS = {
     "VL_SALDO_FINAL": "vl_saldo_final",
 }
 CLOSING_BALANCE = "VL_SALDO_FINAL"
+# What the upper-cased names of the description and of an amount column contain.
+DESCRIPTION_MARK, AMOUNT_MARKS = "DESCRICAO", ("VALOR", "VL_")
+# Every column that can feed a claim has one of these in its name.
+CLAIM_MARKS = ("DATA", "REG_ANS", "CD_CONTA_CONTABIL", DESCRIPTION_MARK, *AMOUNT_MARKS)
 
 
 def _first(header: Column, test: Callable[[Column], Column]) -> Column:
@@ -60,12 +64,12 @@ def claim_positions(header: Column, amount_column: str | None = None) -> dict[st
     The amount is ``amount_column`` where the header has it. Otherwise it is the first column that
     looks like an amount, which is the opening balance in a statement that has both balances.
     """
-    amount = containing(header, "VALOR", "VL_")
+    amount = containing(header, *AMOUNT_MARKS)
     return {
         "data_contabil": F.coalesce(named(header, "DATA"), named(header, "data_contabil")),
         "reg_ans": F.coalesce(named(header, "REG_ANS"), named(header, "reg_ans")),
         "conta": named(header, "CD_CONTA_CONTABIL"),
-        "descricao": containing(header, "DESCRICAO"),
+        "descricao": containing(header, DESCRIPTION_MARK),
         "valor": F.coalesce(named(header, amount_column), amount) if amount_column else amount,
     }
 

@@ -36,6 +36,8 @@ class ClaimRules:
     signed: whether an amount without a comma may have a sign.
     loose_names: whether column names are compared regardless of case and accents.
     amount_required: whether claims without an amount column are fatal.
+    period_required: whether an archive without a quarter in its name stays unopened.
+    extra_columns: further columns that a claim takes along, by their exact names.
     """
 
     terms: tuple[str, ...] = CLAIM_TERMS
@@ -45,11 +47,23 @@ class ClaimRules:
     signed: bool = False
     loose_names: bool = False
     amount_required: bool = True
+    period_required: bool = True
+    extra_columns: tuple[str, ...] = ()
+
+    @property
+    def name_marks(self) -> list[str]:
+        """Every column that ``positions`` can choose has one of these in its name."""
+        return [*headers.CLAIM_MARKS, *filter(None, [self.amount_column]), *self.extra_columns]
+
+    def amount(self, text: Column) -> Column:
+        """The number that an amount's text stands for."""
+        return parse_amount(text, self.on_invalid, self.signed)
 
     def positions(self, header: Column) -> dict[str, Column]:
         """The position in the header that feeds each column of a claim."""
         find = headers.loose_claim_positions if self.loose_names else headers.claim_positions
-        return find(header, self.amount_column)
+        extra = {name: headers.named(header, name) for name in self.extra_columns}
+        return find(header, self.amount_column) | extra
 
 
 STANDARD_RULES = ClaimRules()
@@ -72,7 +86,6 @@ def bound_rows(archives: DataFrame, rules: ClaimRules = STANDARD_RULES) -> DataF
     """Every data row as the text of a claim's columns, with the header names as ``sources``.
 
     Every archive also gives a head row. ``verdict`` is its outcome provided that it has claims.
-    Archives without a quarter in their name stay unopened.
     """
     file_name, status, header = F.col("file_name"), F.col("status"), F.col("header")
     positions, tags = rules.positions(header), name_tags(file_name)
@@ -84,8 +97,9 @@ def bound_rows(archives: DataFrame, rules: ClaimRules = STANDARD_RULES) -> DataF
         .otherwise("ok")
     )
     sources = F.struct(*[F.try_element_at(header, F.col(name)).alias(name) for name in positions])
+    opened = is_dated(file_name) if rules.period_required else None
     blocks = (
-        read_blocks(archives, rules.formats, opened=is_dated(file_name))
+        read_blocks(archives, rules.formats, opened, keep_columns=rules.name_marks)
         .withColumns(positions | tags)
         .withColumns({"verdict": verdict, "sources": sources})
     )
@@ -95,23 +109,27 @@ def bound_rows(archives: DataFrame, rules: ClaimRules = STANDARD_RULES) -> DataF
     )
 
 
-def inspect(archives: DataFrame, rules: ClaimRules = STANDARD_RULES) -> DataFrame:
-    """The *findings* of one pass over the archives, without a shuffle.
-
-    They are all claim rows plus the head row of every archive, so that both ``claim_rows`` and
-    ``outcomes`` follow from them.
-    """
+def claim_cells(archives: DataFrame, rules: ClaimRules = STANDARD_RULES) -> DataFrame:
+    """The head rows and the claims among the ``bound_rows``."""
     # Exploded, the cell is fetched once. Spark would otherwise do so in each part of the test.
     description = F.explode(F.array("descricao"))
     return (
         bound_rows(archives, rules)
         .withColumn("descricao", description)
         .where(is_head() | is_claim(F.col("descricao"), rules.terms))
-        .withColumn("valor", parse_amount(F.col("valor"), rules.on_invalid, rules.signed))
         .drop("sources")
     )
 
 
+def inspect(archives: DataFrame, rules: ClaimRules = STANDARD_RULES) -> DataFrame:
+    """The *findings* of one pass over the archives, without a shuffle.
+
+    They are all claim rows plus the head row of every archive, so that both ``claim_rows`` and
+    ``outcomes`` follow from them.
+    """
+    return claim_cells(archives, rules).withColumn("valor", rules.amount(F.col("valor")))
+
+
 def is_loadable() -> Column:
     """Whether a finding is a claim of an archive whose outcome is ``ok``."""
     return ~is_head() & (F.col("verdict") == "ok")

@@ -8,16 +8,26 @@ from ledger_spark.operators import consistency, inventory, statements
 from ledger_spark.operators.statements import ClaimRules
 from ledger_spark.sources import tables
 from ledger_spark.sources.archives import Formats, list_members, only_archives
-from ledger_spark.sources.salvage import LENIENT_FORMATS, rebuild_damaged
+from ledger_spark.sources.salvage import LENIENT_FORMATS, REPAIR, rebuild_damaged
 
-_SALVAGE_RULES = ClaimRules(formats=LENIENT_FORMATS, loose_names=True)
+_SALVAGE_RULES = ClaimRules(
+    formats=LENIENT_FORMATS,
+    on_invalid=None,
+    signed=True,
+    loose_names=True,
+    amount_required=False,
+    period_required=False,
+    extra_columns=(REPAIR,),
+)
 
 
 def salvage(archives: DataFrame) -> DataFrame:
     """The claims that can still be read from bad and unreadable archives, with the ``damage``.
 
-    Amounts follow the standard rules, so the rows compare with consolidated ones. Checksums are
-    ignored: the rows are leads for whoever asks for a new file, and are never loaded by themselves.
+    An amount that is lost or unreadable is null, and so is the quarter of an undated archive.
+    ``repair`` marks a record that had a ``stray_quote``, ``surplus_fields`` or ``missing_fields``.
+    Checksums are ignored: the rows are leads for whoever asks for a new file, and are never loaded
+    by themselves.
     """
     return statements.claim_rows(statements.inspect(rebuild_damaged(archives), _SALVAGE_RULES))
 

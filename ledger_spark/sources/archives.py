@@ -12,7 +12,7 @@ import sys
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import accumulate, islice
+from itertools import accumulate, compress, islice
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -24,7 +24,16 @@ from pyspark.sql.types import StructType
 from ledger_spark import storage
 from ledger_spark.session import ship_package
 from ledger_spark.sources.delimited import COMMA, SEMICOLON
-from ledger_spark.sources.members import Opener, Row, TableReader, attempt, block_of, widest
+from ledger_spark.sources.members import (
+    Opener,
+    Row,
+    TableReader,
+    attempt,
+    block_of,
+    only_cells,
+    plain_name,
+    widest,
+)
 from ledger_spark.sources.workbook import FirstSheet
 
 # The endings of members that hold a table.
@@ -172,11 +181,25 @@ def blocks_of_archive(content: bytes | None, formats: Formats = Formats()) -> It
     yield Block("unreadable", member.filename)
 
 
+def _pruned(blocks: Iterable[Block], marks: Sequence[str]) -> Iterator[Block]:
+    """The blocks of one table, with only the columns whose names hold one of the marks."""
+    wanted = None
+    for block in blocks:
+        names = map(plain_name, block.header or [])
+        wanted = wanted or [any(mark in name for mark in marks) for name in names]
+        if all(wanted):
+            yield block
+        else:
+            header = list(compress(block.header, wanted))
+            yield block._replace(header=header, rows=only_cells(block.rows, wanted))
+
+
 def read_blocks(
     archives: DataFrame,
     formats: Formats = Formats(),
     opened: Column | None = None,
     with_rows: bool = True,
+    keep_columns: Sequence[str] | None = None,
 ) -> DataFrame:
     """The first table of each archive, as blocks of rows that each carry the table's header.
 
@@ -184,11 +207,15 @@ def read_blocks(
     block, whose ``status`` is ``read`` or says why no rows follow: ``unopened``, ``bad_archive``,
     ``no_member``, ``unreadable`` or ``empty``. Unless ``with_rows``, only head blocks are given.
 
+    With ``keep_columns``, a column leaves Python only if its name contains one of them, regardless
+    of case and accents.
+
     One task has to unpack an archive, but the blocks of an ``oversized`` one go on to all cores.
     """
 
     def unpack(content: bytes | None) -> Iterable[Block]:
-        return islice(blocks_of_archive(content, formats), None if with_rows else 1)
+        blocks = islice(blocks_of_archive(content, formats), None if with_rows else 1)
+        return _pruned(blocks, list(map(plain_name, keep_columns))) if keep_columns else blocks
 
     def read(files: DataFrame) -> DataFrame:
         return map_archives(files, unpack, _BLOCK_SCHEMA, opened)

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import csv
 import io
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import chain
 from typing import TextIO
@@ -55,6 +55,12 @@ def _regular_records(stretch: str, separator: str, width: int) -> pa.ListArray |
     return pa.ListArray.from_arrays(np.arange(0, len(by_row) + 1, width), by_column.take(by_row))
 
 
+def record_reader(lines: Iterable[str], separator: str, strict: bool = False):
+    """A ``csv.reader`` for fields of any length."""
+    csv.field_size_limit(_LONGEST_FIELD)
+    return csv.reader(lines, delimiter=separator, strict=strict)
+
+
 def _inside_quotes(rest: TextIO) -> Iterator[str]:
     yield from iter(rest.readline, "")
     raise ValueError("a quoted field is not closed")
@@ -62,9 +68,8 @@ def _inside_quotes(rest: TextIO) -> Iterator[str]:
 
 def _any_records(stretch: str, separator: str, rest: TextIO) -> pa.ListArray:
     """The records that begin in the stretch; a quoted field may go on in the rest of the text."""
-    csv.field_size_limit(_LONGEST_FIELD)
     lines, records = io.StringIO(stretch, newline="").readlines(), []
-    reader = csv.reader(chain(lines, _inside_quotes(rest)), delimiter=separator)
+    reader = record_reader(chain(lines, _inside_quotes(rest)), separator)
     while (start := reader.line_num) < len(lines):
         record = next(reader)
         if len(record) > 1 or lines[start].strip(_BLANK):
@@ -82,8 +87,9 @@ def _records(text: TextIO, separator: str) -> Iterator[pa.ListArray]:
             yield block
 
 
-def _table(text: TextIO, separator: str) -> Table:
-    blocks = _records(text, separator)
+def read_as_written(open_member: Opener, separator: str, encoding: str) -> Table:
+    """The header and the records, each with as many fields as it has."""
+    blocks = _records(_open_text(open_member, encoding), separator)
     first = next(blocks, None)
     if first is None:
         raise ValueError("there is no header")
@@ -102,7 +108,7 @@ class Dialect:
     encoding: str
 
     def read(self, open_member: Opener) -> Table:
-        header, blocks = _table(_open_text(open_member, self.encoding), self.separator)
+        header, blocks = read_as_written(open_member, self.separator, self.encoding)
         return header, self._without_labels(blocks, len(header))
 
     @staticmethod
@@ -125,7 +131,7 @@ class DetectedDialect:
         encoding = self._encoding(open_member)
         filled = (line for line in _open_text(open_member, encoding) if line.strip(_BLANK))
         separator = ";" if ";" in next(filled, "") else ","
-        header, blocks = _table(_open_text(open_member, encoding), separator)
+        header, blocks = read_as_written(open_member, separator, encoding)
         return header, (
             pc.list_slice(block, 0, len(header)) if widest(block) > len(header) else block
             for block in blocks

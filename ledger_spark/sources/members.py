@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Callable, Iterable, Iterator
 from itertools import batched
 from typing import BinaryIO, Protocol
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
@@ -40,6 +42,20 @@ def widest(block: pa.ListArray) -> int:
     return pc.max(block.value_lengths()).as_py() or 0
 
 
+def only_cells(block: pa.ListArray, wanted: list[bool]) -> pa.ListArray:
+    """The block without the columns that are not wanted."""
+    lengths = block.value_lengths().to_numpy()
+    places = np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+    ends = np.cumsum(np.cumsum([0, *wanted])[lengths])
+    cells = block.flatten().filter(np.take(wanted, places))
+    return pa.ListArray.from_arrays(np.append(0, ends).astype(np.int32), cells)
+
+
+def plain_name(name: str | None) -> str:
+    """A column's name in upper-case ASCII, with its accents and other characters left out."""
+    return unicodedata.normalize("NFKD", (name or "").upper()).encode("ascii", "ignore").decode()
+
+
 def attempt(action: Callable, *arguments):
     """The result of decoding bytes that are already in memory, or ``None`` if they are damaged.
 

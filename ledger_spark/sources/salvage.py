@@ -2,20 +2,27 @@
 
 from __future__ import annotations
 
-import csv
 import io
+import re
 import struct
 import zipfile
 import zlib
+from collections import deque
 from collections.abc import Iterator
+from itertools import chain, islice, tee
 from xml.etree.ElementTree import ParseError
 
 from pyspark.sql import DataFrame
 
+from ledger_spark.functions.headers import AMOUNT_MARKS, DESCRIPTION_MARK
 from ledger_spark.sources.archives import Formats, blocks_of_archive, map_archives
-from ledger_spark.sources.members import Opener, Row, Table, attempt, table_of
+from ledger_spark.sources.delimited import record_reader
+from ledger_spark.sources.members import Opener, Row, Table, attempt, plain_name, table_of
 from ledger_spark.sources.workbook import FirstSheet
 
+# The column that the lenient text reader adds, to say what it did to a record.
+REPAIR = "repair"
+
 # The header in front of each ZIP member: flags, method, packed size, name and extra lengths.
 _MEMBER_SIGNATURE = b"PK\x03\x04"
 _MEMBER_HEADER = struct.Struct("<6xHH8xI4xHH")
@@ -23,8 +30,7 @@ _ENCRYPTED = 0x1
 _METHODS = (zipfile.ZIP_STORED, zipfile.ZIP_DEFLATED)
 _CHUNK = 1024
 _DAMAGE = ("bad_archive", "unreadable")
-# A quote that is still open after so many lines is taken to be stray.
-_LINES_PER_RECORD = 50
+_NUMBER = re.compile(r"\s*[+-]?[0-9][0-9.,]*\s*")
 
 
 def _unpacked(packed: memoryview, method: int, size: int) -> Iterator[bytes]:
@@ -92,36 +98,62 @@ def _decoded(line: bytes) -> str:
     return attempt(line.decode, "utf-8-sig") or line.decode("iso-8859-1")
 
 
-def _first_record(lines: list[str], separator: str) -> tuple[list[str], int]:
-    """The record that the lines start with, and how many it takes; stray quotes are dropped."""
-    reader = csv.reader(lines, delimiter=separator, strict=True)
-    if record := attempt(next, reader):
-        return record, reader.line_num
-    return [field.strip('"') for field in lines[0].rstrip("\r\n").split(separator)], 1
+def _place(header: Row, *marks: str) -> int | None:
+    named = (any(mark in plain_name(name) for mark in marks) for name in header)
+    return next((place for place, found in enumerate(named) if found), None)
+
+
+def _realigned(record: Row, header: Row, separator: str) -> Row:
+    """A record with surplus fields, cut to the header's width.
 
+    If the amount's place holds no number, the description is taken to have had separators in it,
+    and gets back as few fields as put one there. Other surplus is dropped from the end.
+    """
+    description, amount = _place(header, DESCRIPTION_MARK), _place(header, *AMOUNT_MARKS)
+    if description is None or amount is None or amount < description:
+        return record[: len(header)]
+    shifts = range(len(record) - len(header) + 1)
+    end = description + 1 + next((n for n in shifts if _NUMBER.fullmatch(record[amount + n])), 0)
+    record = [*record[:description], separator.join(record[description:end]), *record[end:]]
+    if separator == "," and len(record) > len(header) and record[amount + 1].isdigit():
+        # The comma may have been the amount's own, so neither reading is sure.
+        record[amount] = None
+    return record[: len(header)]
 
-class _LineByLine:
-    """Reads each record by itself, so that a bad byte or a stray quote spoils no other."""
 
-    name = "line_by_line"
+class _RecordByRecord:
+    """Reads each record by itself, so that a bad byte or a stray quote spoils no other.
+
+    A quoted field may have any length and any number of lines. Its quote is stray only if it is not
+    properly closed, or if the record that it makes of several lines does not fit the header.
+    """
+
+    name = "record_by_record"
 
     def read(self, open_member: Opener) -> Table:
         return table_of(self.rows(open_member))
 
     def rows(self, open_member: Opener) -> Iterator[Row]:
-        lines, ahead, separator = map(_decoded, open_member()), [], None
-        while True:
-            while len(ahead) < _LINES_PER_RECORD and (line := next(lines, None)):
-                ahead.append(line)
-            if not ahead:
-                return
-            if not ahead[0].strip():
-                del ahead[0]
+        lines, header, separator = map(_decoded, open_member()), None, None
+        while (line := next(lines, None)) is not None:
+            if not line.strip():
                 continue
-            separator = separator or (";" if ";" in ahead[0] else ",")
-            record, used = _first_record(ahead, separator)
-            del ahead[:used]
-            yield record
+            separator = separator or (";" if ";" in line else ",")
+            lines, ahead = tee(lines)
+            reader = record_reader(chain([line], ahead), separator, strict=True)
+            record, repair = attempt(next, reader), None
+            if record and (reader.line_num == 1 or not header or len(record) == len(header)):
+                deque(islice(lines, reader.line_num - 1), maxlen=0)
+            else:
+                record = [field.strip('"') for field in line.rstrip("\r\n").split(separator)]
+                repair = "stray_quote"
+            if not header:
+                header, repair = record, REPAIR
+            elif len(record) > len(header):
+                record, repair = _realigned(record, header, separator), repair or "surplus_fields"
+            elif missing := len(header) - len(record):
+                record, repair = record + [None] * missing, repair or "missing_fields"
+            yield [repair, *record]
 
 
 class _SheetUpToDamage(FirstSheet):
@@ -134,4 +166,4 @@ class _SheetUpToDamage(FirstSheet):
             return
 
 
-LENIENT_FORMATS = Formats(text=(_LineByLine(),), workbook=(_SheetUpToDamage(),))
+LENIENT_FORMATS = Formats(text=(_RecordByRecord(),), workbook=(_SheetUpToDamage(),))

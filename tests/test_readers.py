@@ -96,6 +96,8 @@ def test_workbook_cells():
         '<c t="s"><v>0</v></c>': " Eventos",
         "<c><v>777.0</v></c>": "777",
         "<c><v>-10.50</v></c>": "-10.5",
+        "<c><v>0.00005</v></c>": "0.00005",
+        "<c><v>1.25E-7</v></c>": "0.000000125",
         "<c><v>12345678901234567891</v></c>": "12345678901234567891",
         '<c s="1"><v>45658</v></c>': "2025-01-01 00:00:00",
         '<c s="2"><v>45658.75</v></c>': "2025-01-01 18:00:00",
@@ -198,10 +200,49 @@ def test_one_bad_line_spoils_no_other(spark):
     assert salvaged(spark, files) == {"1T2025.zip": [1, 2, 3], "2T2025.zip": [7]}
 
 
+@pytest.mark.parametrize("note", ["\nmais; texto" * 500, "x;" * 100_000], ids=["lines", "long"])
+def test_a_quoted_field_of_any_length_is_salvaged_whole(spark, note):
+    # Its directory is cut off on purpose.
+    damaged = statement(f';1;4;"Eventos{note}";123,45', ";1;4;Sinistro;2,00")[:-10]
+    found = salvage(archives_frame(spark, {"1T2025.zip": damaged}))
+    assert rows_of(found, "row_no", "descricao", "valor", "repair") == [
+        (1, f"Eventos{note}", 123.45, None), (2, "Sinistro", 2.0, None)
+    ]
+
+
+def test_salvage_marks_its_repairs_and_invents_no_amount(spark):
+    rows = [
+        ";1;4;Eventos; rede;55,00", ";1;4;Eventos;1,00;x", ";1;4;Eventos", ";1;4;Eventos;-100",
+        ';1;4;"Eventos;3,00', ';1;4;"Eventos\nsegunda linha\nfim";999,00',
+    ]
+    whole = zipped(("a.csv", "\n".join([HEADER, *rows, ""])), method=zipfile.ZIP_STORED)
+    # Cut off on purpose, inside the last description.
+    found = salvage(archives_frame(spark, {"undated.zip": whole[: whole.index(b"fim")]}))
+    assert rows_of(found, "row_no", "trimestre", "descricao", "valor", "repair") == [
+        (1, None, "Eventos; rede", 55.0, "surplus_fields"),
+        (2, None, "Eventos", 1.0, "surplus_fields"),
+        (3, None, "Eventos", None, "missing_fields"),
+        (4, None, "Eventos", -100.0, None),
+        (5, None, "Eventos", 3.0, "stray_quote"),
+        (6, None, "Eventos", None, "stray_quote"),
+    ]
+
+
+def test_only_columns_that_may_feed_a_claim_leave_the_reader(spark):
+    wide = statement("a;Eventos;b;1,5;c", "a;Sinistro", "a", header="UF;Descrição;OBS;vl_x;")
+    files, marks = archives_frame(spark, {"1T2025.zip": wide}), ClaimRules().name_marks
+    rows = archives.block_rows(archives.read_blocks(files, keep_columns=marks))
+    assert rows_of(rows, "row_no", "header", "cells") == [
+        (number, ["Descrição", "vl_x"], cells)
+        for number, cells in enumerate([["Eventos", "1,5"], ["Sinistro"], []], start=1)
+    ]
+
+
 def test_salvage_draws_only_on_damaged_sample_archives(spark, sample_dir):
     recovered = rows_of(
         salvage_damaged_archives(spark, sample_dir), "portal_id", "file_name", "damage"
     )
     judged = rows_of(archive_outcomes(spark, sample_dir), "portal_id", "file_name", "outcome")
-    assert set(recovered) <= set(judged)
+    undated = {row[:2] for row in judged if row[2] == "no_period"}
+    assert {row for row in recovered if row[:2] not in undated} <= set(judged)
     assert {damage for *_, damage in recovered} == {"bad_archive", "unreadable"}
