@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 ONE_YEAR = 10
 
+_SECONDS_PER_DAY = 86_400
 # A quarter in a file name: one digit, the letter T and the year.
 _QUARTER_IN_NAME = "([0-9])[Tt]([0-9]{4})"
 _UP_TO_PERIOD = r"(?s)\A(?>.*?(?=[0-9][Tt][0-9]{4}))([1-4])[Tt]([0-9]{4})"
@@ -43,6 +44,11 @@ def period_of_name(name: Column) -> Column:
     return F.when(name.rlike(r"\A[1-4][Tt][0-9]{4}"), at_start).otherwise(anywhere)
 
 
+def utc_date(moment: Column) -> Column:
+    """The day of a timestamp in UTC, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(moment) / _SECONDS_PER_DAY).cast("int"))
+
+
 def period_of_date(date: Column) -> Column:
     """The period that holds the date."""
     return F.year(date) * ONE_YEAR + F.quarter(date)

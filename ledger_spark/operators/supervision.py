@@ -4,27 +4,23 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledger_spark.functions.amounts import money_ratio, money_sum
-from ledger_spark.functions.periods import last_day_of, year_and_quarter
+from ledger_spark.functions.periods import last_day_of, utc_date, year_and_quarter
 from ledger_spark.operators import ledger, registry
 from ledger_spark.operators.ledger import FILING_KEY
 
 # Benford's law: the share of naturally grown amounts that starts with each digit.
 FIRST_DIGIT_SHARES = {digit: math.log10(1 + 1 / digit) for digit in range(1, 10)}
-# Chance exceeds this chi-square, at eight degrees of freedom, once in a thousand times.
-SUSPECT_CHI_SQUARE = 26.124
-# With fewer amounts, the digit 9 is expected less than five times and the test does not hold.
-LEAST_AMOUNTS = 110
-
-_SECONDS_PER_DAY = 86_400
+# An operator whose figures follow that law is suspected at most this often.
+FALSE_ALARM_RATE = 0.001
 
 
 def timeliness(lines: DataFrame, due_days: int = 60) -> DataFrame:
     """How many UTC days after its quarter each filing began and was last added to."""
-    day = F.floor(F.unix_seconds("received_at") / _SECONDS_PER_DAY).cast("int")
+    day = F.unix_date(utc_date(F.col("received_at")))
     quarter_end = F.unix_date(last_day_of(F.col("period")))
     return (
         ledger.filed_lines(lines)
@@ -43,35 +39,58 @@ def timeliness(lines: DataFrame, due_days: int = 60) -> DataFrame:
     )
 
 
-def first_digits(lines: DataFrame) -> DataFrame:
-    """How far the first digits of each operator's non-zero balances are from Benford's law.
+def _log_factorial(count: Column) -> Column:
+    """Exact while the factorial fits 64 bits, and by Stirling's series beyond."""
+    stirling = (count + 0.5) * F.log(count) - count + math.log(2 * math.pi) / 2
+    corrections = 1 / (12 * count) - 1 / (360 * count**3) + 1 / (1260 * count**5)
+    return F.when(count <= 20, F.log(F.factorial(count))).otherwise(stirling + corrections)
+
+
+def _evidence(counts: dict[int, Column], amounts: Column) -> Column:
+    """The log of how much likelier these digits are under any shares, on average, than by law."""
+    others = len(FIRST_DIGIT_SHARES) - 1
+    by_digit = sum(
+        _log_factorial(count) - count * math.log(FIRST_DIGIT_SHARES[digit])
+        for digit, count in counts.items()
+    )
+    return by_digit + math.log(math.factorial(others)) - _log_factorial(amounts + others)
+
+
+def first_digits(lines: DataFrame, false_alarm_rate: float = FALSE_ALARM_RATE) -> DataFrame:
+    """How strongly the first digits of each operator's balances speak against Benford's law.
+
+    A balance changes little from quarter to quarter and comes again in subtotals, so each detail
+    account counts once, with its latest balance that is not zero.
 
-    Invented or capped figures tend to break it. ``suspect`` is a reason to look, not a finding.
+    ``evidence`` is a log likelihood ratio. Under the law that ratio has the mean 1, so it reaches
+    ``1 / false_alarm_rate`` at most at that rate, for any number of amounts. ``suspect`` is a
+    reason to look, not a finding; it is null, not false, where no digits could have raised it.
     """
     closing, amounts = F.col("closing"), F.col("amounts")
-    first_digit = F.regexp_extract(closing.cast("string"), "[1-9]", 0)
-    counts = [F.count_if(F.col("digit") == str(digit)) for digit in FIRST_DIGIT_SHARES]
-    residuals = {
-        digit: (F.col("counts")[digit - 1] - amounts * share) / F.sqrt(amounts * share)
-        for digit, share in FIRST_DIGIT_SHARES.items()
-    }
-    chi_square = sum(residual**2 for residual in residuals.values())
-    suspect = (amounts >= LEAST_AMOUNTS) & (F.col("chi_square") > SUSPECT_CHI_SQUARE)
+    first_digit = F.regexp_extract(closing.cast("string"), "[1-9]", 0).cast("int")
+    tallies = [F.count_if(F.col("digit") == digit) for digit in FIRST_DIGIT_SHARES]
+    counts = {digit: F.col("counts")[digit - 1] for digit in FIRST_DIGIT_SHARES}
     ranked = [
-        F.struct(residual.alias("residual"), F.lit(digit).alias("digit"))
-        for digit, residual in residuals.items()
+        F.struct(
+            ((counts[digit] - amounts * share) / math.sqrt(share)).alias("excess"),
+            F.lit(digit).alias("digit"),
+        )
+        for digit, share in FIRST_DIGIT_SHARES.items()
     ]
+    needed = -math.log(false_alarm_rate)
+    suspect = F.when(_evidence({9: amounts}, amounts) >= needed, F.col("evidence") >= needed)
     return (
-        ledger.balances(lines, "closing")
-        .where(closing != 0)
-        .select("operator_no", first_digit.alias("digit"))
+        ledger.balance_tree(lines, "closing")
+        .where(F.col("is_leaf") & (closing != 0))
+        .groupBy("operator_no", "conta")
+        .agg(F.max_by(first_digit, "period").alias("digit"))
         .groupBy("operator_no")
-        .agg(F.count("*").alias("amounts"), F.array(*counts).alias("counts"))
-        .withColumn("chi_square", chi_square)
+        .agg(F.count("*").alias("amounts"), F.array(*tallies).alias("counts"))
+        .withColumn("evidence", _evidence(counts, amounts))
         .select(
             "operator_no",
             "amounts",
-            "chi_square",
+            "evidence",
             F.greatest(*ranked)["digit"].alias("overused_digit"),
             suspect.alias("suspect"),
         )

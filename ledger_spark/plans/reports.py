@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledger_spark.operators import chart, estimates, ledger, market, supervision
+from ledger_spark.operators import chart, development, estimates, ledger, market, supervision
 from ledger_spark.sources.tables import account_chart, operator_registry, statement_lines
 
 
@@ -41,6 +41,11 @@ def net_quarterly_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.net_claims(statement_lines(spark, data_dir))
 
 
+def claims_development(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each quarter's claim total as known month by month, and what filed or restated it."""
+    return development.monthly_development(statement_lines(spark, data_dir))
+
+
 def claims_by_state_and_kind(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each quarter's claims by state and kind of operator, with subtotals and means."""
     return market.by_state_and_kind(_totals(spark, data_dir), operator_registry(spark, data_dir))

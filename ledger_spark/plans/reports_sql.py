@@ -204,14 +204,43 @@ FROM delays GROUP BY ALL
 
 FIRST_DIGITS = f"""
 WITH {BALANCES},
+latest AS (
+    SELECT operator_no, arg_max(closing, 10 * ano + trimestre) AS closing
+    FROM leaves WHERE closing <> 0 GROUP BY operator_no, conta
+),
 tallies AS (
-    SELECT operator_no, digit, count(*) AS amounts, count(*) * log10(1 + 1 / digit) AS expected,
+    SELECT operator_no, digit, count(*) AS amounts, log10(1 + 1 / digit) AS share,
         count(*) FILTER (starts_with(abs(closing * 100)::VARCHAR, digit::VARCHAR)) AS seen
-    FROM (SELECT *, unnest(range(1, 10))::INT AS digit FROM balances WHERE closing <> 0)
+    FROM (SELECT *, unnest(range(1, 10))::INT AS digit FROM latest)
     GROUP BY operator_no, digit
 )
-SELECT operator_no, amounts, sum((seen - expected) ** 2 / expected) AS chi_square,
-    arg_max(digit, (seen - expected) / sqrt(expected)) AS overused_digit,
-    amounts >= 110 AND chi_square > 26.124 AS suspect
+SELECT operator_no, amounts,
+    sum(lgamma(seen + 1) - seen * ln(share)) + lgamma(9) - lgamma(amounts + 9) AS evidence,
+    arg_max(digit, (seen - amounts * share) / sqrt(share)) AS overused_digit,
+    CASE WHEN amounts >= 5 THEN evidence >= ln(1000) END AS suspect
 FROM tallies GROUP BY operator_no, amounts
 """
+
+MONTHLY_DEVELOPMENT = f"""
+WITH {LINES},
+versions AS (
+    SELECT *, date_trunc('month', make_timestamp(epoch_us(received_at)))::DATE AS received_in,
+        min(received_in) OVER (PARTITION BY ano, trimestre, operator_no, conta) AS first_in
+    FROM filed WHERE conta IS NOT NULL
+),
+known AS (
+    SELECT * FROM (SELECT DISTINCT ano, trimestre, received_in AS month_start FROM versions)
+    JOIN versions USING (ano, trimestre) WHERE received_in <= month_start
+    QUALIFY row_number() OVER (PARTITION BY ano, trimestre, month_start, operator_no, conta
+        ORDER BY received_at DESC, line_id DESC) = 1
+),
+months AS (
+    SELECT ano, trimestre, month_start, count(DISTINCT operator_no) FILTER (is_claim) AS operators,
+        coalesce(sum(closing) FILTER (is_claim), 0) AS total,
+        coalesce(sum(closing) FILTER (is_claim AND first_in = month_start), 0) AS newly_filed
+    FROM known GROUP BY ALL
+)
+SELECT *, total - newly_filed - lag(total, 1, 0) OVER (quarter ORDER BY month_start) AS revised,
+    total::DOUBLE / nullif(arg_max(total, month_start) OVER quarter, 0)::DOUBLE AS share_of_latest
+FROM months WINDOW quarter AS (PARTITION BY ano, trimestre)
+"""

@@ -63,6 +63,7 @@ STATED_QUERIES = [
     (reports.match_descriptions_to_chart, reports_sql.NEAREST_TITLES),
     (reports.claims_by_operator_quarter, reports_sql.CLAIMS_PER_FILING),
     (reports.net_quarterly_claims, reports_sql.NET_CLAIMS),
+    (reports.claims_development, reports_sql.MONTHLY_DEVELOPMENT),
     (reports.claims_by_state_and_kind, reports_sql.CLAIMS_BY_STATE_AND_KIND),
     (reports.top_operators, reports_sql.LARGEST_OPERATORS),
     (reports.claims_growth_leaders, reports_sql.GROWTH_LEADERS),
