@@ -132,7 +132,8 @@ def enriched(claims: DataFrame, snapshots: DataFrame) -> DataFrame:
         .otherwise("matched")
     )
     facts = claims.select("line_id", "period", "operator_no", "amount")
-    return Lookup(_spans(snapshots), "operator_no").join(facts, "left", in_span).select(
+    spans = Lookup(_spans(snapshots), "operator_no")
+    return spans.join(facts, "left", in_span, costly=True).select(
         *("line_id", *year_and_quarter(), "operator_no", "amount"),
         *[F.when(period >= since, F.col(name)).alias(name) for name in DETAILS],
         match.alias("registry_match"),

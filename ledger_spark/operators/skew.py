@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, StringType, StructType
 
-from ledger_spark.scratch import checkpoint_and_measure
+from ledger_spark.scratch import checkpoint_and_measure, materialize
 
 BROADCAST_LIMIT_SETTING = "spark.ledger.broadcastLimitBytes"
 
@@ -71,11 +71,19 @@ class Lookup:
         self._rows_per_slice = rows_per_slice
 
     def join(
-        self, facts: DataFrame, how: str = "inner", condition: Column | None = None
+        self,
+        facts: DataFrame,
+        how: str = "inner",
+        condition: Column | None = None,
+        costly: bool = False,
     ) -> DataFrame:
-        """``facts`` joined to the table: ``inner``, ``left``, ``left_semi`` or ``left_anti``."""
+        """``facts`` joined to the table: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+
+        Finding hot keys takes a second pass over the facts, for which ``costly`` ones are stored.
+        """
         if self._small:
             return _join(facts, F.broadcast(self.table), self._keys, how, condition)
+        facts = materialize(facts) if costly else facts
         hot_keys = F.broadcast(self._hot_keys(facts))
         slices = F.coalesce("_slices", F.lit(1))
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+import warnings
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -16,10 +17,13 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    on_cluster = not re.fullmatch(r"local(\[.*\])?", context.master)
     if folder is None:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
+        if on_cluster:
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="ledger-spark-")
+    if on_cluster and folder.startswith("file:"):
+        warnings.warn(f"{folder} must be the same folder on every machine", stacklevel=1)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
