@@ -9,24 +9,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledger_spark.operators.skew import Lookup
-from ledger_spark.scratch import checkpoint_and_measure, materialize
+from ledger_spark.scratch import checkpoint, materialize
 
 
 def reachable(start: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Every row that repeated steps lead to from ``start``, with the fewest steps as ``depth``.
 
     ``step`` maps rows to their successors, in the same columns. Only new rows are followed, so
-    loops end by themselves and no depth limit is needed.
+    loops end by themselves and no depth limit is needed. Each row is stored once, with its level.
+    The rows met in a step are looked up in the earlier levels, which so need not be shuffled.
     """
-    depth = F.col("depth")
-    reached = start.withColumn("depth", F.lit(0))
+    columns = start.columns
+    frontier = checkpoint(start.distinct())
+    reached = frontier.withColumn("depth", F.lit(0))
     for steps in count(1):
-        frontier = reached.where(depth == steps - 1).drop("depth")
-        met = reached.unionByName(step(frontier).withColumn("depth", F.lit(steps)))
-        nearest = met.groupBy(*start.columns).agg(F.min(depth).alias("depth"))
-        reached, (new,) = checkpoint_and_measure(nearest, F.count_if(depth == steps))
-        if not new:
+        met = Lookup(step(frontier).distinct(), *columns)
+        if met.is_empty:
             break
+        known = met.join(reached.select(*columns), "left_semi")
+        frontier = materialize(met.table.join(known, columns, "left_anti"))
+        if frontier.isEmpty():
+            break
+        reached = reached.unionByName(frontier.withColumn("depth", F.lit(steps)))
     return reached
 
 
