@@ -1,4 +1,4 @@
-"""The library's queries by name."""
+"""The library's queries and lasting tables by name."""
 
 from __future__ import annotations
 
@@ -12,6 +12,7 @@ from ledger_spark.plans import (
     archives,
     claims_table,
     consolidation,
+    latest,
     lines,
     listings,
     models,
@@ -19,6 +20,7 @@ from ledger_spark.plans import (
     reports,
     steps,
 )
+from ledger_spark.sinks.store import Store
 from ledger_spark.streaming import archives as archive_streams
 from ledger_spark.streaming import fetches as fetch_streams
 from ledger_spark.streaming import lines as line_streams
@@ -27,6 +29,7 @@ _MODULES = (
     consolidation,
     acquisition,
     claims_table,
+    latest,
     archives,
     listings,
     lines,
@@ -38,6 +41,36 @@ _MODULES = (
     line_streams,
     fetch_streams,
 )
+KEYED_TABLES = {
+    table.name: table
+    for table in (
+        lines.BALANCE_TABLE,
+        registry.OPERATOR_TABLE,
+        line_streams.STATE_TOTALS,
+        line_streams.FILING_TOTALS,
+        line_streams.DELIVERIES,
+        fetch_streams.SIGHTINGS,
+        fetch_streams.HOURS,
+    )
+}
+
+
+def read_table(store: Store, name: str) -> DataFrame:
+    """The rows in force of any table that a job keeps, with changes and reloads applied."""
+    if store.is_keyed(name):
+        return KEYED_TABLES[name].read(store)
+    return claims_table.claims_in_force(store) if name == "claims" else store.read(name)
+
+
+def compact(store: Store) -> None:
+    """Rewrite each table of several pieces as one piece that holds just the rows in force."""
+    scattered = [name for name in store.tables if len(store.folders(name)) > 1]
+    for name in scattered:
+        rows, keyed = read_table(store, name), store.is_keyed(name)
+        store.clear(name)
+        store.append(name, rows, KEYED_TABLES[name].merge if keyed else None)
+    if scattered:
+        store.commit()
 
 
 def _is_query(function: Callable) -> bool:

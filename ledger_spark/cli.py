@@ -10,11 +10,19 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledger_spark.catalog import named_queries
+from ledger_spark.catalog import compact, named_queries, read_table
 from ledger_spark.operators import statements
 from ledger_spark.operators.discovery import Search
 from ledger_spark.operators.statements import CORRECTED_RULES, STANDARD_RULES, ClaimRules
-from ledger_spark.plans import acquisition, claims_table, consolidation, fetching, lines, registry
+from ledger_spark.plans import (
+    acquisition,
+    claims_table,
+    consolidation,
+    fetching,
+    latest,
+    lines,
+    registry,
+)
 from ledger_spark.session import build_session
 from ledger_spark.sinks.store import Store
 from ledger_spark.sources import landing, tables
@@ -132,10 +140,25 @@ def _load(spark: SparkSession, options: Namespace) -> None:
 
 def _reload(spark: SparkSession, options: Namespace) -> None:
     """Replace the stored claims of cut-off and reissued archives."""
-    copies = claims_table.reissued_copies(spark, options.data, _search(options))
+    if options.landing:
+        landed = _landed(spark, options)
+    else:
+        landed = tables.landing_files(spark, options.data)
+    copies = claims_table.reissued_copies(spark, options.data, landed, _search(options))
     claims_table.reload(copies, options.output, _rules(options))
 
 
+def _latest(spark: SparkSession, options: Namespace) -> None:
+    """Write the claims of the archives that no restatement or copy supersedes."""
+    latest.consolidate_latest(latest.updated_folders(spark, options.data), options.output)
+
+
+def _relate(spark: SparkSession, options: Namespace) -> None:
+    """Write each portal's latest claims and its registry file as two related tables."""
+    files = latest.updated_folders(spark, options.data)
+    latest.load_with_registry(tables.portals(spark, options.data), files, options.output)
+
+
 def _validate(spark: SparkSession, options: Namespace) -> None:
     """Sort statement lines into accepted and quarantined ones."""
     lines.validate(tables.statement_lines(spark, options.data), options.output)
@@ -178,14 +201,8 @@ def _query(spark: SparkSession, options: Namespace) -> None:
 
 
 def _compact(spark: SparkSession, options: Namespace) -> None:
-    """Merge the many small folders that loads and streams leave; no job may be writing."""
-    store = Store(spark, options.output)
-    if "reloads" in store:
-        store.replace("claims", claims_table.read_claims(spark, options.output))
-    for table in store.tables:
-        store.compact(table)
-    if store.tables:
-        store.commit()
+    """Rewrite each table as one folder of the rows in force; no job may be writing."""
+    compact(Store(spark, options.output))
 
 
 def _show(spark: SparkSession, options: Namespace) -> None:
@@ -193,14 +210,14 @@ def _show(spark: SparkSession, options: Namespace) -> None:
     store = Store(spark, options.output)
     for table in store.tables:
         print(table, *store.folders(table), sep="\n  ")
-        store.read(table).show(truncate=_CHARACTERS_SHOWN)
+        read_table(store, table).show(truncate=_CHARACTERS_SHOWN)
     if not store.tables:
         _log.warning("No job has finished in %s", options.output)
 
 
-def _folder_option(name: str, meaning: str) -> ArgumentParser:
+def _folder_option(name: str, meaning: str, required: bool = True) -> ArgumentParser:
     options = ArgumentParser(add_help=False)
-    options.add_argument(name, required=True, metavar="FOLDER", help=meaning)
+    options.add_argument(name, required=required, metavar="FOLDER", help=meaning)
     return options
 
 
@@ -245,6 +262,7 @@ def _query_options() -> ArgumentParser:
 def _parser() -> ArgumentParser:
     data = _folder_option("--data", "holds the input tables")
     folders = _folder_option("--landing", "holds the portals' landing folders")
+    folders_or_table = _folder_option("--landing", "read in place of landing_files", required=False)
     output = _folder_option("--output", "where the job keeps its output")
     flat, search, rules = _flat_option(), _search_options(), _rule_options()
     commands = {
@@ -258,7 +276,9 @@ def _parser() -> ArgumentParser:
         "tabulate": (_tabulate, folders, flat, output, rules),
         "unpack": (_unpack, folders, flat, output),
         "load": (_load, folders, flat, output, rules),
-        "reload": (_reload, data, output, search, rules),
+        "reload": (_reload, data, folders_or_table, output, search, rules),
+        "latest": (_latest, data, output),
+        "relate": (_relate, data, output),
         "validate": (_validate, data, output),
         "balances": (_balances, data, output),
         "operators": (_operators, data, output),

@@ -16,14 +16,13 @@ from ledger_spark.operators.offers import Offers
 from ledger_spark.operators.skew import Lookup, spread
 from ledger_spark.operators.statements import ARCHIVE_KEY
 from ledger_spark.scratch import checkpoint
-from ledger_spark.sources.landing import is_storable_name
 
 # The landing folder as download plans name it, relative to a portal's own working folder.
 PLANNED_FOLDER = "data/raw"
 
 _WRITING_OUTCOMES = ("downloaded", "partial")
 # Each request for a URL gets a copy of the whole file, so a much-wanted file is split early.
-_COPIES_PER_SLICE = 50
+_COPIES_PER_BUNDLE = 64
 
 
 def wanted_files(portals: DataFrame, visits: DataFrame, keep: int) -> DataFrame:
@@ -94,7 +93,7 @@ def download_outcomes(wanted: DataFrame, landed: DataFrame, responses: DataFrame
     answers = responses.where(F.col("http_status") == HTTP_OK).select("url", "broke_off", size)
     in_folder = _names(landed).withColumn("landed", F.lit(True))
     name, outcome = F.col("file_name"), F.col("outcome")
-    deliverable = F.col("size").isNotNull() & is_storable_name(name)
+    deliverable = F.col("size").isNotNull()
     # A portal has only a handful of picks, so these windows are small.
     portal = Window.partitionBy("portal_id")
     earlier = portal.orderBy("pick_no").rowsBetween(Window.unboundedPreceding, -1)
@@ -125,16 +124,22 @@ def whole(responses: DataFrame) -> DataFrame:
     return responses.where((F.col("http_status") == HTTP_OK) & ~F.col("broke_off"))
 
 
-def _with_bytes(requests: DataFrame, responses: DataFrame) -> DataFrame:
-    """Add the ``file_bytes`` of each request's ``url``; those without a response drop."""
-    wanted = Lookup(requests.select("url").distinct(), "url")
-    bodies = wanted.join(responses.select("url", "file_bytes"), "left_semi")
-    return Lookup(bodies, "url", rows_per_slice=_COPIES_PER_SLICE).join(requests)
+def _with_bytes(requests: DataFrame, responses: DataFrame, number: str) -> DataFrame:
+    """Add the ``file_bytes`` of each request's ``url``; those without a response drop.
+
+    The requests for one URL differ in the column ``number``, and go to its response in bundles. The
+    file then moves once for each bundle, and is only copied in the task that uses it.
+    """
+    bundle = F.floor(F.col(number) / _COPIES_PER_BUNDLE).alias("bundle")
+    asking = F.collect_list(F.struct(*requests.drop("url").columns)).alias("asking")
+    bundles = requests.groupBy("url", bundle).agg(asking)
+    answered = Lookup(bundles, "url").join(responses.select("url", "file_bytes"))
+    return spread(answered).select(F.inline("asking"), "url", "file_bytes")
 
 
 def fetched(files: DataFrame, responses: DataFrame) -> DataFrame:
     """The files with the ``file_bytes`` that arrive from their ``url``."""
-    return _with_bytes(spread(files.select(*ARCHIVE_KEY, "url")), responses).drop("url")
+    return _with_bytes(files.select(*ARCHIVE_KEY, "url"), responses, "portal_id").drop("url")
 
 
 def written(outcomes: DataFrame) -> DataFrame:
@@ -142,9 +147,30 @@ def written(outcomes: DataFrame) -> DataFrame:
     return outcomes.where(F.col("outcome").isin(*_WRITING_OUTCOMES))
 
 
-def run_report(portals: DataFrame, walk: Walk, outcomes: DataFrame) -> DataFrame:
+def run_statuses(portals: DataFrame, outcomes: DataFrame) -> DataFrame:
     """How acquisition goes for each portal: ``no_archives``, ``registry_failed`` or ``ok``."""
-    offers = walk.offers()
+    outcome, picks = F.col("outcome"), F.count("outcome")
+    run_status = (
+        F.when(picks == 0, "no_archives")
+        .when(F.bool_and("run_ok"), "ok")
+        .otherwise("registry_failed")
+    )
+    return (
+        outcomes.unionByName(portals.select("portal_id"), allowMissingColumns=True)
+        .groupBy("portal_id")
+        .agg(
+            run_status.alias("run_status"),
+            F.greatest(picks - 1, F.lit(0)).alias("selected"),
+            F.count_if(outcome == "downloaded").alias("downloaded"),
+            F.count_if(outcome == "present").alias("already_present"),
+            F.count_if(outcome.isin("failed", "partial")).alias("lost"),
+        )
+    )
+
+
+def run_report(portals: DataFrame, walk: Walk, outcomes: DataFrame) -> DataFrame:
+    """The ``run_statuses``, with the number of candidates that each portal's walk found."""
+    offers, runs = walk.offers(), run_statuses(portals, outcomes)
     different = offers.for_portals(offers.urls.groupBy("source").count())
     found = (
         walk.outline.select("portal_id", "links")
@@ -152,26 +178,9 @@ def run_report(portals: DataFrame, walk: Walk, outcomes: DataFrame) -> DataFrame
         .groupBy("portal_id")
         .agg(F.sum("links").alias("candidates"), F.sum("count").alias("distinct_candidates"))
     )
-    outcome = F.col("outcome")
-    handled = outcomes.groupBy("portal_id").agg(
-        (F.count("*") - 1).alias("selected"),
-        F.count_if(outcome == "downloaded").alias("downloaded"),
-        F.count_if(outcome == "present").alias("already_present"),
-        F.count_if(outcome.isin("failed", "partial")).alias("lost"),
-        F.bool_and("run_ok").alias("run_ok"),
-    )
-    run_status = (
-        F.when(F.col("distinct_candidates").isNull(), "no_archives")
-        .when(F.col("run_ok"), "ok")
-        .otherwise("registry_failed")
-    )
-    counts = found.drop("portal_id").columns + handled.drop("portal_id", "run_ok").columns
-    return (
-        portals.join(found, "portal_id", "left")
-        .join(handled, "portal_id", "left")
-        .select("portal_id", run_status.alias("run_status"), *counts)
-        .fillna(0, counts)
-    )
+    counts = found.drop("portal_id").columns + runs.drop("portal_id", "run_status").columns
+    report = runs.join(found, "portal_id", "left")
+    return report.select("portal_id", "run_status", *counts).fillna(0, counts)
 
 
 def _with_offered_url(files: DataFrame, offers: Offers) -> DataFrame:
@@ -192,7 +201,8 @@ def compare_with_remote(walk: Walk, responses: DataFrame, files: DataFrame) -> D
     digest = F.sha2(content, 256).alias("digest")
     landed = checkpoint(files.select(*ARCHIVE_KEY, size.alias("landed_bytes"), digest))
     offered = checkpoint(_with_offered_url(landed, walk.offers()))
-    answers = _with_bytes(offered.select(*question).distinct(), whole(responses)).select(
+    questions = offered.select(*question).distinct()
+    answers = _with_bytes(questions, whole(responses), "landed_bytes").select(
         *question,
         size.alias("remote_bytes"),
         F.sha2(F.substring(content, 1, landed_bytes), 256).alias("remote_start"),

@@ -16,6 +16,7 @@ from ledger_spark.plans.listings import LOGGED_SEARCH, logged_visits, logged_wal
 from ledger_spark.scratch import checkpoint, scratch_folder
 from ledger_spark.sinks.store import Store
 from ledger_spark.sources import landing, tables
+from ledger_spark.sources.archives import map_archives
 
 _REASONS = {
     "no_archives": "no archive was found",
@@ -71,17 +72,17 @@ def acquire(
     fails if it finds no archive or loses the registry file. The tables ``downloads`` and ``runs``
     in ``output_dir`` report on it.
     """
-    portals, walk = tables.portals(spark, data_dir), logged_walk(spark, data_dir, search)
+    portals, visits = tables.portals(spark, data_dir), logged_visits(spark, data_dir, search)
     responses = tables.file_responses(spark, data_dir)
     landed = landing.list_files(landing.with_folder(portals, landing_dir))
-    wanted = downloads.wanted_files(portals, walk.outline, search.keep)
+    wanted = downloads.wanted_files(portals, visits, search.keep)
     store = Store(spark, output_dir)
     # Stored before anything lands, since listing the folders again would give other outcomes.
     outcomes = store.replace("downloads", downloads.download_outcomes(wanted, landed, responses))
     received = downloads.fetched(downloads.written(outcomes), responses)
     every_folder = portals.select("portal_id")
     landing.land_files(received.unionByName(every_folder, allowMissingColumns=True), landing_dir)
-    runs = store.replace("runs", downloads.run_report(portals, walk, outcomes))
+    runs = store.replace("runs", downloads.run_statuses(portals, outcomes))
     store.commit()
     return Acquisition(outcomes, _failures(runs))
 
@@ -101,7 +102,7 @@ def refresh(
     """
     acquired = acquire(spark, data_dir, landing_dir, f"{output_dir}/acquisition", search)
     supplied = acquired.downloads.where("run_ok")
-    folders = landing.with_folder(supplied.select("portal_id").distinct(), landing_dir)
+    folders = landing.with_folder(supplied.where("pick_no = 1").select("portal_id"), landing_dir)
     consolidated = consolidate(folders, f"{output_dir}/consolidation", rules)
     store = Store(spark, output_dir)
     failures = store.replace("failures", acquired.failures.unionByName(consolidated.failures))
@@ -112,13 +113,19 @@ def refresh(
     return Refresh(claims.select(*ARCHIVE_KEY, newly_landed, *CLAIM_COLUMNS), failures)
 
 
-def remote_comparison(spark: SparkSession, data_dir: str, search: Search) -> DataFrame:
-    """Each landed file that its portal still offers, with a verdict on how the two compare."""
-    return downloads.compare_with_remote(
-        logged_walk(spark, data_dir, search),
-        tables.file_responses(spark, data_dir),
-        tables.landing_files(spark, data_dir),
-    )
+def remote_comparison(
+    spark: SparkSession, data_dir: str, landed: DataFrame, search: Search
+) -> DataFrame:
+    """Each ``landed`` file that its portal still offers, with a verdict on how the two compare.
+
+    The files are a listing of landing folders, or have ``file_bytes``.
+    """
+    if "path" in landed.columns:
+        landed = map_archives(
+            landing.spread_by_size(landed), lambda content: [(content,)], "file_bytes binary"
+        )
+    walk, responses = logged_walk(spark, data_dir, search), tables.file_responses(spark, data_dir)
+    return downloads.compare_with_remote(walk, responses, landed)
 
 
 def plan_acquisition(
@@ -166,4 +173,4 @@ def stale_landed_files(
     spark: SparkSession, data_dir: str, search: Search = LOGGED_SEARCH
 ) -> DataFrame:
     """Which landed files are cut off or outdated; acquisition never fetches those again."""
-    return remote_comparison(spark, data_dir, search)
+    return remote_comparison(spark, data_dir, tables.landing_files(spark, data_dir), search)

@@ -45,12 +45,18 @@ def load_new(files: DataFrame, store_dir: str, rules: ClaimRules = STANDARD_RULE
     ``files`` is a listing of landing folders or has ``file_bytes``. Each archive is judged alone,
     and a fatal one is quarantined instead of stopping its portal.
     """
-    store, is_listing = Store(files.sparkSession, store_dir), "path" in files.columns
+    load_into(Store(files.sparkSession, store_dir), files, rules)
+
+
+def load_into(store: Store, files: DataFrame, rules: ClaimRules = STANDARD_RULES) -> None:
+    """``load_new``, for a store that is already open."""
+    is_listing = "path" in files.columns
     archives = only_archives(checkpoint(files) if is_listing else files).drop("modified_at")
     if "archives" in store:
-        # Only names meet the record of earlier loads, which outgrows any one load.
-        names = archives.select(*ARCHIVE_KEY).join(store.read("archives"), ARCHIVE_KEY, "left_anti")
-        unhandled = Lookup(names, *ARCHIVE_KEY)
+        # The record of earlier loads outgrows any one load, so the names go to it and it stays put.
+        names = Lookup(archives.select(*ARCHIVE_KEY), *ARCHIVE_KEY)
+        handled = names.join(store.read("archives").select(*ARCHIVE_KEY), "left_semi")
+        unhandled = Lookup(names.table.join(handled, ARCHIVE_KEY, "left_anti"), *ARCHIVE_KEY)
         if unhandled.is_empty:
             return
         archives = unhandled.join(archives, "left_semi")
@@ -80,16 +86,22 @@ def reload(copies: DataFrame, store_dir: str, rules: ClaimRules = STANDARD_RULES
     store.commit()
 
 
-def reissued_copies(spark: SparkSession, data_dir: str, search: Search) -> DataFrame:
-    """The remote copies of the landed files that are cut off or have changed."""
+def reissued_copies(
+    spark: SparkSession, data_dir: str, landed: DataFrame, search: Search
+) -> DataFrame:
+    """The remote copies of the ``landed`` files that are cut off or have changed."""
     outdated = F.col("verdict").isin("truncated", "changed")
-    stale = remote_comparison(spark, data_dir, search).where(outdated)
+    stale = remote_comparison(spark, data_dir, landed, search).where(outdated)
     return downloads.fetched(stale, tables.file_responses(spark, data_dir))
 
 
 def read_claims(spark: SparkSession, store_dir: str) -> DataFrame:
-    """The claims in force: every archive's rows from the last load that accepted a copy of it."""
-    store = Store(spark, store_dir)
+    """The ``claims_in_force`` of the store in that folder."""
+    return claims_in_force(Store(spark, store_dir))
+
+
+def claims_in_force(store: Store) -> DataFrame:
+    """Every archive's rows from the last load that accepted a copy of it."""
     claims = store.read("claims")
     if "reloads" not in store:
         return claims
@@ -115,5 +127,6 @@ def reload_reissued_archives(
     """The claims table after cut-off and reissued archives were replaced by their remote copies."""
     store_dir = scratch_folder(spark, "claims")
     load_new(tables.archives(spark, data_dir), store_dir)
-    reload(reissued_copies(spark, data_dir, search), store_dir)
+    landed = tables.landing_files(spark, data_dir)
+    reload(reissued_copies(spark, data_dir, landed, search), store_dir)
     return read_claims(spark, store_dir).drop("load_no")

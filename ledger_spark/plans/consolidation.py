@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +25,7 @@ from ledger_spark.sources import landing, tables
 from ledger_spark.sources.archives import only_archives
 
 CSV_HEADER = ",".join(CLAIM_COLUMNS)
+CSV_FOLDER = "claims"
 EXPORT_FILE = "claims.csv"
 
 _SOURCE_ORDER = ["file_name", "row_no"]
@@ -74,12 +74,14 @@ def landed_archives(folders: DataFrame) -> DataFrame:
     return landing.spread_by_size(only_archives(landing.list_files(folders)))
 
 
-def _record_runs(store: Store, runs: DataFrame, csv_folder: str) -> DataFrame:
-    """Let these be their portals' latest ``runs``, and return them as stored."""
-    latest = runs.withColumn("csv_folder", F.lit(csv_folder))
-    if "runs" in store:
-        latest = latest.unionByName(store.read("runs").join(runs, "portal_id", "left_anti"))
-    return store.replace("runs", latest).where(F.col("csv_folder") == csv_folder)
+def _replace_reports(store: Store, table: str, rows: DataFrame, portals: DataFrame) -> DataFrame:
+    """Let the rows be all that the table says of these portals, and return them as stored."""
+    run_no = store.version + 1
+    latest = rows.withColumn("run_no", F.lit(run_no))
+    if table in store:
+        renewed = Lookup(portals.select("portal_id"), "portal_id")
+        latest = latest.unionByName(renewed.join(store.read(table), "left_anti"))
+    return store.replace(table, latest).where(F.col("run_no") == run_no).drop("run_no")
 
 
 def consolidate(
@@ -88,20 +90,23 @@ def consolidate(
     """Consolidate the landing folders given as ``portal_id, folder``, one run per portal.
 
     Every archive is opened once. A run fails, and writes nothing, if its folder holds no archive
-    or a fatal one; the other portals go on. The table ``archives`` gives every archive's outcome.
+    or a fatal one; the other portals go on.
 
-    The CSV files go to a new subfolder of ``output_dir``, and the table ``runs`` names that
-    ``csv_folder`` for each portal. Its commit so replaces the earlier output of all these portals
-    at once, and leaves that of other portals in force.
+    The claims go to ``<output_dir>/claims/portal_id=<id>/part-*.csv``, and the tables ``archives``
+    and ``runs`` report on them. All three replace what earlier runs left for these portals, and
+    keep what they left for others.
     """
     store = Store(folders.sparkSession, output_dir)
-    folders, csv_folder = checkpoint(folders), store.new_subfolder("claims")
+    folders, csv_dir = checkpoint(folders), f"{store.folder}/{CSV_FOLDER}"
     findings = stored_findings(landed_archives(folders), rules)
-    claims = statements.claims_of_sound_runs(findings)
-    csv_dir, record = f"{store.folder}/{csv_folder}", csv_files.csv_record(claims, CLAIM_COLUMNS)
-    csv_files.write_parts(claims, record, _SOURCE_ORDER, csv_dir, CSV_HEADER)
-    archives = store.replace("archives", statements.outcomes(findings))
-    runs = _record_runs(store, statements.run_report(folders, archives), csv_folder)
+    archives = _replace_reports(store, "archives", statements.outcomes(findings), folders)
+    runs = _replace_reports(store, "runs", statements.run_report(folders, archives), folders)
+    status = F.col("run_status")
+    failed = Lookup(runs.where(status == "failed").select("portal_id"), "portal_id")
+    claims = failed.join(statements.claim_rows(findings), "left_anti")
+    portals = runs.select("portal_id", (status == "no_rows").alias("due"))
+    record = csv_files.csv_record(claims, CLAIM_COLUMNS)
+    csv_files.replace_parts(portals, claims, record, _SOURCE_ORDER, csv_dir, CSV_HEADER)
     store.commit()
     return Consolidation(claims, archives, runs, csv_dir)
 
@@ -113,22 +118,13 @@ def consolidate_landing(
     return consolidate(landing.portal_folders(spark, landing_dir), output_dir, rules)
 
 
-def _read_csv(spark: SparkSession, folders: list[str]) -> DataFrame:
+def read_consolidated(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The claims in the CSV files of all portals, with their ``portal_id``."""
     types = dict.fromkeys(CLAIM_COLUMNS, "string") | {"valor": "double", "portal_id": "bigint"}
     reader = spark.read.schema(", ".join(map(" ".join, types.items())))
-    return reader.csv(folders, header=True, multiLine=True, escape='"', lineSep="\n")
-
-
-def read_consolidated(spark: SparkSession, output_dir: str) -> DataFrame:
-    """The claims in the CSV files of each portal's latest run, with their ``portal_id``."""
-    store = Store(spark, output_dir)
-    runs = store.read("runs").where(F.col("run_status") == "ok")
-    in_force = []
-    # There is at most one folder for each time that the job was run.
-    for (folder,) in runs.select("csv_folder").distinct().collect():
-        portals = Lookup(runs.where(F.col("csv_folder") == folder).select("portal_id"), "portal_id")
-        in_force.append(portals.join(_read_csv(spark, [f"{store.folder}/{folder}"]), "left_semi"))
-    claims = reduce(DataFrame.unionByName, in_force or [_read_csv(spark, [])])
+    csv_dir = f"{output_dir}/{CSV_FOLDER}"
+    folders = [csv_dir] if storage.exists(spark, csv_dir) else []
+    claims = reader.csv(folders, header=True, multiLine=True, escape='"', lineSep="\n")
     return claims.select("portal_id", *CLAIM_COLUMNS)
 
 

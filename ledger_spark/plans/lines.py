@@ -20,12 +20,11 @@ from ledger_spark.sources import tables
 
 FIRST_LOAD_UNTIL = datetime(2025, 1, 1, tzinfo=timezone.utc)
 
-# The last line received wins its account. A filing never spans two partitions.
+# The last line received wins its account.
 BALANCE_TABLE = KeyedTable(
     "balances",
-    BALANCE_KEY,
+    ["period", "operator_no", "conta"],
     merge=lambda versions: latest_per_key(versions, BALANCE_KEY, RECEIPT_ORDER),
-    partition=lambda store: [F.col("period"), store.bucket("operator_no")],
 )
 
 
@@ -62,7 +61,7 @@ def load_balances(lines: DataFrame, store_dir: str) -> DataFrame:
     store = Store(lines.sparkSession, store_dir)
     BALANCE_TABLE.upsert(store, versions.select(*BALANCE_KEY, *values))
     store.commit()
-    return store.read("balances").select(*year_and_quarter(), "operator_no", "conta", *values)
+    return BALANCE_TABLE.read(store).select(*year_and_quarter(), "operator_no", "conta", *values)
 
 
 def parse_amounts(spark: SparkSession, data_dir: str) -> DataFrame:

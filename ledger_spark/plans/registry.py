@@ -15,12 +15,7 @@ from ledger_spark.sources import tables
 
 FIRST_LOAD_UNTIL = date(2025, 1, 1)
 
-OPERATOR_TABLE = KeyedTable(
-    "operators",
-    ["operator_no"],
-    merge=registry.merge_sightings,
-    partition=lambda store: [store.bucket("operator_no")],
-)
+OPERATOR_TABLE = KeyedTable("operators", ["operator_no"], registry.merge_sightings)
 
 
 def load_operators(snapshots: DataFrame, store_dir: str) -> DataFrame:
@@ -28,7 +23,7 @@ def load_operators(snapshots: DataFrame, store_dir: str) -> DataFrame:
     store = Store(snapshots.sparkSession, store_dir)
     OPERATOR_TABLE.upsert(store, registry.sightings(snapshots))
     store.commit()
-    return registry.with_active(store.read("operators"))
+    return registry.with_active(OPERATOR_TABLE.read(store))
 
 
 def enrich(lines: DataFrame, snapshots: DataFrame, output_dir: str) -> DataFrame:

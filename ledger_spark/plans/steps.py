@@ -196,14 +196,21 @@ def pending_files(spark: SparkSession, data_dir: str, search: Search = LOGGED_SE
 
 
 def run_counts(spark: SparkSession, data_dir: str, search: Search = LOGGED_SEARCH) -> DataFrame:
-    """Per portal: candidates met on the walk, archives landed, and their rows and claims."""
+    """Per portal: candidates met on the walk, archives landed, rows read, claims and rows written.
+
+    A fatal archive keeps all claims of its portal from being written.
+    """
     visits = logged_visits(spark, data_dir, search)
     met = visits.select("portal_id", F.size("archives").alias("candidates"))
     outcomes = statements.outcomes(statements.inspect(tables.archives(spark, data_dir)))
     counts = ["candidates", "archives", "rows_read", "claim_rows"]
+    written = F.when(~F.bool_or("fatal"), F.sum("claim_rows")).alias("rows_written")
     return (
-        met.unionByName(outcomes.withColumn("archives", F.lit(1)), allowMissingColumns=True)
+        tables.portals(spark, data_dir)
+        .select("portal_id")
+        .unionByName(met, allowMissingColumns=True)
+        .unionByName(outcomes.withColumn("archives", F.lit(1)), allowMissingColumns=True)
         .groupBy("portal_id")
-        .agg(*[F.sum(name).alias(name) for name in counts])
-        .fillna(0, counts)
+        .agg(*[F.sum(name).alias(name) for name in counts], written)
+        .fillna(0, [*counts, "rows_written"])
     )

@@ -19,11 +19,6 @@ _SETTINGS = {
     "spark.ui.enabled": "false",
     # Spark removes a checkpoint once nothing refers to it, so a long stream does not pile them up.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Streams remember every id that they have seen, which is more than memory holds.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Noting the source line of every column expression makes building plans several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -41,13 +36,14 @@ def ship_package(spark: SparkSession) -> None:
     """Send this package to the executors, once, so that their Python workers can import it.
 
     A package that was itself imported from a ZIP came by ``--py-files`` and is already there.
+    The modules that state results in SQL stay behind, since no task uses them.
     """
     package = Path(__file__).parent
     if spark.sparkContext in _supplied_contexts or not package.is_dir():
         return
     packed = io.BytesIO()
     with zipfile.ZipFile(packed, "w") as bundle:
-        for module in sorted(package.rglob("*.py")):
+        for module in sorted({*package.rglob("*.py")} - {*package.rglob("*_sql.py")}):
             bundle.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
     location = f"{scratch_folder(spark, package.name)}.zip"
     storage.create_file(spark, location, packed.getvalue())

@@ -6,6 +6,8 @@ would print large amounts with an exponent and commit every portal's folder one
 
 from __future__ import annotations
 
+import posixpath
+import re
 import shutil
 from collections.abc import Iterator, Sequence
 from itertools import groupby
@@ -14,14 +16,18 @@ from operator import itemgetter
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from ledger_spark import storage
 from ledger_spark.functions.text import let
+from ledger_spark.scratch import checkpoint
 from ledger_spark.session import for_each_partition, ship_package
 
+_PART_FILE, _PART_NAME = "%s/portal_id=%d/part-%08d.csv", re.compile(r"part-[0-9]{8}\.csv")
+_DRAFT_COLUMNS = {"portal_id": "bigint", "partition": "bigint", "draft": "string"}
+
 
 def _without_exponent(scientific: Column) -> Column:
     """Text like ``-1.2340e+07`` as ``-12340000.0``."""
@@ -82,34 +88,88 @@ def _publish(batches: Iterator[pa.RecordBatch]) -> None:
         storage.publish(row["draft"], row["location"])
 
 
-def write_parts(
-    rows: DataFrame, record: Column, order: Sequence[str], folder: str, header: str | None = None
-) -> None:
-    """Write the rows' records to ``<folder>/portal_id=<id>/part-<n>.csv``; no row is shuffled.
-
-    Partition n writes one part, in the given order, for each portal of which it holds rows.
+def _write_drafts(
+    rows: DataFrame, record: Column, order: Sequence[str], folder: str, header: str | None
+) -> DataFrame:
+    """``portal_id, partition, draft``: each partition's hidden file for each portal that it holds.
 
     To its Python worker, a task that is killed looks like one whose input has ended. So workers
-    only write drafts, and a second stage names those of the attempts that Spark has accepted.
+    only write drafts, and a later stage names those of the attempts that Spark has accepted.
     """
-    spark, opening = rows.sparkSession, _first_line(header)
-    folder = storage.qualified(spark, folder)
+    opening = _first_line(header)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        name = f"part-{TaskContext.get().partitionId():08d}.csv"
+        partition = TaskContext.get().partitionId()
         for portal_id, runs in groupby(_runs_of_lines(batches), itemgetter(0)):
-            location = f"{folder}/portal_id={portal_id}/{name}"
-            with storage.new_draft(location) as (stream, draft):
+            with storage.new_draft(_PART_FILE % (folder, portal_id, partition)) as (stream, draft):
                 stream.write(opening)
                 stream.writelines(lines for _, lines in runs)
-            yield pa.record_batch({"draft": [draft], "location": [location]})
+            yield pa.record_batch([[portal_id], [partition], [draft]], list(_DRAFT_COLUMNS))
 
-    ship_package(spark)
+    ship_package(rows.sparkSession)
     line = F.concat(record, F.lit("\n")).cast("binary").alias("line")
     lines = rows.sortWithinPartitions("portal_id", *order).select("portal_id", line)
-    drafts = lines.mapInArrow(write, "draft string, location string")
-    cores = spark.sparkContext.defaultParallelism
-    for_each_partition(drafts.repartition(cores, "location"), _publish)
+    return lines.mapInArrow(write, ", ".join(map(" ".join, _DRAFT_COLUMNS.items())))
+
+
+def _publish_as(drafts: DataFrame, folder: str, number: str) -> None:
+    location = F.format_string(_PART_FILE, F.lit(folder), "portal_id", number).alias("location")
+    cores = drafts.sparkSession.sparkContext.defaultParallelism
+    for_each_partition(drafts.select("draft", location).repartition(cores, "location"), _publish)
+
+
+def write_parts(rows: DataFrame, record: Column, order: Sequence[str], folder: str) -> None:
+    """Write the rows' records to ``<folder>/portal_id=<id>/part-<n>.csv``; no row is shuffled.
+
+    Partition n writes one part, in the given order, for each portal of which it holds rows.
+    """
+    folder = storage.qualified(rows.sparkSession, folder)
+    _publish_as(_write_drafts(rows, record, order, folder, None), folder, "partition")
+
+
+def replace_parts(
+    portals: DataFrame,
+    rows: DataFrame,
+    record: Column,
+    order: Sequence[str],
+    folder: str,
+    header: str,
+) -> None:
+    """Let the rows be all that the parts of these ``portals`` hold; each part has the header.
+
+    A portal's parts are numbered from 0, so they take the place of an earlier run's, and surplus
+    ones are left with the header alone. A portal without rows gets such a file if it is ``due``.
+
+    Nothing shows until all drafts are written. A single part is then swapped in one step. Of
+    several, the old are emptied before the new appear, so that no record is ever there twice.
+    """
+    folder, opening = storage.qualified(rows.sparkSession, folder), _first_line(header)
+
+    def empty_earlier(batches: Iterator[pa.RecordBatch]) -> None:
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            first = _PART_FILE % (folder, row["portal_id"], 0)
+            own = posixpath.dirname(first)
+            names = (entry.base_name for entry in storage.entries(own))
+            emptied = {f"{own}/{name}" for name in names if _PART_NAME.fullmatch(name)}
+            if row["parts"] == 1:
+                emptied.discard(first)
+            elif row["parts"] == 0 and row["due"]:
+                emptied.add(first)
+            for location in emptied:
+                with storage.whole_file(location) as stream:
+                    stream.write(opening)
+
+    number = F.row_number().over(Window.partitionBy("portal_id").orderBy("partition")) - 1
+    drafts = _write_drafts(rows, record, order, folder, header)
+    drafts = checkpoint(drafts.withColumn("number", number))
+    counted = (
+        portals.unionByName(drafts, allowMissingColumns=True)
+        .repartition(rows.sparkSession.sparkContext.defaultParallelism, "portal_id")
+        .groupBy("portal_id")
+        .agg(F.count("draft").alias("parts"), F.bool_or("due").alias("due"))
+    )
+    for_each_partition(counted, empty_earlier)
+    _publish_as(drafts, folder, "number")
 
 
 def join_parts(portals: DataFrame, parts_dir: str, folder: str, name: str, header: str) -> None:

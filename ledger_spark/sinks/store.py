@@ -1,39 +1,66 @@
 """A job's output folder: Parquet tables that change together, wholly or not at all.
 
-Every write goes to a new subfolder, and ``commit`` adds one small file that names the subfolders
-of which each table now consists. A job that stops before that leaves the earlier tables in force,
-and can simply be run again. Nothing is overwritten or deleted. There is one writer at a time.
+Every write goes to a new subfolder, a *piece*, and ``commit`` adds one small file that names the
+pieces of which each table now consists. A job that stops before that leaves the earlier tables in
+force, and can simply be run again. Nothing is overwritten. There is one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
+import time
 import uuid
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledger_spark import storage
 
-BUCKETS_SETTING = "spark.ledger.store.buckets"
-PART = "part"
+# Pieces of like size are merged once there are so many. A row is so rewritten only when its piece
+# doubles, and a table has at most this many pieces plus one for each doubling.
+PIECES_PER_MERGE = 8
 
-_CORES_PER_BUCKET = 8
+_PART = "part"
+
+Merge = Callable[[DataFrame], DataFrame]
+
+
+class Retention:
+    """Lets one long run remove the subfolders that it wrote itself, once they are superseded.
+
+    Readers that had already begun get ``seconds`` to finish.
+    """
+
+    def __init__(self, seconds: float):
+        self._seconds = seconds
+        self._superseded_at: dict[str, float | None] = {}
+
+    def adopt(self, location: str) -> None:
+        """Note a new subfolder."""
+        self._superseded_at[location] = None
+
+    def sweep(self, spark: SparkSession, in_force: set[str]) -> None:
+        """Remove those that have not been in force for long enough."""
+        now = time.monotonic()
+        for location in self._superseded_at.keys() - in_force:
+            since = self._superseded_at[location] = self._superseded_at[location] or now
+            if now - since >= self._seconds:
+                storage.remove_folder(spark, location)
+                del self._superseded_at[location]
 
 
 class Store:
     """The tables in ``folder`` as last committed, plus the changes made through this object."""
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self._spark = spark
+    def __init__(self, spark: SparkSession, folder: str, retention: Retention | None = None):
+        self._spark, self._retention = spark, retention
         self.folder = storage.qualified(spark, folder)
         if version := self._newest_version():
             self._state = json.loads(storage.read_file(spark, self._version_file(version)))
         else:
-            buckets = int(spark.conf.get(BUCKETS_SETTING, str(_default_buckets(spark))))
-            self._state = {"version": 0, "batch_id": -1, "buckets": buckets, "tables": {}}
+            self._state = {"version": 0, "batch_id": -1, "tables": {}}
+        self._tables = self._state["tables"]
 
     @property
     def version(self) -> int:
@@ -43,50 +70,52 @@ class Store:
     @property
     def tables(self) -> list[str]:
         """The names of the tables."""
-        return list(self._state["tables"])
+        return list(self._tables)
 
     def __contains__(self, table: str) -> bool:
-        return table in self._state["tables"]
+        return table in self._tables
+
+    def is_keyed(self, table: str) -> bool:
+        """Whether the table's pieces are changes, which its ``KeyedTable`` has to merge."""
+        return self._tables[table]["keyed"]
 
     def has_batch(self, batch_id: int) -> bool:
         """Whether that batch of the stream which feeds the store is already committed."""
         return batch_id <= self._state["batch_id"]
 
-    def bucket(self, key: str) -> Column:
-        """A partition number for the key; the number of buckets is fixed by the first commit."""
-        return F.pmod(F.hash(key), F.lit(self._state["buckets"]))
-
-    def folders(self, table: str, parts: Iterable[str] | None = None) -> list[str]:
-        """The folders that hold the table, or the given partitions of it."""
-        stored = self._state["tables"][table]["parts"]
-        wanted = stored if parts is None else [part for part in parts if part in stored]
-        return [f"{self.folder}/{stored[part]}" for part in wanted]
+    def folders(self, table: str) -> list[str]:
+        """Where the table's pieces lie, from the oldest to the newest."""
+        return [f"{self.folder}/{path}" for path, _ in self._tables[table]["pieces"]]
 
-    def read(self, table: str, parts: Iterable[str] | None = None) -> DataFrame:
-        """The rows of a table, or of the given partitions of it."""
-        schema = StructType.fromJson(self._state["tables"][table]["schema"])
-        return self._scan(schema, self.folders(table, parts))
+    def read(self, table: str) -> DataFrame:
+        """The rows of a table that is not keyed."""
+        if self.is_keyed(table):
+            raise ValueError(f"The table {table} holds changes; read it with catalog.read_table")
+        return self.read_pieces(table)
 
-    def new_subfolder(self, name: str) -> str:
-        """An unused place below ``folder``, relative to it."""
-        return f"{name}/v{self.version + 1}-{uuid.uuid4().hex[:12]}"
+    def read_pieces(self, table: str, which: slice = slice(None)) -> DataFrame:
+        """The rows of some of a table's pieces, just as they are stored."""
+        schema = StructType.fromJson(self._tables[table]["schema"])
+        return self._scan(schema, self.folders(table)[which])
 
     def clear(self, *tables: str) -> None:
         """Start the tables afresh."""
         for table in tables:
-            self._state["tables"].pop(table, None)
+            self._tables.pop(table, None)
 
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
         """Let the rows be the whole table, and return them as stored."""
         self.clear(table)
         return self.append(table, rows)
 
-    def append(self, table: str, rows: DataFrame) -> DataFrame:
-        """Add the rows to the table, and return them as stored."""
-        subfolder = self.new_subfolder(table)
-        rows.write.parquet(f"{self.folder}/{subfolder}")
-        self._record(table, rows.schema, {subfolder: subfolder})
-        return self.read(table, [subfolder])
+    def append(self, table: str, rows: DataFrame, merge: Merge | None = None) -> DataFrame:
+        """Add the rows to the table, and return them as stored.
+
+        With ``merge`` the table is keyed, and that is applied whenever pieces are put together.
+        """
+        path = self._write(table, rows)
+        self._add(table, rows.schema, [path], merge)
+        return self._scan(rows.schema, [f"{self.folder}/{path}"])
 
     def distribute(
         self, rows: DataFrame, table: Column, columns: Mapping[str, Sequence[str]]
@@ -96,33 +125,24 @@ class Store:
         ``columns`` says which columns each table has. A row that names none of these is in no
         table, and is only returned.
         """
-        subfolder = self.new_subfolder("-".join(columns))
-        written = self._write_parts(rows.withColumn(PART, table), subfolder)
+        path = self._write("-".join(columns), rows.withColumn(_PART, table), _PART)
+        written = storage.child_names(self._spark, f"{self.folder}/{path}")
         for name, own in columns.items():
-            parts = {subfolder: written[name]} if name in written else {}
-            self._record(name, StructType([rows.schema[column] for column in own]), parts)
-        return self._scan(rows.schema, [f"{self.folder}/{subfolder}"])
-
-    def replace_partitions(self, table: str, rows: DataFrame) -> DataFrame:
-        """Let the rows be all of the partitions in their column ``part``; return them as stored."""
-        parts = self._write_parts(rows, self.new_subfolder(table))
-        self._record(table, rows.drop(PART).schema, parts)
-        return self.read(table, parts)
-
-    def compact(self, table: str) -> None:
-        """Rewrite a table that grew by several appends as one folder; others stay as they are."""
-        parts = self._state["tables"][table]["parts"]
-        # An appended part goes by the name of its subfolder, and a partition by its value.
-        if sum("/" in part for part in parts) > 1:
-            self.replace(table, self.read(table))
+            paths = [f"{path}/{part}" for part in written if part == f"{_PART}={name}"]
+            self._add(name, StructType([rows.schema[column] for column in own]), paths)
+        return self._scan(rows.schema, [f"{self.folder}/{path}"])
 
     def commit(self, batch_id: int | None = None) -> None:
         """Make all changes so far visible at once."""
         self._state["version"] += 1
         if batch_id is not None:
             self._state["batch_id"] = batch_id
-        content = json.dumps(self._state, indent=1).encode()
+        content = json.dumps(self._state).encode()
         storage.create_file(self._spark, self._version_file(self.version), content)
+        if self._retention:
+            paths = [path for entry in self._tables.values() for path, _ in entry["pieces"]]
+            subfolders = {path.partition(f"/{_PART}=")[0] for path in paths}
+            self._retention.sweep(self._spark, {f"{self.folder}/{path}" for path in subfolders})
 
     def _version_file(self, version: int) -> str:
         return f"{self.folder}/_versions/{version:010d}.json"
@@ -142,19 +162,27 @@ class Store:
             return self._spark.createDataFrame([], schema).limit(0)
         return self._spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True)
 
-    def _write_parts(self, rows: DataFrame, subfolder: str) -> dict[str, str]:
-        location = f"{self.folder}/{subfolder}"
-        rows.write.partitionBy(PART).parquet(location)
-        return {
-            name.removeprefix(f"{PART}="): f"{subfolder}/{name}"
-            for name in storage.child_names(self._spark, location)
-            if name.startswith(f"{PART}=")
-        }
-
-    def _record(self, table: str, schema: StructType, parts: dict[str, str]) -> None:
-        entry = self._state["tables"].setdefault(table, {"schema": schema.jsonValue(), "parts": {}})
-        entry["parts"].update(parts)
-
-
-def _default_buckets(spark: SparkSession) -> int:
-    return max(1, spark.sparkContext.defaultParallelism // _CORES_PER_BUCKET)
+    def _write(self, name: str, rows: DataFrame, *partition_by: str) -> str:
+        path = f"{name}/v{self.version + 1}-{uuid.uuid4().hex[:12]}"
+        rows.write.partitionBy(*partition_by).parquet(f"{self.folder}/{path}")
+        if self._retention:
+            self._retention.adopt(f"{self.folder}/{path}")
+        return path
+
+    def _piece(self, path: str) -> tuple[str, int]:
+        return path, storage.folder_bytes(self._spark, f"{self.folder}/{path}")
+
+    def _add(
+        self, table: str, schema: StructType, paths: list[str], merge: Merge | None = None
+    ) -> None:
+        fresh = {"schema": schema.jsonValue(), "keyed": merge is not None, "pieces": []}
+        pieces = self._tables.setdefault(table, fresh)["pieces"]
+        pieces += map(self._piece, paths)
+        sizes = [size for _, size in pieces]
+        outgrown = (place for place, size in enumerate(sizes) if size <= sum(sizes[place + 1 :]))
+        newest = slice(next(outgrown, len(pieces)), None)
+        if len(pieces[newest]) >= PIECES_PER_MERGE:
+            rows = self.read_pieces(table, newest)
+            # Without the rebalance, each core would keep its share of small files small.
+            rows = merge(rows) if merge else rows.hint("rebalance")
+            pieces[newest] = [self._piece(self._write(table, rows))]

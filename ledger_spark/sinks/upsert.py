@@ -1,64 +1,50 @@
-"""Merging changes into a lasting table."""
+"""Merging changes into a lasting table, at a cost that follows the changes and not the table."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledger_spark.operators.skew import may_broadcast, row_bytes
-from ledger_spark.sinks.store import PART, Store
+from ledger_spark.sinks.store import Store
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table of a store that is kept current by upserts.
+    """A table of a store to which changes are appended, and merged when it is read or compacted.
 
     key: the columns, never null, by which stored and new rows belong together.
-    merge: reduces the stored and new rows of each key to those that stay.
-    partition: gives integer expressions of the key with a modest number of values, such as a
-        period or a bucket. An upsert reads and writes only the partitions that it touches.
+    merge: reduces the rows of each key to those that stay. Merging some of them beforehand must
+        not change the result.
     """
 
     name: str
     key: Sequence[str]
     merge: Callable[[DataFrame], DataFrame]
-    partition: Callable[[Store], list[Column]]
-
-    def placed(self, store: Store, rows: DataFrame) -> DataFrame:
-        """The rows with their partition's name, gathered so that each gets few, full files."""
-        return rows.withColumn(PART, self._part(store)).hint("rebalance", PART)
 
     def upsert(self, store: Store, changes: DataFrame) -> DataFrame:
-        """Merge the changes in, and return the partitions that were rewritten.
-
-        The changes are measured in a first pass. If their keys can be broadcast, the stored rows
-        of all other keys are copied without a shuffle.
-        """
-        if self.name not in store:
-            return store.replace_partitions(self.name, self.placed(store, self.merge(changes)))
-        part, keys = self._part(store), changes.select(*self.key)
-        touched = dict(keys.groupBy(part).agg(F.sum(row_bytes(keys))).collect())
-        stored = store.read(self.name, touched)
-        affected, others = stored, stored.limit(0)
-        if may_broadcast(changes.sparkSession, sum(touched.values())):
-            affected = stored.join(F.broadcast(keys), keys.columns, "left_semi")
-            others = stored.join(F.broadcast(keys), keys.columns, "left_anti")
-        merged = self.placed(store, self.merge(changes.unionByName(affected)))
-        copied = others.withColumn(PART, part)
-        return store.replace_partitions(self.name, merged.unionByName(copied))
+        """Reduce the changes in one pass and add them; return them as stored."""
+        return store.append(self.name, self.merge(changes), self._compacted)
 
-    def upsert_batch(self, store: Store, batch: DataFrame) -> DataFrame:
-        """``upsert`` a batch of a stream, which is reduced first and so read only once."""
-        if self.name not in store:
-            return self.upsert(store, batch)
-        reduced = self.merge(batch).persist()
-        try:
-            return self.upsert(store, reduced)
-        finally:
-            reduced.unpersist()
+    def read(self, store: Store) -> DataFrame:
+        """The rows in force.
 
-    def _part(self, store: Store) -> Column:
-        return F.concat_ws("_", *[value.cast("string") for value in self.partition(store)])
+        While the keys of the later changes can be broadcast, the rows of all other keys come
+        straight from the first piece, without a shuffle.
+        """
+        first, later = (store.read_pieces(self.name, part) for part in (slice(1), slice(1, None)))
+        if len(store.folders(self.name)) == 1:
+            return first
+        keys = later.select(*self.key)
+        if not may_broadcast(keys.sparkSession, keys.agg(F.sum(row_bytes(keys))).first()[0] or 0):
+            return self.merge(first.unionByName(later))
+        changed = first.join(F.broadcast(keys), keys.columns, "left_semi")
+        unchanged = first.join(F.broadcast(keys), keys.columns, "left_anti")
+        return self.merge(later.unionByName(changed)).unionByName(unchanged)
+
+    def _compacted(self, rows: DataFrame) -> DataFrame:
+        """In order of the key, so that a filter on it skips most files."""
+        return self.merge(rows.repartitionByRange(*self.key)).sortWithinPartitions(*self.key)

@@ -2,15 +2,20 @@
 
 Spark's own file source is not used: it hides empty files and names that start with ``_`` or
 ``.``, which are archives like any other here, and it keeps the whole listing in one process.
+
+A file whose name no folder can hold, such as the end of a long signed URL, is stored under a
+stand-in made from the name's digest. A note beside it holds the name, which listings give back.
 """
 
 from __future__ import annotations
 
+import hashlib
+import re
 from collections.abc import Iterator
 from itertools import batched
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledger_spark import storage
@@ -27,24 +32,38 @@ _TASKS_PER_CORE = 16
 _BYTES_PER_OPENING = 2 << 10
 _SHARES_PER_TASK = 16
 _LONGEST_NAME = 255
+_STAND_IN, _NOTE = re.compile("named-[0-9a-f]{64}"), ".name"
 _ENTRIES_PER_BATCH = 10_000
 _ENTRY_COLUMNS = {
     "portal_id": "bigint",
-    "folder": "string",
     "folder_bytes": "bigint",
     "file_name": "string",
+    "path": "string",
     "is_file": "boolean",
     "size_bytes": "bigint",
 }
 
 
+def _stored_name(name: str) -> str:
+    """The name itself if it fits a folder, leads nowhere else and cannot be mistaken."""
+    fits = len(name.encode()) <= _LONGEST_NAME and not re.search(r"\A\.{0,2}\Z|[/\x00]", name)
+    if fits and not storage.is_draft(name) and not _STAND_IN.fullmatch(name.removesuffix(_NOTE)):
+        return name
+    return f"named-{hashlib.sha256(name.encode()).hexdigest()}"
+
+
 def _list_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def entries() -> Iterator[tuple]:
         for row in (row for batch in batches for row in batch.to_pylist()):
             found = storage.entries(row["folder"])
-            folder = row["portal_id"], row["folder"], sum(entry.size or 0 for entry in found)
+            folder = row["portal_id"], sum(entry.size or 0 for entry in found)
             for entry in found:
-                yield *folder, entry.base_name, entry.is_file, entry.size or 0
+                name, path = entry.base_name, f"{row['folder']}/{entry.base_name}"
+                if name.endswith(_NOTE) and _STAND_IN.fullmatch(name.removesuffix(_NOTE)):
+                    continue
+                if _STAND_IN.fullmatch(name) and storage.is_present(path + _NOTE):
+                    name = storage.read_bytes(path + _NOTE).decode()
+                yield *folder, name, path, entry.is_file, entry.size or 0
 
     for chunk in batched(entries(), _ENTRIES_PER_BATCH):
         yield pa.record_batch([pa.array(values) for values in zip(*chunk)], list(_ENTRY_COLUMNS))
@@ -53,8 +72,7 @@ def _list_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def _entries(folders: DataFrame) -> DataFrame:
     ship_package(folders.sparkSession)
     schema = ", ".join(map(" ".join, _ENTRY_COLUMNS.items()))
-    entries = folders.select("portal_id", "folder").mapInArrow(_list_entries, schema)
-    return entries.withColumn("path", F.concat_ws("/", "folder", "file_name"))
+    return folders.select("portal_id", "folder").mapInArrow(_list_entries, schema)
 
 
 def single_folder(spark: SparkSession, folder: str, portal_id: int = 0) -> DataFrame:
@@ -105,23 +123,22 @@ def spread_by_size(files: DataFrame) -> DataFrame:
     return marked.repartition(tasks, "portal_id", share).drop("size_bytes", "folder_bytes")
 
 
-def is_storable_name(file_name: Column) -> Column:
-    """Whether a folder can hold a file of that name; no such name leads out of the folder."""
-    return (
-        ~file_name.isin("", ".", "..")
-        & ~file_name.rlike(r"[/\x00]")
-        & (F.octet_length(file_name) <= _LONGEST_NAME)
-    )
+def _write_if_absent(location: str, content: bytes) -> None:
+    if not storage.is_present(location):
+        with storage.whole_file(location) as stream:
+            stream.write(content)
 
 
 def _land(batches: Iterator[pa.RecordBatch]) -> None:
     for row in (row for batch in batches for row in batch.to_pylist()):
-        if row["file_name"] is None:
+        if (name := row["file_name"]) is None:
             system, folder = storage.locate(row["folder"])
             system.create_dir(folder)
-        elif not storage.is_present(location := f"{row['folder']}/{row['file_name']}"):
-            with storage.whole_file(location) as stream:
-                stream.write(row["file_bytes"] or b"")
+            continue
+        stored = _stored_name(name)
+        if stored != name:
+            _write_if_absent(f"{row['folder']}/{stored}{_NOTE}", name.encode())
+        _write_if_absent(f"{row['folder']}/{stored}", row["file_bytes"] or b"")
 
 
 def land_files(files: DataFrame, landing_dir: str) -> None:
@@ -130,8 +147,5 @@ def land_files(files: DataFrame, landing_dir: str) -> None:
     A name that is already there is left as it is, so a repeated task or run changes nothing. A
     row without a name only makes sure that the folder exists.
     """
-    name = F.col("file_name")
-    refusal = F.raise_error(F.concat(F.lit("No folder can hold a file named "), name))
-    checked = F.when(name.isNull() | is_storable_name(name), name).otherwise(refusal)
-    rows = with_folder(files, landing_dir).withColumn("file_name", checked)
+    rows = with_folder(files, landing_dir)
     for_each_partition(rows.select("folder", "file_name", "file_bytes"), _land)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ledger_spark.sources.archives import mark_oversized, only_archives
 
+_FILES = "portal_id bigint, file_name string, modified_at timestamp_ltz, file_bytes binary"
 SCHEMAS = {
     "statement_lines": (
         "line_id bigint, received_at timestamp_ltz, archive_name string, data_contabil string, "
@@ -20,9 +21,8 @@ SCHEMAS = {
         "fetch_id bigint, url string, fetched_at timestamp_ltz, http_status int, html string"
     ),
     "file_responses": "url string, http_status int, broke_off boolean, file_bytes binary",
-    "landing_files": (
-        "portal_id bigint, file_name string, modified_at timestamp_ltz, file_bytes binary"
-    ),
+    "landing_files": _FILES,
+    "followup_files": _FILES,
     "operator_registry": (
         "record_id bigint, snapshot_date date, reg_ans string, cnpj string, razao_social string, "
         "nome_fantasia string, modalidade string, cidade string, uf string, email string"
@@ -81,15 +81,15 @@ def account_chart(spark: SparkSession, data_dir: str) -> DataFrame:
 def spread_files(files: DataFrame) -> DataFrame:
     """A scan of ``landing_files`` dealt out over all cores, since unpacking outweighs reading.
 
-    A table with several splits per core balances by itself and is not shuffled.
+    Oversized files are marked in a table of any size. The others are shuffled only if the table has
+    too few splits to balance by itself.
     """
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    splits = files.rdd.getNumPartitions()
-    if splits >= _SPLITS_PER_CORE * cores:
-        return files
     size = F.length("file_bytes")
     total, largest = files.agg(F.sum(size), F.max(size)).first()
     marked = mark_oversized(files, size, total or 0, largest or 0)
+    cores, splits = files.sparkSession.sparkContext.defaultParallelism, files.rdd.getNumPartitions()
+    if splits >= _SPLITS_PER_CORE * cores:
+        return marked
     return marked.repartition(max(cores, splits), "portal_id", "file_name")
 
 

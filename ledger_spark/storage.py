@@ -47,6 +47,18 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.listStatus(path))
 
 
+def folder_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files below a folder."""
+    system, path = _hadoop(spark, folder)
+    return system.getContentSummary(path).getLength()
+
+
+def remove_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that the caller made itself, with all that is in it."""
+    system, path = _hadoop(spark, folder)
+    system.delete(path, True)
+
+
 def read_file(spark: SparkSession, location: str) -> bytes:
     """The content of a small file."""
     system, path = _hadoop(spark, location)
@@ -85,14 +97,16 @@ def locate(location: str) -> tuple[fs.FileSystem, str]:
     return system, f"{prefix.rstrip('/')}/{path}"
 
 
+def is_draft(name: str) -> bool:
+    """Whether a file of that name is still being written, or was left by a lost task."""
+    return name.startswith(".") and name.endswith(_UNFINISHED)
+
+
 def entries(folder: str) -> list[fs.FileInfo]:
     """What lies directly in a folder, less the drafts of lost tasks; nothing if it is absent."""
     system, path = locate(folder)
-    return [
-        entry
-        for entry in system.get_file_info(fs.FileSelector(path, allow_not_found=True))
-        if not (entry.base_name.startswith(".") and entry.base_name.endswith(_UNFINISHED))
-    ]
+    found = system.get_file_info(fs.FileSelector(path, allow_not_found=True))
+    return [entry for entry in found if not is_draft(entry.base_name)]
 
 
 def is_present(location: str) -> bool:

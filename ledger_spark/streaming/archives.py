@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from ledger_spark.operators.statements import STANDARD_RULES, ClaimRules
-from ledger_spark.plans.claims_table import load_new, read_claims
+from ledger_spark.plans.claims_table import load_into, read_claims
 from ledger_spark.scratch import scratch_folder
 from ledger_spark.session import ship_package
+from ledger_spark.sinks.store import Store
 from ledger_spark.sources.tables import spread_files, stream_table
 from ledger_spark.streaming.running import catch_up, each_batch
 
@@ -22,8 +23,8 @@ def consolidate_arrivals(
     arrives again adds a row.
     """
 
-    def load(batch: DataFrame, _batch_id: int) -> None:
-        load_new(spread_files(batch), store_dir, rules)
+    def load(store: Store, batch: DataFrame, _batch_id: int) -> None:
+        load_into(store, spread_files(batch), rules)
 
     ship_package(files.sparkSession)
     return each_batch(files, store_dir, load)

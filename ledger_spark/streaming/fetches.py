@@ -12,10 +12,9 @@ from ledger_spark.scratch import scratch_folder
 from ledger_spark.sinks.store import Store
 from ledger_spark.sinks.upsert import KeyedTable
 from ledger_spark.sources.tables import stream_table
-from ledger_spark.streaming.running import catch_up, into_store
+from ledger_spark.streaming.running import catch_up, first_deliveries, into_store
 
 _HOUR = 3_600
-_HOURS_PER_PARTITION = 24 * 30
 
 
 def _merge_sightings(sightings: DataFrame) -> DataFrame:
@@ -27,18 +26,18 @@ def _merge_sightings(sightings: DataFrame) -> DataFrame:
     )
 
 
+SIGHTINGS = KeyedTable("sightings", ["target"], _merge_sightings)
+
+
 def archive_sightings(fetches: DataFrame, store_dir: str) -> DataStreamWriter:
     """Keep the table ``sightings``: when each archive link was first and last seen, and where."""
-    table = KeyedTable(
-        "sightings", ["target"], _merge_sightings, partition=lambda store: [store.bucket("target")]
-    )
     sightings = archives_per_fetch(fetches).select(
         F.explode_outer("archives").alias("target"),
         F.col("fetched_at").alias("first_seen"),
         F.col("fetched_at").alias("last_seen"),
         F.col("url").alias("first_page"),
     )
-    return into_store(sightings.where(F.col("target").isNotNull()), store_dir, table.upsert_batch)
+    return into_store(sightings.where(F.col("target").isNotNull()), store_dir, SIGHTINGS.upsert)
 
 
 def _add_up_hours(counts: DataFrame) -> DataFrame:
@@ -49,14 +48,11 @@ def _add_up_hours(counts: DataFrame) -> DataFrame:
     )
 
 
-def fetch_health(fetches: DataFrame, store_dir: str) -> DataStreamWriter:
-    """Keep the table ``hours``: each host's good, unanswered and failed fetches per UTC hour."""
-    stretch = F.floor(F.unix_seconds("hour_start") / (_HOUR * _HOURS_PER_PARTITION))
-    table = KeyedTable("hours", ["host", "hour_start"], _add_up_hours, lambda _: [stretch])
+HOURS = KeyedTable("hours", ["hour_start", "host"], _add_up_hours)
 
-    def apply(store: Store, batch: DataFrame) -> None:
-        table.upsert_batch(store, _add_up_hours(batch))
 
+def fetch_health(fetches: DataFrame, store_dir: str) -> DataStreamWriter:
+    """Keep the table ``hours``: each host's good, unanswered and failed fetches per UTC hour."""
     status, second = F.col("http_status"), F.unix_seconds("fetched_at")
     counts = fetches.select(
         "fetch_id",
@@ -66,18 +62,18 @@ def fetch_health(fetches: DataFrame, store_dir: str) -> DataStreamWriter:
         F.when(status.isNull(), 1).otherwise(0).alias("unanswered"),
         F.when(status != HTTP_OK, 1).otherwise(0).alias("error_fetches"),
     )
-    return into_store(counts.dropDuplicates(["fetch_id"]), store_dir, apply)
+    return into_store(first_deliveries(counts, "fetch_id"), store_dir, HOURS.upsert)
 
 
 def stream_archive_sightings(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each archive link was first and last seen in the fetch log."""
     store_dir = scratch_folder(spark, "sightings")
     catch_up(archive_sightings(stream_table(spark, data_dir, "listing_pages"), store_dir))
-    return Store(spark, store_dir).read("sightings")
+    return SIGHTINGS.read(Store(spark, store_dir))
 
 
 def stream_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many listing fetches fail per host and hour; discovery skips such pages silently."""
     store_dir = scratch_folder(spark, "fetch-health")
     catch_up(fetch_health(stream_table(spark, data_dir, "listing_pages"), store_dir))
-    return Store(spark, store_dir).read("hours")
+    return HOURS.read(Store(spark, store_dir))

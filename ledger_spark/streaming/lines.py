@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from datetime import timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -13,12 +12,14 @@ from ledger_spark.functions.amounts import money_sum
 from ledger_spark.functions.periods import year_and_quarter
 from ledger_spark.operators import ledger, registry
 from ledger_spark.operators.ledger import BALANCE_KEY, FILING_KEY, RECEIPT_ORDER
+from ledger_spark.operators.ordering import latest_per_key
+from ledger_spark.operators.skew import Lookup
 from ledger_spark.plans.lines import BALANCE_TABLE
 from ledger_spark.scratch import scratch_folder
 from ledger_spark.sinks.store import Store
 from ledger_spark.sinks.upsert import KeyedTable
 from ledger_spark.sources.tables import operator_registry, stream_table
-from ledger_spark.streaming.running import catch_up, into_store
+from ledger_spark.streaming.running import catch_up, first_deliveries, into_store
 
 DELIVERY_GAP = timedelta(minutes=30)
 
@@ -34,7 +35,7 @@ def distinct_claims(lines: DataFrame, store_dir: str) -> DataStreamWriter:
             *("line_id", "received_at", *year_and_quarter(), "operator_no", "descricao"),
             F.col("closing").alias("amount"),
         )
-        .dropDuplicates(["line_id"])
+        .transform(first_deliveries, "line_id")
     )
     return into_store(claims, store_dir, lambda store, batch: store.append("claims", batch))
 
@@ -47,12 +48,14 @@ def _add_up_states(totals: DataFrame) -> DataFrame:
     )
 
 
+STATE_TOTALS = KeyedTable("state_totals", _STATE_KEY, _add_up_states)
+
+
 def claim_totals(lines: DataFrame, store_dir: str, snapshots: DataFrame) -> DataStreamWriter:
-    """Keep running ``totals`` of the claims per quarter and state.
+    """Keep ``state_totals``, running totals of the claims per quarter and state.
 
     A batch is totalled per operator before it meets the registry, so a large one skews no join.
     """
-    table = KeyedTable("totals", _STATE_KEY, _add_up_states, partition=lambda _: [F.col("ano")])
     profiles = registry.current_profiles(snapshots)
 
     def apply(store: Store, batch: DataFrame) -> None:
@@ -62,44 +65,53 @@ def claim_totals(lines: DataFrame, store_dir: str, snapshots: DataFrame) -> Data
             F.max("received_at").alias("last_received_at"),
         )
         placed = registry.with_profile(per_filing, profiles).select("*", *year_and_quarter())
-        table.upsert_batch(store, _add_up_states(placed))
+        STATE_TOTALS.upsert(store, placed)
 
     claims = ledger.claims(lines).select(*FILING_KEY, "amount", "received_at")
     return into_store(claims, store_dir, apply)
 
 
+FILING_TOTALS = KeyedTable(
+    "filing_totals", FILING_KEY, lambda totals: latest_per_key(totals, FILING_KEY, ["load_no"])
+)
+
+
 def restated_totals(lines: DataFrame, store_dir: str) -> DataStreamWriter:
-    """Keep ``balances`` and each filing's ``totals`` current while restatements arrive.
+    """Keep ``balances`` and ``filing_totals`` current while restatements arrive.
 
-    Totals are worked out afresh for the partitions that a batch touches, so a replaced line needs
-    no taking back.
+    Totals are worked out afresh for the filings that a batch touches, so a replaced line needs no
+    taking back. Only those filings' quarters are read, and only their totals written.
     """
 
     def apply(store: Store, batch: DataFrame) -> None:
-        balances = BALANCE_TABLE.upsert(store, batch)
+        changes = BALANCE_TABLE.upsert(store, batch)
+        filings = Lookup(changes.select(*FILING_KEY).distinct(), *FILING_KEY)
+        periods = filings.table.agg(F.collect_set("period")).first()[0]
+        versions = store.read_pieces(BALANCE_TABLE.name).where(F.col("period").isin(periods))
+        balances = BALANCE_TABLE.merge(filings.join(versions, "left_semi"))
         totals = balances.groupBy(*FILING_KEY).agg(
             F.count("*").alias("accounts"),
             F.count("claim_amount").alias("claim_accounts"),
             money_sum(F.col("claim_amount")).alias("total"),
         )
-        store.replace_partitions("totals", BALANCE_TABLE.placed(store, totals))
+        FILING_TOTALS.upsert(store, totals.withColumn("load_no", F.lit(store.version + 1)))
 
     columns = [*BALANCE_KEY, *RECEIPT_ORDER, "claim_amount"]
     return into_store(ledger.account_lines(lines).select(*columns), store_dir, apply)
 
 
-def _united(stretches: DataFrame, gap: timedelta) -> DataFrame:
-    """Each operator's stretches of time, joined wherever no more than ``gap`` lies between them."""
+def _united(stretches: DataFrame) -> DataFrame:
+    """Each operator's stretches of time, joined where one starts while another is still open."""
     in_time = Window.partitionBy("operator_no").orderBy("started_at", "ended_at")
-    covered_until = F.max("ended_at").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
-    pause = F.unix_micros("started_at") - F.unix_micros(covered_until)
+    open_until = F.max("open_until").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        stretches.withColumn("after_pause", pause > gap // timedelta.resolution)
+        stretches.withColumn("after_pause", F.col("started_at") > open_until)
         .withColumn("delivery", F.count_if("after_pause").over(in_time))
         .groupBy("operator_no", "delivery")
         .agg(
             F.min("started_at").alias("started_at"),
             F.max("ended_at").alias("ended_at"),
+            F.max("open_until").alias("open_until"),
             F.sum("line_count").alias("line_count"),
             F.sum("claim_lines").alias("claim_lines"),
         )
@@ -107,6 +119,9 @@ def _united(stretches: DataFrame, gap: timedelta) -> DataFrame:
     )
 
 
+DELIVERIES = KeyedTable("deliveries", ["operator_no"], _united)
+
+
 def delivery_sessions(
     lines: DataFrame, store_dir: str, gap: timedelta = DELIVERY_GAP
 ) -> DataStreamWriter:
@@ -115,12 +130,6 @@ def delivery_sessions(
     Lines within one slot of that length surely belong together and are totalled first, so the
     window sees an operator's slots and not its lines. A late line may unite two stored deliveries.
     """
-    table = KeyedTable(
-        "deliveries",
-        ["operator_no"],
-        merge=partial(_united, gap=gap),
-        partition=lambda store: [store.bucket("operator_no")],
-    )
 
     def apply(store: Store, batch: DataFrame) -> None:
         slot = F.floor(F.unix_seconds("received_at") / gap.total_seconds())
@@ -130,7 +139,8 @@ def delivery_sessions(
             F.count("*").alias("line_count"),
             F.count_if("is_claim").alias("claim_lines"),
         )
-        table.upsert_batch(store, stretches.drop("slot"))
+        open_until = F.timestamp_micros(F.unix_micros("ended_at") + gap // timedelta.resolution)
+        DELIVERIES.upsert(store, stretches.withColumn("open_until", open_until))
 
     numbered = ledger.typed(lines).where(F.col("operator_no").isNotNull())
     return into_store(numbered.select("operator_no", "received_at", "is_claim"), store_dir, apply)
@@ -148,18 +158,19 @@ def stream_claim_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     store_dir = scratch_folder(spark, "totals")
     lines = stream_table(spark, data_dir, "statement_lines")
     catch_up(claim_totals(lines, store_dir, operator_registry(spark, data_dir)))
-    return Store(spark, store_dir).read("totals")
+    return STATE_TOTALS.read(Store(spark, store_dir))
 
 
 def stream_restated_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each operator's claim total per quarter, with restated lines in place of earlier ones."""
     store_dir = scratch_folder(spark, "restated")
     catch_up(restated_totals(stream_table(spark, data_dir, "statement_lines"), store_dir))
-    return Store(spark, store_dir).read("totals").select(*year_and_quarter(), "*").drop("period")
+    totals = FILING_TOTALS.read(Store(spark, store_dir))
+    return totals.select(*year_and_quarter(), "*").drop("period", "load_no")
 
 
 def stream_delivery_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each operator's lines grouped into deliveries, showing when and how much it filed."""
     store_dir = scratch_folder(spark, "deliveries")
     catch_up(delivery_sessions(stream_table(spark, data_dir, "statement_lines"), store_dir))
-    return Store(spark, store_dir).read("deliveries")
+    return DELIVERIES.read(Store(spark, store_dir)).drop("open_until")

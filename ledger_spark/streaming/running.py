@@ -7,15 +7,43 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from ledger_spark.sinks.store import Store
+from ledger_spark.sinks.store import Retention, Store
+
+RETENTION_SETTING = "spark.ledger.store.retentionSeconds"
+
+_RETENTION_SECONDS = 6 * 3_600
+_STATE_STORE = "spark.sql.streaming.stateStore"
+_PROVIDERS = "org.apache.spark.sql.execution.streaming.state"
+
+
+def first_deliveries(stream: DataFrame, id_column: str) -> DataFrame:
+    """The stream without rows whose id came before, however long ago.
+
+    That many ids outgrow the heap, where Spark keeps state by default. A session that has chosen no
+    other state store is therefore switched to RocksDB.
+    """
+    conf = stream.sparkSession.conf
+    if conf.get(f"{_STATE_STORE}.providerClass") == f"{_PROVIDERS}.HDFSBackedStateStoreProvider":
+        conf.set(f"{_STATE_STORE}.providerClass", f"{_PROVIDERS}.RocksDBStateStoreProvider")
+        conf.set(f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled", "true")
+    return stream.dropDuplicates([id_column])
 
 
 def each_batch(
-    stream: DataFrame, folder: str, handle: Callable[[DataFrame, int], None]
+    stream: DataFrame, store_dir: str, handle: Callable[[Store, DataFrame, int], None]
 ) -> DataStreamWriter:
-    """A writer that hands each batch to ``handle`` and keeps its progress in the folder."""
-    writer = stream.writeStream.option("checkpointLocation", f"{folder}/_progress")
-    return writer.foreachBatch(handle)
+    """A writer that hands each batch and the store to ``handle``, and keeps its progress there.
+
+    For as long as it runs, it removes the pieces that it wrote and has since merged into others.
+    """
+    seconds = stream.sparkSession.conf.get(RETENTION_SETTING, str(_RETENTION_SECONDS))
+    retention = Retention(float(seconds))
+
+    def with_store(batch: DataFrame, batch_id: int) -> None:
+        handle(Store(batch.sparkSession, store_dir, retention), batch, batch_id)
+
+    writer = stream.writeStream.option("checkpointLocation", f"{store_dir}/_progress")
+    return writer.foreachBatch(with_store)
 
 
 def into_store(
@@ -26,8 +54,7 @@ def into_store(
     After a stop, Spark may hand over the last batch again; its number shows that it is done.
     """
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        store = Store(batch.sparkSession, store_dir)
+    def handle(store: Store, batch: DataFrame, batch_id: int) -> None:
         if store.has_batch(batch_id):
             # Operators upstream only save their state for a batch that is read to its end.
             batch.write.format("noop").mode("append").save()

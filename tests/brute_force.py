@@ -56,7 +56,7 @@ def quarter_of_date(text):
     return None
 
 
-def _grid(data, separator, encoding):
+def grid(data, separator, encoding):
     """All records that are not blank, as lists of fields; raises on an open quote."""
     a_field = re.compile(rf'(?:"((?:[^"]|"")*+)"|(?!"))([^{separator}\r\n]*)(.)', re.DOTALL)
     text, at, records = data.decode(encoding) + "\n", 0, [[]]
@@ -75,7 +75,7 @@ def _grid(data, separator, encoding):
 def _standard_text(data):
     for reader, separator, encoding in [("semicolon", ";", "latin-1"), ("comma", ",", "utf-8-sig")]:
         try:
-            header, *rows = _grid(data, separator, encoding)
+            header, *rows = grid(data, separator, encoding)
         except ValueError:
             continue
         surplus = max(len(rows[0]) - len(header), 0) if rows else 0
@@ -87,7 +87,7 @@ def _standard_text(data):
 def _corrected_text(data):
     is_utf8 = data.decode("utf-8", "ignore").encode() == data
     separator = ";" if b";" in data.strip().partition(b"\n")[0] else ","
-    header, *rows = _grid(data, separator, "utf-8-sig" if is_utf8 else "latin-1")
+    header, *rows = grid(data, separator, "utf-8-sig" if is_utf8 else "latin-1")
     return "detected", header, rows
 
 

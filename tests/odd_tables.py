@@ -141,6 +141,28 @@ def odd_archives() -> dict[str, bytes]:
     }
 
 
+def _followups(chance: random.Random) -> list[tuple]:
+    """Archives of one quarter that overlap in every degree, and registry files good and bad."""
+    entries = [f";{operator};4;Evento {n}" for operator in ("1", " 01", "2", "x") for n in range(4)]
+    files = [(2, "1T2025.zip", b""), (99, "1T2025_v2.zip", claims_archive(5))]
+    for number in range(60):
+        chosen = chance.choices(entries, k=chance.randint(1, 9))
+        rows = [f"{entry};{number},005" for entry in chosen]
+        files.append((1 + number % 2, f"1T2025_{number}.zip", statement(*rows)))
+    header = "REG_ANS;RAZAO_SOCIAL;UF\n"
+    records = '1;Antiga;SP\n\n001;"Nova; ""S.A.""";NA\n2;Curta\n3;Longa;RJ;x\nx;Sem;MG\n4;Saúde;\n'
+    registries = [
+        f"\ufeff{header}{records}".encode(),
+        (header + records).encode("iso-8859-1"),
+        f'{header}1;"open;SP'.encode(),
+        (header.lower() + records).encode(),
+        header.encode(),
+        b"",
+    ]
+    files += [(number, "registry.csv", text) for number, text in enumerate(registries, start=1)]
+    return [(*key, at(chance.randrange(-2, 9)), content) for *key, content in files]
+
+
 def build() -> dict[str, list[tuple]]:
     chance = random.Random(7)
     roots = [f"https://h{number}.example/r/" for number in range(1, 13)]
@@ -184,6 +206,7 @@ def build() -> dict[str, list[tuple]]:
         "listing_pages": _fetches(chance, roots),
         "file_responses": responses,
         "landing_files": [(*key, chance.choice(moments), content) for *key, content in landed],
+        "followup_files": _followups(chance),
         "account_chart": [
             ("3", "31", "Receitas"), ("31", "3", "Mensalidades"), ("4", None, "Despesas"),
             ("41", "4", "Eventos conhecidos"), ("411", "41", "EVENTOS  CONHECIDOS!"),

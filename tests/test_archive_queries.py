@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from ledger_spark.functions.cells import NULL_MARKERS
 from ledger_spark.functions.headers import OFFICIAL_COLUMNS
 from ledger_spark.operators.statements import CLAIM_COLUMNS
 from ledger_spark.plans import acquisition, archives, claims_table, consolidation, steps
@@ -19,11 +20,11 @@ from ledger_spark.plans.acquisition_sql import DOWNLOAD_OUTCOMES, REMOTE_COMPARI
 from ledger_spark.plans.lines_sql import CLAIM_LINES
 from ledger_spark.plans.steps_sql import PAGE_VISITS
 from ledger_spark.sources import tables
-from ledger_spark.sources.archives import OVERSIZED
+from ledger_spark.sources.archives import OVERSIZED, read_blocks
 from ledger_spark.streaming.archives import stream_consolidate_archives
 from tests import brute_force, odd_tables
 from tests.builders import START, claims_archive, write_tables
-from tests.support import assert_same_rows, rows_of, run_sql, without_broadcasts
+from tests.support import assert_same_rows, rows_of, run_sql, settings, without_broadcasts
 
 
 @pytest.fixture(scope="module", params=["sample_dir", "odd_dir"])
@@ -118,12 +119,14 @@ def test_run_report(spark, given):
 
 
 def test_run_counts(spark, given):
-    counts = {}
+    counts = {portal_id: Counter() for portal_id in given.portals}
     for visit in run_sql(PAGE_VISITS, given.dir).to_pylist():
         counts.setdefault(visit["portal_id"], Counter()).update(candidates=visit["archive_links"])
     for (portal_id, _), verdict in given.verdicts.items():
         tally = counts.setdefault(portal_id, Counter())
         tally.update(archives=1, rows_read=len(verdict.rows), claim_rows=len(verdict.claims))
+    for claim in claims_of_sound_runs(given.verdicts):
+        counts[claim["portal_id"]]["rows_written"] += 1
     check(
         steps.run_counts(spark, given.dir),
         [Counter(tally, portal_id=key) for key, tally in counts.items()],
@@ -231,14 +234,20 @@ def test_cells(spark, given):
         (steps.read_archives, {"semicolon", "comma", "xlsx"}),
     ],
 )
-def test_each_reader_gives_its_own_archives(spark, given, query, readers):
-    expected = [
-        (*key, table.reader, table.header, len(table.rows))
+def test_each_reader_gives_the_cells_of_its_own_archives(spark, given, query, readers):
+    def padded(header, cells):
+        filled = [None if cell in ("", *NULL_MARKERS) else cell for cell in cells]
+        return header, filled + [None] * (len(header) - len(cells))
+
+    expected = {
+        (*key, row_no, table.reader): (table.header, row)
         for key, table in given.tables.items()
-        if table.rows and table.reader in readers
-    ]
-    counted = query(spark, given.dir).groupBy("portal_id", "file_name", "reader", "header").count()
-    assert_same_rows(counted, expected)
+        for row_no, row in enumerate(table.rows, start=1)
+        if table.reader in readers
+    }
+    rows = rows_of(query(spark, given.dir).drop("member_name"))
+    assert len(rows) == len(expected)
+    assert {row[:4]: padded(*row[4:]) for row in rows} == expected
 
 
 def test_unpacked_lines(spark, given):
@@ -361,3 +370,12 @@ def test_dealing_out_an_oversized_archive_changes_no_result(spark, tmp_path, mon
     monkeypatch.setattr("ledger_spark.sources.archives.SMALLEST_OVERSIZED", 0)
     assert OVERSIZED in tables.archives(spark, data_dir).columns
     assert rows_of(query(spark, data_dir)) == expected
+
+
+def test_an_oversized_archive_is_dealt_out_in_a_table_of_many_splits(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("ledger_spark.sources.archives.SMALLEST_OVERSIZED", 0)
+    landed = [(1, "4T2025.zip", START, claims_archive(*range(200_000)))]
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "8k"}):
+        files = tables.archives(spark, write_tables(tmp_path, landing_files=landed))
+        assert files.rdd.getNumPartitions() >= 16
+        assert read_blocks(files).selectExpr("spark_partition_id()").distinct().count() == 4

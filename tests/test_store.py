@@ -3,13 +3,14 @@
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from ledger_spark import storage
 from ledger_spark.operators.skew import BROADCAST_LIMIT_SETTING
 from ledger_spark.scratch import SHARED_FOLDER_SETTING, materialize, scratch_folder
-from ledger_spark.sinks.store import BUCKETS_SETTING, Store
+from ledger_spark.sinks.store import PIECES_PER_MERGE, Retention, Store
 from ledger_spark.sinks.upsert import KeyedTable
 from tests.support import rows_of, settings
 
@@ -18,8 +19,11 @@ def add_up(rows):
     return rows.groupBy("id").agg(F.sum("value").alias("value"))
 
 
-def thirds(_store):
-    return [F.col("id") % 3]
+SUMS = KeyedTable("sums", ["id"], add_up)
+
+
+def ones(spark, *bounds):
+    return spark.range(*bounds).withColumn("value", F.lit(1))
 
 
 def test_changes_appear_together_and_only_on_commit(spark, tmp_path):
@@ -51,45 +55,65 @@ def test_nothing_in_the_folder_is_removed(spark, tmp_path):
 
 
 @pytest.mark.parametrize("broadcast_limit", ["-1", "1000000"])
-def test_upsert_rewrites_only_touched_partitions(spark, tmp_path, broadcast_limit):
-    store, table = Store(spark, tmp_path), KeyedTable("t", ["id"], add_up, thirds)
-    table.upsert(store, spark.range(12).withColumn("value", F.lit(1)))
-    before = set(store.folders("t"))
+def test_an_upsert_reads_its_changes_once_and_writes_only_them(spark, tmp_path, broadcast_limit):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    @F.arrow_udf("bigint")
+    def counted(ids):
+        rows_read.add(len(ids))
+        return ids
+
+    store = Store(spark, tmp_path)
+    SUMS.upsert(store, ones(spark, 1000))
+    before = set(tmp_path.rglob("*.parquet"))
+    SUMS.upsert(store, ones(spark, 999, 1001).withColumn("id", counted("id")))
+    written = set(tmp_path.rglob("*.parquet")) - before
+    assert sum(pq.read_metadata(file).num_rows for file in written) == rows_read.value == 2
     with settings(spark, {BROADCAST_LIMIT_SETTING: broadcast_limit}):
-        table.upsert(store, spark.range(10, 14, 3).withColumn("value", F.lit(10)))
-    assert rows_of(store.read("t")) == [*zip(range(10), [1] * 10), (10, 11), (11, 1), (13, 10)]
-    assert len(before & set(store.folders("t"))) == 2
+        assert rows_of(SUMS.read(store)) == [(n, 1 + (n == 999)) for n in range(1001)]
+    with pytest.raises(ValueError, match="holds changes"):
+        store.read(SUMS.name)
 
 
-def test_a_small_upsert_merges_only_its_own_keys(spark, tmp_path):
+def test_reading_merges_only_the_changed_keys(spark, tmp_path):
     def count_merges(rows):
         return rows.groupBy("id").agg((F.max("value") + 1).alias("value"))
 
-    store, table = Store(spark, tmp_path), KeyedTable("t", ["id"], count_merges, thirds)
+    store, table = Store(spark, tmp_path), KeyedTable("t", ["id"], count_merges)
     table.upsert(store, spark.range(100).withColumn("value", F.lit(0)))
     table.upsert(store, spark.range(3).withColumn("value", F.lit(0)))
-    assert rows_of(store.read("t").groupBy("value").count()) == [(1, 97), (2, 3)]
+    assert rows_of(table.read(store).groupBy("value").count()) == [(1, 97), (2, 3)]
 
 
-def test_the_number_of_buckets_outlives_the_setting(spark, tmp_path):
-    table = KeyedTable("t", ["id"], add_up, lambda store: [store.bucket("id")])
-    for buckets in ("5", "2"):
-        with settings(spark, {BUCKETS_SETTING: buckets}):
-            store = Store(spark, tmp_path)
-            table.upsert(store, spark.range(30).withColumn("value", F.lit(1)))
-            store.commit()
-    assert rows_of(store.read("t")) == [(n, 2) for n in range(30)]
-
-
-def test_compacting_merges_appends_and_keeps_partitions(spark, tmp_path):
-    store, rows = Store(spark, tmp_path), spark.range(3).withColumn("value", F.lit(1))
-    for _ in range(2):
+def test_many_small_loads_leave_few_pieces_and_spare_the_large_one(spark, tmp_path):
+    def load(rows, retention=None):
+        store = Store(spark, tmp_path, retention)
         store.append("log", rows)
-        KeyedTable("sums", ["id"], add_up, thirds).upsert(store, rows)
-        for table in store.tables:
-            store.compact(table)
-    assert (store.read("log").count(), len(store.folders("log"))) == (6, 1)
-    assert rows_of(store.read("sums")) == [(0, 2), (1, 2), (2, 2)]
+        SUMS.upsert(store, rows)
+        store.commit()
+        return store
+
+    load(ones(spark, 200_000))
+    first, retention = load(ones(spark, 3)), Retention(seconds=0)
+    of_earlier_runs = set(tmp_path.glob("*/v*"))
+    for _ in range(2 * PIECES_PER_MERGE):
+        store = load(ones(spark, 3), retention)
+        assert max(len(store.folders(table)) for table in store.tables) <= PIECES_PER_MERGE
+    assert [store.folders(name)[0] for name in store.tables] == [
+        first.folders(name)[0] for name in first.tables
+    ]
+    assert store.read("log").count() == SUMS.read(store).agg(F.sum("value")).first()[0] == 200_051
+    folders = [folder for table in store.tables for folder in store.folders(table)]
+    in_force = {Path(storage.locate(folder)[1]) for folder in folders}
+    assert set(tmp_path.glob("*/v*")) == in_force | of_earlier_runs
+
+
+def test_readers_get_time_to_finish_with_a_superseded_piece(spark, tmp_path):
+    store = Store(spark, tmp_path, Retention(seconds=3600))
+    reading = store.replace("t", spark.range(3))
+    store.replace("t", spark.range(5))
+    store.commit()
+    assert reading.count() == 3
 
 
 def test_the_newest_of_many_versions_is_found(spark, tmp_path):

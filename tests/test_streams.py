@@ -6,10 +6,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from ledger_spark.sinks.store import BUCKETS_SETTING, Store
+from ledger_spark import catalog
+from ledger_spark.sinks.store import Store
 from ledger_spark.sources.tables import read_table, stream_table
 from ledger_spark.streaming import archives, fetches, lines
-from ledger_spark.streaming.running import catch_up
+from ledger_spark.streaming.running import RETENTION_SETTING, catch_up
 from tests import odd_tables
 from tests.builders import arrow_table, at, line
 from tests.support import assert_same_rows, rows_of, settings
@@ -17,8 +18,8 @@ from tests.support import assert_same_rows, rows_of, settings
 STREAMS = [
     (archives.consolidate_arrivals, "landing_files", "claims", []),
     (lines.distinct_claims, "statement_lines", "claims", []),
-    (lines.claim_totals, "statement_lines", "totals", ["operator_registry"]),
-    (lines.restated_totals, "statement_lines", "totals", []),
+    (lines.claim_totals, "statement_lines", "state_totals", ["operator_registry"]),
+    (lines.restated_totals, "statement_lines", "filing_totals", []),
     (lines.delivery_sessions, "statement_lines", "deliveries", []),
     (fetches.archive_sightings, "listing_pages", "sightings", []),
     (fetches.fetch_health, "listing_pages", "hours", []),
@@ -38,7 +39,7 @@ def test_batches_and_stops_change_nothing(spark, tmp_path, odd_dir, job, source,
     def run(data_dir, store_dir):
         others = [read_table(spark, odd_dir, name) for name in static]
         catch_up(job(stream_table(spark, data_dir, source, files_per_batch=1), store_dir, *others))
-        return Store(spark, store_dir).read(table).drop("load_no")
+        return catalog.read_table(Store(spark, store_dir), table).drop("load_no")
 
     def stop_before(*_):
         raise InterruptedError
@@ -51,7 +52,7 @@ def test_batches_and_stops_change_nothing(spark, tmp_path, odd_dir, job, source,
     random.Random(9).shuffle(rows)
     for part, stop in enumerate([stop_after, stop_before]):
         deliver(feed, source, rows[part::3])
-        with pytest.MonkeyPatch.context() as patch, settings(spark, {BUCKETS_SETTING: "2"}):
+        with pytest.MonkeyPatch.context() as patch:
             patch.setattr(Store, "commit", stop)
             with pytest.raises(StreamingQueryException, match="InterruptedError"):
                 run(feed, tmp_path / "in_parts")
@@ -68,9 +69,41 @@ def test_a_late_line_unites_two_deliveries(spark, tmp_path):
                 stream_table(spark, tmp_path, "statement_lines"), tmp_path / "out"
             )
         )
-        return rows_of(
-            Store(spark, tmp_path / "out").read("deliveries"), "started_at", "line_count"
-        )
+        stored = lines.DELIVERIES.read(Store(spark, tmp_path / "out"))
+        return rows_of(stored, "started_at", "line_count")
 
     assert deliveries(0, 60, 90.001) == [(at(0), 1), (at(60), 1), (at(90.001), 1)]
     assert deliveries(30) == [(at(0), 3), (at(90.001), 1)]
+
+
+@pytest.mark.parametrize(
+    "job, source, table, static", STREAMS, ids=[job.__name__ for job, *_ in STREAMS]
+)
+def test_a_long_stream_keeps_few_folders(
+    spark, tmp_path, odd_dir, monkeypatch, job, source, table, static
+):
+    def run(data_dir, store_dir):
+        others = [read_table(spark, odd_dir, name) for name in static]
+        catch_up(job(stream_table(spark, data_dir, source, files_per_batch=1), store_dir, *others))
+        return catalog.read_table(Store(spark, store_dir), table).drop("load_no")
+
+    monkeypatch.setattr("ledger_spark.sinks.store.PIECES_PER_MERGE", 2)
+    rows = odd_tables.build()[source]
+    for part in range(5):
+        deliver(tmp_path, source, rows[part::5])
+    with settings(spark, {RETENTION_SETTING: "0"}):
+        result = run(tmp_path, tmp_path / "out")
+    assert_same_rows(result, rows_of(run(odd_dir, tmp_path / "at_once")))
+    in_force = Store(spark, tmp_path / "out").folders(table)
+    assert len(list((tmp_path / "out" / table).iterdir())) == len(in_force) <= 3
+
+
+@pytest.mark.parametrize(
+    "job, source",
+    [(lines.distinct_claims, "statement_lines"), (fetches.fetch_health, "listing_pages")],
+)
+def test_seen_ids_are_kept_on_disk_in_a_plain_session(spark, tmp_path, odd_dir, job, source):
+    writer = job(stream_table(spark.newSession(), odd_dir, source), tmp_path)
+    query = writer.trigger(availableNow=True).start()
+    query.awaitTermination()
+    assert "rocksdbSstFileSize" in query.lastProgress.stateOperators[0].customMetrics
