@@ -375,7 +375,7 @@ def test_dealing_out_an_oversized_archive_changes_no_result(spark, tmp_path, mon
 def test_an_oversized_archive_is_dealt_out_in_a_table_of_many_splits(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("ledger_spark.sources.archives.SMALLEST_OVERSIZED", 0)
     landed = [(1, "4T2025.zip", START, claims_archive(*range(200_000)))]
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "8k"}):
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1k"}):
         files = tables.archives(spark, write_tables(tmp_path, landing_files=landed))
         assert files.rdd.getNumPartitions() >= 16
         assert read_blocks(files).selectExpr("spark_partition_id()").distinct().count() == 4
