@@ -7,14 +7,12 @@ and the power of two of how often.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledger_spark.llm.ngram_counts import DOCUMENTS, Block, CountedBlock, count_ngrams
+from ledger_spark.llm.ngram_counts import Block, CountedBlock, CountedCorpus
 
 _FREQUENCY_CLASSES = 48
 # Held-out tokens are counted by bucket and by their estimates to the nearest half power of two.
@@ -42,9 +40,8 @@ def _estimates(block: Block, counts: list[np.ndarray]) -> tuple[np.ndarray, list
     return buckets, estimates
 
 
-def _held_out_cells(rows: pa.Table) -> pa.Table:
+def _held_out_cells(counted: CountedBlock) -> pa.Table:
     """Every training document is held out in turn, and estimated from all the others."""
-    counted = CountedBlock(rows)
     cells, estimates = _estimates(counted.block, counted.counts(without_own=True))
     for estimate in estimates:
         doublings = np.log2(np.maximum(estimate, 1e-30, dtype=np.float32))
@@ -90,10 +87,8 @@ def _fit(histogram: pa.Table, order: int) -> pa.Table:
     return pa.table(sizes | {"weights": [weights.tolist()]})
 
 
-def _score(rows: pa.Table) -> pa.Table:
-    model = rows["model"].drop_null()[0].as_py()
+def _score(counted: CountedBlock, model: dict) -> pa.Table:
     train_tokens, n_outcomes = model["train_tokens"], model["vocabulary_size"] + 1
-    counted = CountedBlock(rows)
     block, counts = counted.block, counted.counts()
     buckets, estimates = _estimates(block, counts)
     estimates = [1 / n_outcomes, counts[0] / train_tokens if train_tokens else 1, *estimates[1:]]
@@ -113,12 +108,8 @@ def _score(rows: pa.Table) -> pa.Table:
     )
 
 
-def _per_block(blocks: DataFrame, work: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
-    return blocks.groupBy("block").applyInArrow(work, schema)
-
-
-def _model(blocks: DataFrame, order: int) -> DataFrame:
-    cells = _per_block(blocks, _held_out_cells, "cell bigint, tokens bigint")
+def _model(corpus: CountedCorpus, order: int) -> DataFrame:
+    cells = corpus.map(_held_out_cells, "cell bigint, tokens bigint")
     histogram = cells.groupBy("cell").agg(F.sum("tokens").alias("tokens"))
     return histogram.groupBy().applyInArrow(lambda table: _fit(table, order), _MODEL)
 
@@ -127,7 +118,7 @@ def mixture_weights(
     docs: DataFrame, training: Column, order: int = 3, block_bytes: int = 8 << 20
 ) -> DataFrame:
     """One row with ``train_tokens``, ``vocabulary_size`` and ``weights`` by order and bucket."""
-    return _model(count_ngrams(docs, training, order, block_bytes), order)
+    return _model(CountedCorpus(docs, training, order, block_bytes), order)
 
 
 def score_texts(
@@ -144,9 +135,8 @@ def score_texts(
     several repeated rows is counted and scored. A null ``training`` is false; without any training
     document all scores are 0, and an empty table gives no rows. No other column is read.
     """
-    blocks = count_ngrams(docs, training, order, block_bytes)
+    corpus = CountedCorpus(docs, training, order, block_bytes)
     # Fitting and scoring read the same shuffle output, so the corpus is counted only once.
-    model = _model(blocks, order).select(F.struct("*")).scalar()
-    with_model = blocks.withColumn("model", F.when(F.col("order") == DOCUMENTS, model))
+    model = _model(corpus, order).select(F.struct("*")).scalar()
     perplexity = F.pow(10.0, -F.col("score") / F.col("n_tokens"))
-    return _per_block(with_model, _score, _SCORES).withColumn("perplexity", perplexity)
+    return corpus.map(_score, _SCORES, model=model).withColumn("perplexity", perplexity)

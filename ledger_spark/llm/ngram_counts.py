@@ -5,7 +5,7 @@ corpus, so documents are handled in blocks and rows carry arrays:
 
 1. A block counts its own n-grams, and sends each different one once to the shard that owns it.
 2. A shard adds the counts up, and answers each block with the totals in the order asked.
-3. The answers meet their block again, which spreads them over its tokens.
+3. The answers meet their block, formed anew from the texts, which spreads them over its tokens.
 
 However frequent an n-gram is, its shard hears of it once per block. N-grams are told apart by
 64-bit hashes, and none is pruned.
@@ -13,7 +13,7 @@ However frequent an n-gram is, its shard hears of it once per block. N-grams are
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 from typing import NamedTuple
@@ -32,9 +32,6 @@ from ledger_spark.llm.columns import whole_text
 from ledger_spark.llm.texts import batch_slices, number_words, offsets_of, owners_of
 from ledger_spark.session import ship_package
 
-# The ``order`` of the one row that carries a block's own documents.
-DOCUMENTS = 0
-
 _ROWS = pa.schema(
     {"block": pa.int64(), "order": pa.int32(), "shard": pa.int64(), "arrays": pa.list_(pa.binary())}
 )
@@ -136,11 +133,31 @@ class Block:
             keys = (contexts ^ contexts >> 29) * np.uint64(_ODD_MULTIPLIER) + words
 
 
-def _ask(block: Block, number: int, order: int, shards: int) -> Iterator[dict]:
-    # The content is part of the name, so answers can never be taken for those of another block.
-    place = TaskContext.get().partitionId() << 32 | number
-    name = xxhash.xxh64_intdigest(block.tokens, seed=place) >> 1
-    yield _row(name, DOCUMENTS, name, *block.arrays())
+def _blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[Block]:
+    """Each batch in equal parts; a small rest would find few repeats in itself, and ask much."""
+    for batch in batches:
+        size = pc.sum(pc.binary_length(batch["text"])).as_py()
+        for rows in batch_slices(batch["text"], size // max(1, size // block_bytes) + 1):
+            yield Block.of_texts(batch[rows])
+
+
+def _map_blocks(
+    texts: DataFrame, block_bytes: int, rows_of: Callable[[Block, int], Iterable[dict]]
+) -> DataFrame:
+    """The rows that are made of each block and its name."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first = TaskContext.get().partitionId() << 32
+        for place, block in enumerate(_blocks(batches, block_bytes), start=first):
+            # The content is part of the name, so answers are never taken for another block's.
+            name = xxhash.xxh64_intdigest(block.tokens, seed=place) >> 1
+            yield pa.RecordBatch.from_pylist(list(rows_of(block, name)), _ROWS)
+
+    # Both readings of a partition, and any repeated task, must form the same blocks.
+    return texts.sortWithinPartitions(*texts.columns).mapInArrow(run, from_arrow_schema(_ROWS))
+
+
+def _ask(block: Block, name: int, order: int, shards: int) -> Iterator[dict]:
     counted = np.repeat(block.training, np.diff(block.offsets))
     for length, runs in enumerate(block.runs(order), start=1):
         counts = np.add.reduceat(counted[runs.places], np.flatnonzero(runs.opens), dtype=np.int32)
@@ -150,8 +167,6 @@ def _ask(block: Block, number: int, order: int, shards: int) -> Iterator[dict]:
 
 
 def _answer(shard: pa.Table) -> pa.Table:
-    if shard["order"][0].as_py() == DOCUMENTS:
-        return shard
     rows = shard.to_pylist()
     counts = [_expand(row["arrays"][1]) for row in rows]
     keys = np.concatenate([np.cumsum(_expand(row["arrays"][0])) for row in rows])
@@ -166,47 +181,16 @@ def _answer(shard: pa.Table) -> pa.Table:
     return pa.Table.from_pylist(answered, _ROWS)
 
 
-def count_ngrams(docs: DataFrame, training: Column, order: int, block_bytes: int) -> DataFrame:
-    """Rows partitioned by ``block``; those of one block make a ``CountedBlock``.
-
-    There are as many shards as blocks of ``block_bytes``, so neither grows with the corpus.
-    """
-    texts = docs.select(
-        F.col("doc_id").cast("bigint").alias("doc_id"),
-        F.coalesce(training, F.lit(False)).alias("training"),
-        whole_text().alias("text"),
-    )
-    size = texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0
-    shards = max(docs.sparkSession.sparkContext.defaultParallelism, size // block_bytes)
-
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = (one[rows] for one in batches for rows in batch_slices(one["text"], block_bytes))
-        for number, part in enumerate(parts):
-            rows = _ask(Block.of_texts(part), number, order, shards)
-            yield pa.RecordBatch.from_pylist(list(rows), _ROWS)
-
-    ship_package(docs.sparkSession)
-    schema = from_arrow_schema(_ROWS)
-    return (
-        # A task that is run again must form the same blocks.
-        texts.sortWithinPartitions("doc_id", "training", "text")
-        .mapInArrow(ask, schema)
-        .repartition(shards, "order", "shard")
-        .groupBy("order", "shard")
-        .applyInArrow(_answer, schema)
-        .repartition(shards, "block")
-    )
-
-
 class CountedBlock:
     """A block together with the answers of the shards."""
 
-    def __init__(self, rows: pa.Table):
+    def __init__(self, documents: pa.Table, answers: pa.Table):
+        if len(documents) != 1 or not len(answers):
+            raise RuntimeError("The documents differed between two readings; store them first")
+        self.block = Block.of_arrays(list(map(_expand, documents["arrays"][0].as_py())))
         by_order: dict[int, list] = {}
-        ordered = rows.select(_ROWS.names).sort_by([("order", "ascending"), ("shard", "ascending")])
-        for row in ordered.to_pylist():
+        for row in answers.sort_by([("order", "ascending"), ("shard", "ascending")]).to_pylist():
             by_order.setdefault(row["order"], []).append(list(map(_expand, row["arrays"])))
-        self.block = Block.of_arrays(*by_order.pop(DOCUMENTS))
         self._totals = [np.concatenate([one[0] for one in parts]) for parts in by_order.values()]
         # Over all blocks, this adds up to the number of different training tokens.
         self.vocabulary_share = sum(known.item() for _, known in by_order[1])
@@ -218,11 +202,47 @@ class CountedBlock:
         """
         counts, owners = [], owners_of(self.block.offsets)
         for runs, totals in zip(self.block.runs(len(self._totals)), self._totals):
-            if len(totals) != len(runs.keys):
-                raise RuntimeError("The documents changed while they were being counted")
             counts.append(runs.spread(totals, runs.opens))
             if without_own:
                 opens = runs.opens | (np.diff(owners[runs.places], prepend=-1) != 0)
                 own = runs.spread(np.diff(np.flatnonzero(opens), append=len(opens)), opens)
                 counts[-1] -= own * self.block.training[owners]
         return counts
+
+
+class CountedCorpus:
+    """The blocks of a corpus and their answers, which a query can go through more than once.
+
+    There are as many shards as blocks of ``block_bytes``, so neither grows with the corpus. The
+    documents are read three times, and must be the same each time.
+    """
+
+    def __init__(self, docs: DataFrame, training: Column, order: int, block_bytes: int):
+        texts = docs.select(
+            F.col("doc_id").cast("bigint").alias("doc_id"),
+            F.coalesce(training, F.lit(False)).alias("training"),
+            whole_text().alias("text"),
+        )
+        size = texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0
+        shards = max(docs.sparkSession.sparkContext.defaultParallelism, size // block_bytes)
+        ship_package(docs.sparkSession)
+        self._documents = _map_blocks(
+            texts, block_bytes, lambda block, name: [_row(name, 0, 0, *block.arrays())]
+        ).repartition(shards, "block")
+        self._answers = (
+            _map_blocks(texts, block_bytes, lambda block, name: _ask(block, name, order, shards))
+            .repartition(shards, "order", "shard")
+            .groupBy("order", "shard")
+            .applyInArrow(_answer, from_arrow_schema(_ROWS))
+            .repartition(shards, "block")
+        )
+
+    def map(self, work: Callable[..., pa.Table], schema: str, **constants: Column) -> DataFrame:
+        """What ``work`` makes of each ``CountedBlock`` and, by name, the constants' values."""
+
+        def run(documents: pa.Table, answers: pa.Table) -> pa.Table:
+            values = {name: documents[name][0].as_py() for name in names}
+            return work(CountedBlock(documents, answers), **values)
+
+        names, blocks = list(constants), self._documents.withColumns(constants).groupBy("block")
+        return blocks.cogroup(self._answers.groupBy("block")).applyInArrow(run, schema)
