@@ -5,17 +5,20 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from ledger_spark.llm import (
     corpus,
     encoding,
+    interpolation,
     language,
     quality,
     queries,
     repetition,
     secret_scan,
+    simhash,
     toxicity,
 )
 from ledger_spark.llm.training import Sample
@@ -75,6 +78,27 @@ def test_queries_on_tables_with_nothing_in_them(spark, tmp_path, query, rows):
     assert len(query(spark, write_corpus(tmp_path, rows)).collect()) == len(rows)
 
 
+@pytest.mark.parametrize(
+    "operator",
+    [
+        lambda docs: interpolation.score_texts(docs, F.col("doc_id") % 5 > 0, block_bytes=3000),
+        simhash.group_near_duplicates,
+        queries.sequence_layout,
+    ],
+    ids=["scores", "groups", "layout"],
+)
+def test_tasks_that_die_once_change_no_result(spark, operator):
+    @F.arrow_udf("string")
+    def dying(texts):
+        if TaskContext.get().attemptNumber() == 0:
+            raise InterruptedError
+        return texts
+
+    docs = documents(spark, [(number, prose(number % 70, 40)) for number in range(100)])
+    retried = operator(docs.withColumn("text", dying("text")))
+    assert sorted(retried.collect()) == sorted(operator(docs).collect())
+
+
 def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path, [])).collect() == []
 
