@@ -1,3 +1,3 @@
 """Find, land, consolidate and analyse the quarterly statements of health-plan operators."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

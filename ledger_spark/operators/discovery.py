@@ -5,6 +5,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 from datetime import date
 from functools import cached_property, reduce
@@ -93,11 +94,11 @@ def page_links(fetches: DataFrame, year_pattern: str = YEAR_PATTERN) -> DataFram
     )
 
 
-def link_index(fetches: DataFrame, search: Search) -> Lookup:
+def link_index(fetches: DataFrame, search: Search, kept: Sequence[str]) -> Lookup:
     """The ``folders`` and ``archives`` that each readable ``page_url`` links to, parsed once.
 
     ``greatest`` holds the only archives of the page that a portal can select. Selecting so takes
-    no longer for a long page, however many portals link to it.
+    no longer for a long page, however many portals link to it. Of the two, those ``kept`` stay.
     """
     links = F.col("links")
     greatest = F.slice(F.sort_array(F.array_distinct("archives"), asc=False), 1, search.keep)
@@ -110,6 +111,7 @@ def link_index(fetches: DataFrame, search: Search) -> Lookup:
             archive_targets(links, search.year_pattern).alias("archives"),
         )
         .withColumn("greatest", greatest)
+        .select("page_url", "folders", *kept)
     )
     return Lookup(pages, "page_url", rows_per_slice=_VISITS_PER_SLICE)
 
@@ -140,17 +142,23 @@ def year_folder_states(portals: DataFrame, fetches: DataFrame, search: Search) -
 class Walk:
     """Each portal's ``visits`` to readable pages, from the year folders down.
 
-    A visit has its page's ``archives`` and ``greatest`` from the ``index`` of all pages. Nothing
-    is remembered between visits: a folder that is linked twice is visited twice.
+    A visit has these ``links`` of its page from the ``index`` of all pages. Nothing is remembered
+    between visits: a folder that is linked twice is visited twice.
     """
 
-    def __init__(self, portals: DataFrame, fetches: DataFrame, search: Search):
-        self.index = link_index(fetches, search)
+    def __init__(
+        self,
+        portals: DataFrame,
+        fetches: DataFrame,
+        search: Search,
+        links: Sequence[str] = ("archives", "greatest"),
+    ):
+        self.index = link_index(fetches, search, links)
         pages = year_folders(spread(portals), search).withColumnRenamed("url", "page_url")
         levels = []
         for depth in range(search.depth):
             visited = self.index.join(pages).withColumn("depth", F.lit(depth))
-            levels.append(visited.select(*_VISIT, "archives", "greatest"))
+            levels.append(visited.select(*_VISIT, *links))
             pages = visited.select("portal_id", "ano", F.explode("folders").alias("page_url"))
         self.visits = reduce(DataFrame.unionByName, levels)
 

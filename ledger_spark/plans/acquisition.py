@@ -12,7 +12,7 @@ from ledger_spark.operators.discovery import Search
 from ledger_spark.operators.skew import Lookup
 from ledger_spark.operators.statements import ARCHIVE_KEY, CLAIM_COLUMNS, STANDARD_RULES, ClaimRules
 from ledger_spark.plans.consolidation import consolidate, restore_landing
-from ledger_spark.plans.listings import LOGGED_SEARCH, logged_visits, logged_walk
+from ledger_spark.plans.listings import LOGGED_SEARCH, logged_picks, logged_walk
 from ledger_spark.scratch import checkpoint, scratch_folder
 from ledger_spark.sinks.store import Store
 from ledger_spark.sources import landing, tables
@@ -51,7 +51,7 @@ def plan(
     spark: SparkSession, data_dir: str, landed: DataFrame, output_dir: str, search: Search
 ) -> Acquisition:
     """Replace the tables ``plan``, with the files not yet ``landed``, and ``failures``."""
-    portals, visits = tables.portals(spark, data_dir), logged_visits(spark, data_dir, search)
+    portals, visits = tables.portals(spark, data_dir), logged_picks(spark, data_dir, search)
     wanted = checkpoint(downloads.wanted_files(portals, visits, search.keep))
     without_archives = portals.join(wanted, "portal_id", "left_anti")
     store = Store(spark, output_dir)
@@ -72,7 +72,7 @@ def acquire(
     fails if it finds no archive or loses the registry file. The tables ``downloads`` and ``runs``
     in ``output_dir`` report on it.
     """
-    portals, visits = tables.portals(spark, data_dir), logged_visits(spark, data_dir, search)
+    portals, visits = tables.portals(spark, data_dir), logged_picks(spark, data_dir, search)
     responses = tables.file_responses(spark, data_dir)
     landed = landing.list_files(landing.with_folder(portals, landing_dir))
     wanted = downloads.wanted_files(portals, visits, search.keep)
@@ -122,7 +122,7 @@ def remote_comparison(
     """
     if "path" in landed.columns:
         landed = map_archives(
-            landing.spread_by_size(landed), lambda content: [(content,)], "file_bytes binary"
+            landing.spread_by_size(landed), lambda file: [(file.read(),)], "file_bytes binary"
         )
     walk, responses = logged_walk(spark, data_dir, search), tables.file_responses(spark, data_dir)
     return downloads.compare_with_remote(walk, responses, landed)

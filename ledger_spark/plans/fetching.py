@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ledger_spark import storage
 from ledger_spark.operators import discovery, downloads
 from ledger_spark.operators.discovery import Search
-from ledger_spark.plans.listings import logged_visits
+from ledger_spark.plans.listings import logged_picks
 from ledger_spark.scratch import materialize
 from ledger_spark.sources import tables, web
 from ledger_spark.sources.web import Client, http_get
@@ -37,7 +37,7 @@ def log_downloads(
 
     Only whole files are kept. A download that fails or breaks off is tried again by the next run.
     """
-    portals, visits = tables.portals(spark, data_dir), logged_visits(spark, data_dir, search)
+    portals, visits = tables.portals(spark, data_dir), logged_picks(spark, data_dir, search)
     missing = downloads.not_landed(downloads.wanted_files(portals, visits, search.keep), landed)
     urls, log = missing.select("url").distinct(), tables.location(data_dir, "file_responses")
     if storage.exists(spark, log):

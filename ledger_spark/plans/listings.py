@@ -22,6 +22,12 @@ def logged_visits(spark: SparkSession, data_dir: str, search: Search) -> DataFra
     return logged_walk(spark, data_dir, search).visits
 
 
+def logged_picks(spark: SparkSession, data_dir: str, search: Search) -> DataFrame:
+    """The ``logged_visits`` with only the ``greatest`` archives, which is enough to select from."""
+    portals, fetches = tables.portals(spark, data_dir), tables.listing_pages(spark, data_dir)
+    return Walk(portals, fetches, search, links=["greatest"]).visits
+
+
 def extract_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """The resolved links of the current directory pages, each an archive, a folder or other."""
     return discovery.page_links(tables.listing_pages(spark, data_dir))
@@ -42,7 +48,7 @@ def walk_listings(spark: SparkSession, data_dir: str, search: Search = LOGGED_SE
 
 def top_archives(spark: SparkSession, data_dir: str, search: Search = LOGGED_SEARCH) -> DataFrame:
     """Each portal's three latest archives, where latest means the greatest URL."""
-    return discovery.greatest_urls(logged_visits(spark, data_dir, search), search.keep)
+    return discovery.greatest_urls(logged_picks(spark, data_dir, search), search.keep)
 
 
 def latest_archives_by_period(

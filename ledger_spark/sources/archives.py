@@ -11,9 +11,10 @@ import io
 import sys
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass
 from itertools import accumulate, compress, islice
-from typing import NamedTuple
+from typing import BinaryIO, NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -101,9 +102,15 @@ def _column_of(values: Sequence, kind: pa.DataType) -> pa.Array:
     return pa.array(values, kind)
 
 
+def _content(source: bytes | str | None) -> AbstractContextManager[BinaryIO | None]:
+    if isinstance(source, str):
+        return storage.seekable_file(source)
+    return nullcontext(None if source is None else io.BytesIO(source))
+
+
 def map_archives(
     files: DataFrame,
-    unpack: Callable[[bytes | None], Iterable[tuple]],
+    unpack: Callable[[BinaryIO | None], Iterable[tuple]],
     schema: str,
     opened: Column | None = None,
 ) -> DataFrame:
@@ -125,14 +132,15 @@ def map_archives(
             batch = batch.append_column(field.name, _column_of(values, field.type))
         return batch
 
+    def records_of(cell: pa.Scalar) -> Iterator[tuple]:
+        with _content(cell.as_py()) as content:
+            yield from unpack(content)
+
     def unpack_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             kept, owners, records, size = batch.drop_columns([source]), [], [], 0
             for index, cell in enumerate(batch[source]):
-                content = cell.as_py()
-                if isinstance(content, str):
-                    content = storage.read_bytes(content)
-                for record in unpack(content):
+                for record in records_of(cell):
                     owners.append(index)
                     records.append(record)
                     size += sum(map(sys.getsizeof, record))
@@ -157,9 +165,9 @@ def _read_through(reader: TableReader, open_member: Opener) -> tuple[Row, int, I
     return header + [None] * (width - len(header)), count, blocks
 
 
-def blocks_of_archive(content: bytes | None, formats: Formats = Formats()) -> Iterator[Block]:
+def blocks_of_archive(content: BinaryIO | None, formats: Formats = Formats()) -> Iterator[Block]:
     """The head block of one archive, and then the rows of its first table."""
-    archive = None if content is None else attempt(zipfile.ZipFile, io.BytesIO(content))
+    archive = None if content is None else attempt(zipfile.ZipFile, content)
     if archive is None:
         yield Block("unopened" if content is None else "bad_archive")
         return
@@ -213,7 +221,7 @@ def read_blocks(
     One task has to unpack an archive, but the blocks of an ``oversized`` one go on to all cores.
     """
 
-    def unpack(content: bytes | None) -> Iterable[Block]:
+    def unpack(content: BinaryIO | None) -> Iterable[Block]:
         blocks = islice(blocks_of_archive(content, formats), None if with_rows else 1)
         return _pruned(blocks, list(map(plain_name, keep_columns))) if keep_columns else blocks
 
@@ -241,8 +249,8 @@ def block_rows(blocks: DataFrame, with_heads: bool = False) -> DataFrame:
     )
 
 
-def _directory(content: bytes) -> Iterator[tuple]:
-    archive = attempt(zipfile.ZipFile, io.BytesIO(content))
+def _directory(content: BinaryIO) -> Iterator[tuple]:
+    archive = attempt(zipfile.ZipFile, content)
     tables = 0
     for number, member in enumerate(archive.infolist() if archive else (), start=1):
         tabular = member.filename.lower().endswith(TABLE_SUFFIXES)

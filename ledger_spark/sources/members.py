@@ -11,6 +11,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from ledger_spark.storage import ReadFailure
+
 Opener = Callable[[], BinaryIO]
 Row = list[str | None]
 # A header, and the data rows in blocks of bounded size.
@@ -57,14 +59,14 @@ def plain_name(name: str | None) -> str:
 
 
 def attempt(action: Callable, *arguments):
-    """The result of decoding bytes that are already in memory, or ``None`` if they are damaged.
+    """The result of decoding some bytes, or ``None`` if they are damaged.
 
-    Damage surfaces as almost any exception. Lack of memory is no verdict on the file, so that
-    fails the task.
+    Damage surfaces as almost any exception. Lack of memory and failing storage are no verdict on
+    the file, so those fail the task.
     """
     try:
         return action(*arguments)
-    except MemoryError:
+    except (MemoryError, ReadFailure):
         raise
     except Exception:
         return None

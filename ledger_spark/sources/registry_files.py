@@ -5,6 +5,7 @@ from __future__ import annotations
 import io
 from collections import deque
 from collections.abc import Iterator
+from typing import BinaryIO
 
 from pyspark.sql import DataFrame
 
@@ -26,7 +27,8 @@ def _is_sound(content: bytes) -> bool:
     return header == HEADER
 
 
-def _blocks(content: bytes) -> Iterator[tuple]:
+def _blocks(file: BinaryIO) -> Iterator[tuple]:
+    content = file.read()
     readable, row_no = bool(attempt(_is_sound, content)), 1
     yield readable, 0, block_of([])
     for rows in _table(content)[1] if readable else ():

@@ -10,6 +10,7 @@ import zlib
 from collections import deque
 from collections.abc import Iterator
 from itertools import chain, islice, tee
+from typing import BinaryIO
 from xml.etree.ElementTree import ParseError
 
 from pyspark.sql import DataFrame
@@ -83,10 +84,11 @@ def _rebuilt(content: bytes, nested: bool = False) -> bytes:
     return result.getvalue()
 
 
-def _rebuilt_if_damaged(content: bytes) -> Iterator[tuple[str, bytes]]:
+def _rebuilt_if_damaged(content: BinaryIO) -> Iterator[tuple[str, bytes]]:
     status = next(blocks_of_archive(content)).status
     if status in _DAMAGE:
-        yield status, _rebuilt(content)
+        content.seek(0)
+        yield status, _rebuilt(content.read())
 
 
 def rebuild_damaged(archives: DataFrame) -> DataFrame:

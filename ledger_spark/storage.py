@@ -6,17 +6,21 @@ through Arrow and are for use inside tasks, which get their locations from ``qua
 
 from __future__ import annotations
 
+import io
 import posixpath
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import cache
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import SparkSession
 
 _UNFINISHED = ".unfinished"
+# A file is fetched in stretches of this size, so a smaller one takes a single request.
+READ_AT_ONCE = 8 << 20
 
 # Hadoop's URI schemes that Arrow knows under another name.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
@@ -127,6 +131,45 @@ def read_bytes(location: str) -> bytes:
         return stream.read()
 
 
+class ReadFailure(Exception):
+    """Storage failed in the middle of a file, which says nothing about the file's content."""
+
+
+class _InStretches(io.RawIOBase):
+    def __init__(self, file: pa.NativeFile):
+        self._file, self._size, self._place = file, file.size(), 0
+
+    def readable(self) -> bool:
+        return True
+
+    def seekable(self) -> bool:
+        return True
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        origin = {io.SEEK_SET: 0, io.SEEK_CUR: self._place, io.SEEK_END: self._size}[whence]
+        self._place = min(max(origin + offset, 0), self._size)
+        return self._place
+
+    def readinto(self, buffer: memoryview) -> int:
+        try:
+            data = self._file.read_at(min(len(buffer), self._size - self._place), self._place)
+        except OSError as error:
+            raise ReadFailure from error
+        buffer[: len(data)] = data
+        self._place += len(data)
+        return len(data)
+
+
+@contextmanager
+def seekable_file(location: str) -> Iterator[BinaryIO]:
+    """A file of any size for decoders that jump about in it; it raises only ``ReadFailure``."""
+    with open_file(location) as file:
+        if file.size() <= READ_AT_ONCE:
+            yield io.BytesIO(file.read())
+        else:
+            yield io.BufferedReader(_InStretches(file), READ_AT_ONCE)
+
+
 @contextmanager
 def new_draft(location: str) -> Iterator[tuple[pa.NativeFile, str]]:
     """A stream to a new, hidden file beside the location, and that file's own location."""

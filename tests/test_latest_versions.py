@@ -92,7 +92,7 @@ def test_operators_and_their_claims(spark, tmp_path, given):
     for claim in claims:
         if (number := number_of(claim["reg_ans"])) is not None:
             amounts[claim["portal_id"], number].append(brute_force.money(claim["amount_text"]))
-    references = [key for key, own in amounts.items() for _ in own]
+    owners = [key for key, own in amounts.items() for _ in own]
     operators = [
         (*key, *details.get(key, (False, None, None)), len(amounts[key]), sum(amounts[key]))
         for key in details | amounts
@@ -101,9 +101,9 @@ def test_operators_and_their_claims(spark, tmp_path, given):
     files = latest.updated_folders(spark, given.dir)
     store = latest.load_with_registry(tables.portals(spark, given.dir), files, tmp_path)
     assert_same_rows(store.read("operators"), operators)
-    assert_same_rows(store.read("claims").select("portal_id", "operator_no"), references)
+    assert_same_rows(store.read("claims").select("portal_id", "operator_no"), owners)
     assert_same_rows(store.read("registry_problems"), problems)
-    assert store.read("quarantined_claims").count() == len(claims) - len(references)
+    assert store.read("quarantined_claims").count() == len(claims) - len(owners)
     assert store.read("quarantined_records").count() == malformed
 
 

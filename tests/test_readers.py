@@ -3,10 +3,13 @@
 import io
 import random
 import zipfile
+from contextlib import nullcontext
+from types import SimpleNamespace
 
 import pandas as pd
 import pytest
 
+from ledger_spark import storage
 from ledger_spark.operators import statements
 from ledger_spark.operators.statements import ClaimRules
 from ledger_spark.plans.archives import archive_outcomes, salvage, salvage_damaged_archives
@@ -80,15 +83,34 @@ def test_rows_do_not_depend_on_where_the_text_is_cut(monkeypatch, reader):
 
 def test_a_table_too_long_to_hold_is_read_again(monkeypatch):
     content = claims_archive(*range(50_000))
-    held = list(archives.blocks_of_archive(content))
+    held = list(archives.blocks_of_archive(io.BytesIO(content)))
     monkeypatch.setattr(archives, "BYTES_HELD", 100_000)
-    assert len(held) > 3 and list(archives.blocks_of_archive(content)) == held
+    assert len(held) > 3 and list(archives.blocks_of_archive(io.BytesIO(content))) == held
 
 
 def test_a_very_long_field_is_kept_whole():
     assert read(COMMA, b"a\n" + b"x" * 500_000) == [["a"], ["x" * 500_000]]
 
 
+def test_an_archive_read_in_stretches_gives_the_same_blocks(tmp_path, monkeypatch):
+    monkeypatch.setattr(storage, "READ_AT_ONCE", 10)
+    for content in [*odd_archives().values(), claims_archive(1)[:-30]]:
+        (tmp_path / "a.zip").write_bytes(content)
+        with storage.seekable_file(f"file:{tmp_path}/a.zip") as file:
+            blocks = list(archives.blocks_of_archive(file))
+        assert blocks == list(archives.blocks_of_archive(io.BytesIO(content)))
+
+
+def test_failing_storage_is_not_taken_for_a_bad_archive(monkeypatch):
+    def read_at(*_):
+        raise ConnectionResetError
+
+    remote = SimpleNamespace(size=lambda: 1 << 30, read_at=read_at)
+    monkeypatch.setattr(storage, "open_file", lambda _: nullcontext(remote))
+    with pytest.raises(storage.ReadFailure), storage.seekable_file("remote") as file:
+        next(archives.blocks_of_archive(file))
+
+
 def test_workbook_cells():
     pieces = '<r><t xml:space="preserve"> Even</t></r><r><t>tos</t></r>'
     shared = f"<si>{pieces}<rPh><t>aid</t></rPh></si>"
