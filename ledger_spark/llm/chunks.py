@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
@@ -10,7 +9,7 @@ import pyarrow as pa
 from xxhash import xxh32_intdigest
 
 from ledger_spark.llm.texts import as_bytes, as_texts, offsets_of, owners_of, ranges
-from ledger_spark.llm.tokenizer import word_cuts
+from ledger_spark.llm.tokenizer import Encode, word_cuts
 
 # The gear hash doubles and adds a number for each byte; in 16 bits, that spans the last 16 bytes.
 _WINDOW = 16
@@ -72,7 +71,7 @@ class Chunks:
         self.texts = as_texts(self._data, self._edges)
         self.offsets = self._edges.searchsorted(self._bounds).astype(np.int32)
 
-    def splice(self, ids: pa.ListArray, encode: Callable[[pa.Array], pa.ListArray]) -> pa.ListArray:
+    def splice(self, ids: pa.ListArray, encode: Encode) -> pa.ListArray:
         """The ids of the whole texts, from the ``ids`` of each chunk encoded by itself."""
         chunks = _Ids(ids)
         before, after, seams, tails, heads = self._repair(chunks, encode)
@@ -89,7 +88,7 @@ class Chunks:
         offsets = offsets_of(lengths.sum(axis=1))[self.offsets]
         return pa.ListArray.from_arrays(offsets.astype(np.int32), tokens)
 
-    def _repair(self, chunks: _Ids, encode: Callable[[pa.Array], pa.ListArray]) -> _Seams:
+    def _repair(self, chunks: _Ids, encode: Encode) -> _Seams:
         """A chunk's ids are wrong near a join, so the words around it are encoded again as a seam.
 
         On each side, the seam's part of the chunk must give the very tokens that the chunk has
@@ -108,8 +107,8 @@ class Chunks:
             opens, closes = apart[:-1], apart[1:]
             low, first, last, high = low[opens], joins[opens], joins[closes], high[closes]
             before, after = self._edges.searchsorted(first) - 1, self._edges.searchsorted(last)
-            stretches = (low, high), (low, first), (last, high)
-            seams, tails, heads = (_Ids(encode(self._between(*ends))) for ends in stretches)
+            ids = encode(self._between(np.r_[low, low, last], np.r_[high, first, high]))
+            seams, tails, heads = (_Ids(ids.slice(n * len(low), len(low))) for n in range(3))
             left = chunks.have(before, tails, at_end=True) & seams.share_token(tails, at_end=False)
             right = chunks.have(after, heads, at_end=False) & seams.share_token(heads, at_end=True)
             agreed = (left | np.isin(low, bounds)) & (right | np.isin(high, bounds))

@@ -6,13 +6,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledger_spark.llm.chunks import Chunks
 from ledger_spark.llm.columns import annotate
-from ledger_spark.llm.tokenizer import ENCODED_AT_ONCE, TOKEN_IDS, Codec, load_codec
+from ledger_spark.llm.tokenizer import ENCODED, ENCODED_AT_ONCE, encode_once, load_codec
 from ledger_spark.scratch import materialize
 from ledger_spark.session import ship_package
 
@@ -46,16 +45,6 @@ def shared_chunks(
     return annotate(different, lambda one: [load_codec(vocabulary).encode(one)], "ids array<int>")
 
 
-def _encode_once(chunks: pa.Array, shared: pa.Table, codec: Codec) -> pa.ListArray:
-    """Shared chunks are looked up; any other is encoded once for all texts of the batch."""
-    different = chunks.dictionary_encode()
-    places = pc.index_in(different.dictionary, shared["text"])
-    is_new = places.is_null().to_numpy(zero_copy_only=False)
-    known = shared["ids"].take(places.drop_null()).cast(TOKEN_IDS).combine_chunks()
-    ids = pa.concat_arrays([known, codec.encode(different.dictionary.filter(is_new))])
-    return ids.take(np.argsort(np.argsort(is_new, kind="stable"))[different.indices.to_numpy()])
-
-
 def encode_texts(
     docs: DataFrame,
     vocabulary: str,
@@ -71,12 +60,14 @@ def encode_texts(
     A null or empty text has no ids, and texts of any length are read whole. Every row stays,
     repeated ones too, and an empty table stays empty; the new columns replace any of their names.
     """
-    table = shared_chunks(docs, vocabulary, chunk_bytes, shared_bytes).toArrow().combine_chunks()
-    shared = docs.sparkSession.sparkContext.broadcast(table)
+    table = shared_chunks(docs, vocabulary, chunk_bytes, shared_bytes).toArrow().cast(ENCODED)
+    known = pa.record_batch([column.combine_chunks() for column in table.columns], ENCODED)
+    shared = docs.sparkSession.sparkContext.broadcast(known)
 
     def encode(texts: pa.Array) -> list:
         codec, chunks = load_codec(vocabulary), Chunks(texts, chunk_bytes)
-        ids = chunks.splice(_encode_once(chunks.texts, shared.value, codec), codec.encode)
+        by_chunk, _ = encode_once(chunks.texts, shared.value, codec.encode)
+        ids = chunks.splice(by_chunk, codec.encode)
         return [ids, codec.decode(ids)] if and_decode else [ids]
 
     schema = "ids array<int>, decoded string" if and_decode else "ids array<int>"

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable
 from functools import cache
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -14,13 +15,17 @@ from tokenizers import AddedToken, Tokenizer
 from ledger_spark.llm.texts import WHITE_SPACE, as_bytes, as_texts, batch_slices, offsets_of
 
 TOKEN_IDS = pa.list_(pa.int32())
+ENCODED = pa.schema({"text": pa.string(), "ids": TOKEN_IDS})
 ENCODED_AT_ONCE = 2 << 20
 
+Encode = Callable[[pa.Array], pa.ListArray]
+
 _REMEMBERED_WORDS, _LONGEST_REMEMBERED = 500_000, 40
 # The library needs about a hundred times the memory of the text that it works on.
 _LIBRARY_BATCH_BYTES = 1 << 13
 # The last byte but one of every white-space character beyond ASCII is one of these.
-_IN_WIDE_SPACE = (0x80, 0x81, 0x9A, 0xC2)
+_IN_WIDE_SPACE = b"\x80\x81\x9a\xc2"
+_PUNCTUATION = b'!"#$%&)*,.:;?'
 # No word holds this, since there is a cut in it.
 _BETWEEN_WORDS = "~\n~"
 _PROBE = "It's  one of the\n\n 1,000 CAFÉS\tin town.\r\nYes"
@@ -31,58 +36,73 @@ def vocabulary_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def _among(data: np.ndarray, characters: bytes) -> np.ndarray:
+    return np.isin(np.arange(256), list(characters)).take(data)
+
+
 def word_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """The edges of the texts, and the places where white space surely follows something else."""
-    blanks = np.flatnonzero(data[1:] <= ord(" ")) + 1
-    before, earlier = data[blanks - 1], data[blanks - 2]
-    wide = (before >= 0x80) & np.isin(earlier, _IN_WIDE_SPACE, kind="sort")
-    white = np.isin(data[blanks], list(WHITE_SPACE.encode()), kind="sort")
+    """The edges of the texts and the places where a word surely ends.
+
+    That is where white space follows something else, or punctuation follows a letter.
+    """
+    places = np.flatnonzero(data[1:] < ord("A")) + 1
+    earlier, before, at = data[places - 2], data[places - 1], data[places]
+    may_be_white = (before <= ord(" ")) | (before >= 0x80) & _among(earlier, _IN_WIDE_SPACE)
+    at_space = _among(at, WHITE_SPACE.encode()) & ~may_be_white
+    at_punctuation = _among(at, _PUNCTUATION) & _among(before, ascii_letters.encode())
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[offsets] = is_cut[blanks[white & (before > ord(" ")) & ~wide]] = True
+    is_cut[offsets] = is_cut[places[at_space | at_punctuation]] = True
     return np.flatnonzero(is_cut)
 
 
-def joined(ids: pa.ListArray, offsets: np.ndarray) -> pa.ListArray:
-    """The lists between each two offsets as one list."""
-    return pa.ListArray.from_arrays(ids.offsets.take(offsets), ids.values)
+def encode_once(
+    texts: pa.Array, known: pa.RecordBatch, encode: Encode
+) -> tuple[pa.ListArray, pa.RecordBatch]:
+    """The ids of the texts, encoding each different one once and none that is ``known``.
+
+    ``known`` has ``text, ids`` without repeats. The newly encoded texts are returned in that form.
+    """
+    different = texts.dictionary_encode()
+    places = pc.index_in(known["text"], different.dictionary)
+    old = places.drop_null().to_numpy()
+    new = np.delete(np.arange(len(different.dictionary)), old)
+    unknown = different.dictionary.take(new)
+    learned = pa.record_batch([unknown, encode(unknown)], ENCODED)
+    ids = pa.concat_arrays([known["ids"].filter(places.is_valid()), learned["ids"]])
+    rows = np.empty(len(ids), np.int32)
+    rows[np.concatenate([old, new])] = np.arange(len(ids))
+    return ids.take(rows[different.indices.to_numpy()]), learned
 
 
 class _WordEncoder:
     """Encodes each different word of a batch once, and remembers a bounded number of words."""
 
     def __init__(self, tokenizer: Tokenizer):
-        # One call for many words costs half as much as a call for each; an added token parts them.
+        # One call for many words costs less than a call for each; an added token parts them.
         tokenizer.add_tokens([AddedToken(_BETWEEN_WORDS, normalized=False)])
         self._tokenizer = tokenizer
         self._separator = tokenizer.token_to_id(_BETWEEN_WORDS)
-        self._known: dict[str, bytes] = {}
+        self._known = pa.RecordBatch.from_pylist([], ENCODED)
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
         data, offsets = as_bytes(texts)
         cuts = word_cuts(data, offsets)
-        words = as_texts(data, cuts).dictionary_encode()
-        packed, bounds = as_bytes(pa.array(self._recall(words.dictionary), pa.binary()))
-        ids = pa.ListArray.from_arrays((bounds // 4).astype(np.int32), packed.view(np.int32))
-        return joined(ids.take(words.indices), np.searchsorted(cuts, offsets))
-
-    def _recall(self, vocabulary: pa.Array) -> list[bytes]:
-        words = vocabulary.to_numpy(zero_copy_only=False).tolist()
-        packed = list(map(self._known.get, words))
-        new = [place for place, ids in enumerate(packed) if ids is None]
-        for place, ids in zip(new, self._encode(vocabulary.take(pa.array(new, pa.int32())))):
-            packed[place] = ids
-            # Frequent words come early, so a full memory has those that are worth having.
-            if len(self._known) < _REMEMBERED_WORDS and len(words[place]) <= _LONGEST_REMEMBERED:
-                self._known[words[place]] = ids
-        return packed
-
-    def _encode(self, words: pa.Array) -> Iterator[bytes]:
+        ids, learned = encode_once(as_texts(data, cuts), self._known, self._encode)
+        # Frequent words come early, so a full memory has those that are worth having.
+        if room := _REMEMBERED_WORDS - len(self._known):
+            short = pc.less_equal(pc.binary_length(learned["text"]), _LONGEST_REMEMBERED)
+            self._known = pa.concat_batches([self._known, learned.filter(short).slice(0, room)])
+        return pa.ListArray.from_arrays(ids.offsets.take(cuts.searchsorted(offsets)), ids.values)
+
+    def _encode(self, words: pa.Array) -> pa.ListArray:
+        parts = [np.array([self._separator], np.int32)]
         for batch in batch_slices(words, _LIBRARY_BATCH_BYTES):
-            text = _BETWEEN_WORDS.join(["", *words[batch].to_numpy(zero_copy_only=False), ""])
-            ids = _library_ids(self._tokenizer, text)
-            parts = ids == self._separator
-            offsets = np.flatnonzero(parts) - np.arange(parts.sum())
-            yield from as_texts(ids[~parts], 4 * offsets, pa.binary()).to_numpy(False)
+            text = _BETWEEN_WORDS.join([*words[batch].to_numpy(zero_copy_only=False), ""])
+            parts.append(_library_ids(self._tokenizer, text))
+        ids = np.concatenate(parts)
+        separators = np.flatnonzero(ids == self._separator)
+        offsets = (separators - np.arange(len(separators))).astype(np.int32)
+        return pa.ListArray.from_arrays(offsets, np.delete(ids, separators))
 
 
 def _load(path: str) -> Tokenizer:
@@ -107,9 +127,11 @@ class Codec:
         self._tokenizer = _load(path)
         n_ids = self._tokenizer.get_vocab_size()
         self._tokens = pa.array(map(self._tokenizer.id_to_token, range(n_ids)), pa.string())
-        expected = _library_ids(self._tokenizer, _PROBE)
+        special = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        probe = " and ".join([*special, _PROBE])
+        expected = _library_ids(self._tokenizer, probe)
         self._by_word = _WordEncoder(self._tokenizer)
-        if not np.array_equal(self._by_word(pa.array([_PROBE])).flatten(), expected):
+        if not np.array_equal(self._by_word(pa.array([probe])).flatten(), expected):
             self._tokenizer, self._by_word = _load(path), None
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
