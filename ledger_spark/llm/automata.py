@@ -12,6 +12,8 @@ import numpy as np
 from ledger_spark.llm.texts import PAD
 
 _LANE_BYTES = 250
+# For fewer stretches than this, a plain loop is faster than arrays.
+_FEWEST_LANES = 32
 
 
 def _byte_set(kind, value, flags: int) -> np.ndarray:
@@ -155,11 +157,17 @@ class Automaton:
             states[step] = current = table.take(current + column)
         states = states.T.ravel()
         unsure = np.arange(_LANE_BYTES, len(data), _LANE_BYTES)
-        while len(unsure):
+        while len(unsure) >= _FEWEST_LANES:
             carried = table[states[unsure - 1] + data[unsure]]
             changed = carried != states[unsure]
             states[unsure] = carried
             unsure = unsure[changed & (unsure + 1 < len(data))] + 1
+        moves, symbols, found = map(memoryview, (table, padded, states))
+        for first in unsure.tolist():
+            for place in range(first, len(data)):
+                if (state := moves[found[place - 1] + symbols[place]]) == found[place]:
+                    break
+                found[place] = state
         return states[: len(data)] >> 8
 
 

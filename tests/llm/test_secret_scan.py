@@ -72,10 +72,11 @@ def test_the_automaton_is_minimal():
     assert len(Automaton.compile(["aa*|a+a"]).transitions) == 3
 
 
-def test_a_state_that_never_settles_is_carried_through():
+@pytest.mark.parametrize("runs", [1, 100])
+def test_a_state_that_never_settles_is_carried_through(runs):
     odd_run = Automaton.compile(["ba(aa)*"], anywhere=True)
-    states = odd_run.scan(np.frombuffer(b"b" + b"a" * 1000, np.uint8))
-    assert odd_run.accepts[states].tolist() == [0, *[1, 0] * 500]
+    states = odd_run.scan(np.frombuffer((b"b" + b"a" * 1000) * runs, np.uint8))
+    assert odd_run.accepts[states].tolist() == [0, *[1, 0] * 500] * runs
 
 
 @pytest.mark.parametrize("pattern", ["a{2,4}b?", "[^a]b*", "(?i:A.)+", "(ab|b){2,}", "é[^ab]?"])
