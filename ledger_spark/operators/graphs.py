@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledger_spark.operators.skew import Lookup
-from ledger_spark.scratch import checkpoint, materialize
+from ledger_spark.scratch import checkpoint, checkpoint_and_measure, materialize
 
 
 def reachable(start: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -27,8 +27,9 @@ def reachable(start: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataF
         if met.is_empty:
             break
         known = met.join(reached.select(*columns), "left_semi")
-        frontier = materialize(met.table.join(known, columns, "left_anti"))
-        if frontier.isEmpty():
+        unknown = met.table.join(known, columns, "left_anti")
+        frontier, (new,) = checkpoint_and_measure(unknown, F.count("*"))
+        if not new:
             break
         reached = reached.unionByName(frontier.withColumn("depth", F.lit(steps)))
     return reached
