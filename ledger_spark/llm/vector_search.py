@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledger_spark.llm.norm_buckets import SLACK, Vectors, search
+from ledger_spark.llm.texts import offsets_of
 from ledger_spark.operators.ordering import top_per_key
 from ledger_spark.scratch import materialize
 from ledger_spark.session import ship_package
@@ -58,10 +59,12 @@ def _bands(items: DataFrame, k: int, band_size: int) -> DataFrame:
 
 def _with_floors(queries: DataFrame, bands: DataFrame, k: int, blocking: Blocking) -> DataFrame:
     """Add each query's ``floor``, and the ``last_band`` with an item long enough to reach it."""
-    tops = bands.groupBy("band").agg(F.max("norm").alias("norm")).toArrow().sort_by("band")
+    summary = F.max("norm").alias("norm"), F.count("*").alias("size")
+    tops = bands.groupBy("band").agg(*summary).toArrow().sort_by("band")
     numbers, longest = np.append(0, tops["band"].to_numpy()), tops["norm"].to_numpy()
-    first_band = bands.where(F.col("band") == int(numbers[:2].max()))
-    seeds = first_band.orderBy(F.desc("norm")).limit(blocking.seed_size).toArrow()
+    n_leading = np.count_nonzero(offsets_of(tops["size"].to_numpy())[:-1] < blocking.seed_size)
+    leading = bands.where(F.col("band") <= int(numbers[n_leading]))
+    seeds = leading.orderBy(F.desc("norm")).limit(blocking.seed_size).toArrow()
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
