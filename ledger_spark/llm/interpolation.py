@@ -18,6 +18,7 @@ _FREQUENCY_CLASSES = 48
 # Held-out tokens are counted by bucket and by their estimates to the nearest half power of two.
 # That leaves a bounded number of cells, each with a byte for every order; zero is an estimate of 0.
 _LEVELS_PER_DOUBLING, _LEVEL_OF_ONE = 2, 128
+_HIGHEST_ORDER = 6
 _VOCABULARY_CELL = -1
 _MOST_ITERATIONS, _SETTLED = 200, 1e-4
 
@@ -109,6 +110,8 @@ def _score(counted: CountedBlock, model: dict) -> pa.Table:
 
 
 def _model(corpus: CountedCorpus, order: int) -> DataFrame:
+    if not 1 <= order <= _HIGHEST_ORDER:
+        raise ValueError(f"The order must be from 1 to {_HIGHEST_ORDER}")
     cells = corpus.map(_held_out_cells, "cell bigint, tokens bigint")
     histogram = cells.groupBy("cell").agg(F.sum("tokens").alias("tokens"))
     return histogram.groupBy().applyInArrow(lambda table: _fit(table, order), _MODEL)

@@ -7,14 +7,18 @@ corpus, so documents are handled in blocks and rows carry arrays:
 2. A shard adds the counts up, and answers each block with the totals in the order asked.
 3. The answers meet their block, formed anew from the texts, which spreads them over its tokens.
 
-However frequent an n-gram is, its shard hears of it once per block. N-grams are told apart by
-64-bit hashes, and none is pruned.
+With very many blocks, step 2 takes several levels, as in Zhao and Canny, "Kylix: A Sparse Allreduce
+for Commodity Clusters" (2014): a shard pools the questions of one team of blocks, and asks finer
+shards in turn. Rows so stay large, and however frequent an n-gram is, no task hears of it more
+often than a team has members. N-grams are told apart by 64-bit hashes, and none is pruned.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -32,11 +36,15 @@ from ledger_spark.llm.columns import whole_text
 from ledger_spark.llm.texts import batch_slices, number_words, offsets_of, owners_of
 from ledger_spark.session import ship_package
 
+LARGEST_TEAM = 2048
+
 _ROWS = pa.schema(
     {"block": pa.int64(), "order": pa.int32(), "shard": pa.int64(), "arrays": pa.list_(pa.binary())}
 )
 _START_KEY, _END_KEY = xxhash.xxh64_intdigest(" start"), xxhash.xxh64_intdigest(" end")
 _ODD_MULTIPLIER = 0x9E3779B97F4A7C15
+_BLOCKS_PER_TASK = 1
+_POOL = ("team", "order", "shard")
 
 
 def _compress(numbers: np.ndarray) -> bytes:
@@ -150,35 +158,84 @@ def _map_blocks(
         first = TaskContext.get().partitionId() << 32
         for place, block in enumerate(_blocks(batches, block_bytes), start=first):
             # The content is part of the name, so answers are never taken for another block's.
-            name = xxhash.xxh64_intdigest(block.tokens, seed=place) >> 1
+            seed = xxhash.xxh64_intdigest(block.token_keys, place)
+            name = xxhash.xxh64_intdigest(block.tokens, seed) >> 1
             yield pa.RecordBatch.from_pylist(list(rows_of(block, name)), _ROWS)
 
     # Both readings of a partition, and any repeated task, must form the same blocks.
-    return texts.sortWithinPartitions(*texts.columns).mapInArrow(run, from_arrow_schema(_ROWS))
+    ordered = texts.sortWithinPartitions("doc_id", "training", "text")
+    return ordered.mapInArrow(run, from_arrow_schema(_ROWS))
+
+
+def _questions(
+    sender: int, order: int, keys: np.ndarray, counts: np.ndarray, shards: int
+) -> Iterator[dict]:
+    """Sorted keys and their counts, as one row for each shard that owns some."""
+    owners = ((keys >> 32) * shards >> 32).view(np.int64)
+    for first, end in pairwise(np.flatnonzero(np.diff(owners, prepend=-1, append=-1))):
+        yield _row(sender, order, owners[first], _steps(keys[first:end]), counts[first:end])
 
 
 def _ask(block: Block, name: int, order: int, shards: int) -> Iterator[dict]:
     counted = np.repeat(block.training, np.diff(block.offsets))
     for length, runs in enumerate(block.runs(order), start=1):
         counts = np.add.reduceat(counted[runs.places], np.flatnonzero(runs.opens), dtype=np.int32)
-        owners = ((runs.keys >> 32) * shards >> 32).view(np.int64)
-        for first, end in pairwise(np.flatnonzero(np.diff(owners, prepend=-1, append=-1))):
-            yield _row(name, length, owners[first], _steps(runs.keys[first:end]), counts[first:end])
-
-
-def _answer(shard: pa.Table) -> pa.Table:
-    rows = shard.to_pylist()
-    counts = [_expand(row["arrays"][1]) for row in rows]
-    keys = np.concatenate([np.cumsum(_expand(row["arrays"][0])) for row in rows])
-    numbers = pa.array(keys).dictionary_encode().indices.to_numpy()
-    totals = np.bincount(numbers, np.concatenate(counts)).astype(np.int64)
-    answers = np.split(totals[numbers], np.cumsum(list(map(len, counts)))[:-1])
-    # Only one answer tells how many n-grams the shard knows, so the blocks' figures add up.
-    known = np.zeros((len(rows), 1), np.int64)
-    known[shard["block"].to_numpy().argmin()] = np.count_nonzero(totals)
-    addresses = ((row["block"], row["order"], row["shard"]) for row in rows)
-    answered = [_row(*address, *arrays) for address, *arrays in zip(addresses, answers, known)]
-    return pa.Table.from_pylist(answered, _ROWS)
+        yield from _questions(name, length, runs.keys, counts, shards)
+
+
+class _Pool:
+    """What one team asks of one shard, added up."""
+
+    def __init__(self, questions: pa.Table):
+        self._rows = questions.sort_by("block").to_pylist()
+        counts = [_expand(row["arrays"][1]) for row in self._rows]
+        keys = np.concatenate([np.cumsum(_expand(row["arrays"][0])) for row in self._rows])
+        different = pa.array(keys.view(np.uint64)).dictionary_encode()
+        self._keys, self._numbers = different.dictionary.to_numpy(), different.indices.to_numpy()
+        self._counts = np.bincount(self._numbers, np.concatenate(counts)).astype(np.int64)
+        self._ends = np.cumsum(list(map(len, counts)))
+
+    def pass_on(self, shards: int) -> pa.Table:
+        """The team's own questions to finer shards."""
+        by_key, first = np.argsort(self._keys), self._rows[0]
+        asked = first["team"], first["order"], self._keys[by_key], self._counts[by_key]
+        return pa.Table.from_pylist(list(_questions(*asked, shards)), _ROWS)
+
+    def answer(self, from_finer: pa.Table | None = None) -> pa.Table:
+        """The answers to the team's members: from its own sums if it is the only team."""
+        totals, known = self._counts.copy(), np.zeros((len(self._rows), 1), np.int64)
+        # Only one answer tells how many n-grams are known, so that the blocks' figures add up.
+        if from_finer is None:
+            known[0] = np.count_nonzero(totals)
+        else:
+            totals[np.argsort(self._keys)], known[0] = _received(from_finer)
+        answers = np.split(totals[self._numbers], self._ends[:-1])
+        addresses = ((row["block"], row["order"], row["shard"]) for row in self._rows)
+        rows = [_row(*address, *arrays) for address, *arrays in zip(addresses, answers, known)]
+        return pa.Table.from_pylist(rows, _ROWS)
+
+
+def _received(answers: pa.Table) -> tuple[np.ndarray, int]:
+    """The totals of one sender's keys of one order, and its share of the known n-grams."""
+    totals, known = zip(*answers.sort_by("shard")["arrays"].to_pylist())
+    return np.concatenate(list(map(_expand, totals))), sum(map(_expand, known)).item()
+
+
+def _answers(
+    questions: DataFrame, teams: int, team_size: int, shards: int, tasks: int
+) -> DataFrame:
+    """A row of totals for each row of questions, by pools of one level and all that follow it."""
+    schema = from_arrow_schema(_ROWS)
+    teamed = questions.withColumn("team", F.col("block") % teams)
+    pools = teamed.repartition(tasks, *_POOL).groupBy(*_POOL)
+    if teams == 1:
+        return pools.applyInArrow(lambda asked: _Pool(asked).answer(), schema)
+    passed_on = pools.applyInArrow(lambda asked: _Pool(asked).pass_on(shards * team_size), schema)
+    finer = _answers(passed_on, -(-teams // team_size), team_size, shards * team_size, tasks)
+    senders = "block", "order", "coarse_shard"
+    returning = finer.withColumn("coarse_shard", F.floor(F.col("shard") / team_size))
+    both = pools.cogroup(returning.repartition(tasks, *senders).groupBy(*senders))
+    return both.applyInArrow(lambda asked, from_finer: _Pool(asked).answer(from_finer), schema)
 
 
 class CountedBlock:
@@ -188,12 +245,11 @@ class CountedBlock:
         if len(documents) != 1 or not len(answers):
             raise RuntimeError("The documents differed between two readings; store them first")
         self.block = Block.of_arrays(list(map(_expand, documents["arrays"][0].as_py())))
-        by_order: dict[int, list] = {}
-        for row in answers.sort_by([("order", "ascending"), ("shard", "ascending")]).to_pylist():
-            by_order.setdefault(row["order"], []).append(list(map(_expand, row["arrays"])))
-        self._totals = [np.concatenate([one[0] for one in parts]) for parts in by_order.values()]
+        orders = range(1, pc.max(answers["order"]).as_py() + 1)
+        by_order = [_received(answers.filter(pc.field("order") == order)) for order in orders]
+        self._totals = [totals for totals, _ in by_order]
         # Over all blocks, this adds up to the number of different training tokens.
-        self.vocabulary_share = sum(known.item() for _, known in by_order[1])
+        self.vocabulary_share = by_order[0][1]
 
     def counts(self, without_own: bool = False) -> list[np.ndarray]:
         """For each order from 1, the training count of the n-gram that ends at each token.
@@ -213,8 +269,8 @@ class CountedBlock:
 class CountedCorpus:
     """The blocks of a corpus and their answers, which a query can go through more than once.
 
-    There are as many shards as blocks of ``block_bytes``, so neither grows with the corpus. The
-    documents are read three times, and must be the same each time.
+    Each level has as many pools as there are blocks of ``block_bytes``, so neither grows with the
+    corpus. The documents are read three times, and must be the same each time.
     """
 
     def __init__(self, docs: DataFrame, training: Column, order: int, block_bytes: int):
@@ -224,18 +280,18 @@ class CountedCorpus:
             whole_text().alias("text"),
         )
         size = texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0
-        shards = max(docs.sparkSession.sparkContext.defaultParallelism, size // block_bytes)
+        cores = docs.sparkSession.sparkContext.defaultParallelism
+        n_blocks = max(cores, size // block_bytes)
+        tasks = max(cores, n_blocks // _BLOCKS_PER_TASK)
+        levels = max(1, math.ceil(math.log(n_blocks, LARGEST_TEAM)))
+        shards = team_size = math.ceil(n_blocks ** (1 / levels))
         ship_package(docs.sparkSession)
         self._documents = _map_blocks(
             texts, block_bytes, lambda block, name: [_row(name, 0, 0, *block.arrays())]
-        ).repartition(shards, "block")
-        self._answers = (
-            _map_blocks(texts, block_bytes, lambda block, name: _ask(block, name, order, shards))
-            .repartition(shards, "order", "shard")
-            .groupBy("order", "shard")
-            .applyInArrow(_answer, from_arrow_schema(_ROWS))
-            .repartition(shards, "block")
-        )
+        ).repartition(tasks, "block")
+        questions = _map_blocks(texts, block_bytes, partial(_ask, order=order, shards=shards))
+        answers = _answers(questions, -(-n_blocks // team_size), team_size, shards, tasks)
+        self._answers = answers.repartition(tasks, "block")
 
     def map(self, work: Callable[..., pa.Table], schema: str, **constants: Column) -> DataFrame:
         """What ``work`` makes of each ``CountedBlock`` and, by name, the constants' values."""

@@ -1,4 +1,5 @@
 from collections import Counter
+from itertools import product
 from math import log10
 
 import numpy as np
@@ -56,6 +57,17 @@ def test_scores_and_weights_match_a_plain_model(spark):
     assert log_likelihood(deleted, weights) == pytest.approx(log_likelihood(deleted, best), 1e-3)
 
 
+@pytest.mark.parametrize("largest_team", [3, 5])
+def test_counting_in_several_levels_gives_the_same_scores(spark, monkeypatch, largest_team):
+    def scores():
+        return sorted(score_texts(docs, F.col("doc_id") % 4 != 0, block_bytes=1000).collect())
+
+    docs = documents(spark, [(number, prose(number % 50, number)) for number in range(80)])
+    expected = scores()
+    monkeypatch.setattr("ledger_spark.llm.ngram_counts.LARGEST_TEAM", largest_team)
+    assert scores() == expected
+
+
 def test_expectation_maximisation_finds_a_known_mixture():
     estimates = np.array([[0.9, 0.1], [0.1, 0.9]])
     tokens = 1e6 * np.array([0.25, 0.75]) @ estimates
@@ -94,3 +106,12 @@ def test_query_counts_every_token(spark, mixed_dir, mixed_texts):
     held_out = [row for row in rows if row.held_out]
     assert sum(row.score for row in held_out) > sum(row.base_score for row in held_out)
     assert "ReusedExchange" in result._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize("order", [1, 2, 4])
+def test_the_probabilities_of_all_texts_add_up_to_one(spark, order):
+    # The word c stands for all unknown ones; texts of over nine words are very unlikely.
+    texts = [" ".join(words) for length in range(10) for words in product("abc", repeat=length)]
+    known = [(-1, text) for text in ["", "", "", "a", "a b", "b", "b a a"] * 3 + [""] * 30]
+    scored = score_texts(documents(spark, [*known, *enumerate(texts)]), F.col("doc_id") < 0, order)
+    assert 0.999 < sum(10**row.score for row in scored.collect() if row.held_out) <= 1
