@@ -92,9 +92,11 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
     It has the group's least id, and is chosen by a hash of the text among rows with the same id.
     """
-    member = unused_name()
-    identity = F.struct(F.col("doc_id").isNull(), "doc_id", F.xxhash64("text"))
-    members = docs.withColumn(member, identity)
-    printed = add_fingerprints(members.select(member, "text"), similarity.shingle_words)
-    kept = _classes(printed, member, similarity).groupBy("root").agg(F.min("first").alias(member))
-    return members.dropDuplicates([member]).join(kept, member, "left_semi").drop(member)
+    key = unused_name()
+    keyed = docs.withColumn(key, F.concat_ws(":", "doc_id", F.xxhash64("text")))
+    member = F.struct(F.col("doc_id").isNull(), "doc_id", key).alias("member")
+    printed = add_fingerprints(keyed.select(member, "text"), similarity.shingle_words)
+    groups = _classes(printed, "member", similarity).groupBy("root")
+    kept = groups.agg(F.min("first")[key].alias(key))
+    # Repeats are dropped before and after the one shuffle of the texts, which the join shares.
+    return keyed.dropDuplicates([key]).join(kept, key, "left_semi").drop(key)

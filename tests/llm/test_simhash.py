@@ -9,6 +9,7 @@ from ledger_spark.llm import queries
 from ledger_spark.llm.hamming_index import link_fingerprints
 from ledger_spark.llm.simhash import drop_near_duplicates, group_near_duplicates
 from tests.llm.support import ascii_lower, documents, prose, words_of
+from tests.support import final_plan, without_broadcasts
 
 
 def plain_fingerprint(text):
@@ -66,3 +67,10 @@ def test_query_matches_all_pairs(spark, mixed_dir, mixed_texts):
     components = plain_components(fingerprints, 2)
     expected = [(key, f"{bits:016x}", components[key]) for key, bits in fingerprints.items()]
     assert sorted(queries.near_duplicate_groups(spark, mixed_dir).collect()) == sorted(expected)
+
+
+def test_dropping_duplicates_shuffles_the_texts_once(spark):
+    with without_broadcasts(spark):
+        kept = drop_near_duplicates(documents(spark, [(n, prose(n % 9, 20)) for n in range(30)]))
+        # The other exchange by the working column is that of the keys which stay.
+        assert final_plan(kept).count("Exchange hashpartitioning(_") == 2
