@@ -37,9 +37,9 @@ def _fingerprints(texts: pa.Array, shingle_words: int) -> np.ndarray:
     widths = np.minimum(n_words, shingle_words)
     counts = np.where(n_words > 0, n_words - widths + 1, 0)
     firsts = ranges(offsets[:-1], counts)
-    shingles = zip(edges[firsts].tolist(), (edges[firsts + widths.repeat(counts)] - 1).tolist())
+    shingles = zip(edges[firsts].data, (edges[firsts + widths.repeat(counts)] - 1).data)
     data = spaced.tobytes()
-    hashes = np.array([xxh64_intdigest(data[start:end], _SEED) for start, end in shingles], "<u8")
+    hashes = np.fromiter((xxh64_intdigest(data[at:end], _SEED) for at, end in shingles), "<u8")
     rows = np.repeat(256 * np.arange(len(texts)), counts)
     votes = [
         np.bincount(rows + part, minlength=256 * len(texts)).reshape(-1, 256) @ _BITS_OF_BYTE
