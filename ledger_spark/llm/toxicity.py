@@ -19,7 +19,15 @@ from pyspark.sql import functions as F
 
 from ledger_spark.llm.columns import add_scores, keep_rows
 from ledger_spark.llm.texts import batch_slices, number_words, owners_of
-from ledger_spark.llm.training import Adam, Sample, SampleBound, draw_sample, judged, sigmoid
+from ledger_spark.llm.training import (
+    Adam,
+    Sample,
+    SampleBound,
+    draw_sample,
+    judged,
+    originals,
+    sigmoid,
+)
 from ledger_spark.scratch import checkpoint_and_measure
 
 _STEM_LENGTHS = (4, 5, 7)
@@ -91,13 +99,13 @@ def risk_gradient(logits: np.ndarray, confirmed: np.ndarray, prior: float) -> np
     """The gradient by each logit of the non-negative risk, with the sigmoid as loss.
 
     The risk on clean texts is estimated as that on unlabelled texts, less the part that the toxic
-    among them contribute. It can only fall below zero by overfitting, and is then pushed back up.
+    among them contribute. It falls below zero only by chance or overfitting, and then counts as 0.
     """
     on_toxic = confirmed * prior / confirmed.sum()
     on_clean = ~confirmed / (~confirmed).sum() - on_toxic
     probabilities = sigmoid(logits)
     slopes = probabilities * (1 - probabilities)
-    return slopes * (-on_clean if on_clean @ probabilities < 0 else on_clean - on_toxic)
+    return slopes * (on_clean * (on_clean @ probabilities > 0) - on_toxic)
 
 
 @dataclass(frozen=True)
@@ -114,10 +122,14 @@ class ToxicityModel:
         confirmed = sample.labels.astype(bool)
         if confirmed.all() or not confirmed.any():
             return cls(pa.array([], pa.string()), np.zeros(0), -np.inf)
-        toxic, unlabelled = sample.texts.filter(confirmed), sample.texts.filter(~confirmed)
+        # The words of one much-copied text must not pass for signs of toxicity.
+        drawn = sample.texts.filter(confirmed), sample.texts.filter(~confirmed)
+        toxic, unlabelled = (texts.filter(originals(texts)) for texts in drawn)
+        prior = min(1.0, prior * (len(toxic) / len(drawn[0])) / (len(unlabelled) / len(drawn[1])))
+        confirmed = np.arange(len(toxic) + len(unlabelled)) < len(toxic)
         terms, lift = _telling_terms(toxic, unlabelled, max_terms)
         penalty = _SPARSITY / len(toxic) ** 0.5 / lift
-        features = _features(sample.texts, terms)
+        features = _features(pa.concat_arrays([toxic, unlabelled]), terms)
         weights, bias = np.zeros(len(terms)), np.log([(prior + 1e-6) / (1 - prior + 1e-6)])
         optimiser = Adam([weights, bias], _LEARNING_RATE, steps)
         for _ in range(steps):
@@ -145,13 +157,13 @@ def fit_toxicity_model(
     """Learn from a sample, within ``bound``, of confirmed toxic documents and of all documents.
 
     A document is confirmed if ``labels.toxic`` is 1; null and contradictory labels are passed over.
-    ``prior`` is the share of toxic documents. Labels of 0 serve only to estimate it, so it must be
-    given if there are none, or if the judged documents were not picked at random. With nothing
-    confirmed, every text scores 0.
+    ``prior`` is the toxic share of the different texts. Labels of 0 serve only to estimate it, so
+    it must be given if there are none, or if the judged documents were not picked at random. With
+    nothing confirmed, every text scores 0.
     """
     label = F.col("label")
     rows, (n_toxic, n_judged) = checkpoint_and_measure(
-        judged(docs, labels, "toxic"), F.count_if(label == 1), F.count(label)
+        judged(docs, labels, "toxic").distinct(), F.count_if(label == 1), F.count(label)
     )
     roles = F.when(label == 1, F.lit([True, False])).otherwise(F.lit([False]))
     sample = draw_sample(docs, rows.withColumn("label", F.explode(roles)), bound)

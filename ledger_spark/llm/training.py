@@ -10,9 +10,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from ledger_spark.llm.columns import whole_text
-from ledger_spark.llm.texts import offsets_of
+from ledger_spark.llm.texts import batch_slices, number_words, offsets_of, owners_of
 from ledger_spark.operators.skew import Lookup
 from ledger_spark.scratch import checkpoint
 
@@ -57,7 +58,7 @@ def draw_sample(docs: DataFrame, labelled: DataFrame, bound: SampleBound) -> Sam
     Texts are drawn by their hash, so the sample does not depend on ids, order or partitioning, and
     copies are drawn once. Only keys are shuffled until the sample is known to be within the bound.
     """
-    labelled = checkpoint(labelled.where(F.col("label").isNotNull()))
+    labelled = checkpoint(labelled.where(F.col("label").isNotNull()).distinct())
     totals = F.count("*").alias("all_texts"), F.sum("n_bytes").alias("all_bytes")
     strata = Lookup(labelled.groupBy("label").agg(*totals), "label")
     excess = F.greatest(F.col("all_texts") / bound.n_texts, F.col("all_bytes") / bound.n_bytes)
@@ -66,7 +67,6 @@ def draw_sample(docs: DataFrame, labelled: DataFrame, bound: SampleBound) -> Sam
         strata.join(labelled.where(F.col("n_bytes") <= bound.n_bytes))
         .select(room_used.alias("room_used"), "text_key", "label", "n_bytes")
         .where(F.col("room_used") <= 1)
-        .distinct()
         .orderBy("room_used", "text_key", "label")
         .limit(bound.n_texts)
         .toArrow()
@@ -79,6 +79,23 @@ def draw_sample(docs: DataFrame, labelled: DataFrame, bound: SampleBound) -> Sam
     return Sample(texts.cast(pa.string()).combine_chunks(), drawn["label"].to_numpy())
 
 
+def originals(texts: pa.Array) -> np.ndarray:
+    """Which texts of a sample are no near copy of an earlier one, by two bands of MinHashes."""
+    multipliers = np.random.default_rng(0).integers(0, 2**64, 4, np.uint64) | 1
+    least = np.full((len(multipliers), len(texts)), 2**64 - 1, np.uint64)
+    for batch in batch_slices(texts):
+        words = number_words(texts[batch])
+        spellings = words.vocabulary.cast(pa.binary()).to_numpy(zero_copy_only=False)
+        keys = np.fromiter(map(xxh64_intdigest, spellings), np.uint64)[words.ids]
+        owners = owners_of(words.offsets) + batch.start
+        within = owners[2:] == owners[:-2]
+        triples = (keys[2:] ^ 3 * keys[1:-1] ^ 5 * keys[:-2])[within]
+        for row, multiplier in zip(least, multipliers):
+            np.minimum.at(row, owners[2:][within], triples * multiplier)
+    firsts = [np.unique(band, return_index=True)[1] for band in least[::2] + least[1::2]]
+    return np.isin(np.arange(len(texts)), np.intersect1d(*firsts)) | (least[0] == 2**64 - 1)
+
+
 def balanced_rows(classes: np.ndarray, shape: tuple, random: np.random.Generator) -> np.ndarray:
     """Row numbers drawn so that each class is as likely as any other."""
     sizes = np.unique_counts(classes).counts

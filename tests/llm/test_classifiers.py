@@ -63,16 +63,16 @@ def test_convolution_gradients(double_precision):
 
 
 def test_the_clean_risk_is_lowered_but_never_below_zero():
-    confirmed = np.array([True, True, False, False, False])
+    confirmed = np.repeat([True, True, False, False, False], 100)
 
     def risks(logits):
-        scores = sigmoid(logits)
-        return 0.3 * (1 - scores[:2]).mean(), scores[2:].mean() - 0.3 * scores[:2].mean()
+        toxic, unlabelled = sigmoid(logits[confirmed]).mean(), sigmoid(logits[~confirmed]).mean()
+        return 0.3 * (1 - toxic), unlabelled - 0.3 * toxic
 
-    usual, overfitted = np.array([1.0, 0, 2, -1, 0]), np.array([4.0, 5, -3, -4, -3])
+    usual, overfitted = np.repeat([[1.0, 0, 2, -1, 0], [4.0, 5, -3, -4, -3]], 100, axis=1)
     gradients = [toxicity.risk_gradient(logits, confirmed, 0.3) for logits in (usual, overfitted)]
     assert_gradients([usual], gradients[:1], lambda: sum(risks(usual)))
-    assert_gradients([overfitted], gradients[1:], lambda: -risks(overfitted)[1])
+    assert_gradients([overfitted], gradients[1:], lambda: risks(overfitted)[0])
 
 
 def test_a_sample_is_bounded_balanced_and_repeatable(spark):
@@ -119,6 +119,16 @@ def test_toxicity_is_learned_without_a_single_clean_label(spark):
     assert kept == {n for n in range(1002) if n % 5}
 
 
+@pytest.mark.parametrize("ending", ["", " {}"], ids=["copies", "near_copies"])
+def test_a_much_copied_toxic_text_casts_no_suspicion_on_clean_ones(spark, ending):
+    texts = [(insulting if n % 10 == 0 else prose)(n, 40 + n % 200) for n in range(1500)]
+    hot = [insulting(-1, 300) + ending.format(n) for n in range(750)]
+    verdicts = labels(spark, [(n, None, int(n % 10 == 0 or n >= 1500)) for n in range(0, 2250, 3)])
+    docs = documents(spark, enumerate(texts + hot))
+    kept = toxicity.drop_toxic(docs, toxicity.fit_toxicity_model(docs, verdicts)).collect()
+    assert {row.doc_id for row in kept} == {n for n in range(1500) if n % 10}
+
+
 def test_quality_goes_by_the_whole_text():
     def junk(seed, n_words):
         return prose(seed, n_words).replace(" ", "### ")
