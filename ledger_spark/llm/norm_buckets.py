@@ -115,6 +115,19 @@ class Matches(NamedTuple):
     ids: np.ndarray
     scores: np.ndarray
 
+    def take(self, places: np.ndarray) -> Matches:
+        return Matches(*(column[places] for column in self))
+
+    def ranks(self) -> np.ndarray:
+        """Each match's place among those of its query, if they are sorted by query."""
+        return np.arange(len(self.rows)) - self.rows.searchsorted(self.rows)
+
+    def best(self, k: int, floors: np.ndarray) -> Matches:
+        """Each query's first ``k`` that reach its floor, by falling score and then by id."""
+        high = self.take(self.scores >= floors[self.rows])
+        ordered = high.take(np.lexsort([high.ids, ~high.scores, high.rows]))
+        return ordered.take(ordered.ranks() < k)
+
 
 def _verify(queries: Vectors, bucket: Vectors, pairs: _Pairs) -> Iterator[Matches]:
     """The pairs' exact products, held within the range of 64 bits; no vector matches its own id."""
@@ -145,11 +158,9 @@ def search(
             _prune_by_length(queries, wide, floors, bucket, k),
             _prune_by_coordinates(queries, narrow, cosines, bucket),
         )
-        verified = [part for pairs in candidates for part in _verify(queries, bucket, pairs)]
-        rows, ids, scores = map(np.concatenate, zip(best, *verified))
-        order = np.lexsort([ids, ~scores, rows])
-        order = order[(scores >= floors[rows])[order]]
-        ranks = np.arange(len(order)) - rows[order].searchsorted(rows[order])
-        kept, last = order[ranks < k], order[ranks == k - 1]
-        best, floors[rows[last]] = Matches(rows[kept], ids[kept], scores[kept]), scores[last]
+        verified = (part for pairs in candidates for part in _verify(queries, bucket, pairs))
+        parts = [best, *(part.best(k, floors) for part in verified)]
+        best = Matches(*map(np.concatenate, zip(*parts))).best(k, floors)
+        last = best.take(best.ranks() == k - 1)
+        floors[last.rows] = last.scores
     return best, floors
