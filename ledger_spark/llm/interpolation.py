@@ -18,7 +18,7 @@ _FREQUENCY_CLASSES = 48
 # Held-out tokens are counted by bucket and by their estimates to the nearest half power of two.
 # That leaves a bounded number of cells, each with a byte for every order; zero is an estimate of 0.
 _LEVELS_PER_DOUBLING, _LEVEL_OF_ONE = 2, 128
-_HIGHEST_ORDER = 6
+_HIGHEST_ORDER = 4
 _VOCABULARY_CELL = -1
 _MOST_ITERATIONS, _SETTLED = 200, 1e-4
 

@@ -1,25 +1,27 @@
 """The count, over all training documents, of the n-grams that end at every token of a corpus.
 
 This is a count and a join by n-gram. A row for each token and order would shuffle many times the
-corpus, so documents are handled in blocks and rows carry arrays:
+corpus, so documents are handled in blocks and rows carry arrays. For one order after the other:
 
 1. A block counts its own n-grams, and sends each different one once to the shard that owns it.
-2. A shard adds the counts up, and answers each block with the totals in the order asked.
-3. The answers meet their block, formed anew from the texts, which spreads them over its tokens.
+2. A shard adds the counts up, and answers each block in the order asked.
+3. The answers meet their block again, which spreads them over its tokens.
+
+An n-gram is in another block only if both of its shorter parts are, so a block asks about no other
+(the Apriori rule; Berberich and Bedathur, "Computing n-Gram Statistics in MapReduce", 2013).
 
 With very many blocks, step 2 takes several levels, as in Zhao and Canny, "Kylix: A Sparse Allreduce
 for Commodity Clusters" (2014): a shard pools the questions of one team of blocks, and asks finer
 shards in turn. Rows so stay large, and however frequent an n-gram is, no task hears of it more
-often than a team has members. N-grams are told apart by 64-bit hashes, and none is pruned.
+often than a team has members. N-grams are told apart by 64-bit hashes, and none is left out.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial
-from itertools import pairwise
+from itertools import islice, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -31,6 +33,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
 from ledger_spark.llm.columns import whole_text
 from ledger_spark.llm.texts import batch_slices, number_words, offsets_of, owners_of
@@ -43,8 +46,7 @@ _ROWS = pa.schema(
 )
 _START_KEY, _END_KEY = xxhash.xxh64_intdigest(" start"), xxhash.xxh64_intdigest(" end")
 _ODD_MULTIPLIER = 0x9E3779B97F4A7C15
-_BLOCKS_PER_TASK = 1
-_POOL = ("team", "order", "shard")
+_POOL = ("team", "shard")
 
 
 def _compress(numbers: np.ndarray) -> bytes:
@@ -126,14 +128,14 @@ class Block:
         shifted[self.offsets[:-1]] = at_start
         return shifted
 
-    def runs(self, order: int) -> Iterator[_Runs]:
+    def runs(self) -> Iterator[_Runs]:
         """Those of the n-grams of each order, from 1 up."""
         keys = words = self.token_keys[self.tokens]
-        # Sorting with the place in the low bits is much faster than an indirect sort. Keys that
-        # differ only there may be cut into several runs, which the shard adds up again.
         low = np.uint64((1 << len(words).bit_length()) - 1)
-        for _ in range(order):
+        while True:
+            # A sort with the place in the low bits leaves little for the slow indirect one.
             places = (np.sort(keys & ~low | np.arange(len(keys), dtype=np.uint64)) & low).view("i8")
+            places = places[np.argsort(keys[places], kind="stable")]
             ordered = keys[places]
             opens = np.concatenate([[True], ordered[1:] != ordered[:-1]])
             yield _Runs(places, opens, ordered[opens])
@@ -141,30 +143,16 @@ class Block:
             keys = (contexts ^ contexts >> 29) * np.uint64(_ODD_MULTIPLIER) + words
 
 
-def _blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[Block]:
+def _block_rows(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
     """Each batch in equal parts; a small rest would find few repeats in itself, and ask much."""
+    name = TaskContext.get().partitionId()
     for batch in batches:
         size = pc.sum(pc.binary_length(batch["text"])).as_py()
         for rows in batch_slices(batch["text"], size // max(1, size // block_bytes) + 1):
-            yield Block.of_texts(batch[rows])
-
-
-def _map_blocks(
-    texts: DataFrame, block_bytes: int, rows_of: Callable[[Block, int], Iterable[dict]]
-) -> DataFrame:
-    """The rows that are made of each block and its name."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first = TaskContext.get().partitionId() << 32
-        for place, block in enumerate(_blocks(batches, block_bytes), start=first):
+            row = _row(0, 0, 0, *Block.of_texts(batch[rows]).arrays())
             # The content is part of the name, so answers are never taken for another block's.
-            seed = xxhash.xxh64_intdigest(block.token_keys, place)
-            name = xxhash.xxh64_intdigest(block.tokens, seed) >> 1
-            yield pa.RecordBatch.from_pylist(list(rows_of(block, name)), _ROWS)
-
-    # Both readings of a partition, and any repeated task, must form the same blocks.
-    ordered = texts.sortWithinPartitions("doc_id", "training", "text")
-    return ordered.mapInArrow(run, from_arrow_schema(_ROWS))
+            name = xxhash.xxh64_intdigest(b"".join(row["arrays"]), name) >> 1
+            yield pa.RecordBatch.from_pylist([row | {"block": name}], _ROWS)
 
 
 def _questions(
@@ -176,13 +164,6 @@ def _questions(
         yield _row(sender, order, owners[first], _steps(keys[first:end]), counts[first:end])
 
 
-def _ask(block: Block, name: int, order: int, shards: int) -> Iterator[dict]:
-    counted = np.repeat(block.training, np.diff(block.offsets))
-    for length, runs in enumerate(block.runs(order), start=1):
-        counts = np.add.reduceat(counted[runs.places], np.flatnonzero(runs.opens), dtype=np.int32)
-        yield from _questions(name, length, runs.keys, counts, shards)
-
-
 class _Pool:
     """What one team asks of one shard, added up."""
 
@@ -202,29 +183,32 @@ class _Pool:
         return pa.Table.from_pylist(list(_questions(*asked, shards)), _ROWS)
 
     def answer(self, from_finer: pa.Table | None = None) -> pa.Table:
-        """The answers to the team's members: from its own sums if it is the only team."""
-        totals, known = self._counts.copy(), np.zeros((len(self._rows), 1), np.int64)
+        """For each key asked, one more than its total, or 0 if no one else has asked about it."""
+        replies = (self._counts + 1) * (np.bincount(self._numbers) > 1)
         # Only one answer tells how many n-grams are known, so that the blocks' figures add up.
+        known = np.zeros((len(self._rows), 1), np.int64)
         if from_finer is None:
-            known[0] = np.count_nonzero(totals)
+            known[0] = np.count_nonzero(self._counts)
         else:
-            totals[np.argsort(self._keys)], known[0] = _received(from_finer)
-        answers = np.split(totals[self._numbers], self._ends[:-1])
+            by_key, (of_all_teams, known[0]) = np.argsort(self._keys), _received(from_finer)
+            replies[by_key] = np.maximum(replies[by_key], of_all_teams)
+        answers = np.split(replies[self._numbers], self._ends[:-1])
         addresses = ((row["block"], row["order"], row["shard"]) for row in self._rows)
         rows = [_row(*address, *arrays) for address, *arrays in zip(addresses, answers, known)]
         return pa.Table.from_pylist(rows, _ROWS)
 
 
 def _received(answers: pa.Table) -> tuple[np.ndarray, int]:
-    """The totals of one sender's keys of one order, and its share of the known n-grams."""
-    totals, known = zip(*answers.sort_by("shard")["arrays"].to_pylist())
-    return np.concatenate(list(map(_expand, totals))), sum(map(_expand, known)).item()
+    """The replies to one sender's keys of one order, and its share of the known n-grams."""
+    rows = answers.sort_by("shard")["arrays"].to_pylist()
+    replies = np.concatenate([np.zeros(0, np.int64), *(_expand(replies) for replies, _ in rows)])
+    return replies, sum(_expand(known).item() for _, known in rows)
 
 
 def _answers(
     questions: DataFrame, teams: int, team_size: int, shards: int, tasks: int
 ) -> DataFrame:
-    """A row of totals for each row of questions, by pools of one level and all that follow it."""
+    """A row of answers for each row of questions, by pools of one level and all that follow it."""
     schema = from_arrow_schema(_ROWS)
     teamed = questions.withColumn("team", F.col("block") % teams)
     pools = teamed.repartition(tasks, *_POOL).groupBy(*_POOL)
@@ -232,24 +216,44 @@ def _answers(
         return pools.applyInArrow(lambda asked: _Pool(asked).answer(), schema)
     passed_on = pools.applyInArrow(lambda asked: _Pool(asked).pass_on(shards * team_size), schema)
     finer = _answers(passed_on, -(-teams // team_size), team_size, shards * team_size, tasks)
-    senders = "block", "order", "coarse_shard"
+    senders = "block", "coarse_shard"
     returning = finer.withColumn("coarse_shard", F.floor(F.col("shard") / team_size))
     both = pools.cogroup(returning.repartition(tasks, *senders).groupBy(*senders))
     return both.applyInArrow(lambda asked, from_finer: _Pool(asked).answer(from_finer), schema)
 
 
 class CountedBlock:
-    """A block together with the answers of the shards."""
-
-    def __init__(self, documents: pa.Table, answers: pa.Table):
-        if len(documents) != 1 or not len(answers):
-            raise RuntimeError("The documents differed between two readings; store them first")
-        self.block = Block.of_arrays(list(map(_expand, documents["arrays"][0].as_py())))
-        orders = range(1, pc.max(answers["order"]).as_py() + 1)
-        by_order = [_received(answers.filter(pc.field("order") == order)) for order in orders]
-        self._totals = [totals for totals, _ in by_order]
+    """A block together with the answers about its n-grams up to some ``order``."""
+
+    def __init__(self, documents: pa.Table, answers: pa.Table, order: int):
+        (row,) = documents.select(_ROWS.names).to_pylist()
+        self._name, self.block = row["block"], Block.of_arrays(list(map(_expand, row["arrays"])))
+        by_order = [_received(answers.filter(pc.field("order") == n + 1)) for n in range(order)]
+        self._replies = [replies for replies, _ in by_order]
         # Over all blocks, this adds up to the number of different training tokens.
-        self.vocabulary_share = by_order[0][1]
+        self.vocabulary_share = by_order[0][1] if by_order else None
+
+    def _orders(self) -> Iterator[tuple[_Runs, np.ndarray, np.ndarray]]:
+        """Each order's runs, their counts, and those to ask about; the last is not answered yet."""
+        counted = np.repeat(self.block.training, np.diff(self.block.offsets))
+        may_be_shared = np.ones(len(counted), bool)
+        for replies, runs in zip([*self._replies, None], self.block.runs()):
+            firsts = np.flatnonzero(runs.opens)
+            totals = np.add.reduceat(counted[runs.places], firsts, dtype=np.int64)
+            asked = may_be_shared[runs.places[firsts]]
+            answered = np.zeros_like(totals)
+            if replies is not None:
+                answered[asked] = replies
+            yield runs, np.maximum(totals, answered - 1), asked
+            shared = runs.spread(answered > 1, runs.opens)
+            may_be_shared = shared & self.block.previous(shared, True)
+
+    def questions(self, shards: int) -> pa.Table:
+        """Those about the next order."""
+        known = len(self._replies)
+        runs, counts, asked = next(islice(self._orders(), known, None))
+        rows = _questions(self._name, known + 1, runs.keys[asked], counts[asked], shards)
+        return pa.Table.from_pylist(list(rows), _ROWS)
 
     def counts(self, without_own: bool = False) -> list[np.ndarray]:
         """For each order from 1, the training count of the n-gram that ends at each token.
@@ -257,7 +261,7 @@ class CountedBlock:
         ``without_own`` gives the counts as they would be without the token's own document.
         """
         counts, owners = [], owners_of(self.block.offsets)
-        for runs, totals in zip(self.block.runs(len(self._totals)), self._totals):
+        for runs, totals, _ in islice(self._orders(), len(self._replies)):
             counts.append(runs.spread(totals, runs.opens))
             if without_own:
                 opens = runs.opens | (np.diff(owners[runs.places], prepend=-1) != 0)
@@ -270,35 +274,43 @@ class CountedCorpus:
     """The blocks of a corpus and their answers, which a query can go through more than once.
 
     Each level has as many pools as there are blocks of ``block_bytes``, so neither grows with the
-    corpus. The documents are read three times, and must be the same each time.
+    corpus.
     """
 
     def __init__(self, docs: DataFrame, training: Column, order: int, block_bytes: int):
         texts = docs.select(
-            F.col("doc_id").cast("bigint").alias("doc_id"),
             F.coalesce(training, F.lit(False)).alias("training"),
+            F.col("doc_id").cast("bigint").alias("doc_id"),
             whole_text().alias("text"),
         )
         size = texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0
-        cores = docs.sparkSession.sparkContext.defaultParallelism
-        n_blocks = max(cores, size // block_bytes)
-        tasks = max(cores, n_blocks // _BLOCKS_PER_TASK)
-        levels = max(1, math.ceil(math.log(n_blocks, LARGEST_TEAM)))
-        shards = team_size = math.ceil(n_blocks ** (1 / levels))
+        tasks = max(docs.sparkSession.sparkContext.defaultParallelism, size // block_bytes)
+        levels = max(1, math.ceil(math.log(tasks, LARGEST_TEAM)))
+        shards = team_size = math.ceil(tasks ** (1 / levels))
         ship_package(docs.sparkSession)
-        self._documents = _map_blocks(
-            texts, block_bytes, lambda block, name: [_row(name, 0, 0, *block.arrays())]
-        ).repartition(tasks, "block")
-        questions = _map_blocks(texts, block_bytes, partial(_ask, order=order, shards=shards))
-        answers = _answers(questions, -(-n_blocks // team_size), team_size, shards, tasks)
-        self._answers = answers.repartition(tasks, "block")
-
-    def map(self, work: Callable[..., pa.Table], schema: str, **constants: Column) -> DataFrame:
+        schema = from_arrow_schema(_ROWS)
+        self._documents = (
+            # A task that is run again must form the same blocks.
+            texts.sortWithinPartitions(*texts.columns)
+            .mapInArrow(lambda batches: _block_rows(batches, block_bytes), schema)
+            .repartition(tasks, "block")
+        )
+        self._order, self._answers = 0, docs.sparkSession.createDataFrame([], schema).limit(0)
+        while self._order < order:
+            questions = self.map(lambda counted: counted.questions(shards), schema)
+            answers = _answers(questions, -(-tasks // team_size), team_size, shards, tasks)
+            self._answers = answers.union(self._answers).repartition(tasks, "block")
+            self._order += 1
+
+    def map(
+        self, work: Callable[..., pa.Table], schema: StructType | str, **constants: Column
+    ) -> DataFrame:
         """What ``work`` makes of each ``CountedBlock`` and, by name, the constants' values."""
 
         def run(documents: pa.Table, answers: pa.Table) -> pa.Table:
             values = {name: documents[name][0].as_py() for name in names}
-            return work(CountedBlock(documents, answers), **values)
+            return work(CountedBlock(documents, answers, order), **values)
 
-        names, blocks = list(constants), self._documents.withColumns(constants).groupBy("block")
+        names, order = list(constants), self._order
+        blocks = self._documents.withColumns(constants).groupBy("block")
         return blocks.cogroup(self._answers.groupBy("block")).applyInArrow(run, schema)
