@@ -48,8 +48,7 @@ def _held_out_cells(counted: CountedBlock) -> pa.Table:
         doublings = np.log2(np.maximum(estimate, 1e-30, dtype=np.float32))
         levels = np.rint(_LEVELS_PER_DOUBLING * doublings + _LEVEL_OF_ONE).clip(min=0)
         cells = cells << 8 | levels.astype(np.uint8)
-    training = np.repeat(counted.block.training, np.diff(counted.block.offsets))
-    cells, tokens = np.unique_counts(cells[training])
+    cells, tokens = np.unique_counts(cells[counted.block.counted()])
     cells, tokens = np.append(cells, _VOCABULARY_CELL), np.append(tokens, counted.vocabulary_share)
     return pa.table({"cell": cells, "tokens": tokens})
 

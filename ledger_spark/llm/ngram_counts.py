@@ -78,17 +78,35 @@ def _steps(keys: np.ndarray) -> np.ndarray:
 
 
 class _Runs(NamedTuple):
-    """Token places sorted by n-gram, where each n-gram's run begins among them, and its key."""
+    """Each token's n-gram key, the token places sorted by it, and where each key's run opens."""
 
+    keys: np.ndarray
     places: np.ndarray
     opens: np.ndarray
-    keys: np.ndarray
 
-    def spread(self, values: np.ndarray, opens: np.ndarray) -> np.ndarray:
-        by_token = np.empty(len(self.places), values.dtype)
-        by_token[self.places] = values[np.cumsum(opens) - 1]
+    @classmethod
+    def of_keys(cls, keys: np.ndarray) -> _Runs:
+        # A sort with the place in the low bits leaves little for the slow indirect one.
+        low = np.uint64((1 << len(keys).bit_length()) - 1)
+        places = (np.sort(keys & ~low | np.arange(len(keys), dtype=np.uint32)) & low).astype("i4")
+        places = places[np.argsort(keys[places], kind="stable")]
+        return cls(keys, places, np.append(True, np.diff(keys[places]) != 0))
+
+    def first(self, by_token: np.ndarray) -> np.ndarray:
+        return by_token[self.places[self.opens]]
+
+    def sum(self, by_token: np.ndarray) -> np.ndarray:
+        return np.add.reduceat(by_token[self.places], np.flatnonzero(self.opens), dtype=np.int64)
+
+    def spread(self, by_run: np.ndarray) -> np.ndarray:
+        by_token = np.empty(len(self.places), by_run.dtype)
+        by_token[self.places] = by_run[np.cumsum(self.opens, dtype=np.int32) - 1]
         return by_token
 
+    def split_by(self, by_token: np.ndarray) -> _Runs:
+        changes = np.append(True, np.diff(by_token[self.places]) != 0)
+        return self._replace(opens=self.opens | changes)
+
 
 @dataclass(frozen=True)
 class Block:
@@ -116,7 +134,7 @@ class Block:
     def of_arrays(cls, arrays: list[np.ndarray]) -> Block:
         doc_ids, no_id, training, lengths, tokens, steps = arrays
         doc_ids, keys = pa.array(doc_ids, mask=no_id == 1), np.cumsum(steps).view(np.uint64)
-        return cls(doc_ids, training == 1, offsets_of(lengths), tokens, keys)
+        return cls(doc_ids, training == 1, offsets_of(lengths), tokens.astype(np.int32), keys)
 
     def arrays(self) -> list[np.ndarray]:
         ids = self.doc_ids.fill_null(0).to_numpy(), self.doc_ids.is_null().to_numpy(False)
@@ -128,19 +146,17 @@ class Block:
         shifted[self.offsets[:-1]] = at_start
         return shifted
 
-    def runs(self) -> Iterator[_Runs]:
-        """Those of the n-grams of each order, from 1 up."""
-        keys = words = self.token_keys[self.tokens]
-        low = np.uint64((1 << len(words).bit_length()) - 1)
-        while True:
-            # A sort with the place in the low bits leaves little for the slow indirect one.
-            places = (np.sort(keys & ~low | np.arange(len(keys), dtype=np.uint64)) & low).view("i8")
-            places = places[np.argsort(keys[places], kind="stable")]
-            ordered = keys[places]
-            opens = np.concatenate([[True], ordered[1:] != ordered[:-1]])
-            yield _Runs(places, opens, ordered[opens])
-            contexts = self.previous(keys, _START_KEY)
-            keys = (contexts ^ contexts >> 29) * np.uint64(_ODD_MULTIPLIER) + words
+    def keys(self, shorter: np.ndarray | None) -> np.ndarray:
+        """The key of the n-gram that ends at each token, from those of the order below, if any."""
+        if shorter is None:
+            return self.token_keys[self.tokens]
+        keys = self.previous(shorter, _START_KEY)
+        keys ^= keys >> 29
+        return keys * np.uint64(_ODD_MULTIPLIER) + self.token_keys[self.tokens]
+
+    def counted(self) -> np.ndarray:
+        """Whether each token is in a training document."""
+        return np.repeat(self.training, np.diff(self.offsets))
 
 
 def _block_rows(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
@@ -235,24 +251,23 @@ class CountedBlock:
 
     def _orders(self) -> Iterator[tuple[_Runs, np.ndarray, np.ndarray]]:
         """Each order's runs, their counts, and those to ask about; the last is not answered yet."""
-        counted = np.repeat(self.block.training, np.diff(self.block.offsets))
-        may_be_shared = np.ones(len(counted), bool)
-        for replies, runs in zip([*self._replies, None], self.block.runs()):
-            firsts = np.flatnonzero(runs.opens)
-            totals = np.add.reduceat(counted[runs.places], firsts, dtype=np.int64)
-            asked = may_be_shared[runs.places[firsts]]
-            answered = np.zeros_like(totals)
-            if replies is not None:
-                answered[asked] = replies
-            yield runs, np.maximum(totals, answered - 1), asked
-            shared = runs.spread(answered > 1, runs.opens)
-            may_be_shared = shared & self.block.previous(shared, True)
+        keys, may_be_shared = None, np.ones(len(self.block.tokens), bool)
+        for replies in [*self._replies, 0]:
+            runs = _Runs.of_keys(keys := self.block.keys(keys))
+            totals, asked = runs.sum(self.block.counted()), runs.first(may_be_shared)
+            totals[asked] = np.maximum(totals[asked], replies - 1)
+            yield runs, totals, asked
+            shared = asked.copy()
+            shared[asked] = replies > 1
+            may_be_shared = runs.spread(shared)
+            may_be_shared &= self.block.previous(may_be_shared, True)
 
     def questions(self, shards: int) -> pa.Table:
         """Those about the next order."""
         known = len(self._replies)
         runs, counts, asked = next(islice(self._orders(), known, None))
-        rows = _questions(self._name, known + 1, runs.keys[asked], counts[asked], shards)
+        keys = runs.first(runs.keys)[asked]
+        rows = _questions(self._name, known + 1, keys, counts[asked], shards)
         return pa.Table.from_pylist(list(rows), _ROWS)
 
     def counts(self, without_own: bool = False) -> list[np.ndarray]:
@@ -260,13 +275,12 @@ class CountedBlock:
 
         ``without_own`` gives the counts as they would be without the token's own document.
         """
-        counts, owners = [], owners_of(self.block.offsets)
+        counts = []
         for runs, totals, _ in islice(self._orders(), len(self._replies)):
-            counts.append(runs.spread(totals, runs.opens))
+            counts.append(runs.spread(totals))
             if without_own:
-                opens = runs.opens | (np.diff(owners[runs.places], prepend=-1) != 0)
-                own = runs.spread(np.diff(np.flatnonzero(opens), append=len(opens)), opens)
-                counts[-1] -= own * self.block.training[owners]
+                own = runs.split_by(owners_of(self.block.offsets))
+                counts[-1] -= own.spread(own.sum(self.block.counted()).astype(np.int32))
         return counts
 
 
@@ -284,7 +298,8 @@ class CountedCorpus:
             whole_text().alias("text"),
         )
         size = texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0
-        tasks = max(docs.sparkSession.sparkContext.defaultParallelism, size // block_bytes)
+        fewest = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        tasks = max(fewest, size // block_bytes)
         levels = max(1, math.ceil(math.log(tasks, LARGEST_TEAM)))
         shards = team_size = math.ceil(tasks ** (1 / levels))
         ship_package(docs.sparkSession)
