@@ -150,12 +150,12 @@ def _reload(spark: SparkSession, options: Namespace) -> None:
 
 def _latest(spark: SparkSession, options: Namespace) -> None:
     """Write the claims of the archives that no restatement or copy supersedes."""
-    latest.consolidate_latest(latest.updated_folders(spark, options.data), options.output)
+    latest.consolidate_latest(tables.updated_folders(spark, options.data), options.output)
 
 
 def _relate(spark: SparkSession, options: Namespace) -> None:
     """Write each portal's latest claims and its registry file as two related tables."""
-    files = latest.updated_folders(spark, options.data)
+    files = tables.updated_folders(spark, options.data)
     latest.load_with_registry(tables.portals(spark, options.data), files, options.output)
 
 

@@ -24,13 +24,6 @@ _CLAIM_ROW = [*ARCHIVE_KEY, "row_no", *CLAIM_COLUMNS]
 _OPERATOR_KEY = ["portal_id", "operator_no"]
 
 
-def updated_folders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each portal's follow-up files, and its landed files of any other name."""
-    followups = tables.read_table(spark, data_dir, "followup_files")
-    names = Lookup(followups.select(*ARCHIVE_KEY), *ARCHIVE_KEY)
-    return followups.unionByName(names.join(tables.landing_files(spark, data_dir), "left_anti"))
-
-
 def _latest_claims(store: Store, files: DataFrame) -> DataFrame:
     """The claims that stay, each with its exact ``amount``; the archives that go are reported."""
     text = F.col("valor")
@@ -110,11 +103,11 @@ def load_with_registry(portals: DataFrame, files: DataFrame, output_dir: str) ->
 
 def consolidate_latest_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The claims of each quarter's archives, less restated ones and copies but with all batches."""
-    files = updated_folders(spark, data_dir)
+    files = tables.updated_folders(spark, data_dir)
     return consolidate_latest(files, scratch_folder(spark, "latest")).read("claims")
 
 
 def load_claims_and_registry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each portal's operators, from its registry file and its claims, with their claim totals."""
-    portals, files = tables.portals(spark, data_dir), updated_folders(spark, data_dir)
+    portals, files = tables.portals(spark, data_dir), tables.updated_folders(spark, data_dir)
     return load_with_registry(portals, files, scratch_folder(spark, "loaded")).read("operators")

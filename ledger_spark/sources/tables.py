@@ -7,6 +7,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledger_spark.operators.skew import Lookup
 from ledger_spark.sources.archives import mark_oversized, only_archives
 
 _FILES = "portal_id bigint, file_name string, modified_at timestamp_ltz, file_bytes binary"
@@ -68,6 +69,13 @@ def landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "landing_files")
 
 
+def updated_folders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each portal's follow-up files, and its landed files of any other name."""
+    followups, key = read_table(spark, data_dir, "followup_files"), ["portal_id", "file_name"]
+    names = Lookup(followups.select(*key), *key)
+    return followups.unionByName(names.join(landing_files(spark, data_dir), "left_anti"))
+
+
 def operator_registry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarterly snapshots of the registry of active operators."""
     return read_table(spark, data_dir, "operator_registry")

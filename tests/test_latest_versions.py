@@ -64,7 +64,7 @@ def given(request, spark):
 
 
 def test_latest_claims_and_the_reports_on_all_other_archives(spark, tmp_path, given):
-    store = latest.consolidate_latest(latest.updated_folders(spark, given.dir), tmp_path)
+    store = latest.consolidate_latest(tables.updated_folders(spark, given.dir), tmp_path)
     claims, superseded = store.read("claims"), rows_of(store.read("superseded"))
     assert_same_rows(claims, [[claim[name] for name in claims.columns] for claim in given.claims])
     assert [row[:2] for row in superseded] == sorted(filter(given.later.get, given.later))
@@ -98,7 +98,7 @@ def test_operators_and_their_claims(spark, tmp_path, given):
         for key in details | amounts
     ]
 
-    files = latest.updated_folders(spark, given.dir)
+    files = tables.updated_folders(spark, given.dir)
     store = latest.load_with_registry(tables.portals(spark, given.dir), files, tmp_path)
     assert_same_rows(store.read("operators"), operators)
     assert_same_rows(store.read("claims").select("portal_id", "operator_no"), owners)
