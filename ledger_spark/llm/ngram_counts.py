@@ -78,34 +78,41 @@ def _steps(keys: np.ndarray) -> np.ndarray:
 
 
 class _Runs(NamedTuple):
-    """Each token's n-gram key, the token places sorted by it, and where each key's run opens."""
+    """Token places sorted by their n-gram, and the offsets of each n-gram's run among them."""
 
-    keys: np.ndarray
     places: np.ndarray
-    opens: np.ndarray
+    offsets: np.ndarray
 
     @classmethod
     def of_keys(cls, keys: np.ndarray) -> _Runs:
-        # A sort with the place in the low bits leaves little for the slow indirect one.
+        # A sort with the place in the low bits seldom leaves anything for the slow indirect one.
         low = np.uint64((1 << len(keys).bit_length()) - 1)
-        places = (np.sort(keys & ~low | np.arange(len(keys), dtype=np.uint32)) & low).astype("i4")
-        places = places[np.argsort(keys[places], kind="stable")]
-        return cls(keys, places, np.append(True, np.diff(keys[places]) != 0))
+        places = keys & ~low
+        places |= np.arange(len(keys), dtype=np.uint32)
+        places.sort()
+        places = np.bitwise_and(places, low, out=places).view(np.int64)
+        ordered = keys.take(places)
+        if (ordered[1:] < ordered[:-1]).any():
+            places = places.take(np.argsort(ordered, kind="stable"))
+            ordered = keys.take(places)
+        return cls(places, np.flatnonzero(np.r_[True, ordered[1:] != ordered[:-1], True]))
 
     def first(self, by_token: np.ndarray) -> np.ndarray:
-        return by_token[self.places[self.opens]]
+        return by_token.take(self.places.take(self.offsets[:-1]))
 
-    def sum(self, by_token: np.ndarray) -> np.ndarray:
-        return np.add.reduceat(by_token[self.places], np.flatnonzero(self.opens), dtype=np.int64)
+    def count(self, by_token: np.ndarray) -> np.ndarray:
+        so_far = np.cumulative_sum(by_token.take(self.places), dtype=np.int32, include_initial=True)
+        return np.diff(so_far.take(self.offsets))
 
     def spread(self, by_run: np.ndarray) -> np.ndarray:
         by_token = np.empty(len(self.places), by_run.dtype)
-        by_token[self.places] = by_run[np.cumsum(self.opens, dtype=np.int32) - 1]
+        by_token[self.places] = by_run.repeat(np.diff(self.offsets))
         return by_token
 
     def split_by(self, by_token: np.ndarray) -> _Runs:
-        changes = np.append(True, np.diff(by_token[self.places]) != 0)
-        return self._replace(opens=self.opens | changes)
+        edges = np.r_[True, np.diff(by_token.take(self.places)) != 0, True]
+        edges[self.offsets] = True
+        return _Runs(self.places, np.flatnonzero(edges))
 
 
 @dataclass(frozen=True)
@@ -149,10 +156,10 @@ class Block:
     def keys(self, shorter: np.ndarray | None) -> np.ndarray:
         """The key of the n-gram that ends at each token, from those of the order below, if any."""
         if shorter is None:
-            return self.token_keys[self.tokens]
+            return self.token_keys.take(self.tokens)
         keys = self.previous(shorter, _START_KEY)
         keys ^= keys >> 29
-        return keys * np.uint64(_ODD_MULTIPLIER) + self.token_keys[self.tokens]
+        return keys * np.uint64(_ODD_MULTIPLIER) + self.token_keys.take(self.tokens)
 
     def counted(self) -> np.ndarray:
         """Whether each token is in a training document."""
@@ -238,6 +245,15 @@ def _answers(
     return both.applyInArrow(lambda asked, from_finer: _Pool(asked).answer(from_finer), schema)
 
 
+class _Order(NamedTuple):
+    """One order's key for each token, their runs, each run's count, and the runs to ask about."""
+
+    keys: np.ndarray
+    runs: _Runs
+    counts: np.ndarray
+    asked: np.ndarray
+
+
 class CountedBlock:
     """A block together with the answers about its n-grams up to some ``order``."""
 
@@ -249,15 +265,16 @@ class CountedBlock:
         # Over all blocks, this adds up to the number of different training tokens.
         self.vocabulary_share = by_order[0][1] if by_order else None
 
-    def _orders(self) -> Iterator[tuple[_Runs, np.ndarray, np.ndarray]]:
-        """Each order's runs, their counts, and those to ask about; the last is not answered yet."""
+    def _orders(self) -> Iterator[_Order]:
+        """The orders from 1 up; the last is not answered yet, and has the block's own counts."""
         keys, may_be_shared = None, np.ones(len(self.block.tokens), bool)
         for replies in [*self._replies, 0]:
             runs = _Runs.of_keys(keys := self.block.keys(keys))
-            totals, asked = runs.sum(self.block.counted()), runs.first(may_be_shared)
+            totals = runs.count(self.block.counted()).astype(np.int64)
+            asked = np.flatnonzero(runs.first(may_be_shared))
             totals[asked] = np.maximum(totals[asked], replies - 1)
-            yield runs, totals, asked
-            shared = asked.copy()
+            yield _Order(keys, runs, totals, asked)
+            shared = np.zeros(len(totals), bool)
             shared[asked] = replies > 1
             may_be_shared = runs.spread(shared)
             may_be_shared &= self.block.previous(may_be_shared, True)
@@ -265,9 +282,8 @@ class CountedBlock:
     def questions(self, shards: int) -> pa.Table:
         """Those about the next order."""
         known = len(self._replies)
-        runs, counts, asked = next(islice(self._orders(), known, None))
-        keys = runs.first(runs.keys)[asked]
-        rows = _questions(self._name, known + 1, keys, counts[asked], shards)
+        keys, runs, counts, asked = next(islice(self._orders(), known, None))
+        rows = _questions(self._name, known + 1, runs.first(keys)[asked], counts[asked], shards)
         return pa.Table.from_pylist(list(rows), _ROWS)
 
     def counts(self, without_own: bool = False) -> list[np.ndarray]:
@@ -276,11 +292,11 @@ class CountedBlock:
         ``without_own`` gives the counts as they would be without the token's own document.
         """
         counts = []
-        for runs, totals, _ in islice(self._orders(), len(self._replies)):
+        for _, runs, totals, _ in islice(self._orders(), len(self._replies)):
             counts.append(runs.spread(totals))
             if without_own:
                 own = runs.split_by(owners_of(self.block.offsets))
-                counts[-1] -= own.spread(own.sum(self.block.counted()).astype(np.int32))
+                counts[-1] -= own.spread(own.count(self.block.counted()))
         return counts
 
 
@@ -314,7 +330,7 @@ class CountedCorpus:
         while self._order < order:
             questions = self.map(lambda counted: counted.questions(shards), schema)
             answers = _answers(questions, -(-tasks // team_size), team_size, shards, tasks)
-            self._answers = answers.union(self._answers).repartition(tasks, "block")
+            self._answers = answers.repartition(tasks, "block").union(self._answers)
             self._order += 1
 
     def map(

@@ -1,3 +1,4 @@
+import re
 from collections import Counter
 from itertools import product
 from math import log10
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from ledger_spark.llm import queries
 from ledger_spark.llm.interpolation import maximise_likelihood, mixture_weights, score_texts
 from tests.llm.support import ODD_TEXTS, ascii_lower, documents, prose, remainder, words_of
+from tests.support import final_plan
 
 
 def tokens_of(text):
@@ -105,7 +107,8 @@ def test_query_counts_every_token(spark, mixed_dir, mixed_texts):
         assert row.base_score == pytest.approx(sum(log10((n + 0.5) / denominator) for n in own))
     held_out = [row for row in rows if row.held_out]
     assert sum(row.score for row in held_out) > sum(row.base_score for row in held_out)
-    assert "ReusedExchange" in result._jdf.queryExecution().executedPlan().toString()
+    plan = final_plan(result)
+    assert "ReusedExchange" in plan and not re.search(r"hashpartitioning\(block.*ENSURE", plan)
 
 
 @pytest.mark.parametrize("order", [1, 2, 4])
