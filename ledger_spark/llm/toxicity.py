@@ -33,7 +33,10 @@ from ledger_spark.scratch import checkpoint_and_measure
 _STEM_LENGTHS = (4, 5, 7)
 # A term is considered if so many toxic texts have it, and its likelihood ratio passes at 1%.
 _FEWEST_TEXTS, _LEAST_EVIDENCE = 3, 6.63
-_LEARNING_RATE, _SPARSITY = 0.3, 1e-3
+# Standard errors added to the prior. By chance the unlabelled sample may hold more toxic texts than
+# that, and the surplus would be learned as clean.
+_PRIOR_MARGIN = 2
+_LEARNING_RATE, _SPARSITY = 0.3, 3e-4
 
 
 def _forms(vocabulary: pa.Array) -> Iterator[pa.Array]:
@@ -125,7 +128,8 @@ class ToxicityModel:
         # The words of one much-copied text must not pass for signs of toxicity.
         drawn = sample.texts.filter(confirmed), sample.texts.filter(~confirmed)
         toxic, unlabelled = (texts.filter(originals(texts)) for texts in drawn)
-        prior = min(1.0, prior * (len(toxic) / len(drawn[0])) / (len(unlabelled) / len(drawn[1])))
+        prior *= (len(toxic) / len(drawn[0])) / (len(unlabelled) / len(drawn[1]))
+        prior = min(1.0, prior + _PRIOR_MARGIN * (prior / len(unlabelled)) ** 0.5)
         confirmed = np.arange(len(toxic) + len(unlabelled)) < len(toxic)
         terms, lift = _telling_terms(toxic, unlabelled, max_terms)
         penalty = _SPARSITY / len(toxic) ** 0.5 / lift

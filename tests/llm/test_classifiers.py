@@ -109,10 +109,11 @@ def test_language_goes_by_the_whole_text(spark):
     assert [row.doc_id for row in language.keep_languages(docs, model, ["bb"]).collect()] == [1]
 
 
-def test_toxicity_is_learned_without_a_single_clean_label(spark):
+@pytest.mark.parametrize("prior", [0.18, 0.2, 0.22])
+def test_toxicity_is_learned_without_a_single_clean_label(spark, prior):
     texts = [(insulting if n % 5 == 0 else prose)(n, 40 + n % 200) for n in range(1000)]
     confirmed = labels(spark, [(n, None, 1) for n in range(0, 400, 5)])
-    model = toxicity.fit_toxicity_model(documents(spark, enumerate(texts)), confirmed, prior=0.2)
+    model = toxicity.fit_toxicity_model(documents(spark, enumerate(texts)), confirmed, prior)
     buried = prose(1, 3000) + " you NITWIT, blockhead, dunderhead!"
     docs = documents(spark, enumerate([*texts, buried, None]))
     kept = {row.doc_id for row in toxicity.drop_toxic(docs, model).collect()}
