@@ -6,7 +6,10 @@ reported for one period. A *balance* is the last line received for one account o
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+from decimal import Decimal
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledger_spark.functions.amounts import money, money_sum
@@ -18,7 +21,6 @@ from ledger_spark.functions.identifiers import (
     operator_number,
 )
 from ledger_spark.functions.periods import has_period, period_of_name
-from ledger_spark.operators.ordering import latest_per_key
 
 # The operator comes first, as sorting is fastest when the first column tells most rows apart.
 FILING_KEY = ["operator_no", "period"]
@@ -69,10 +71,23 @@ def claims(lines: DataFrame) -> DataFrame:
     return filed_lines(claimed).withColumnRenamed("closing", "amount")
 
 
+def _receipt() -> Column:
+    """``receipt``: the ``RECEIPT_ORDER`` as one number, the time standing above the id's 64 bits.
+
+    Unlike a struct it has a fixed width, so Spark finds the last line by hashing, not by sorting.
+    """
+    micros = F.unix_micros("received_at").cast("decimal(18,0)")
+    return (micros * F.lit(Decimal(1 << 64)) + F.col("line_id")).alias("receipt")
+
+
+def _last_received(values: Sequence[str], receipt: Column) -> list[Column]:
+    return [F.max_by(value, receipt).alias(value) for value in values]
+
+
 def balances(lines: DataFrame, *values: str) -> DataFrame:
     """The balances, with the named columns of their typed lines."""
-    versions = account_lines(lines).select(*BALANCE_KEY, *RECEIPT_ORDER, *values)
-    return latest_per_key(versions, BALANCE_KEY, RECEIPT_ORDER)
+    versions = account_lines(lines).select(*BALANCE_KEY, _receipt(), *values)
+    return versions.groupBy(*BALANCE_KEY).agg(*_last_received(values, F.col("receipt")))
 
 
 def period_totals(lines: DataFrame) -> DataFrame:
@@ -97,11 +112,12 @@ def balance_tree(lines: DataFrame, *values: str) -> DataFrame:
     cuts = F.sequence(F.lit(0), F.length(conta) - 1, F.lit(_BRANCH_DIGITS))
     nodes = (
         account_lines(lines)
-        .select(*BALANCE_KEY, F.struct(*RECEIPT_ORDER, *values).alias("version"))
+        .select(*BALANCE_KEY, _receipt(), *values)
         .withColumn("cut", F.explode(cuts))
         .groupBy(*FILING_KEY, F.when(cut == 0, conta).otherwise(F.left(conta, cut)).alias("conta"))
         .agg(
-            F.max(F.when(cut == 0, F.col("version"))).alias("balance"),
+            *_last_received(values, F.when(cut == 0, F.col("receipt"))),
+            F.bool_or(cut == 0).alias("filed"),
             F.bool_or(cut > 0).alias("continues"),
         )
     )
@@ -110,6 +126,6 @@ def balance_tree(lines: DataFrame, *values: str) -> DataFrame:
     has_parts = F.col("continues") | F.lead(conta, default="").over(in_branch).startswith(conta)
     return (
         nodes.withColumn("is_leaf", ~has_parts)
-        .where(F.col("balance").isNotNull())
-        .select(*BALANCE_KEY, *[f"balance.{value}" for value in values], "is_leaf")
+        .where("filed")
+        .select(*BALANCE_KEY, *values, "is_leaf")
     )
