@@ -18,8 +18,8 @@ from ledger_spark.functions.cells import NULL_MARKERS, is_claim, is_missing
 from ledger_spark.functions.headers import OFFICIAL_COLUMNS
 from ledger_spark.functions.periods import year_and_quarter
 from ledger_spark.operators import ledger
-from ledger_spark.operators.ledger import BALANCE_KEY, FILING_KEY, RECEIPT_ORDER
-from ledger_spark.operators.skew import Lookup
+from ledger_spark.operators.ledger import BALANCE_KEY, BRANCH_KEY, FILING_KEY, RECEIPT_ORDER
+from ledger_spark.operators.skew import Lookup, tasks_for
 
 RAW_CELLS = list(OFFICIAL_COLUMNS.values())
 
@@ -173,21 +173,35 @@ def broken_continuity(lines: DataFrame) -> DataFrame:
 def reconciled_subtotals(lines: DataFrame) -> DataFrame:
     """Each subtotal beside the sum of the leaves beneath it.
 
-    Leaves post to every leading part of their code, and meet the subtotals in one aggregation.
+    A leaf posts to those leading parts of its code that are as long as a subtotal of its branch,
+    and to all that lie above the branch. Each branch is summed in its own task, so only sums meet.
     """
     conta, closing, is_leaf = F.col("conta"), F.col("closing"), F.col("is_leaf")
-    length, own_length = F.col("length"), F.length(conta)
+    length, own_length, cut = F.col("length"), F.length(conta), F.length("branch")
+    within = F.collect_set(F.when(~is_leaf, own_length)).over(Window.partitionBy(*BRANCH_KEY))
+    with_above = F.concat(F.sequence(F.lit(1), cut), "within")
+    lengths = F.when(~is_leaf, F.array(own_length)).when(cut > 0, with_above)
     difference = (F.col("reported") - F.col("leaf_total")).cast(MONEY_TOTAL)
-    return (
+    per_branch = (
         ledger.balance_tree(lines, "closing")
-        .withColumn("length", F.explode(F.sequence(F.lit(1), own_length)))
-        .where(F.when(is_leaf, length < own_length).otherwise(length == own_length))
-        .withColumn("conta", F.left(conta, length))
-        .groupBy(*BALANCE_KEY)
+        .withColumn("within", within)
+        .withColumn("length", F.explode(lengths.otherwise(F.col("within"))))
+        .where(~is_leaf | (length < own_length))
+        .groupBy(*BRANCH_KEY, F.left(conta, length).alias("conta"))
         .agg(
             F.max(F.when(~is_leaf, closing)).alias("reported"),
             F.count_if(is_leaf).alias("leaves"),
-            money_sum(F.when(is_leaf, closing)).alias("leaf_total"),
+            F.sum(F.when(is_leaf, closing)).alias("leaf_total"),
+        )
+        .where(F.col("reported").isNotNull() | (own_length <= cut))
+    )
+    return (
+        per_branch.repartition(tasks_for(lines), *BALANCE_KEY)
+        .groupBy(*BALANCE_KEY)
+        .agg(
+            F.max("reported").alias("reported"),
+            F.coalesce(F.sum("leaves"), F.lit(0)).alias("leaves"),
+            money_sum(F.col("leaf_total")).alias("leaf_total"),
         )
         .where(F.col("reported").isNotNull())
         .select(
