@@ -53,18 +53,28 @@ def lineage(chart: DataFrame) -> DataFrame:
 
 
 def rollup(lines: DataFrame, chart: DataFrame) -> DataFrame:
-    """The market's total of leaf balances per period at every level of the chart."""
-    stem = _stem(F.col("conta"), chart)
-    stems = ledger.typed(lines).select(stem.alias("stem")).distinct().dropna()
-    leaves = ledger.balance_tree(lines, "closing").where("is_leaf").withColumn("stem", stem)
+    """The market's total of leaf balances per period at every level of the chart.
+
+    Leaves are posted and summed in the tasks that hold their branches. Only an operator whose
+    filing was cut can come from several branches, so the others are counted without being kept.
+    """
+    leaves = (
+        ledger.balance_tree(lines, "closing")
+        .where("is_leaf")
+        .withColumn("stem", _stem(F.col("conta"), chart))
+    )
+    whole = F.col("whole")
+    operators = F.count_if(whole) + F.count_distinct(F.when(~whole, F.col("operator_no")))
     totals = (
         Lookup(lineage(chart), "account_code")
-        .join(Lookup(_posted(stems, chart), "stem").join(leaves))
+        .join(_posted(leaves, chart))
+        .groupBy(*ledger.BRANCH_KEY, "whole", "ancestor")
+        .agg(F.count("*").alias("leaves"), F.sum("closing").alias("total"))
         .groupBy("period", F.col("ancestor").alias("account_code"))
         .agg(
-            F.count("*").alias("leaves"),
-            F.count_distinct("operator_no").alias("operators"),
-            money_sum(F.col("closing")).alias("total"),
+            F.coalesce(F.sum("leaves"), F.lit(0)).alias("leaves"),
+            operators.alias("operators"),
+            money_sum(F.col("total")).alias("total"),
         )
     )
     return totals.join(chart, "account_code").select(

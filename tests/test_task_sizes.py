@@ -5,7 +5,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from ledger_spark.operators import ledger, quality
+from ledger_spark.operators import chart, ledger, quality
 from ledger_spark.operators.skew import ROWS_PER_TASK_SETTING
 from ledger_spark.plans import lines, lines_sql, reports, reports_sql
 from tests.builders import frame, line
@@ -83,3 +83,23 @@ def test_subtotals_reach_their_leaves_in_cut_and_whole_filings(spark, rows_per_t
 def test_cutting_large_filings_changes_no_result(spark, odd_dir, query, sql):
     with tasks_of(spark, 60):
         assert assert_matches_sql(query(spark, odd_dir), sql, odd_dir) > 0
+
+
+def chain_chart(spark):
+    """A chart of the accounts 4, 41, 411 and so on, each beneath the one before."""
+    codes = ["411111"[:length] for length in range(1, 7)]
+    return frame(spark, "account_chart", [(code, code[:-1] or None, "Eventos") for code in codes])
+
+
+def test_operators_are_not_shuffled_for_each_level_of_the_chart(spark):
+    filed = filings(spark, 100, ["4111119"])
+    assert largest_shuffle(spark, lambda: chart.rollup(filed, chain_chart(spark))) <= filed.count()
+
+
+def test_an_operator_counts_once_from_however_many_branches(spark):
+    cut = [line(n, operator="9", account=f"41111{n % 2}00{n}") for n in range(10, 16)]
+    filed = filings(spark, 2, ["4", "411111"]).union(frame(spark, "statement_lines", cut))
+    above = [(2025, 1, "41111"[:length], "Eventos", 8, 3, 8) for length in range(1, 6)]
+    with tasks_of(spark, 50):
+        totals = chart.rollup(filed, chain_chart(spark))
+        assert_same_rows(totals, [*above, (2025, 1, "411111", "Eventos", 5, 3, 5)])
