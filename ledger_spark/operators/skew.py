consolidate_latest_versions: stop rereading every archive's entries

Symptom: Finding the superseded archives made the job read 11.8 million rows to deliver 0.96 million claims.
Evidence: On ten times sf0.1, the 1.18 million entries (an archive's distinct operator and wording pairs) were scanned and shuffled five times, and the archives that need no comparing were worked out three times.
Fix: Reuse the count of each entry's holders. It now gives the hot keys of the join, settles most archives in the window pass, and leaves only the 69,596 rows that can still matter for the comparison.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1177 -> 1345 s, shuffle 4.60 -> 3.18 GB, spill 0.00 -> 0.00 GB, read 3.96 -> 2.56 GB, longest task 28 -> 35 s, peak JVM execution memory of a task 277 -> 310 MB; at 6 GB of input CPU 5423 -> 5238 s, shuffle 30.46 -> 21.99 GB, spill 1.70 -> 1.53 GB, read 26.36 -> 17.68 GB, longest task 65 -> 66 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 1417 -> 1214 s, shuffle 4.60 -> 3.18 GB, spill 0.00 -> 0.00 GB, read 3.96 -> 2.56 GB, longest task 33 -> 30 s, peak JVM execution memory of a task 277 -> 310 MB.

@@ -79,14 +79,24 @@ class Lookup:
     The table is computed once and measured. Below the broadcast limit it goes to every task and
     the facts are not shuffled. Above it, the facts of each hot key are dealt into slices of about
     ``rows_per_slice`` rows, and only those keys' rows of the table are repeated for each slice.
+
+    If a column of the table says how many facts each key has, naming it as ``fact_count`` spares
+    the pass over the facts that looks for hot keys.
     """
 
-    def __init__(self, table: DataFrame, *keys: str, rows_per_slice: int = _ROWS_PER_SLICE):
+    def __init__(
+        self,
+        table: DataFrame,
+        *keys: str,
+        rows_per_slice: int = _ROWS_PER_SLICE,
+        fact_count: str | None = None,
+    ):
         self.table, (size,) = checkpoint_and_measure(table, F.sum(row_bytes(table)))
         self.is_empty = size == 0
         self._small = may_broadcast(table.sparkSession, size)
         self._keys = keys
         self._rows_per_slice = rows_per_slice
+        self._fact_count = fact_count
 
     def join(
         self,
@@ -118,10 +128,14 @@ class Lookup:
     def _hot_keys(self, facts: DataFrame) -> DataFrame:
         most_slices = 4 * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         slices = F.least(F.ceil(F.col("count") / self._rows_per_slice), F.lit(most_slices))
+        key = F.xxhash64(*self._keys).alias("_key")
+        if self._fact_count is None:
+            counts = facts.groupBy(key).count()
+        else:
+            hot = self.table.where(F.col(self._fact_count) > self._rows_per_slice)
+            counts = hot.groupBy(key).agg(F.max(self._fact_count).alias("count"))
         return (
-            facts.groupBy(F.xxhash64(*self._keys).alias("_key"))
-            .count()
-            .where(F.col("count") > self._rows_per_slice)
+            counts.where(F.col("count") > self._rows_per_slice)
             .orderBy(F.desc("count"), "_key")
             .limit(_HOT_KEYS)
             .select("_key", slices.cast("int").alias("_slices"))

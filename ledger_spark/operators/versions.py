@@ -27,38 +27,60 @@ def _entries(claims: DataFrame) -> DataFrame:
 
 
 def _contested(entries: DataFrame) -> DataFrame:
-    """The entries that later archives hold too, of the archives that have the ``needed`` number."""
+    """The entries that later archives hold too: ``n`` archives in all, the last being ``later``.
+
+    An archive is ``settled_by`` one that is the last to hold the ``needed`` number of its entries.
+    Without such a one it is ``unsettled`` if the later archives hold that number between them.
+    """
     holders = entries.groupBy("entry").agg(F.max("version").alias("later"), F.count("*").alias("n"))
-    own, needed = Window.partitionBy(*_ARCHIVE), F.col("needed")
+    own, pair = Window.partitionBy(*_ARCHIVE), Window.partitionBy(*_ARCHIVE, "later")
+    held_later, needed, most = F.col("later") > F.col("version"), F.col("needed"), F.col("most")
+    per_archive = {
+        "needed": F.floor(F.count("*").over(own) / 2) + 1,
+        "at_stake": F.count_if(held_later).over(own),
+        "most": F.max("held_last").over(own),
+        "holder_of_most": F.max_by("later", "held_last").over(own),
+    }
     return (
-        Lookup(holders.where(F.col("n") > 1), "entry")
+        Lookup(holders.where(F.col("n") > 1), "entry", fact_count="n")
         .join(entries, "left")
-        .withColumn("needed", F.floor(F.count("*").over(own) / 2) + 1)
-        .where(F.col("later") > F.col("version"))
-        .withColumn("at_stake", F.count("*").over(own))
-        .withColumn("common", F.row_number().over(own.orderBy(F.desc("n"), "entry")) <= needed / 2)
-        .where(F.col("at_stake") >= needed)
+        .repartition(*_ARCHIVE)
+        .withColumn("held_last", F.count_if(held_later).over(pair))
+        .withColumns(per_archive)
+        .where(held_later)
+        .withColumn("place", F.row_number().over(own.orderBy(F.desc("n"), "entry")))
+        .withColumn("common", F.col("place") <= needed / 2)
+        .withColumn("settled_by", F.when(most >= needed, F.col("holder_of_most")))
+        .withColumn("unsettled", (most < needed) & (F.col("at_stake") >= needed))
+        .drop("held_last", "at_stake", "most", "holder_of_most")
     )
 
 
-def _overlaps(contested: DataFrame, entries: DataFrame) -> DataFrame:
+def _overlaps(unsettled: DataFrame, others: DataFrame) -> DataFrame:
     """The ``count`` of shared entries, for each pair of archives in which it may be enough.
 
-    An archive's most common entries would pair it with nearly all others. They are too few to
+    Each entry names its last holder itself; the holders before that are found among the ``others``.
+    An archive's most common entries would pair it with nearly all of those. They are too few to
     decide by themselves, so they are only looked up for the pairs that the rest brings near.
     """
-    holders = entries.select("entry", F.col("version").alias("later"))
-    own = contested.drop("later")
+    holders = others.select("entry", F.col("version").alias("later"))
+    rare = unsettled.where(~F.col("common"))
     near = checkpoint(
-        own.where(~F.col("common"))
+        rare.drop("later")
         .join(holders, "entry")
         .where(F.col("later") > F.col("version"))
+        .unionByName(rare)
         .groupBy(*_PAIR)
         .count()
         .where(2 * F.col("count") >= F.col("needed"))
     )
-    asked = near.join(own.where("common").select(*_ARCHIVE, "entry"), _ARCHIVE)
-    found = asked.join(holders, ["entry", "later"], "left_semi").groupBy(*_PAIR).count()
+    common = unsettled.where("common").select(*_ARCHIVE, "entry", F.col("later").alias("last"))
+    found = (
+        near.join(common, _ARCHIVE)
+        .join(holders.withColumn("held", F.lit(True)), ["entry", "later"], "left")
+        .where(F.col("held") | (F.col("later") == F.col("last")))
+        .select(*_PAIR, F.lit(1).alias("count"))
+    )
     return near.unionByName(found).groupBy(*_PAIR).agg(F.sum("count").alias("count"))
 
 
@@ -68,10 +90,14 @@ def superseded(claims: DataFrame) -> DataFrame:
     Mostly one archive is the last to hold enough of the entries, which settles any number of copies
     without comparing them with each other. Only the remaining archives are compared.
     """
-    entries = materialize(_entries(claims))
-    contested, enough = materialize(_contested(entries)), F.col("count") >= F.col("needed")
-    settled = contested.groupBy(*_PAIR).count().where(enough)
-    compared = _overlaps(contested.join(settled, _ARCHIVE, "left_anti"), entries).where(enough)
+    entries, unsettled = materialize(_entries(claims)), F.col("unsettled")
+    # One row tells what settles an archive. Its other entries can only matter for lying between
+    # an unsettled archive and their last holder, which takes three holders.
+    settles, between = F.col("settled_by").isNotNull() & (F.col("place") == 1), F.col("n") > 2
+    contested = materialize(_contested(entries).where(settles | unsettled | between))
+    settled = contested.where(settles).select(*_ARCHIVE, F.col("settled_by").alias("later"))
+    overlaps = _overlaps(contested.where(unsettled), contested.where(between))
+    compared = overlaps.where(F.col("count") >= F.col("needed")).select(*settled.columns)
     return (
         settled.unionByName(compared)
         .groupBy("portal_id", F.col("version.file_name").alias("file_name"))

@@ -1,6 +1,7 @@
 """Comparing results, and running code under particular settings."""
 
 import math
+import uuid
 from contextlib import contextmanager
 from datetime import datetime, timezone
 
@@ -75,6 +76,20 @@ def final_plan(frame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
+def stages_of(spark, action) -> list:
+    """The counters of each stage that the action runs."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    return list(map(store.lastStageAttempt, {stage for job in jobs for stage in job.stageIds}))
+
+
 @contextmanager
 def settings(spark, values: dict):
     before = {name: spark.conf.get(name, None) for name in values}

@@ -55,6 +55,15 @@ def test_exact_copies_are_spread_over_tasks(spark, many_partitions):
     assert largest_share(Lookup(other, "key", rows_per_slice=100).join(facts, "left")) < 0.15
 
 
+def test_a_table_that_counts_the_facts_spares_a_pass_over_them(spark, many_partitions):
+    facts = spark.range(20_000).selectExpr("IF(id % 2 = 0, 7, id) AS key", "id")
+    counts = facts.groupBy("key").count()
+    joined = Lookup(counts, "key", rows_per_slice=100, fact_count="count").join(facts, "left")
+    assert final_plan(joined).count("Range") == 1
+    assert largest_share(joined) < 0.15
+    assert rows_of(joined) == rows_of(facts.join(counts, "key", "left"))
+
+
 def test_only_a_table_below_the_limit_is_broadcast(spark):
     facts = spark.range(10)
     with settings(spark, {BROADCAST_LIMIT_SETTING: "5000"}):

@@ -1,5 +1,6 @@
 """Restated archives and registry files, against comparing every pair of archives in Python."""
 
+import random
 import re
 from collections import defaultdict
 from contextlib import nullcontext
@@ -9,11 +10,12 @@ import pyarrow.parquet as pq
 import pytest
 
 from ledger_spark.functions.cells import NULL_MARKERS
+from ledger_spark.operators import versions
 from ledger_spark.plans import latest
 from ledger_spark.sources import tables
 from tests import brute_force
 from tests.builders import at, frame, statement
-from tests.support import assert_same_rows, rows_of, without_broadcasts
+from tests.support import assert_same_rows, rows_of, stages_of, without_broadcasts
 
 
 def number_of(registration):
@@ -115,3 +117,39 @@ def test_one_later_archive_must_hold_more_than_half(spark, tmp_path):
     ]
     store = latest.consolidate_latest(frame(spark, "landing_files", files), tmp_path)
     assert rows_of(store.read("superseded")) == [(1, "1T2025_first.zip", "1T2025_restated.zip")]
+
+
+def claims_of(spark, archives):
+    """The claim rows of one quarter, from each ``portal_id, file_name, modified_at, entries``."""
+    schema = (
+        "portal_id bigint, file_name string, modified_at timestamp, trimestre string, ano string, "
+        "reg_ans string, descricao string"
+    )
+    rows = [(*archive, "1", "2025", *entry) for *archive, entries in archives for entry in entries]
+    return spark.createDataFrame(rows, schema)
+
+
+def test_the_last_superseding_archive_is_named_despite_nulls_and_repeats(spark):
+    chance, pool = random.Random(1), [(no, text) for no in (None, "1", "2") for text in "abcd"]
+    times = [None, None, at(0), at(0), at(1), at(2), at(3)]
+    archives = [
+        (portal, f"{place}.zip", time, chance.choices(pool, k=chance.randint(1, 14)))
+        for portal in range(60)
+        for place, time in enumerate(times)
+    ]
+    last = {
+        (portal, name): later
+        for portal, name, _, own in archives
+        for other, later, _, held in archives
+        if other == portal and later > name and 2 * len({*own} & {*held}) > len({*own})
+    }
+    found = versions.superseded(claims_of(spark, archives * 2))
+    assert_same_rows(found, [(*key, later) for key, later in last.items()])
+
+
+def test_entries_are_not_read_again_to_compare_archives(spark):
+    batches = [[(str(batch), f"Evento {n}") for n in range(500)] for batch in (1, 1, 2)]
+    claims = claims_of(spark, [(1, f"{n}.zip", at(n), batch) for n, batch in enumerate(batches)])
+    with without_broadcasts(spark):
+        stages = stages_of(spark, lambda: versions.superseded(claims).collect())
+    assert 0 < sum(stage.inputRecords() for stage in stages) < 3 * claims.count()
