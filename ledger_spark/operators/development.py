claims_development: shuffle only the account groups that hold claims

Symptom: The report shuffled 181 MB for 0.06 GB of statement lines (ten times sf0.1).
Evidence: All 2.65 million account rows crossed two shuffles (84 and 64 MB), though only 1.01 million lie in a group of accounts that ever holds a claim; the others can change no total.
Fix: A first pass notes the months and the groups (first four digits of the code, so at most 11,110 to broadcast) that have a claim. Rows that can change nothing are dropped before they are shuffled; withdrawals and months without claims still count.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 689 -> 519 s, shuffle 1.93 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.78 GB, longest task 26 -> 15 s, peak JVM execution memory of a task 470 -> 235 MB; at 6 GB of input CPU 2357 -> 1890 s, shuffle 12.23 -> 5.60 GB, spill 0.00 -> 0.00 GB, read 2.99 -> 4.68 GB, longest task 32 -> 19 s, peak JVM execution memory of a task 604 -> 503 MB; with hot keys, at 1 GB of input CPU 609 -> 588 s, shuffle 1.67 -> 0.80 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.82 GB, longest task 26 -> 17 s, peak JVM execution memory of a task 403 -> 168 MB.

@@ -10,8 +10,12 @@ from ledger_spark.functions.periods import utc_date, year_and_quarter
 from ledger_spark.operators import ledger
 from ledger_spark.operators.ledger import BALANCE_KEY, FILING_KEY, RECEIPT_ORDER
 from ledger_spark.operators.ordering import latest_per_key
+from ledger_spark.scratch import checkpoint
 
 _MONTH = "month_start"
+_CHANGES = ["moved", "newly_filed", "claims"]
+# An account's group is the start of its code. There are at most 11,110, however many lines.
+_GROUP_DIGITS = 4
 
 
 def _months_of(*key: str) -> WindowSpec:
@@ -26,32 +30,48 @@ def _added_up(rows: DataFrame, key: list[str], *names: str) -> DataFrame:
     return rows.groupBy(*key, _MONTH).agg(*[F.sum(name).alias(name) for name in names])
 
 
+def _account_changes(versions: DataFrame) -> DataFrame:
+    """The ``_CHANGES`` of each account, for the months in which it has any."""
+    account, amount = _months_of(*BALANCE_KEY), F.coalesce("claim_amount", F.lit(0))
+    changes = {
+        "moved": _change(amount, account),
+        "newly_filed": F.when(F.lag(_MONTH).over(account).isNull(), amount).otherwise(0),
+        "claims": _change(F.col("claim_amount").isNotNull().cast("int"), account),
+    }
+    return (
+        latest_per_key(versions, [*BALANCE_KEY, _MONTH], RECEIPT_ORDER)
+        .withColumns(changes)
+        .where((F.col("moved") != 0) | (F.col("newly_filed") != 0) | (F.col("claims") != 0))
+    )
+
+
 def monthly_development(lines: DataFrame) -> DataFrame:
     """Per period and UTC month of receipt, the claims as they were known at that month's end.
 
     ``newly_filed`` comes from accounts first received in the month, and ``revised`` from changes to
     earlier ones. Only changes are added up, so no balance is repeated for the months in which it
     stood still, and no window holds more rows than there are months.
+
+    An account that is never a claim changes nothing. A first pass therefore notes the months and
+    the groups of accounts that have any claim, and only the lines of those groups are shuffled.
     """
     month = F.trunc(utc_date(F.col("received_at")), "month").alias(_MONTH)
-    columns = [*BALANCE_KEY, month, *RECEIPT_ORDER, "claim_amount"]
-    versions = ledger.account_lines(lines).select(*columns)
-    account, amount = _months_of(*BALANCE_KEY), F.coalesce("claim_amount", F.lit(0))
-    by_account = latest_per_key(versions, [*BALANCE_KEY, _MONTH], RECEIPT_ORDER).withColumns(
-        {
-            "moved": _change(amount, account),
-            "newly_filed": F.when(F.lag(_MONTH).over(account).isNull(), amount).otherwise(0),
-            "claims": _change(F.col("claim_amount").isNotNull().cast("int"), account),
-        }
-    )
+    filed = ledger.account_lines(lines).withColumn("group", F.substring("conta", 1, _GROUP_DIGITS))
+    claim_group = F.when(F.col("is_claim"), F.col("group")).alias("group")
+    seen = checkpoint(filed.select("period", month, claim_group).distinct())
+    relevant = filed.join(F.broadcast(seen.select("group").distinct()), "group", "left_semi")
+    versions = relevant.select(*BALANCE_KEY, month, *RECEIPT_ORDER, "claim_amount")
     filing, period = _months_of(*FILING_KEY), _months_of("period")
     by_filing = (
-        _added_up(by_account, FILING_KEY, "moved", "newly_filed", "claims")
+        _added_up(_account_changes(versions), FILING_KEY, *_CHANGES)
         .withColumn("has_claims", (F.sum("claims").over(filing) > 0).cast("int"))
         .withColumn("operators", _change(F.col("has_claims"), filing))
     )
+    no_change = dict.fromkeys(["moved", "newly_filed", "operators"], F.lit(0))
+    months = seen.select("period", _MONTH).withColumns(no_change)
+    changes = by_filing.select(*months.columns).unionByName(months)
     total, latest = F.sum("moved").over(period), F.sum("moved").over(Window.partitionBy("period"))
-    return _added_up(by_filing, ["period"], "moved", "newly_filed", "operators").select(
+    return _added_up(changes, ["period"], "moved", "newly_filed", "operators").select(
         *year_and_quarter(),
         _MONTH,
         F.sum("operators").over(period).alias("operators"),
