load_claims_and_registry: read the portals once

Symptom: The load read 12.1 million rows in 26 scanning stages on ten times sf0.1.
Evidence: Most of that was the search for superseded archives, which it shares with consolidate_latest_versions. The load itself scanned the portals three times: to pick their files, to find their registry files and to report lacking ones.
Fix: Read each portal's id and registry file name once, and serve all three uses from that lookup.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1646 -> 1429 s, shuffle 4.66 -> 3.23 GB, spill 0.00 -> 0.00 GB, read 4.40 -> 3.00 GB, longest task 37 -> 36 s, peak JVM execution memory of a task 304 -> 310 MB; at 6 GB of input CPU 5962 -> 5233 s, shuffle 32.50 -> 24.02 GB, spill 3.06 -> 3.23 GB, read 28.93 -> 20.24 GB, longest task 65 -> 57 s, peak JVM execution memory of a task 1183 -> 1183 MB; with hot keys, at 1 GB of input CPU 1509 -> 1444 s, shuffle 4.66 -> 3.23 GB, spill 0.00 -> 0.00 GB, read 4.40 -> 3.00 GB, longest task 33 -> 28 s, peak JVM execution memory of a task 304 -> 310 MB.

@@ -49,15 +49,14 @@ def consolidate_latest(files: DataFrame, output_dir: str) -> Store:
     return store
 
 
-def _registered(store: Store, portals: DataFrame, files: DataFrame) -> DataFrame:
-    """Each sound ``record`` of the portals' registry files; all that is amiss is reported."""
-    named = portals.select("portal_id", file_name_of(F.col("registry_url")).alias("file_name"))
-    found = Lookup(named, *ARCHIVE_KEY).join(files, "left_semi").select("portal_id", "file_bytes")
+def _registered(store: Store, named: Lookup, files: DataFrame) -> DataFrame:
+    """Each sound ``record`` of the ``named`` registry files; all that is amiss is reported."""
+    found = named.join(files, "left_semi").select("portal_id", "file_bytes")
     rows = materialize(registry_files.read_registry_files(found))
     heads = rows.where(statements.is_head()).select("portal_id", "readable")
     readable, cells = F.col("readable"), F.col("cells")
     reason = F.when(readable.isNull(), "absent").when(~readable, "unreadable").alias("reason")
-    problems = named.join(heads, "portal_id", "left").select(*ARCHIVE_KEY, reason)
+    problems = named.table.join(heads, "portal_id", "left").select(*ARCHIVE_KEY, reason)
     store.replace("registry_problems", problems.dropna(subset="reason"))
 
     registration, name, state = (cell_at(cells, F.lit(place)) for place in (1, 2, 3))
@@ -77,7 +76,9 @@ def load_with_registry(portals: DataFrame, files: DataFrame, output_dir: str) ->
     ``quarantined_claims`` and ``quarantined_records``; ``registry_problems`` names lacking files.
     """
     store, record = Store(files.sparkSession, output_dir), F.col("record")
-    own = Lookup(portals.select("portal_id"), "portal_id").join(files, "left_semi")
+    registry_name = file_name_of(F.col("registry_url")).alias("file_name")
+    named = Lookup(portals.select("portal_id", registry_name), *ARCHIVE_KEY)
+    own = Lookup(named.table.select("portal_id"), "portal_id").join(files, "left_semi")
     operator_no = operator_number(F.col("reg_ans")).alias("operator_no")
     claims = _latest_claims(store, own).select(*_CLAIM_ROW, operator_no, "amount")
     columns = {"claims": claims.columns, "quarantined_claims": _CLAIM_ROW}
@@ -87,7 +88,7 @@ def load_with_registry(portals: DataFrame, files: DataFrame, output_dir: str) ->
     claimed = store.read("claims").groupBy(*_OPERATOR_KEY)
     totals = claimed.agg(F.count("*").alias("claim_rows"), F.sum("amount").alias("total"))
     operators = (
-        totals.unionByName(_registered(store, portals, files), allowMissingColumns=True)
+        totals.unionByName(_registered(store, named, files), allowMissingColumns=True)
         .groupBy(*_OPERATOR_KEY)
         .agg(
             F.max(record).isNotNull().alias("registered"),

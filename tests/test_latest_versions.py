@@ -14,7 +14,7 @@ from ledger_spark.operators import versions
 from ledger_spark.plans import latest
 from ledger_spark.sources import tables
 from tests import brute_force
-from tests.builders import at, frame, statement
+from tests.builders import at, claims_archive, frame, statement
 from tests.support import assert_same_rows, rows_of, stages_of, without_broadcasts
 
 
@@ -153,3 +153,24 @@ def test_entries_are_not_read_again_to_compare_archives(spark):
     with without_broadcasts(spark):
         stages = stages_of(spark, lambda: versions.superseded(claims).collect())
     assert 0 < sum(stage.inputRecords() for stage in stages) < 3 * claims.count()
+
+
+def test_portals_are_read_once_and_odd_ones_are_still_reported(spark, tmp_path):
+    # The portals and the registry record are made up for this test.
+    url, reads = "https://portal.example/registry.csv", spark.sparkContext.accumulator(0)
+    portals = frame(spark, "portals", [(1, "", url), (1, "", url), (2, "", None), (None, "", url)])
+    files = [(portal, "1T2025.zip", at(0), claims_archive("2,50")) for portal in (1, 2, 3)]
+    files.append((1, "registry.csv", at(0), b"REG_ANS;RAZAO_SOCIAL;UF\n123;Vida;SP\n"))
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    watched = portals.mapInArrow(counted, portals.schema)
+    store = latest.load_with_registry(watched, frame(spark, "landing_files", files), tmp_path)
+    operators = [(1, 123, True, "Vida", "SP", 1, 2.5), (2, 123, False, None, None, 1, 2.5)]
+    problems = [(2, None, "absent"), (None, "registry.csv", "absent")]
+    assert_same_rows(store.read("operators"), operators)
+    assert_same_rows(store.read("registry_problems"), problems)
+    assert reads.value == portals.count()
